@@ -10,7 +10,7 @@ from courseloom.learning.topics import TopicModel
 from courseloom.serving.view import short_listing
 from courseloom.sources.files import read_catalog_json, write_catalog_json
 from courseloom.sources.store import Store
-from courseloom.sources.tables import require_column
+from courseloom.sources.tables import one_row, require_column
 
 RUNS = "runs"
 JSON_EXPORT = "courses_json"
@@ -25,11 +25,10 @@ def publish(store: Store, table: str, rows: DataFrame) -> DataFrame:
 
 def list_catalog(store: Store, courses: DataFrame, run_time: datetime) -> DataFrame:
     """The short listing with the catalog's size. The run is recorded once the catalog is read."""
-    total = F.lit(courses.count()).cast("long").alias("total")
-    run = [F.lit("ok").alias("status"), F.lit(run_time).alias("run_at"), total]
+    total = F.lit(courses.count()).cast("long")
     with store.commit("listing") as draft:
-        draft.append(RUNS, store.spark.range(1, numPartitions=1).select(*run))
-    return short_listing(courses).select("*", total)
+        draft.append(RUNS, one_row(store.spark, status="ok", run_at=run_time, total=total))
+    return short_listing(courses).withColumn("total", total)
 
 
 def export_json(store: Store, courses: DataFrame) -> DataFrame:

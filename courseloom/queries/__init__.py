@@ -3,3 +3,20 @@
 Every query takes a session and that folder and returns a DataFrame. Those that write tables do so
 in a new store under the scratch folder; use `courseloom.plans` to write to a store of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from courseloom.queries import analytics, ingest, learning, recommend, search, serving, streaming
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (ingest, serving, search, analytics, recommend, learning, streaming)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

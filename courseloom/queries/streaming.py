@@ -1,78 +1,106 @@
-"""Queries that run a stream over everything that has arrived, and return the table it keeps."""
+"""Queries that run a stream and return the table that it keeps.
+
+By default a query takes everything that has arrived into a new scratch store. Given the `location`
+of a store, it resumes from where it last stopped there; given an interval as `every`, it keeps
+running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.queries.inputs import Inputs
-from courseloom.sources.store import scratch_store
+from courseloom.sources.store import Store, scratch_store
 from courseloom.streaming import analytics, imports, indexing, monitors, recommendations
 from courseloom.streaming.runner import finish
 
 
-def stream_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def _open(spark: SparkSession, data_dir: str, location: str | None) -> tuple[Inputs, Store]:
+    return Inputs(spark, data_dir), Store(spark, location) if location else scratch_store(spark)
+
+
+def stream_header_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The catalog, kept current as market records arrive, late ones included."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(imports.start_market_import(store, inputs.stream("header_feed"), inputs.courses()))
-    return imports.live_catalog(store, inputs.courses())
+    inputs, store = _open(spark, data_dir, location)
+    courses = inputs.courses()
+    finish(imports.start_market_import(store, inputs.stream("header_feed"), courses, every))
+    return imports.live_catalog(store, courses)
 
 
-def stream_positional_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_positional_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The campus courses, imported as their lines arrive while unusable lines are set aside."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(*imports.start_campus_import(store, inputs.stream("positional_feed"), inputs.labels()))
+    inputs, store = _open(spark, data_dir, location)
+    lines = inputs.stream("positional_feed")
+    finish(*imports.start_campus_import(store, lines, inputs.labels(), every))
     return imports.campus_courses(store)
 
 
-def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_submission_intake(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The submitted courses, accepted as they arrive and each source and link only once."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs, store = _open(spark, data_dir, location)
     submissions = inputs.stream("course_submissions")
-    finish(imports.start_submission_intake(store, submissions, inputs.courses()))
+    finish(imports.start_submission_intake(store, submissions, inputs.courses(), every))
     return imports.submitted_courses(store)
 
 
-def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_counts(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Both feeds by the hour: rows processed, rows skipped and distinct courses seen."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs, store = _open(spark, data_dir, location)
     feeds = inputs.stream("header_feed"), inputs.stream("positional_feed")
-    finish(monitors.start_hourly_counts(store, *feeds))
+    finish(monitors.start_hourly_counts(store, *feeds, every))
     return monitors.hourly_counts(store)
 
 
-def stream_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync_lag(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each delivery's sync calls within a day, to find the files that no call picks up."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs, store = _open(spark, data_dir, location)
     feeds = inputs.stream("header_feed"), inputs.stream("positional_feed")
-    finish(monitors.start_sync_watch(store, *feeds, inputs.stream("sync_requests")))
+    finish(monitors.start_sync_watch(store, *feeds, inputs.stream("sync_requests"), every))
     return monitors.delivery_states(store)
 
 
-def stream_catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalog_stats(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The catalog's statistics, kept current while imports add and overwrite courses."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(analytics.start_live_stats(store, inputs.stream("header_feed"), inputs.courses()))
-    return analytics.live_stats(store, inputs.courses())
+    inputs, store = _open(spark, data_dir, location)
+    courses = inputs.courses()
+    finish(analytics.start_live_stats(store, inputs.stream("header_feed"), courses, every))
+    return analytics.live_stats(store, courses)
 
 
-def stream_daily_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_courses(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The ten most opened courses of each day, from the stream of lookups."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(analytics.start_view_counts(store, inputs.stream("course_requests"), inputs.courses()))
+    inputs, store = _open(spark, data_dir, location)
+    requests = inputs.stream("course_requests")
+    finish(analytics.start_view_counts(store, requests, inputs.courses(), every))
     return analytics.most_viewed(store)
 
 
-def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_index(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The term statistics that ranking needs, kept while courses are indexed on arrival."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(indexing.start_indexing(store, inputs.stream("courses"), inputs.analyzer()))
+    inputs, store = _open(spark, data_dir, location)
+    finish(indexing.start_indexing(store, inputs.stream("courses"), inputs.analyzer(), every))
     return indexing.term_stats(store)
 
 
-def stream_new_course_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_course_neighbours(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stored courses recommended for each submitted one, without waiting for the offline job."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    finish(
-        recommendations.start_submission_neighbours(
-            store, inputs.stream("course_submissions"), inputs.courses(), inputs.table("stop_words")
-        )
-    )
+    inputs, store = _open(spark, data_dir, location)
+    tables = inputs.stream("course_submissions"), inputs.courses(), inputs.table("stop_words")
+    finish(recommendations.start_submission_neighbours(store, *tables, every))
     return recommendations.submission_neighbours(store)

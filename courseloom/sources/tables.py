@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.schema import TABLES
 
@@ -27,6 +28,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row of literals."""
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def read_documents(
     spark: SparkSession,
     path: str | None,

@@ -1,7 +1,6 @@
 """A stream that recommends stored courses for each submitted one on arrival."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courseloom.operators.cosine import CosineIndex
@@ -9,6 +8,7 @@ from courseloom.recommend.corpus import comparison_corpus
 from courseloom.recommend.features import Features, Vocabulary, term_counts
 from courseloom.recommend.neighbours import MIN_COSINE, CourseSpace, lists_for_new_texts
 from courseloom.sources.store import Draft, Store
+from courseloom.sources.tables import one_row
 from courseloom.streaming.imports import valid_submissions
 from courseloom.streaming.runner import start
 
@@ -47,9 +47,8 @@ def start_submission_neighbours(
 def _fit_model(store: Store, courses: DataFrame, stop_words: DataFrame) -> None:
     features = Features.fit(comparison_corpus(courses), stop_words)
     index = CourseSpace.build(features.vectors, MIN_COSINE, open_to_new_texts=True).index
-    corpus_size = F.lit(features.vocabulary.corpus_size).alias("corpus_size")
     with store.commit(_MODEL) as draft:
-        draft.replace(_SIZE, store.spark.range(1, numPartitions=1).select(corpus_size))
+        draft.replace(_SIZE, one_row(store.spark, corpus_size=features.vocabulary.corpus_size))
         draft.replace(_TERMS, features.vocabulary.terms)
         draft.replace(_VECTORS, index.vectors)
         draft.replace(_POSTINGS, index.postings)

@@ -1,0 +1,18 @@
+"""Every query that has a plain SQL definition returns exactly what that definition does."""
+
+import pytest
+
+from courseloom.queries import all_queries
+from courseloom.queries.definitions import sql_definitions
+from tests.support import assert_same_rows, rows_of, run_sql
+
+DEFINITIONS = sql_definitions()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_equals_its_definition(spark, data_dir, name):
+    expected = run_sql(data_dir, DEFINITIONS[name])
+    result = all_queries()[name](spark, data_dir)
+    assert expected.num_rows > 0
+    assert result.columns == expected.column_names
+    assert_same_rows(rows_of(result), expected.to_pylist())
