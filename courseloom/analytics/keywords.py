@@ -50,7 +50,7 @@ def companion_keywords(courses: DataFrame, k: int = 5) -> DataFrame:
         .selectExpr("set_id", "keyword AS related", "holders AS related_holders")
     )
     overlaps = (
-        tiled_join(members, partners, "set_id")
+        tiled_join(members, partners, "set_id", spread_by=["set_id", "keyword"])
         .where("keyword != related")
         .groupBy("keyword", "related", "holders", "related_holders")
         .agg(F.sum("copies").alias("shared"))

@@ -10,7 +10,7 @@ from courseloom.functions.text import clean, first_filled, trim
 from courseloom.ingest.feeds import MARKET, NO_LINK
 from courseloom.operators.columns import compute_once
 from courseloom.operators.joins import lookup
-from courseloom.operators.sizing import spread
+from courseloom.operators.sizing import on_all_cores, spread
 from courseloom.schema import NO_DESCRIPTION, UNKNOWN, UNTITLED
 from courseloom.sources.files import read_csv_records
 
@@ -70,7 +70,7 @@ def map_records(records: DataFrame) -> DataFrame:
     """One mapped feed row per record. A record without a link cannot be imported."""
     keywords = F.array(*(trim(clean(name)) for name in KEYWORD_COLUMNS))
     description = first_filled(clean("description"), clean("headline"), default=NO_DESCRIPTION)
-    return _with_link(records).select(
+    return _with_link(on_all_cores(records, "record_id")).select(
         *MARKET.columns(),
         F.col("record_id").alias("row_id"),
         "delivery_id",

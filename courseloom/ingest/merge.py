@@ -43,28 +43,37 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def unstored(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """Of rows with distinct keys, those whose key no course has."""
-    return rows.join(flatten(courses).select(*COURSE_KEY).distinct(), COURSE_KEY, "left_anti")
+    return rows.join(_stored_keys(courses), COURSE_KEY, "left_anti")
 
 
 def with_new_ids(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """Give rows with distinct keys a course_id that `courses` does not use.
+    """Add `new_id` to rows with distinct keys: null if a course has the key, else an unused id.
 
     The id is a 96-bit hash, so a repeated task or run gives the same one. A checksum of the ids in
     use is hashed with the key: a course may have got its id under this key and moved since.
     """
     ids_in_use = courses.select(F.bit_xor(F.xxhash64("course_id"))).scalar().alias("ids_in_use")
-    digits = F.hex(fingerprint(*COURSE_KEY, ids_in_use))
-    return rows.withColumn("course_id", F.lower(F.substring(digits, 1, _ID_DIGITS)))
+    new_id = F.lower(F.substring(F.hex(fingerprint(*COURSE_KEY, ids_in_use)), 1, _ID_DIGITS))
+    stored = _stored_keys(courses).withColumn("is_stored", F.lit(True))
+    return (
+        rows.join(stored, COURSE_KEY, "left")
+        .withColumn("new_id", F.when(F.isnull("is_stored") & F.isnotnull("access_link"), new_id))
+        .drop("is_stored")
+    )
+
+
+def _stored_keys(courses: DataFrame) -> DataFrame:
+    return flatten(courses).select(*COURSE_KEY).distinct()
 
 
 def upsert(courses: DataFrame, incoming: DataFrame) -> DataFrame:
     """The whole catalog after the merge, flat, with each course's `action` and `stored_id`.
 
-    `incoming` has one row per key, with audit times. A matching course takes all its fields, even
-    nulls, and keeps only its id and created_at. Nothing is deleted.
+    `incoming` has one row per key, with audit times and `with_new_ids`. A matching course takes
+    all its fields, even nulls, and keeps only its id and created_at. Nothing is deleted.
     """
     content = F.struct(*COURSE_CONTENT, "updated_at")
-    offers = incoming.select(*COURSE_KEY, content.alias("offer"))
+    offers = incoming.where("new_id IS NULL").select(*COURSE_KEY, content.alias("offer"))
     stored = lookup(flatten(courses), offers, COURSE_KEY, "left").select(
         F.col("course_id").alias("stored_id"),
         "course_id",
@@ -73,11 +82,7 @@ def upsert(courses: DataFrame, incoming: DataFrame) -> DataFrame:
         "created_at",
         F.coalesce("offer", content).alias("content"),
     )
-    inserted = with_new_ids(unstored(incoming, courses), courses).withColumns(
-        {"stored_id": F.lit(None).cast("string"), "action": F.lit(INSERTED)}
-    )
-    return (
-        stored.select("*", "content.*")
-        .select(*MERGED_COLUMNS)
-        .unionByName(inserted.select(*MERGED_COLUMNS))
+    inserted = incoming.where("new_id IS NOT NULL").selectExpr(
+        "NULL", "new_id", f"'{INSERTED}'", *COURSE_FIELDS, *AUDIT_TIMES
     )
+    return stored.select("*", "content.*").selectExpr(*MERGED_COLUMNS).union(inserted)

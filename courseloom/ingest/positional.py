@@ -11,6 +11,7 @@ from courseloom.functions.labels import first_allowed
 from courseloom.functions.text import trim
 from courseloom.ingest.feeds import BLANK, CAMPUS, NO_LINK, TOO_FEW_FIELDS
 from courseloom.operators.columns import compute_once
+from courseloom.operators.sizing import on_all_cores
 from courseloom.schema import NO_DESCRIPTION, UNKNOWN, UNTITLED
 from courseloom.sources.files import read_lines
 from courseloom.sources.tables import collect_bounded
@@ -62,7 +63,8 @@ def recover_fields(lines: DataFrame) -> DataFrame:
     """Add `fields`, null for a blank line, and `repaired`: whether a stray quote was dropped."""
     text = F.col("text")
     repaired_text = F.when(F.col("repaired"), F.substr(text, F.lit(2))).otherwise(text)
-    checked = lines.withColumn("text", trim("line")).withColumn("repaired", has_stray_quote(text))
+    trimmed = on_all_cores(lines, "line_id").withColumn("text", trim("line"))
+    checked = trimmed.withColumn("repaired", has_stray_quote(text))
     fields = F.when(text != "", split_fields(repaired_text))
     return compute_once(checked, "fields", fields).drop("text")
 

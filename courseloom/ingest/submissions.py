@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.dates import parse_date
 from courseloom.functions.json import json_kind, parse_object, scalar_text
 from courseloom.functions.text import null_if_empty, trim
-from courseloom.ingest.merge import INSERTED, unstored
+from courseloom.ingest.merge import INSERTED, with_new_ids
 from courseloom.operators.columns import compute_once
 from courseloom.schema import COURSE_CONTENT, COURSE_FIELDS, COURSE_KEY, UNKNOWN
 from courseloom.sources.scratch import materialize
@@ -91,14 +91,18 @@ def earliest_per_key(valid: DataFrame) -> DataFrame:
 
 
 def decide(submissions: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each distinct submission's final status and problem, and its fields if it is inserted."""
+    """Each distinct submission's final status and problem, and its course if it is inserted."""
     validated = materialize(validate(submissions.distinct()), "submissions")
-    winners = unstored(earliest_per_key(valid_only(validated)), courses)
-    won, valid = F.isnotnull("attempts"), F.col("status") == VALID
-    status = F.when(won, INSERTED).when(valid, DUPLICATE).otherwise(F.col("status"))
-    problem = F.when(valid & ~won, "source and link are taken").otherwise(F.col("problem"))
+    earliest = with_new_ids(earliest_per_key(valid_only(validated)), courses)
+    winners = earliest.where("new_id IS NOT NULL").withColumnRenamed("new_id", "course_id")
+    won, valid = F.isnotnull("course_id"), F.col("status") == VALID
+    verdict = {
+        "status": F.when(won, INSERTED).when(valid, DUPLICATE).otherwise(F.col("status")),
+        "problem": F.when(valid & ~won, "source and link are taken").otherwise(F.col("problem")),
+    }
     return (
-        validated.select("submission_id", "status", "problem")
+        validated.select("submission_id", *verdict)
         .join(winners, "submission_id", "left")
-        .select("submission_id", status.alias("status"), problem.alias("problem"), *COURSE_FIELDS)
+        .withColumns(verdict)
+        .select("submission_id", *verdict, "course_id", *COURSE_FIELDS)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.ingest.feeds import ARRIVAL_ORDER, DELIVERY, FEEDS, accepted, row_counts
-from courseloom.ingest.merge import latest_per_key, unstored
+from courseloom.ingest.merge import latest_per_key, with_new_ids
 from courseloom.ingest.reports import with_outcomes
 from courseloom.operators.joins import lookup
 from courseloom.sources.scratch import materialize, materialize_counted
@@ -46,10 +46,10 @@ def sync_effects(requests: DataFrame, rows: DataFrame, courses: DataFrame) -> Sy
         F.min("first_turn")["sync_id"].alias("sync_id"),
         order=("last_turn", *ARRIVAL_ORDER),
     )
-    incoming, keys = materialize_counted(incoming, "incoming")
+    incoming, keys = materialize_counted(with_new_ids(incoming, courses), "incoming")
 
     sizes = rows.groupBy(*DELIVERY).agg(*row_counts())
-    added = unstored(incoming, courses).groupBy("sync_id").count()
+    added = incoming.where("new_id IS NOT NULL").groupBy("sync_id").count()
     counts = lookup(calls, sizes, DELIVERY, "left").join(added, "sync_id", "left")
     status = (
         F.when(F.isnull("feed"), "unknown_source")

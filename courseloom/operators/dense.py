@@ -7,7 +7,6 @@ are added for just those vectors that are still in doubt.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,8 +16,12 @@ from pyspark.sql import functions as F
 from courseloom.functions.vectors import ROUNDING_SLACK, as_score
 from courseloom.operators.joins import cut_into_tiles, lookup
 from courseloom.operators.ranking import top_k
+from courseloom.operators.shipping import ship_with_tasks
+from courseloom.operators.sizing import spread
 from courseloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
+ship_with_tasks(__name__)
+
 TILE_ROWS = 1_500
 
 # Up to this many tiles a side, searching a block exactly costs less than hashing it repeatedly.
@@ -100,31 +103,32 @@ def _compare(
     probes, targets, tile = cut_into_tiles(probes, targets, bucket, tile_rows)
     # Renaming gives the two sides of this self-cogroup columns that Spark can tell apart.
     targets = targets.toDF(*targets.columns)
-    tiles = probes.groupBy(*tile).cogroup(targets.groupBy(*tile))
-    kernel = _best_in_tile(k, threshold - ROUNDING_SLACK)
+    probe_tiles, target_tiles = (spread(side, *tile).groupBy(*tile) for side in (probes, targets))
     return (
-        tiles.applyInPandas(kernel, "src long, dst long, score double")
+        probe_tiles.cogroup(target_tiles)
+        .applyInPandas(
+            lambda left, right: _best_in_tile(left, right, k, threshold - ROUNDING_SLACK),
+            "src long, dst long, score double",
+        )
         .withColumn("score", as_score("score"))
         .where(F.col("score") >= threshold)
     )
 
 
-def _best_in_tile(k: int, floor: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def unit_rows(side: pd.DataFrame) -> np.ndarray:
-        matrix = np.stack(side["vector"]).astype(np.float64)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-    def kernel(probes: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        src, dst = probes["node"].to_numpy(), targets["node"].to_numpy()
-        if not len(src) or not len(dst):
-            return pd.DataFrame({"src": src[:0], "dst": dst[:0], "score": np.empty(0)})
-        cosines = unit_rows(probes) @ unit_rows(targets).T
-        cosines[src[:, None] == dst] = -np.inf
-        chosen = np.argpartition(cosines, -min(k, len(dst)), axis=1)[:, -k:]
-        scores = np.take_along_axis(cosines, chosen, axis=1)
-        rows, places = np.nonzero(scores >= floor)
-        return pd.DataFrame(
-            {"src": src[rows], "dst": dst[chosen[rows, places]], "score": scores[rows, places]}
-        )
+def _best_in_tile(probes: pd.DataFrame, targets: pd.DataFrame, k: int, floor: float) -> pd.DataFrame:
+    src, dst = probes["node"].to_numpy(), targets["node"].to_numpy()
+    if not len(src) or not len(dst):
+        return pd.DataFrame({"src": src[:0], "dst": dst[:0], "score": np.empty(0)})
+    cosines = _unit_rows(probes) @ _unit_rows(targets).T
+    cosines[src[:, None] == dst] = -np.inf
+    chosen = np.argpartition(cosines, -min(k, len(dst)), axis=1)[:, -k:]
+    scores = np.take_along_axis(cosines, chosen, axis=1)
+    rows, places = np.nonzero(scores >= floor)
+    return pd.DataFrame(
+        {"src": src[rows], "dst": dst[chosen[rows, places]], "score": scores[rows, places]}
+    )
+
 
-    return kernel
+def _unit_rows(side: pd.DataFrame) -> np.ndarray:
+    matrix = np.stack(side["vector"]).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.vectors import total
 from courseloom.operators.joins import lookup
 from courseloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -111,24 +112,36 @@ def _with_loops(edges: DataFrame) -> DataFrame:
 def pagerank(adjacency: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Add `rank` to a table of every `node` and the short array of its distinct `targets`.
 
-    The rank of nodes without targets is shared among all nodes, so the ranks sum to 1.
+    In each iteration, whatever rank does not flow along a link is shared evenly among all nodes.
+    Waiting for that global amount would cost a job per iteration. Instead one unit per node is sent
+    on its way, and the ranks are put together from its `flows` once all the amounts are known.
     """
-    is_sink = F.size("targets") == 0
-    state, (nodes, sinks) = materialize_measured(
-        adjacency, "ranks", F.array(F.count("*"), F.count_if(is_sink))
-    )
-    share = 1 / max(nodes, 1)
-    state, stranded = state.withColumn("rank", F.lit(share)), sinks * share
-    for _ in range(iterations):
-        # Each node's own row travels with the messages, which saves a join with the adjacency.
-        sent = state.selectExpr("explode(targets) AS node", "rank / size(targets) AS inflow")
-        messages = state.select("node", "targets").unionByName(sent, allowMissingColumns=True)
-        inflow = F.coalesce(F.sum("inflow"), F.lit(0.0))
-        rank = (1 - damping) * share + damping * (inflow + stranded * share)
-        state = messages.groupBy("node").agg(
-            F.first("targets", ignorenulls=True).alias("targets"), rank.alias("rank")
-        )
-        state, stranded = materialize_measured(
-            state, "ranks", F.coalesce(F.sum(F.when(is_sink, F.col("rank"))), F.lit(0.0))
+    state = adjacency.selectExpr("node", "targets", "array(1D) AS flows")
+    for step in range(iterations):
+        if step and step % STEPS_PER_PASS == 0:
+            state = materialize(state, "flows")
+        state = _flow(state, damping)
+    sums = F.array(*(F.sum(F.col("flows")[step]) for step in range(iterations + 1)))
+    state, totals = materialize_measured(state, "flows", sums)
+
+    # shares[n] is what each node was given n iterations before the end.
+    shares: list[float] = []
+    for _ in range(iterations + 1 if totals[0] else 0):
+        flowing = sum(share * moved for share, moved in zip(shares, totals[1:]))
+        shares.insert(0, (1 - flowing) / totals[0])
+    parts = F.zip_with("flows", F.lit(shares).cast("array<double>"), lambda flow, n: flow * n)
+    return state.select("node", "targets", total(parts).alias("rank"))
+
+
+def _flow(state: DataFrame, damping: float) -> DataFrame:
+    """Append what reaches each node in one more step. Its own row travels too, to save a join."""
+    return (
+        state.selectExpr("*", "posexplode(array_prepend(targets, node)) AS (place, receiver)")
+        .groupBy(F.col("receiver").alias("node"))
+        .agg(
+            F.expr("first(IF(place = 0, struct(targets, flows), NULL), true) AS own"),
+            F.expr("sum(IF(place = 0, 0, element_at(flows, -1) / size(targets))) AS inflow"),
         )
-    return state
+        .select("node", "own.targets", F.array_append("own.flows", F.col("inflow") * damping))
+        .toDF(*state.columns)
+    )

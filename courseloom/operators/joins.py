@@ -45,22 +45,28 @@ def lookup(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 4_000
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Sequence[str],
+    tile_rows: int = 4_000,
 ) -> DataFrame:
-    """Inner join in which a key may have many rows on both sides."""
+    """Inner join in which a key may have many rows on both sides.
+
+    If `right` can be broadcast, the work is shared out by the evenly spread columns `spread_by` of
+    `left`, and a following aggregate that groups by them needs no shuffle.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
-        return spread(left, *_plain_columns(left)).join(F.broadcast(right), keys)
-    if fits_broadcast(left):
-        return F.broadcast(left).join(spread(right, *_plain_columns(right)), keys)
+        return spread(left, *spread_by).join(F.broadcast(right), keys)
     left, right, tile = cut_into_tiles(left, right, keys, tile_rows)
-    return left.join(right, tile).drop("_row", "_column")
+    return spread(left, *tile).join(spread(right, *tile), tile).drop("_row", "_column")
 
 
 def cut_into_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned by tile, and the columns that name a tile.
+    """Both sides with a row for every tile it belongs to, and the columns that name a tile.
 
     A hot key becomes tiles of about `tile_rows` by `tile_rows` rows, and every pair of its rows
     meets in exactly one of them. Any other key is one tile.
@@ -78,8 +84,7 @@ def cut_into_tiles(
     right_tiles = _salt(
         right, hot, keys, _row=_every_shard(rows), _column=_one_shard(right, columns)
     )
-    tile = [*keys, "_row", "_column"]
-    return spread(left_tiles, *tile), spread(right_tiles, *tile), tile
+    return left_tiles, right_tiles, [*keys, "_row", "_column"]
 
 
 def _key_hash(keys: list[str]) -> Column:

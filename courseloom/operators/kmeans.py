@@ -5,15 +5,19 @@ vocabulary grows. Seeds are chosen by hash and sums are taken in integers, so th
 depend on how the rows are ordered or partitioned, as they would with MLlib's sampled seeds.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.operators.shipping import Batches, ship_with_tasks
 from courseloom.sources.scratch import materialize_counted
 
+ship_with_tasks(__name__)
+
 SLOTS = 1 << 16
 MAX_ITERATIONS = 20
 
@@ -38,7 +42,8 @@ def spherical_kmeans(vectors: DataFrame, id_column: str, k: int) -> DataFrame:
         previous, centres = centres, _unit_columns(sums)
         if moved <= SETTLED_SHARE * size:
             break
-    return _label(points, id_column, centres)
+    labels = partial(_labels, shared=points.sparkSession.sparkContext.broadcast(centres))
+    return points.mapInArrow(labels, points.selectExpr(id_column, "lot AS cluster_no").schema)
 
 
 def _as_points(vectors: DataFrame, id_column: str) -> DataFrame:
@@ -54,55 +59,49 @@ def _unit_columns(sums: np.ndarray) -> np.ndarray:
     return (sums / np.maximum(np.linalg.norm(sums, axis=0), 1)).astype(np.float32)
 
 
-def _nearest_centre() -> Callable[[pa.RecordBatch, np.ndarray], np.ndarray]:
-    """The assignment step, as a closure so that executors need not import this package."""
-
-    def assign(points: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-        owners = points["slots"].value_parent_indices().to_numpy()
-        slots, weights = (points[name].flatten().to_numpy() for name in ("slots", "weights"))
-        products = (centres[slots] * weights[:, None]).T
-        scores = np.array([np.bincount(owners, column, len(points)) for column in products])
-        by_lot = points["lot"].to_numpy() % centres.shape[1]
-        return np.where(scores.max(axis=0) > 0, scores.argmax(axis=0), by_lot)
-
-    return assign
-
-
 def _reassign(
     points: DataFrame, centres: np.ndarray, previous: np.ndarray
 ) -> tuple[np.ndarray, int]:
     """Each cluster's sum under `centres`, and how many points `previous` had put elsewhere."""
     shared = points.sparkSession.sparkContext.broadcast((centres, previous))
-    assign, k, cells = _nearest_centre(), centres.shape[1], centres.size
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One cell per slot and cluster, and a last one that counts the moves.
-        totals = np.zeros(cells + 1, np.int64)
-        for batch in batches:
-            now, before = (assign(batch, version) for version in shared.value)
-            owners = batch["slots"].value_parent_indices().to_numpy()
-            touched = batch["slots"].flatten().to_numpy() * k + now[owners]
-            np.add.at(totals, touched, batch["weights"].flatten().to_numpy().astype(np.int64))
-            totals[-1] += np.count_nonzero(now != before)
-        used = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": used, "total": totals[used]})
-
     partials = points.select("slots", "weights", "lot").mapInArrow(
-        partial_sums, "cell long, total long"
+        partial(_partial_sums, shared=shared), "cell long, total long"
     )
     merged = partials.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     shared.unpersist()
-    totals = np.zeros(cells + 1)
+    totals = np.zeros(centres.size + 1)
     totals[merged["cell"].to_numpy()] = merged["total"].to_numpy()
     return totals[:-1].reshape(centres.shape), int(totals[-1])
 
 
-def _label(points: DataFrame, id_column: str, centres: np.ndarray) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-    assign = _nearest_centre()
+def _partial_sums(batches: Batches, shared: Broadcast) -> Batches:
+    """One task's sums, in a cell per slot and cluster. A last cell counts the moves."""
+    centres, previous = shared.value
+    totals = np.zeros(centres.size + 1, np.int64)
+    for points in batches:
+        clusters = _nearest(points, centres)
+        owners, slots, weights = _entries(points)
+        np.add.at(totals, slots * centres.shape[1] + clusters[owners], weights.astype(np.int64))
+        totals[-1] += np.count_nonzero(clusters != _nearest(points, previous))
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": used, "total": totals[used]})
 
-    def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select([id_column]).append_column("cluster_no", assign(batch, shared.value))
 
-    return points.mapInArrow(labels, points.selectExpr(id_column, "lot AS cluster_no").schema)
+def _labels(batches: Batches, shared: Broadcast) -> Batches:
+    for points in batches:
+        yield points.select([0]).append_column("cluster_no", _nearest(points, shared.value))
+
+
+def _nearest(points: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """Each point's closest centre; its lot decides if it shares no slot with any."""
+    owners, slots, weights = _entries(points)
+    scores = np.array(
+        [np.bincount(owners, centre[slots] * weights, len(points)) for centre in centres.T]
+    )
+    by_lot = points["lot"].to_numpy() % centres.shape[1]
+    return np.where(scores.max(axis=0) > 0, scores.argmax(axis=0), by_lot)
+
+
+def _entries(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    owners = points["slots"].value_parent_indices().to_numpy()
+    return owners, points["slots"].flatten().to_numpy(), points["weights"].flatten().to_numpy()

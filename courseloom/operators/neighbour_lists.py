@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.text import fingerprint
 from courseloom.operators.joins import lookup
 from courseloom.operators.ranking import top_k
 from courseloom.sources.scratch import materialize
@@ -52,10 +51,12 @@ class Copies:
 
     @classmethod
     def find(cls, items: DataFrame, id_column: str, content: Sequence[str], k: int) -> "Copies":
-        """Group `items` by the columns in `content`, for lists of up to `k` neighbours."""
+        """Group `items` by the null-free columns in `content`, for lists of up to `k` neighbours."""
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
-        members = materialize(items.withColumn("profile", fingerprint(*content)), "members")
+        # 64 bits would collide among billions of contents, so two hashes are joined.
+        profile = F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), *content)) for seed in (1, 2)))
+        members = materialize(items.withColumn("profile", profile), "members")
         groups = (
             top_k(members, ["profile"], [id_column], k + 1)
             .groupBy("profile")

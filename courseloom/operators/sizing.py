@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 _BYTES_PER_TASK = 8 << 20
+_FEW_ROW_GROUPS = range(1 << 20, 256 << 20)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,3 +27,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_TASK)
     allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(min(wanted, allowed), *keys)
+
+
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that is worth several tasks but may be a single row group, ahead of parsing.
+
+    Larger tables have splits enough, and are not shuffled.
+    """
+    if rows.isStreaming or estimated_bytes(rows) not in _FEW_ROW_GROUPS:
+        return rows
+    return spread(rows, *keys)

@@ -112,7 +112,7 @@ def insert_submissions(
     """Add the submitted courses that are valid and new, and give every submission's status."""
     inputs = Inputs(spark, data_dir)
     bodies = inputs.table("course_submissions")
-    return imports.add_submissions(inputs.store(), bodies, run_time).drop("problem")
+    return imports.add_submissions(inputs.store(), bodies, run_time).drop("problem", "course_id")
 
 
 def feed_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom.ingest.feeds import union_feeds
 from courseloom.ingest.header import map_records
 from courseloom.ingest.positional import AllowedLabels, map_lines
-from courseloom.recommend.corpus import comparison_corpus
 from courseloom.recommend.features import Features
 from courseloom.search.index import Analyzer
 from courseloom.search.matching import SearchableCatalog
@@ -73,4 +72,4 @@ class Inputs:
 
     def features(self) -> Features:
         """The TF-IDF features of the catalog, freshly fitted."""
-        return Features.fit(comparison_corpus(self.courses()), self.table("stop_words"))
+        return Features.of_catalog(self.courses(), self.table("stop_words"))

@@ -50,8 +50,8 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights in 262,144 hash slots, which need no vocabulary."""
-    stop_words = Inputs(spark, data_dir).table("stop_words")
-    features = Features.fit(similarity_corpus(spark, data_dir), stop_words, HASH_SLOTS)
+    inputs = Inputs(spark, data_dir)
+    features = Features.of_catalog(inputs.courses(), inputs.table("stop_words"), HASH_SLOTS)
     return features.weights().selectExpr("course_id", "term AS slot", "tf", "weight")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.ingest.feeds import accepted
-from courseloom.ingest.merge import latest_per_key, stamped, upsert
+from courseloom.ingest.merge import latest_per_key, stamped, upsert, with_new_ids
 from courseloom.plans import indexing
 from courseloom.queries.inputs import RUN_TIME, Inputs
 from courseloom.search import results
@@ -23,8 +23,8 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
     courses, analyzer = inputs.courses(), inputs.analyzer()
     indexing.build_index(store, courses, analyzer)
-    incoming = materialize(latest_per_key(accepted(inputs.market_rows())), "incoming")
-    merged = upsert(courses, stamped(incoming, RUN_TIME))
+    incoming = with_new_ids(latest_per_key(accepted(inputs.market_rows())), courses)
+    merged = upsert(courses, stamped(materialize(incoming, "incoming"), RUN_TIME))
     changes = indexing.update_index(store, courses, merged, analyzer).where("tf != old_tf")
     return changes.selectExpr("stored_id", "access_link", "term", "old_tf", "tf AS new_tf")
 

@@ -10,6 +10,7 @@ from courseloom.functions.vectors import sparse_vector, unit_length
 from courseloom.functions.words import ascii_tokens
 from courseloom.operators.joins import lookup
 from courseloom.operators.sizing import spread
+from courseloom.recommend.corpus import comparison_corpus
 from courseloom.sources.scratch import materialize, materialize_measured
 
 MIN_TOKENS = 5
@@ -30,15 +31,13 @@ class Vocabulary:
     def weigh(self, counts: DataFrame) -> DataFrame:
         """One row per text of `term_counts` with enough tokens: its unit-length `vector`.
 
-        The parallel arrays `tfs` and `dfs` go with it. Terms stand in one order in all vectors:
-        first the rare ones and those that texts tend to repeat, which carry the most weight.
+        The parallel arrays `tfs` and `dfs` go with it. Terms stand in one order in all vectors,
+        the rarest first. A term that the vocabulary lacks has df 0.
         """
-        commonness = F.expr("coalesce(df * pow(df / occurrences, 2), 0) AS commonness")
-        entry = F.struct("commonness", "term", "tf", "df", (F.col("tf") * self.idf()).alias("raw"))
+        entry = F.struct("df", "term", "tf", (F.col("tf") * self.idf()).alias("raw"))
         vector = sparse_vector(F.col("entries.term"), unit_length(F.col("entries.raw")))
         return (
             lookup(counts, self.terms, "term", "left")
-            .select("*", commonness)
             .fillna({"df": 0})
             .transform(spread, "course_id")
             .groupBy("course_id", "language")
@@ -56,6 +55,13 @@ class Features:
     vocabulary: Vocabulary
     vectors: DataFrame
 
+    @classmethod
+    def of_catalog(
+        cls, courses: DataFrame, stop_words: DataFrame, slots: int | None = None
+    ) -> "Features":
+        """Fit the comparison corpus of a catalog."""
+        return cls.fit(comparison_corpus(spread(courses, "course_id")), stop_words, slots)
+
     @classmethod
     def fit(cls, corpus: DataFrame, stop_words: DataFrame, slots: int | None = None) -> "Features":
         """Weigh the terms of `corpus`, or with `slots`, that many hash slots in their place."""

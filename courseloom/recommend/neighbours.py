@@ -66,8 +66,9 @@ class CourseSpace:
         members = self.copies.member_nodes().select("node", "course_id", "language")
         members = materialize(members, "member-nodes")
         pairs = materialize(pairs_above(self.index).unionByName(self.loops()), "group-pairs")
-        pairs = tiled_join(pairs, members.toDF("src", "one", "language"), "src")
-        pairs = tiled_join(pairs, members.drop("language").toDF("dst", "other"), "dst")
+        pairs = tiled_join(pairs, members.toDF("src", "one", "language"), "src", ["src", "dst"])
+        others = members.drop("language").toDF("dst", "other")
+        pairs = tiled_join(pairs, others, "dst", ["one", "dst"])
         return pairs.where("src != dst OR one < other").selectExpr(
             "least(one, other) AS src", "greatest(one, other) AS dst", "language", "score"
         )
@@ -87,7 +88,7 @@ def lists_for_new_texts(vectors: DataFrame, index: CosineIndex, k: int = NEIGHBO
     # No indexed group has a negative origin, so each of them may be paired with a new text.
     texts = vectors.select(
         F.col("course_id").alias("node"),
-        F.lit(-1).alias("origin"),
+        F.lit(-1).cast("long").alias("origin"),
         "language",
         _within_language(min_df=1),
     )

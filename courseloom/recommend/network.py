@@ -85,7 +85,7 @@ def levels_from_neighbours(lists: DataFrame, courses: DataFrame) -> DataFrame:
     )
     return _for_all_courses(courses, reached).select(
         "course_id",
-        F.element_at(levels, F.col("label").cast("int")).alias("level"),
+        F.get(levels, F.col("label") - 1).alias("level"),
         F.col("hops").alias("round_no"),
     )
 

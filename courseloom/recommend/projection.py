@@ -102,7 +102,7 @@ def _scored_pairs(kept: DataFrame) -> DataFrame:
     left = weights.withColumnRenamed("course_id", "src")
     right = weights.withColumnsRenamed({"course_id": "dst", "weight": "dst_weight"})
     return (
-        tiled_join(left, right, [*_BUCKET, "term"])
+        tiled_join(left, right, [*_BUCKET, "term"], spread_by=["src"])
         .where("src < dst")
         .groupBy("src", "dst", "bucket")
         .agg(as_score(F.expr("sum(weight * dst_weight)")).alias("score"))

@@ -5,9 +5,10 @@ term, no excluded term and every phrase, and passes the search's filters. All se
 together by joins with the index, whose work grows with the hits and not with searches x courses.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.catalog import flatten
@@ -41,27 +42,33 @@ class SearchableCatalog:
 
 
 def find_matches(searches: DataFrame, catalog: SearchableCatalog, scored: bool) -> DataFrame:
-    """One row per search_id and matching course_id; if `scored`, with its BM25 `relevance`.
+    """One row per search_id and matching course_id, with a `relevance` that is 0 unless `scored`.
 
     `searches` has one row per search_id, with its q and filters.
     """
     terms = materialize(_search_terms(searches, catalog.analyzer), "search-terms")
     asked = terms.groupBy("term").agg(F.collect_set("filters.shape").alias("shapes"))
-    entries = lookup(catalog.entries, asked, "term")
+    entries = lookup(catalog.entries.select(*ENTRY_KEY, "tf"), asked, "term")
+    entries = _with_bm25(entries, catalog) if scored else entries.withColumn("score", F.lit(0.0))
     facets = flatten(catalog.courses).select("course_id", *FILTERED_COLUMNS)
-    if scored:
-        entries = _with_bm25(entries, catalog)
-    scores = ["score"] if scored else []
-    entries = with_satisfied_filters(entries.join(facets, "course_id"), F.col("shapes"))
-    hits = tiled_join(entries.select(*ENTRY_KEY, "filters", *scores), terms, ["term", "filters"])
-
-    candidates = (
-        hits.groupBy("search_id", "course_id", "phrases")
-        .agg(F.bool_or("excluded").alias("excluded"), *(F.sum(s).alias("relevance") for s in scores))
+    entries = entries.select(*ENTRY_KEY, "score", "shapes").join(facets, "course_id")
+    entries = with_satisfied_filters(materialize(entries, "asked-entries"), F.col("shapes"))
+    entries = entries.select(*ENTRY_KEY, "score", "filters")
+
+    plain = _holding_terms(entries, terms.where("size(phrases) = 0"))
+    quoted = _holding_terms(entries, terms.where("size(phrases) > 0"), carry=["phrases"])
+    return plain.unionByName(_holding_phrases(quoted, catalog.courses))
+
+
+def _holding_terms(entries: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The courses that pass a search's filters and hold some of its terms, but no excluded one."""
+    return (
+        tiled_join(entries, terms, ["term", "filters"], spread_by=["course_id"])
+        .groupBy("search_id", "course_id", *carry)
+        .agg(F.bool_or("excluded").alias("excluded"), F.sum("score").alias("relevance"))
         .where("NOT excluded")
         .drop("excluded")
     )
-    return _holding_phrases(candidates, catalog.courses)
 
 
 def _search_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -100,10 +107,8 @@ def _with_bm25(entries: DataFrame, catalog: SearchableCatalog) -> DataFrame:
 
 
 def _holding_phrases(candidates: DataFrame, courses: DataFrame) -> DataFrame:
-    """Keep the candidates that hold each phrase within one field. Only those need their texts."""
+    """Keep the candidates that hold each phrase within one field."""
     fields = F.concat(F.array("title", "short_description"), F.coalesce("keywords", F.array()))
     texts = courses.select("course_id", F.transform(fields, F.lower).alias("texts"))
-    checked = lookup(candidates.where("size(phrases) > 0"), texts, "course_id").where(
-        "forall(phrases, phrase -> exists(texts, text -> contains(text, phrase)))"
-    )
-    return candidates.where("size(phrases) = 0").unionByName(checked.drop("texts")).drop("phrases")
+    holds_all = "forall(phrases, phrase -> exists(texts, text -> contains(text, phrase)))"
+    return lookup(candidates, texts, "course_id").where(holds_all).drop("phrases", "texts")

@@ -57,7 +57,7 @@ def result_facets(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     askers = searching.select("request_id", "search_id")
-    answers = tiled_join(askers, materialize(counts, "facet-counts"), "search_id")
+    answers = tiled_join(askers, materialize(counts, "facet-counts"), "search_id", ["request_id"])
     return answers.select("request_id", "facet", "value", "n")
 
 

@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table."""
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

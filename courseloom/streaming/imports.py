@@ -11,11 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from courseloom.catalog import flatten
 from courseloom.ingest.feeds import accepted
 from courseloom.ingest.header import map_records
-from courseloom.ingest.merge import KEPT, MERGED_COLUMNS, latest_per_key, unstored, upsert
+from courseloom.ingest.merge import (
+    KEPT,
+    MERGED_COLUMNS,
+    latest_per_key,
+    unstored,
+    upsert,
+    with_new_ids,
+)
 from courseloom.ingest.positional import AllowedLabels, map_lines, screen_lines
 from courseloom.ingest.reports import skipped_rows
 from courseloom.ingest.submissions import earliest_per_key, valid_only, validate
 from courseloom.schema import COURSE_FIELDS, COURSE_KEY
+from courseloom.sources.scratch import materialize
 from courseloom.sources.store import Draft, Store
 from courseloom.streaming.runner import start
 
@@ -34,7 +42,8 @@ def market_changes(records: DataFrame) -> DataFrame:
 
 def touched_courses(courses: DataFrame, changes: DataFrame) -> DataFrame:
     """The courses that a batch of `market_changes` overwrites or adds to the starting catalog."""
-    return upsert(courses, changes).where(F.col("action") != KEPT)
+    incoming = materialize(with_new_ids(changes, courses), "incoming")
+    return upsert(courses, incoming).where(F.col("action") != KEPT)
 
 
 def start_market_import(

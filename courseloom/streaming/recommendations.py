@@ -15,7 +15,7 @@ from courseloom.streaming.runner import start
 SUBMISSION_NEIGHBOURS = "submission_neighbours"
 
 _MODEL = "text-model"
-_TERMS, _SIZE, _VECTORS, _POSTINGS = "model_terms", "model_size", "model_vectors", "model_postings"
+_TERMS, _SIZE, _VECTORS, _PREFIXES = "model_terms", "model_size", "model_vectors", "model_prefixes"
 
 
 def start_submission_neighbours(
@@ -33,7 +33,7 @@ def start_submission_neighbours(
     if not store.has_version(_MODEL):
         _fit_model(store, courses, stop_words)
     vocabulary = Vocabulary(store.read(_TERMS), store.read(_SIZE).first().corpus_size)
-    index = CosineIndex(store.read(_VECTORS), store.read(_POSTINGS), MIN_COSINE)
+    index = CosineIndex(store.read(_VECTORS), store.read(_PREFIXES), MIN_COSINE)
 
     def write_batch(texts: DataFrame, draft: Draft) -> None:
         corpus = texts.withColumnRenamed("submission_id", "course_id")
@@ -45,13 +45,13 @@ def start_submission_neighbours(
 
 
 def _fit_model(store: Store, courses: DataFrame, stop_words: DataFrame) -> None:
-    features = Features.fit(comparison_corpus(courses), stop_words)
+    features = Features.of_catalog(courses, stop_words)
     index = CourseSpace.build(features.vectors, MIN_COSINE, open_to_new_texts=True).index
     with store.commit(_MODEL) as draft:
         draft.replace(_SIZE, one_row(store.spark, corpus_size=features.vocabulary.corpus_size))
         draft.replace(_TERMS, features.vocabulary.terms)
         draft.replace(_VECTORS, index.vectors)
-        draft.replace(_POSTINGS, index.postings)
+        draft.replace(_PREFIXES, index.prefixes)
 
 
 def submission_neighbours(store: Store) -> DataFrame:

@@ -14,7 +14,10 @@ from tests.support import session_setting, write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off and with daylight saving, to catch any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -43,7 +46,10 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark):
     """Makes every size check fail, so that operators take the paths meant for large tables."""
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
         yield
 
 

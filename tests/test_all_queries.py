@@ -1,0 +1,20 @@
+"""What holds for every query: it is documented, and it copes with tables that have no rows."""
+
+import pytest
+
+from courseloom.queries import all_queries
+from tests.support import rows_of, write_tables
+
+# These report on the catalog as a whole, so they have a row even if it is empty.
+WITH_A_TOTAL_ROW = {"catalog_stats", "stream_catalog_stats", "approx_catalog_cardinalities"}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name, query", all_queries().items(), ids=all_queries())
+def test_empty_tables(spark, empty_dir, name, query):
+    assert query.__doc__
+    assert len(rows_of(query(spark, empty_dir))) == (name in WITH_A_TOTAL_ROW)
