@@ -38,7 +38,7 @@ def monthly_growth(courses: DataFrame) -> DataFrame:
         .groupBy("source_name", F.trunc(utc_date("created_at"), "month").alias("month_start"))
         .agg(F.count("*").alias("added"))
     )
-    # Both windows run over one row per calendar month.
+    # Both windows and the broadcast hold one row per calendar month.
     so_far = Window.orderBy("month_start")
     catalog = monthly.groupBy("month_start").agg(F.sum(F.sum("added")).over(so_far).alias("size"))
     return (

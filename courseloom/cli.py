@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.analytics.stats import ranked_stats, value_counts
 from courseloom.catalog import flatten
-from courseloom.ingest.feeds import FEEDS
+from courseloom.ingest.feeds import FEEDS, union_feeds
 from courseloom.plans import imports, indexing, nightly, publishing, recommendations
 from courseloom.queries import all_queries
 from courseloom.queries.inputs import Inputs
@@ -93,9 +93,9 @@ def _submit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import both sources, then recompute the recommendations and statistics."""
-    feeds = [imports.read_source(spark, name, getattr(args, name)) for name in FEEDS]
+    rows = union_feeds(*(imports.read_source(spark, name, getattr(args, name)) for name in FEEDS))
     stop_words = read_stop_words(spark, args.stop_words)
-    outcome = nightly.run_cycle(_store(spark, args), feeds, stop_words, args.run_time)
+    outcome = nightly.run_cycle(_store(spark, args), rows, stop_words, args.run_time)
     return outcome.groupBy("action", "featurised").count()
 
 
@@ -167,7 +167,9 @@ def _instant(text: str) -> datetime:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     result, store, words, texts, page = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    result.add_argument("--output", help="write the result to this new folder instead of showing it")
+    result.add_argument(
+        "--output", help="write the result to this new folder instead of showing it"
+    )
     result.add_argument("--output-format", default="parquet")
     result.add_argument("--show", type=int, default=PAGE_SIZE, help="rows of the result to show")
     store.add_argument("--store", required=True, help="location of the catalog and all results")

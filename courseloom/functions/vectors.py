@@ -14,6 +14,11 @@ def sparse_vector(terms: Column, weights: Column) -> Column:
     return F.struct(terms.alias("terms"), weights.alias("weights"))
 
 
+def term_rows(vector: str = "vector") -> Column:
+    """A row with `term` and `weight` for each entry of the vector."""
+    return F.inline(F.arrays_zip(f"{vector}.terms", f"{vector}.weights")).alias("term", "weight")
+
+
 def total(values: Column) -> Column:
     """The sum of an array, added up in order so that equal arrays give equal sums."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

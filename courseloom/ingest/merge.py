@@ -46,14 +46,30 @@ def unstored(rows: DataFrame, courses: DataFrame) -> DataFrame:
     return rows.join(_stored_keys(courses), COURSE_KEY, "left_anti")
 
 
-def with_new_ids(rows: DataFrame, courses: DataFrame) -> DataFrame:
+def sharing_a_key(courses: DataFrame, rows: DataFrame) -> DataFrame:
+    """The courses that have one of the distinct keys of `rows`.
+
+    For a small batch this takes one scan, and spares the merge a shuffle of the whole catalog.
+    """
+    keyed = courses.withColumn("source_name", F.col("source.name"))
+    return lookup(keyed, rows.select(*COURSE_KEY), COURSE_KEY, "left_semi").select(*courses.columns)
+
+
+def id_checksum(courses: DataFrame) -> DataFrame:
+    """One number that changes whenever the set of course ids does."""
+    return courses.select(F.bit_xor(F.xxhash64("course_id")))
+
+
+def with_new_ids(rows: DataFrame, courses: DataFrame, checksum: Column | None = None) -> DataFrame:
     """Add `new_id` to rows with distinct keys: null if a course has the key, else an unused id.
 
-    The id is a 96-bit hash, so a repeated task or run gives the same one. A checksum of the ids in
-    use is hashed with the key: a course may have got its id under this key and moved since.
+    The id is a 96-bit hash, so a repeated task or run gives the same one. The catalog's
+    `id_checksum` is hashed with the key, as a course may have got its id under this key and moved
+    since. Pass it as `checksum` if `courses` is only a part of the catalog.
     """
-    ids_in_use = courses.select(F.bit_xor(F.xxhash64("course_id"))).scalar().alias("ids_in_use")
-    new_id = F.lower(F.substring(F.hex(fingerprint(*COURSE_KEY, ids_in_use)), 1, _ID_DIGITS))
+    checksum = id_checksum(courses).scalar() if checksum is None else checksum
+    digits = F.hex(fingerprint(*COURSE_KEY, checksum.alias("checksum")))
+    new_id = F.lower(F.substring(digits, 1, _ID_DIGITS))
     stored = _stored_keys(courses).withColumn("is_stored", F.lit(True))
     return (
         rows.join(stored, COURSE_KEY, "left")

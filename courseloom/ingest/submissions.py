@@ -106,3 +106,8 @@ def decide(submissions: DataFrame, courses: DataFrame) -> DataFrame:
         .withColumns(verdict)
         .select("submission_id", *verdict, "course_id", *COURSE_FIELDS)
     )
+
+
+def refusals(decisions: DataFrame) -> DataFrame:
+    """The status and problem of each submission that is not inserted."""
+    return decisions.where(F.col("status") != INSERTED).select("submission_id", "status", "problem")

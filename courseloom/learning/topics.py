@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions.vectors import term_rows
 from courseloom.operators.joins import lookup
 from courseloom.operators.kmeans import spherical_kmeans
 from courseloom.recommend.features import Features
@@ -28,9 +29,7 @@ def text_clusters(vectors: DataFrame, k: int = TOPICS) -> DataFrame:
     """Each course's cluster, the cluster's size, and the course's cosine with its centre."""
     vectors = materialize(vectors.select("course_id", "vector"), "vectors")
     clusters = materialize(spherical_kmeans(vectors, "course_id", k), "clusters")
-    weights = vectors.join(clusters, "course_id").selectExpr(
-        "course_id", "cluster_no", "inline(arrays_zip(vector.terms, vector.weights)) AS (term, weight)"
-    )
+    weights = vectors.join(clusters, "course_id").select("course_id", "cluster_no", term_rows())
     centres = weights.groupBy("cluster_no", "term").agg(F.sum("weight").alias("centre"))
     centres = materialize(centres, "centres")
     lengths = centres.groupBy("cluster_no").agg(F.expr("sqrt(sum(centre * centre)) AS length"))

@@ -115,7 +115,9 @@ def _compare(
     )
 
 
-def _best_in_tile(probes: pd.DataFrame, targets: pd.DataFrame, k: int, floor: float) -> pd.DataFrame:
+def _best_in_tile(
+    probes: pd.DataFrame, targets: pd.DataFrame, k: int, floor: float
+) -> pd.DataFrame:
     src, dst = probes["node"].to_numpy(), targets["node"].to_numpy()
     if not len(src) or not len(dst):
         return pd.DataFrame({"src": src[:0], "dst": dst[:0], "score": np.empty(0)})

@@ -1,4 +1,4 @@
-"""Graph algorithms on edge tables with the columns src and dst.
+"""Graph algorithms on edge tables with the numeric columns src and dst.
 
 Messages to a node are combined in every task before the shuffle, so a hub costs no more than any
 other node. The state is written to a scratch table after every few steps, which keeps plans short
@@ -11,7 +11,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.vectors import total
 from courseloom.operators.joins import lookup
 from courseloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -46,20 +45,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     while merges:
-        later = components.selectExpr("node AS component", "component AS final")
+        later = components.toDF("component", "final")
         joined = lookup(merges.pop(), later, "component", "left")
         components = joined.selectExpr("node", "coalesce(final, component) AS component")
-        components = materialize(components, "components")
-    return components
+    return materialize(components, "components")
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    own_claim = F.struct(F.xxhash64("src", F.lit(seed)).alias("lot"), F.col("src").alias("node"))
-    claims = links.groupBy("dst").agg(F.min(own_claim).alias("claim"))
+    leader = F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component")
+    leaders = links.toDF("component", "node").groupBy("node").agg(leader)
     for _ in range(STEPS_PER_PASS - 1):
-        passed_on = lookup(links, claims.withColumnRenamed("dst", "src"), "src")
-        claims = passed_on.groupBy("dst").agg(F.min("claim").alias("claim"))
-    return claims.selectExpr("dst AS node", "claim.node AS component")
+        passed_on = lookup(links, leaders.withColumnRenamed("node", "src"), "src")
+        leaders = passed_on.groupBy(F.col("dst").alias("node")).agg(leader)
+    return leaders
 
 
 def spread_labels(
@@ -109,39 +107,55 @@ def _with_loops(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)").distinct()
 
 
-def pagerank(adjacency: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Add `rank` to a table of every `node` and the short array of its distinct `targets`.
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """The `rank` of every `node`, given distinct edges without loops.
 
-    In each iteration, whatever rank does not flow along a link is shared evenly among all nodes.
+    In each iteration, whatever rank does not flow along an edge is shared evenly among all nodes.
     Waiting for that global amount would cost a job per iteration. Instead one unit per node is sent
-    on its way, and the ranks are put together from its `flows` once all the amounts are known.
+    on its way, and the ranks are put together from its flows once all the amounts are known.
     """
-    state = adjacency.selectExpr("node", "targets", "array(1D) AS flows")
-    for step in range(iterations):
-        if step and step % STEPS_PER_PASS == 0:
-            state = materialize(state, "flows")
-        state = _flow(state, damping)
-    sums = F.array(*(F.sum(F.col("flows")[step]) for step in range(iterations + 1)))
-    state, totals = materialize_measured(state, "flows", sums)
-
-    # shares[n] is what each node was given n iterations before the end.
-    shares: list[float] = []
-    for _ in range(iterations + 1 if totals[0] else 0):
-        flowing = sum(share * moved for share, moved in zip(shares, totals[1:]))
-        shares.insert(0, (1 - flowing) / totals[0])
-    parts = F.zip_with("flows", F.lit(shares).cast("array<double>"), lambda flow, n: flow * n)
-    return state.select("node", "targets", total(parts).alias("rank"))
-
-
-def _flow(state: DataFrame, damping: float) -> DataFrame:
-    """Append what reaches each node in one more step. Its own row travels too, to save a join."""
+    degrees = edges.groupBy("src").count()
+    moves = lookup(edges, degrees, "src").selectExpr("src", "dst", f"{damping}D / count AS part")
+    links, size = materialize_measured(
+        moves.union(nodes.selectExpr("node", "node", "0")), "links", F.expr("count_if(src = dst)")
+    )
+    state, totals, passes = nodes.selectExpr("node", "1D AS flow0"), [size], []
+    for done in range(0, iterations if size else 0, STEPS_PER_PASS):
+        for _ in range(min(STEPS_PER_PASS, iterations - done)):
+            state = _flow(state, links)
+        flows = state.columns[2:]
+        state, sums = materialize_measured(state, "flows", F.array(*map(F.sum, flows)))
+        totals += sums
+        passes.append((state, flows))
+        state = state.selectExpr("node", f"{flows[-1]} AS flow0")
+
+    shares = iter(_even_shares(totals))
+    parts = nodes.select("node", F.lit(next(shares)).alias("rank"))
+    for state, flows in passes:
+        parts = parts.union(state.select("node", sum(F.col(flow) * next(shares) for flow in flows)))
+    return parts.groupBy("node").agg(F.sum("rank").alias("rank"))
+
+
+def _flow(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a column for what reaches each node in one more step. Loops carry the earlier columns."""
+    flows = state.columns[1:]
+    kept = [f"sum(IF(src = dst, {flow}, 0)) AS {flow}" for flow in flows]
     return (
-        state.selectExpr("*", "posexplode(array_prepend(targets, node)) AS (place, receiver)")
-        .groupBy(F.col("receiver").alias("node"))
-        .agg(
-            F.expr("first(IF(place = 0, struct(targets, flows), NULL), true) AS own"),
-            F.expr("sum(IF(place = 0, 0, element_at(flows, -1) / size(targets))) AS inflow"),
-        )
-        .select("node", "own.targets", F.array_append("own.flows", F.col("inflow") * damping))
-        .toDF(*state.columns)
+        lookup(links, state.withColumnRenamed("node", "src"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(*map(F.expr, [*kept, f"sum({flows[-1]} * part) AS flow{len(flows)}"]))
     )
+
+
+def _even_shares(totals: list[float]) -> list[float]:
+    """What each node is given n iterations before the end, if totals[n] is left after n steps.
+
+    Each share tops the ranks up to a sum of 1.
+    """
+    shares: list[float] = []
+    for _ in totals:
+        flowing = sum(share * left for share, left in zip(shares, totals[1:]))
+        shares.insert(0, (1 - flowing) / max(totals[0], 1))
+    return shares

@@ -51,7 +51,7 @@ class Copies:
 
     @classmethod
     def find(cls, items: DataFrame, id_column: str, content: Sequence[str], k: int) -> "Copies":
-        """Group `items` by the null-free columns in `content`, for lists of up to `k` neighbours."""
+        """Group `items` by the null-free columns in `content`, for lists of up to `k` entries."""
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}.")
         # 64 bits would collide among billions of contents, so two hashes are joined.

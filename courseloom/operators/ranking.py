@@ -54,7 +54,7 @@ def slice_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def slice_offsets(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each group and slice, the `offset`: how many of the group's rows lie in earlier slices."""
+    """For each group and slice, the `offset`: the group's number of rows in earlier slices."""
     so_far = Window.partitionBy(*keys).orderBy(SLICE)
     offset = F.sum("count").over(so_far) - F.col("count")
     return sliced.groupBy(*keys, SLICE).count().select(*keys, SLICE, offset.alias("offset"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.catalog import conform, flatten
-from courseloom.ingest import changes, header, positional, reports
+from courseloom.ingest import changes, header, positional, reports, submissions
 from courseloom.ingest.feeds import MARKET, accepted, union_feeds
 from courseloom.plans import imports, nightly
 from courseloom.plans.publishing import export_json, publish
@@ -55,7 +55,8 @@ def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that the imports skip, with their reasons, to a table for repair."""
     inputs = Inputs(spark, data_dir)
     feeds = inputs.market_rows(), positional.screen_lines(inputs.table("positional_feed"))
-    return publish(scratch_store(spark), "quarantine", union_feeds(*map(reports.skipped_rows, feeds)))
+    skipped = union_feeds(*map(reports.skipped_rows, feeds))
+    return publish(scratch_store(spark), "quarantine", skipped)
 
 
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def conform_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_catalog(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the market records into the catalog, keeping ids and creation times."""
     inputs = Inputs(spark, data_dir)
-    return imports.import_feeds(inputs.store(), [inputs.market_rows()], run_time).outcome
+    return imports.import_feeds(inputs.store(), inputs.market_rows(), run_time).outcome
 
 
 def ingest_header_files(
@@ -80,7 +81,7 @@ def ingest_header_files(
     """Import the market CSV files into the catalog and log the counts."""
     inputs = Inputs(spark, data_dir)
     rows = header.map_records(header.records_in_contents(inputs.table("header_files")))
-    return imports.import_feeds(inputs.store(), [rows], run_time).outcome
+    return imports.import_feeds(inputs.store(), rows, run_time).outcome
 
 
 def ingest_positional_feed(
@@ -88,17 +89,22 @@ def ingest_positional_feed(
 ) -> DataFrame:
     """Import the damaged campus export into the catalog and log the counts."""
     inputs = Inputs(spark, data_dir)
-    return imports.import_feeds(inputs.store(), [inputs.campus_rows()], run_time).outcome
+    return imports.import_feeds(inputs.store(), inputs.campus_rows(), run_time).outcome
 
 
 def rebuild_catalog(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load both feeds into an empty catalog; feed_rows counts the rows behind each course."""
     inputs = Inputs(spark, data_dir)
-    feeds = [inputs.market_rows(), inputs.campus_rows()]
-    rebuilt = imports.rebuild(scratch_store(spark), feeds, run_time).outcome
+    rebuilt = imports.rebuild(scratch_store(spark), inputs.feed_rows(), run_time).outcome
     return rebuilt.selectExpr("course_id", *COURSE_FIELDS, "sightings AS feed_rows")
 
 
+def import_report(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Import both feeds, and give each source's processed, skipped, upserted and modified rows."""
+    inputs = Inputs(spark, data_dir)
+    return imports.import_feeds(inputs.store(), inputs.feed_rows(), run_time).report.drop("run_at")
+
+
 def sync_sources(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Carry out the sync calls in order, and report each one's status and counts."""
     inputs = Inputs(spark, data_dir)
@@ -115,6 +121,13 @@ def insert_submissions(
     return imports.add_submissions(inputs.store(), bodies, run_time).drop("problem", "course_id")
 
 
+def refused_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submissions that cannot become courses, each with what its sender has to put right."""
+    inputs = Inputs(spark, data_dir)
+    decisions = submissions.decide(inputs.table("course_submissions"), inputs.courses())
+    return submissions.refusals(decisions)
+
+
 def feed_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an import of both feeds: the courses that it adds, changes or no longer lists."""
     inputs = Inputs(spark, data_dir)
@@ -143,5 +156,5 @@ def export_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Import both feeds, then recompute the recommendations and statistics from the result."""
     inputs = Inputs(spark, data_dir)
-    feeds = [inputs.market_rows(), inputs.campus_rows()]
-    return nightly.run_cycle(inputs.store(), feeds, inputs.table("stop_words"), run_time)
+    stop_words = inputs.table("stop_words")
+    return nightly.run_cycle(inputs.store(), inputs.feed_rows(), stop_words, run_time)

@@ -10,7 +10,13 @@ from courseloom.recommend import corpus, evaluation, neighbours, network, stored
 from courseloom.recommend.embeddings import embedding_lists
 from courseloom.recommend.features import HASH_SLOTS, Features
 from courseloom.recommend.neighbours import MIN_COSINE, STRICT_MIN_COSINE, CourseSpace
-from courseloom.recommend.projection import CappedSearch, assign_buckets
+from courseloom.recommend.projection import (
+    CAUTIOUS_SEARCH,
+    CappedSearch,
+    assign_buckets,
+    capped_lists,
+)
+from courseloom.sources.scratch import materialize
 from courseloom.sources.store import scratch_store
 
 
@@ -150,6 +156,13 @@ def stored_neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.recall(true_lists, inputs.lists())
 
 
+def capped_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how many of the true nearest courses the capped job finds."""
+    vectors = materialize(Inputs(spark, data_dir).features().vectors, "vectors")
+    true_lists = CourseSpace.build(vectors, CAUTIOUS_SEARCH.min_cosine).lists()
+    return evaluation.recall(true_lists, capped_lists(vectors, CAUTIOUS_SEARCH))
+
+
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the minimum cosine changes the similar pairs and the courses that get any."""
     return evaluation.threshold_sweep(Inputs(spark, data_dir).features().vectors)

@@ -22,11 +22,20 @@ WITH documents AS (
     FROM documents
 )
 SELECT * EXCLUDE (document, date_text),
+       concat_ws(
+           ', ',
+           if(title IS NULL, 'title', NULL),
+           if(short_description IS NULL, 'shortDescription', NULL),
+           if(language IS NULL, 'language', NULL),
+           if(level IS NULL, 'level', NULL),
+           if(source_name IS NULL, 'source.name', NULL),
+           if(source_url IS NULL, 'source.url', NULL),
+           if(access_link IS NULL, 'accessLink', NULL),
+           if(json_type(document, '$.source') <> 'OBJECT', 'source', NULL),
+           if(date_text <> '' AND last_updated IS NULL, 'lastUpdated', NULL)
+       ) AS faults,
        CASE
            WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-           WHEN source_name || source_url || access_link || title || short_description || language
-                   || level IS NULL
-               OR json_type(document, '$.source') <> 'OBJECT'
-               OR (date_text <> '' AND last_updated IS NULL) THEN 'invalid'
+           WHEN faults <> '' THEN 'invalid'
        END AS refusal
 FROM fields

@@ -71,7 +71,9 @@ class Features:
         counts = counts.where("term IS NOT NULL")
         if slots:
             counts = materialize(_hashed(counts, slots), "slot-counts")
-        terms = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
+        terms = counts.groupBy("term").agg(
+            F.count("*").alias("df"), F.sum("tf").alias("occurrences")
+        )
         vocabulary = Vocabulary(materialize(terms, "vocabulary"), corpus_size)
         return cls(vocabulary, vocabulary.weigh(counts))
 

@@ -44,7 +44,8 @@ class CourseSpace:
         items = vectors.select("course_id", "language", *apart, vector)
         copies = Copies.find(items, "course_id", ["language", *apart, "vector"], k)
         origin = F.xxhash64(apart_by) if apart_by else F.col("node")
-        return cls(copies, CosineIndex.build(copies.groups.withColumn("origin", origin), min_cosine))
+        nodes = copies.groups.withColumn("origin", origin)
+        return cls(copies, CosineIndex.build(nodes, min_cosine))
 
     def loops(self) -> DataFrame:
         """An edge from a group to itself wherever its members are similar enough to each other."""

@@ -1,20 +1,24 @@
 """The graph that the stored similar-course links form among the courses of the catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.labels import LEVELS, level_class
 from courseloom.operators.graph import both_ways, connected_components, pagerank, spread_labels
 from courseloom.operators.joins import lookup
-from courseloom.operators.ranking import top_k
+from courseloom.operators.ranking import number_rows, top_k
 from courseloom.serving.browse import newest_first
 from courseloom.serving.lookups import SERVED_ENTRIES, list_entries
 from courseloom.serving.paging import PAGE_SIZE
+from courseloom.sources.scratch import materialize
 
 
 def links(lists: DataFrame, courses: DataFrame, limit: int | None = None) -> DataFrame:
     """The entries, up to `limit` per list, that lead from one course of the catalog to another."""
-    entries = list_entries(lists, limit).selectExpr("course_id AS src", "similar_id AS dst", "place")
+    ends = {"course_id": "src", "similar_id": "dst"}
+    entries = list_entries(lists, limit).withColumnsRenamed(ends).select("src", "dst", "place")
     ids = courses.select("course_id")
     arriving = lookup(entries.where("src != dst"), ids.toDF("dst"), "dst", "left_semi")
     return arriving.join(ids.toDF("src"), "src", "left_semi")
@@ -38,58 +42,63 @@ def most_recommended(lists: DataFrame, courses: DataFrame, k: int = 20) -> DataF
 
 def islands(lists: DataFrame, courses: DataFrame) -> DataFrame:
     """Each course's connected component, named by its smallest id, and that component's size."""
-    components = connected_components(links(lists, courses))
-    names = components.groupBy("component").agg(
-        F.min("node").alias("smallest"), F.count("*").alias("size")
+    nodes, edges = _graph(lists, courses)
+    members = nodes.join(connected_components(edges), "node", "left").selectExpr(
+        "course_id", "coalesce(component, node) AS component"
     )
-    return _for_all_courses(courses, lookup(components, names, "component")).selectExpr(
-        "course_id",
-        "coalesce(smallest, course_id) AS component_id",
-        "coalesce(size, 1) AS component_size",
+    names = members.groupBy("component").agg(
+        F.min("course_id").alias("component_id"), F.count("*").alias("component_size")
     )
+    return lookup(members, materialize(names, "components"), "component").drop("component")
 
 
 def attention(lists: DataFrame, courses: DataFrame) -> DataFrame:
     """Each course's PageRank over the served links, and the number of courses that it links to."""
-    targets = (
-        links(lists, courses, SERVED_ENTRIES)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.collect_set("dst").alias("targets"))
-    )
-    adjacency = _for_all_courses(courses, targets).select(
-        F.col("course_id").alias("node"), F.coalesce("targets", F.array()).alias("targets")
-    )
-    return pagerank(adjacency).selectExpr(
-        "node AS course_id", "bigint(size(targets)) AS out_links", "rank AS pagerank"
+    nodes, edges = _graph(lists, courses, SERVED_ENTRIES)
+    edges = materialize(edges.distinct(), "edges")
+    degrees = edges.groupBy(F.col("src").alias("node")).count()
+    return (
+        nodes.join(pagerank(nodes, edges), "node")
+        .join(degrees, "node", "left")
+        .selectExpr("course_id", "coalesce(count, 0) AS out_links", "rank AS pagerank")
     )
 
 
 def click_distance(lists: DataFrame, courses: DataFrame) -> DataFrame:
     """The fewest clicks from any language's first listing page to each course, and from where."""
-    listed = courses.where("language != ''").select("course_id", "language", "created_at")
-    starts = top_k(listed, ["language"], newest_first(), PAGE_SIZE)
-    seeds = starts.selectExpr("course_id AS node", "course_id AS label")
-    reached = spread_labels(seeds, links(lists, courses, SERVED_ENTRIES), F.min)
-    return _for_all_courses(courses, reached).selectExpr("course_id", "hops", "label AS start_id")
+    nodes, edges = _graph(lists, courses, SERVED_ENTRIES, carry=["language", "created_at"])
+    starts = top_k(nodes.where("language != ''"), ["language"], newest_first(), PAGE_SIZE)
+    starts = starts.selectExpr("node", "course_id AS start_id")
+    starts = number_rows(starts, [], ["start_id"], position="label")
+    reached = spread_labels(starts, edges, F.min)
+    origins = lookup(reached, starts.drop("node"), "label")
+    return nodes.join(origins, "node", "left").select("course_id", "hops", "start_id")
 
 
 def levels_from_neighbours(lists: DataFrame, courses: DataFrame) -> DataFrame:
-    """Each course's own level, or else the commonest among its neighbours that got one before it."""
+    """Each course's own level, or else the commonest among neighbours that got one before it."""
+    nodes, edges = _graph(lists, courses, carry=["level"])
     levels = F.lit(list(LEVELS))
-    seeds = courses.select(
-        F.col("course_id").alias("node"), F.array_position(levels, level_class("level")).alias("label")
-    ).where("label IS NOT NULL")
+    seeds = nodes.withColumn("label", F.array_position(levels, level_class("level")) - 1)
     # A deterministic mode settles a tie on the lowest value, which is the easiest level.
     reached = spread_labels(
-        seeds, both_ways(links(lists, courses)), lambda label: F.mode(label, deterministic=True)
+        seeds.where("label >= 0"), both_ways(edges), lambda label: F.mode(label, deterministic=True)
     )
-    return _for_all_courses(courses, reached).select(
-        "course_id",
-        F.get(levels, F.col("label") - 1).alias("level"),
-        F.col("hops").alias("round_no"),
+    return nodes.join(reached, "node", "left").select(
+        "course_id", F.get(levels, "label").alias("level"), F.col("hops").alias("round_no")
     )
 
 
-def _for_all_courses(courses: DataFrame, nodes: DataFrame) -> DataFrame:
-    by_course = nodes.withColumnRenamed("node", "course_id")
-    return courses.select("course_id").join(by_course, "course_id", "left")
+def _graph(
+    lists: DataFrame, courses: DataFrame, limit: int | None = None, carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The courses as numbered nodes, and the `links` between those numbers.
+
+    Numbers are a quarter of the size of ids, and can be aggregated without sorting.
+    """
+    nodes = courses.select("course_id", *carry, F.monotonically_increasing_id().alias("node"))
+    nodes = materialize(nodes, "nodes")
+    targets = nodes.selectExpr("course_id AS similar_id", "node AS dst")
+    arriving = lookup(list_entries(lists, limit), targets, "similar_id")
+    edges = arriving.join(nodes.selectExpr("course_id", "node AS src"), "course_id")
+    return nodes, edges.select("src", "dst").where("src != dst")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.vectors import as_score, total
+from courseloom.functions.vectors import as_score, term_rows, total
 from courseloom.operators.graph import both_ways
 from courseloom.operators.joins import lookup, tiled_join
 from courseloom.operators.neighbour_lists import neighbour_lists
@@ -26,7 +26,7 @@ _PLACE = ["course_id", "table_no"]
 
 @dataclass(frozen=True)
 class CappedSearch:
-    """The job's settings. All tables share their buckets, and each course takes a place per table."""
+    """The job's settings. Tables share their buckets, and a course takes a place per table."""
 
     bucket_length: float = 3.0
     hash_tables: int = 2
@@ -50,7 +50,9 @@ CAUTIOUS_SEARCH = CappedSearch(
 def assign_buckets(vectors: DataFrame, search: CappedSearch) -> DataFrame:
     """One row per course and table: its bucket, that bucket's size, and whether the row is kept."""
     products = F.zip_with(
-        "vector.terms", "vector.weights", lambda term, weight: weight * _direction(term, search.seed)
+        "vector.terms", "vector.weights", lambda term, weight: weight * _direction(
+            term, search.seed
+        )
     )
     rows = (
         vectors.select("course_id", "language", "vector")
@@ -90,15 +92,15 @@ def capped_lists(vectors: DataFrame, search: CappedSearch) -> DataFrame:
         F.min_by("bucket", "table_no").alias("bucket"), F.bool_or("kept").alias("compared")
     )
     pairs = _scored_pairs(rows.where("kept")).where(F.col("score") >= search.min_cosine)
-    return neighbour_lists(owners, "course_id", both_ways(pairs), min(search.k, search.candidate_cap))
+    return neighbour_lists(
+        owners, "course_id", both_ways(pairs), min(search.k, search.candidate_cap)
+    )
 
 
 def _scored_pairs(kept: DataFrame) -> DataFrame:
     """The courses that share a bucket and a term, once per pair however many buckets they share."""
-    weights = kept.dropDuplicates(["course_id", "bucket"]).selectExpr(
-        *_BUCKET, "course_id", "inline(arrays_zip(vector.terms, vector.weights)) AS (term, weight)"
-    )
-    weights = materialize(weights, "kept-weights")
+    courses = kept.dropDuplicates(["course_id", "bucket"])
+    weights = materialize(courses.select(*_BUCKET, "course_id", term_rows()), "kept-weights")
     left = weights.withColumnRenamed("course_id", "src")
     right = weights.withColumnsRenamed({"course_id": "dst", "weight": "dst_weight"})
     return (

@@ -1,4 +1,4 @@
-"""Upkeep of the stored neighbour table: checking, rescoring, explaining and refreshing its lists."""
+"""Upkeep of the stored neighbour lists: checking, rescoring, explaining and refreshing them."""
 
 from datetime import datetime
 
@@ -56,7 +56,9 @@ def explain(lists: DataFrame, vectors: DataFrame, terms: int = 3) -> DataFrame:
         # Rounding lets contributions that differ only by floating-point noise tie.
         return F.struct(-F.round(share, 9), term.alias("term"), share.alias("contribution"))
 
-    shares = F.filter(F.transform(shared_terms(own, other), ranked), lambda s: s["contribution"] > 0)
+    shares = F.filter(
+        F.transform(shared_terms(own, other), ranked), lambda s: s["contribution"] > 0
+    )
     leading = F.posexplode(F.slice(F.sort_array(shares), 1, terms)).alias("place", "share")
     return (
         _with_vectors(pairs.where("course_id != similar_id"), vectors, "inner")
@@ -99,27 +101,33 @@ def refresh(
 
 
 def audit(lists: DataFrame, courses: DataFrame) -> DataFrame:
-    """For each list, how it breaks the rules: gone or repeated entries, other languages, disorder."""
+    """How each list breaks the rules: gone or repeated entries, other languages, or disorder."""
     languages = courses.select("course_id", language_key("language"), F.lit(True))
-    owners = lists.join(languages.toDF("course_id", "own_language", "stored"), "course_id", "left")
-    listed = languages.toDF("similar_id", "language", "found")
     found = (
-        lookup(list_entries(lists), listed, "similar_id")
+        lookup(list_entries(lists), languages.toDF("similar_id", "language", "found"), "similar_id")
         .groupBy("course_id")
         .agg(F.count("found").alias("found"), F.collect_list("language").alias("languages"))
     )
-    arrays = {name: F.coalesce(name, F.array()) for name in ("similar_ids", "scores", "languages")}
-    report = owners.join(found, "course_id", "left").withColumns(arrays)
-    return report.selectExpr(
-        "course_id",
-        "stored IS NULL AS orphan",
-        "bigint(size(similar_ids)) AS entries",
-        "size(similar_ids) - coalesce(found, 0) AS dangling",
-        "bigint(size(filter(similar_ids, id -> id = course_id))) AS self_references",
-        "bigint(size(array_compact(similar_ids)) - size(array_distinct(array_compact(similar_ids))))"
-        " AS repeats",
-        "bigint(size(filter(languages, other -> other != own_language))) AS other_language",
-        "size(similar_ids) != size(scores) AS length_mismatch",
-        "size(filter(scores, (score, at) -> NOT isnan(score) AND score > get(scores, at - 1))) > 0"
-        " AS unsorted",
+    ids, scores, entry_languages = (
+        F.coalesce(name, F.array()) for name in ("similar_ids", "scores", "languages")
+    )
+    named = F.array_compact(ids)
+    counts = {
+        "entries": F.size(ids),
+        "dangling": F.size(ids) - F.zeroifnull("found"),
+        "self_references": F.size(ids) - F.size(F.array_remove(ids, F.col("course_id"))),
+        "repeats": F.size(named) - F.size(F.array_distinct(named)),
+        "other_language": F.size(F.filter(entry_languages, lambda one: one != F.col("language"))),
+    }
+    rises = F.filter(scores, lambda score, at: ~F.isnan(score) & (score > F.get(scores, at - 1)))
+    return (
+        lists.join(languages.toDF("course_id", "language", "stored"), "course_id", "left")
+        .join(found, "course_id", "left")
+        .select(
+            "course_id",
+            F.isnull("stored").alias("orphan"),
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            (F.size(ids) != F.size(scores)).alias("length_mismatch"),
+            (F.size(rises) > 0).alias("unsorted"),
+        )
     )

@@ -1,12 +1,12 @@
 """Answers to a log of full-text requests. Requests with equal text and filters share one search."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.catalog import flatten
 from courseloom.functions.text import fingerprint, trim
 from courseloom.operators.joins import lookup, tiled_join
-from courseloom.operators.ranking import MAX_PUSHED_LIMIT, number_rows, top_k
+from courseloom.operators.ranking import number_rows
 from courseloom.search.matching import SearchableCatalog, find_matches
 from courseloom.serving.filters import no_filters
 from courseloom.serving.paging import fill_pages, page_spans, read_requests, with_totals
@@ -16,25 +16,43 @@ from courseloom.sources.scratch import materialize
 # The facets by which matches are broken down, and the column behind each.
 FACETS = {"language": "language", "level": "level", "source": "source_name"}
 
+RELEVANCE_STEP = 0.05
+
+# Relevances are compared rounded, so that those which differ only by floating-point noise tie.
+RELEVANCE_DECIMALS = 6
+
 
 def result_pages(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """The page of courses, most relevant first, for every request with search text."""
     searching = _search_requests(requests)
     spans = page_spans(searching, "search_id")
+    matches = _matches(searching, catalog, scored=True)
+    leading = materialize(_leading_matches(matches, spans), "leading-matches")
+    rounded = leading.withColumn("relevance", F.round("relevance", RELEVANCE_DECIMALS))
+    ranked = number_rows(rounded, ["search_id"], [F.desc("relevance"), "course_id"])
+    return fill_pages(spans, ranked.where("position <= depth"), "search_id", catalog.courses)
+
+
+def _leading_matches(matches: DataFrame, spans: DataFrame) -> DataFrame:
+    """The matches that can be on a requested page, with the `depth` to which their search is paged.
+
+    Counting the matches per step of relevance shows where the deepest page ends, so the bulk of a
+    broad search is never shuffled or sorted.
+    """
     depths = spans.groupBy("search_id").agg(F.max("last").alias("depth"))
-    matches = lookup(_matches(searching, catalog, scored=True), depths, "search_id")
-    matches = matches.withColumn("relevance", F.round("relevance", 6))
-    order = [F.desc("relevance"), "course_id"]
-
-    # Most searches need only their first pages, and lose the other matches before the shuffle.
-    # In a search that is paged deeper, every match is a group of its own and stays.
-    deep = F.when(F.col("depth") > MAX_PUSHED_LIMIT, F.col("course_id"))
-    leading = top_k(matches.withColumn("deep", deep), ["search_id", "deep"], order, MAX_PUSHED_LIMIT)
-    leading = materialize(leading.where("position <= depth"), "leading-matches")
-    ranked = leading.where("deep IS NULL").unionByName(
-        number_rows(leading.where("deep IS NOT NULL"), ["search_id"], order)
+    step = (F.floor(F.col("relevance") / RELEVANCE_STEP) * RELEVANCE_STEP).alias("step")
+    from_the_top = Window.partitionBy("search_id").orderBy(F.desc("step"))
+    cutoffs = (
+        matches.groupBy("search_id", step)
+        .count()
+        .withColumn("ahead", F.sum("count").over(from_the_top) - F.col("count"))
+        .join(depths, "search_id")
+        .where("ahead < depth")
+        .groupBy("search_id", "depth")
+        .agg((F.min("step") - 10.0**-RELEVANCE_DECIMALS).alias("cutoff"))
     )
-    return fill_pages(spans, ranked.where("position <= depth"), "search_id", catalog.courses)
+    cutoffs = materialize(cutoffs, "cutoffs")
+    return lookup(matches, cutoffs, "search_id").where("relevance >= cutoff")
 
 
 def result_totals(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
@@ -62,7 +80,7 @@ def result_facets(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
 
 
 def empty_searches(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
-    """The search texts that left some request empty, with their matches when nothing is filtered."""
+    """The search texts that left some request empty, with their matches without any filter."""
     searching = _search_requests(requests.withColumn("q", trim("q")))
     unfiltered = _with_search_id(searching.withColumn("filters", no_filters()))
     matches = _matches(searching.unionByName(unfiltered), catalog)

@@ -34,7 +34,9 @@ def listing_pages(requests: DataFrame, courses: DataFrame) -> DataFrame:
     spans = page_spans(_listing_requests(requests), "filters")
     depths = spans.groupBy("filters").agg(F.max("last").alias("depth"))
     order = newest_first()
-    sliced = slice_rows(flatten(courses).select("course_id", "created_at", *FILTERED_COLUMNS), order)
+    sliced = slice_rows(
+        flatten(courses).select("course_id", "created_at", *FILTERED_COLUMNS), order
+    )
     matches = _matches(sliced, depths)
     offsets = slice_offsets(matches, ["filters", "depth"]).where(F.col("offset") < F.col("depth"))
     offsets = materialize(offsets.drop("depth"), "offsets")

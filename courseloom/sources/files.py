@@ -25,10 +25,11 @@ _JSON_OPTIONS = {
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the UTF-8 files at `path`, untouched: a CR before the LF stays in `line`."""
     # The row counter restarts in every task, so it is combined with the split's byte offset.
+    place = "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row)"
     return spark.read.text(str(path), lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_modification_time AS received_at",
-        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row) AS place",
+        f"{place} AS place",
         "value AS line",
     )
 
@@ -77,9 +78,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("line_no", F.when(line_no > MAX_RECORD_LINES, runaway).otherwise(line_no))
         .groupBy(*record)
-        .agg(text.alias("record"))
+        .agg(F.min("place").alias("place"), text.alias("record"))
         .where("record != ''")
-        .withColumnRenamed("record_no", "place")
     )
 
 

@@ -10,7 +10,7 @@ from courseloom.functions.dates import utc_date
 from courseloom.operators.ranking import top_k
 from courseloom.sources.scratch import materialize
 from courseloom.sources.store import Draft, Store
-from courseloom.streaming.imports import market_changes, touched_courses
+from courseloom.streaming.imports import batch_merger, market_changes
 from courseloom.streaming.runner import start
 
 COUNTED_COURSES = "counted_courses"
@@ -29,13 +29,13 @@ def start_live_stats(
     Nothing is counted again: a touched course is taken out under its old values and put back in
     under its new ones.
     """
-    store = _with_starting_counts(store, courses)
+    store, touched_courses = _with_starting_counts(store, courses), batch_merger(courses)
 
     def write_batch(changes: DataFrame, draft: Draft) -> None:
-        after = touched_courses(courses, changes).select("course_id", *COUNTED_COLUMNS)
+        after = touched_courses(changes).select("course_id", *COUNTED_COLUMNS)
         after = materialize(after, "touched")
         before = store.read(COUNTED_COURSES, ["course_id"]).join(after, "course_id", "left_semi")
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        signed = after.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1"))
         counts = (
             store.read(VALUE_COUNTS)
             .unionByName(value_counts(signed, F.col("sign")))
@@ -69,7 +69,9 @@ def start_view_counts(
     views = (
         requests.where("route = 'detail' AND course_id IS NOT NULL")
         .dropDuplicates(["request_id"])
-        .groupBy(utc_date("requested_at").alias("view_date"), F.lower("course_id").alias("course_id"))
+        .groupBy(
+            utc_date("requested_at").alias("view_date"), F.lower("course_id").alias("course_id")
+        )
         .agg(F.count("*").alias("views"))
     )
 

@@ -4,6 +4,8 @@ The winning row of each key is chosen by a streaming aggregate over event time,
 not depend on the order of arrival. Each batch then writes only the keys that it touched.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,9 @@ from courseloom.ingest.header import map_records
 from courseloom.ingest.merge import (
     KEPT,
     MERGED_COLUMNS,
+    id_checksum,
     latest_per_key,
+    sharing_a_key,
     unstored,
     upsert,
     with_new_ids,
@@ -40,20 +44,28 @@ def market_changes(records: DataFrame) -> DataFrame:
     )
 
 
-def touched_courses(courses: DataFrame, changes: DataFrame) -> DataFrame:
-    """The courses that a batch of `market_changes` overwrites or adds to the starting catalog."""
-    incoming = materialize(with_new_ids(changes, courses), "incoming")
-    return upsert(courses, incoming).where(F.col("action") != KEPT)
+def batch_merger(courses: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch of `market_changes` to the courses that it overwrites or adds.
+
+    An added course gets the same id in every batch.
+    """
+    checksum = F.lit(id_checksum(courses).first()[0])
+
+    def touched_courses(changes: DataFrame) -> DataFrame:
+        stored = materialize(sharing_a_key(courses, changes), "stored")
+        return upsert(stored, with_new_ids(changes, stored, checksum))
+
+    return touched_courses
 
 
 def start_market_import(
     store: Store, records: DataFrame, courses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Merge arriving market records into a catalog that starts as `courses`."""
-    store = _with_starting_catalog(store, courses)
+    store, touched_courses = _with_starting_catalog(store, courses), batch_merger(courses)
 
     def write_batch(changes: DataFrame, draft: Draft) -> None:
-        draft.upsert(LIVE_CATALOG, touched_courses(courses, changes), ["course_id"])
+        draft.upsert(LIVE_CATALOG, touched_courses(changes), ["course_id"])
 
     return start(market_changes(records), store, "market-import", write_batch, every)
 
@@ -64,7 +76,9 @@ def live_catalog(store: Store, courses: DataFrame) -> DataFrame:
 
 
 def _with_starting_catalog(store: Store, courses: DataFrame) -> Store:
-    untouched = flatten(courses).withColumns({"stored_id": F.col("course_id"), "action": F.lit(KEPT)})
+    untouched = flatten(courses).withColumns(
+        {"stored_id": F.col("course_id"), "action": F.lit(KEPT)}
+    )
     return store.seeded(**{LIVE_CATALOG: untouched.select(*MERGED_COLUMNS)})
 
 
@@ -117,7 +131,7 @@ def start_submission_intake(
     """Keep the earliest valid submission of each source and link that `courses` lacks."""
 
     def write_batch(changes: DataFrame, draft: Draft) -> None:
-        new = unstored(changes, courses).select(*changes.columns)
+        new = unstored(changes, sharing_a_key(courses, changes)).select(*changes.columns)
         draft.upsert(SUBMITTED_COURSES, new, COURSE_KEY)
 
     earliest = earliest_per_key(valid_submissions(submissions))

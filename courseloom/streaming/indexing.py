@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courseloom.plans.indexing import SEARCH_INDEX, by_term
-from courseloom.search.index import ENTRY_COLUMNS, ENTRY_KEY, INDEXED_FIELDS, Analyzer, index_entries
+from courseloom.search.index import (
+    ENTRY_COLUMNS,
+    ENTRY_KEY,
+    INDEXED_FIELDS,
+    Analyzer,
+    index_entries,
+)
 from courseloom.sources.scratch import materialize
 from courseloom.sources.store import Draft, Store
 from courseloom.streaming.runner import start

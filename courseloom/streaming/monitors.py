@@ -29,9 +29,9 @@ def start_hourly_counts(
 
     The state has a row per hour and link, so no set of links ever has to fit in one row.
     """
-    feeds = (map_records(records), screen_lines(lines))
+    counted = ["feed", "received_at", "reason", "access_link"]
     per_link = (
-        union_feeds(*(rows.select("feed", "received_at", "reason", "access_link") for rows in feeds))
+        union_feeds(map_records(records).select(*counted), screen_lines(lines).select(*counted))
         .where(is_processed())
         .groupBy("feed", utc_hour("received_at").alias("hour_start"), "access_link")
         .agg(*row_counts())

@@ -12,9 +12,11 @@ from tests.support import at, course, course_id
 
 COURSES = 150
 
-BLANKS = [None, "", " ", "\t", " ", "　﻿"]
+BLANKS = [None, "", " ", "\t", "\u00a0", "\u3000\ufeff"]
 LANGUAGES = ["English"] * 12 + ["Greek", " English ", "ENGLISH", "\tEnglish", "unknown", *BLANKS]
-LEVELS = ["Advanced Beginner", "intermediate", "ADVANCED", "All Levels", "Unknown", "UNKNOWN", *BLANKS]
+LEVELS = [
+    "Advanced Beginner", "intermediate", "ADVANCED", "All Levels", "Unknown", "UNKNOWN", *BLANKS
+]
 KEYWORDS = [
     *["Data", "data", " Data", "apple", "Apple", "eagle", "Éclair", "Zebra", "3D", "a-b", "a b"],
     *["unknown", "Unknown", "UNKNOWN", "-", *BLANKS],
@@ -22,7 +24,7 @@ KEYWORDS = [
 SOURCES = [
     *[{"name": "Market CSV", "url": "https://www.market.example"}] * 5,
     *[{"name": "Campus CSV", "url": "https://www.campus.example"}] * 3,
-    {"name": " market csv ", "url": " "},
+    {"name": " market csv\u00a0", "url": " "},
     {"name": "", "url": None},
     {"name": None, "url": "https://hand.example"},
     None,
@@ -40,7 +42,7 @@ DATES = [
 SEARCHES = [
     *["topic0word1", "TOPIC0word1 topic0word1 common2", "common1 -common2", "-common1", "the of"],
     *['"common1 common2"', '"common1', 'common3 "" "the"', 'common1 -"common2"', "common1-common2"],
-    *["cafe", "CAFÉ　-한글", "한글", "εισαγωγη", "カイト", "courses", "c++", '"a b" data', "absent"],
+    *["cafe", "CAFÉ\u3000-한글", "한글", "εισαγωγη", "カイト", "courses", "c++", '"a b" data', "absent"],
     *["common1 -common1", ' "Data" ', '"common1"-common4', " ", "???", "", "", None, None, None],
 ]
 NUMBERS = ["1", "2", " 2 ", "3", "07", "0", "-0", "-1", "2.5", "x", "2\n", "", None, None]
@@ -85,7 +87,9 @@ def _courses(pick):
     copied, courses = _prose(pick), []
     for number in range(COURSES):
         site = pick.choice(["market", "campus"])
-        text = pick.choice([_prose(pick)] * 9 + ["\t" + _prose(pick), "the " * 30, "No description"])
+        text = pick.choice(
+            [_prose(pick)] * 9 + ["\t" + _prose(pick), "the " * 30, "No description"]
+        )
         fields = {
             "title": pick.choice([f"Course {number}", " Padded ", "Untitled course", *BLANKS[:3]]),
             "short_description": pick.choice([text] * 12 + [None]),
@@ -93,9 +97,13 @@ def _courses(pick):
             "language": pick.choice(LANGUAGES),
             "level": pick.choice(LEVELS) if number < 110 else None,
             "source": pick.choice(SOURCES),
-            "access_link": pick.choice([f"https://www.{site}.example/course/{number % 30}"] * 8 + BLANKS[:3]),
+            "access_link": pick.choice(
+                [f"https://www.{site}.example/course/{number % 30}"] * 8 + BLANKS[:3]
+            ),
             "external_id": pick.choice([str(number % 25)] * 6 + ["", None]),
-            "last_updated": pick.choice([None, at(days=-number, microseconds=999_999), at(days=-30_000)]),
+            "last_updated": pick.choice(
+                [None, at(days=-number, microseconds=999_999), at(days=-30_000)]
+            ),
             "created_at": pick.choice([None, at(), at(days=-31), at(days=-number)]),
             "updated_at": pick.choice([None, at(days=-61), *[at(days=-200)] * 8]),
         }
@@ -110,12 +118,13 @@ def _courses(pick):
 def _damaged(pick, value):
     if value is None or pick.random() < 0.7:
         return value
-    return pick.choice([f'"{value}"', f'﻿ {value} ', f' ""{value} "\n', '" "', "-", ""])
+    return pick.choice([f'"{value}"', f'\ufeff {value}\u00a0', f' ""{value} "\n', '" "', "-", ""])
 
 
 def _record(pick, number):
     path = f"/course/{pick.randrange(40)}"
-    addresses = [path, f"{path}/?a=1#b", f"www.market.example{path}//", f"{path} #x", "?x", "/", None]
+    addresses = [path, f"{path}/?a=1#b", f"www.market.example{path}//"]
+    addresses += [f"{path} #x", "?x", "/", None]
     values = {
         "id": str(pick.randrange(30)),
         "title": pick.choice(["Title, with comma", 'Said "so"', None]),
@@ -137,7 +146,7 @@ def _record(pick, number):
 
 
 def _files(pick, records):
-    contents = ["", "﻿", "title,course_url\n", '\n\r\nTitle,title\n""\n \nx,y,surplus\na\rb']
+    contents = ["", "\ufeff", "title,course_url\n", '\n\r\nTitle,title\n""\n \nx,y,surplus\na\rb']
     for _ in range(8):
         headers = ["course_url", *pick.sample(sorted(set(COLUMNS_BY_HEADER) - {"course_url"}), 8)]
         pick.shuffle(headers)
@@ -147,24 +156,33 @@ def _files(pick, records):
         for record in pick.choices(records, k=12):
             fields = [record[COLUMNS_BY_HEADER[header]] for header in headers]
             writer.writerow(pick.choice([fields, fields, fields[:4], [*fields, 1, 2], []]))
-        contents.append(pick.choice(["", "﻿"]) + text.getvalue())
+        contents.append(pick.choice(["", "\ufeff"]) + text.getvalue())
     return [
-        {"file_id": number, "file_name": "a.csv", "received_at": at(days=-number % 3), "content": text}
+        {
+            "file_id": number,
+            "file_name": "a.csv",
+            "received_at": at(days=-number % 3),
+            "content": text,
+        }
         for number, text in enumerate(contents)
     ]
 
 
 def _lines(pick):
-    lines = ["", "﻿ \r", ",,", '"', '"a,b",c', 'a,""b,c"",d', '"""', ",".join("abcdefghijkl")]
+    lines = ["", "\ufeff \r", ",,", '"', '"a,b",c', 'a,""b,c"",d', '"""', ",".join("abcdefghijkl")]
     for _ in range(120):
-        link = pick.choice([f"https://www.campus.example/course/{pick.randrange(40)}"] * 8 + [" - "])
+        link = pick.choice(
+            [f"https://www.campus.example/course/{pick.randrange(40)}"] * 8 + [" - "]
+        )
         fields = [link, pick.choice(["Title", "-", '"A, ""B"""']), pick.choice(["Data", "unknown"])]
         fields += ["kind", "img", pick.choice(["Data", " Unknown", ""]), "True"]
         fields += [pick.choice(['"one, two"', "one, two", "1,2,3,4,5", '"unclosed', "-"]), "Greek"]
-        fields += [pick.choice([" English", "english"]), pick.choice(["Mixed", "x"]), "Beginner Level"]
+        fields += [
+            pick.choice([" English", "english"]), pick.choice(["Mixed", "x"]), "Beginner Level"
+        ]
         fields += ["4.5", f'"{pick.choice(DATES)}"' + pick.choice(["", ";;", " ;x"])]
         line = ",".join(fields[: pick.choice([11, 12, 14, 14, 14])])
-        lines.append(pick.choice([line, line, f'"{line}";;\r', f"﻿{line} "]))
+        lines.append(pick.choice([line, line, f'"{line}";;\r', f"\ufeff{line} "]))
     deliveries = [9, 9] + [pick.randrange(5) for _ in lines[2:]]
     return [
         {"line_id": number, "delivery_id": file, "received_at": at(hours=-file % 3), "line": line}
@@ -175,14 +193,17 @@ def _lines(pick):
 def _sync(pick, number):
     return {
         "sync_id": number,
-        "requested_at": pick.choice([at(), at(hours=24), at(hours=24, microseconds=1), at(hours=-1)]),
+        "requested_at": pick.choice(
+            [at(), at(hours=24), at(hours=24, microseconds=1), at(hours=-1)]
+        ),
         "feed_name": pick.choice(["market", "Market", "CAMPUS", "campus", " market", "x", None]),
         "delivery_id": pick.choice([0, 0, 1, 2, 3, 9, 77, None]),
     }
 
 
 def _submissions(pick):
-    bodies = [None, "", "null", "[]", "[{}]", "{}", " {} ", "{} x", "{}{}", "{},{}", "{'title':1}", "7"]
+    bodies = [None, "", "null", "[]", "[{}]", "{}", " {} ", "{} x", "{}{}"]
+    bodies += ["{},{}", "{'title':1}", "7"]
     bodies += ['{"title": "cut', '{"title": "bad \\q"}', '{"source": null}', '{"source": []}']
     for _ in range(110):
         body = {
@@ -198,7 +219,7 @@ def _submissions(pick):
             "rating": {"stars": [5]},
         }
         name = pick.choice(["title", "shortDescription", "language", "level", "accessLink"])
-        body[name] = pick.choice([body[name]] * 20 + [None, "　", [], {"a": 1}])
+        body[name] = pick.choice([body[name]] * 20 + [None, "\u3000", [], {"a": 1}])
         body.pop(pick.choice([*body, *"nothing to drop"]), None)
         bodies.append(json.dumps(body, ensure_ascii=pick.random() < 0.5))
     return [
@@ -240,7 +261,9 @@ def _lists(pick):
     lists = {}
     for number in [*range(0, 100, 2), 1, 7, 900, COURSES + 1]:
         size = 60 if number == 10 else pick.choice([0, 1, 1, 2, 2, 4, 12])
-        lists[number] = pick.choices(entries, k=size), pick.choices(scores, k=pick.choice([size, size, 3]))
+        lists[number] = pick.choices(entries, k=size), pick.choices(
+            scores, k=pick.choice([size, size, 3])
+        )
     lists |= {3: (None, None), 5: ([course_id(5)] * 2, None), 9: ([course_id(109)], [0.4])}
     lists |= {number: ([course_id(number + 1)], [0.5]) for number in range(109, COURSES)}
     return [

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from courseloom.session import build_session
 from courseloom.sources.scratch import scratch_scope
 from courseloom.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import session_setting, write_tables
+from tests.support import LARGE_TABLE_SETTINGS, session_setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,11 +46,10 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Makes every size check fail, so that operators take the paths meant for large tables."""
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    """Makes the operators take the paths meant for large tables."""
+    with ExitStack() as changed:
+        for setting in LARGE_TABLE_SETTINGS.items():
+            changed.enter_context(session_setting(spark, *setting))
         yield
 
 

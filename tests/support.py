@@ -15,6 +15,12 @@ from courseloom.schema import TABLES
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
+# With these, every size check fails and small tables stay in several partitions.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(**offset):
     return START + timedelta(**offset)

@@ -10,8 +10,8 @@ import pytest
 
 from courseloom.cli import build_parser, run
 
-PYTHON = "Learn Python programming with functions, classes, modules, packages and many small projects"
-BAKING = "Bake sourdough bread at home: starters, kneading, proofing, shaping, scoring and hot ovens"
+PYTHON = "Learn Python programming with functions, classes, modules, packages and small projects"
+BAKING = "Bake sourdough bread at home: starters, kneading, proofing, shaping, scoring and ovens"
 
 MARKET_FILE = f"""title,course_url,desc,language,level
 Python for Beginners,/course/python/?ref=1,"{PYTHON}",English,Beginner Level
@@ -19,7 +19,8 @@ Bread,/course/bread,"{BAKING}",English,All Levels
 No link,,text,English,
 """
 CAMPUS_FILE = (
-    f'https://c.example/py,Python Revisited,Org,,,Code,,"{PYTHON}",2 hours,English,Mixed,,5,3/4/2021;\r\n'
+    f'https://c.example/py,Python Revisited,Org,,,Code,,"{PYTHON}",'
+    "2 hours,English,Mixed,,5,3/4/2021;\r\n"
     "\r\n"
     "https://c.example/es,Python Uno,Org,,,Code,,Hola, mundo,2 hours,Spanish,Mixed,,5,-\r\n"
     "cut,short\r\n"
@@ -54,8 +55,10 @@ def test_from_files_to_pages(command, feeds):
         (report,) = command("import", source, path, "--run-time", day)
         assert (report["processed"], report["skipped"], report["upserted"]) == (3, 1, 2)
 
-    assert titles(command("browse", "--language", "English", "--page-size", 1)) == ["Python Revisited"]
-    assert titles(command("browse", "--category", "Code", "--language", "Spanish")) == ["Python Uno"]
+    newest = command("browse", "--language", "English", "--page-size", 1)
+    assert titles(newest) == ["Python Revisited"]
+    filtered = command("browse", "--category", "Code", "--language", "Spanish")
+    assert titles(filtered) == ["Python Uno"]
     assert [row["n"] for row in command("stats") if row["dimension"] == "total"] == [4]
 
     command("index")
@@ -65,7 +68,8 @@ def test_from_files_to_pages(command, feeds):
     (export,) = command("export")
     parts = Path(urlparse(export["folder"]).path).glob("*.json")
     documents = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    assert sorted(doc["source"]["name"] for doc in documents) == ["Campus CSV"] * 2 + ["Market CSV"] * 2
+    sources = sorted(document["source"]["name"] for document in documents)
+    assert sources == ["Campus CSV"] * 2 + ["Market CSV"] * 2
 
 
 def test_from_files_to_recommendations(command, feeds):

@@ -22,7 +22,11 @@ from tests.support import (
 
 def index_of(spark, matrix, threshold):
     rows = [
-        {"node": node, "origin": node, "vector": {"terms": np.flatnonzero(row), "weights": row[row > 0]}}
+        {
+            "node": node,
+            "origin": node,
+            "vector": {"terms": np.flatnonzero(row), "weights": row[row > 0]},
+        }
         for node, row in enumerate(matrix)
     ]
     vectors = materialize(spark.createDataFrame(pa.Table.from_pylist(rows)), "vectors")
@@ -43,19 +47,25 @@ def everything_is_crowded(spark, monkeypatch):
         yield
 
 
-@pytest.mark.parametrize("threshold, crowded", [(0.1, False), (0.5, False), (1.0, False), (0.3, True)])
+@pytest.mark.parametrize(
+    "threshold, crowded", [(0.1, False), (0.5, False), (1.0, False), (0.3, True)]
+)
 def test_no_pair_is_missed(spark, request, threshold, crowded):
     if crowded:
         request.getfixturevalue("everything_is_crowded")
     draw = np.random.default_rng(3)
-    matrix = draw.exponential(size=(150, 60)) * (draw.random((150, 60)) < np.linspace(0.01, 0.25, 60))
+    matrix = draw.exponential(size=(150, 60)) * (
+        draw.random((150, 60)) < np.linspace(0.01, 0.25, 60)
+    )
     matrix[0], matrix[1] = 0, matrix[2]
     cosines = np.round(unit(matrix) @ unit(matrix).T, 6)
     expected = [
         {"src": src, "dst": dst, "score": float(cosines[src, dst])}
         for src, dst in np.argwhere(np.triu(cosines, 1) >= threshold).tolist()
     ]
-    assert_same_rows(rows_of(cosine.pairs_above(index_of(spark, unit(matrix), threshold))), expected)
+    assert_same_rows(
+        rows_of(cosine.pairs_above(index_of(spark, unit(matrix), threshold))), expected
+    )
 
 
 def test_a_cosine_that_rounds_up_to_the_threshold_counts(spark):
@@ -75,7 +85,9 @@ def test_a_cosine_that_rounds_up_to_the_threshold_counts(spark):
     ],
 )
 def test_crowded_lists_change_no_result(spark, awkward_dir, everything_is_crowded, name):
-    assert_same_rows(rows_of(all_queries()[name](spark, awkward_dir)), defined_rows(awkward_dir, name))
+    assert_same_rows(
+        rows_of(all_queries()[name](spark, awkward_dir)), defined_rows(awkward_dir, name)
+    )
 
 
 def test_a_family_of_near_copies_is_not_paired_in_full(spark, monkeypatch):
@@ -109,7 +121,9 @@ def dense_recall(embeddings, lists):
         ids = [row["vec_id"] for row in rows]
         matrix = unit(np.array([row["embedding"] for row in rows], np.float32).astype(float))
         for own, cosines in zip(ids, np.round(matrix @ matrix.T, 6).tolist()):
-            true = {other: score for other, score in zip(ids, cosines) if other != own and score >= 0.25}
+            true = {
+                other: score for other, score in zip(ids, cosines) if other != own and score >= 0.25
+            }
             entries = list(zip(lists[own]["scores"], lists[own]["similar_ids"]))
             assert entries == sorted(set(entries), reverse=True)[:5]
             assert all(score == pytest.approx(true[other], abs=1e-9) for score, other in entries)

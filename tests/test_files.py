@@ -16,11 +16,14 @@ COLUMNS = list(COLUMNS_BY_HEADER.values())
 
 def records_by_csv_module(content):
     # The csv module would end a record at a lone CR, so that is hidden from it.
-    text = content.removeprefix("﻿").replace("\r\n", "\0").replace("\r", "\1")
+    text = content.removeprefix("\ufeff").replace("\r\n", "\0").replace("\r", "\1")
     header, *records = [*filter(None, csv.reader(io.StringIO(text.replace("\0", "\r\n"))))] or [[]]
     named = (dict(zip(header, record)) for record in records)
     return [
-        {name: row.get(key, "").replace("\1", "\r") or None for key, name in COLUMNS_BY_HEADER.items()}
+        {
+            name: row.get(key, "").replace("\1", "\r") or None
+            for key, name in COLUMNS_BY_HEADER.items()
+        }
         for row in named
     ]
 
@@ -41,7 +44,9 @@ def test_contents_and_folders_are_read_like_the_csv_module(spark, data_dir, tmp_
 def test_a_quoted_field_may_span_several_splits(spark, tmp_path):
     description = "\r\n".join(f'line {number}, "quoted"\n' for number in range(400))
     with open(tmp_path / "feed.csv", "w", newline="") as file:
-        csv.writer(file).writerows([["id", "desc"], [1, description], [2, "short"], [3, description]])
+        csv.writer(file).writerows(
+            [["id", "desc"], [1, description], [2, "short"], [3, description]]
+        )
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         assert files.read_lines(spark, tmp_path).select("place.split").distinct().count() > 5
         records = records_in_folder(spark, tmp_path)

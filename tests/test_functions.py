@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked cases and on generated text. The damaged values are made up."""
+"""Column expressions, on chosen cases and on generated text. The damaged values are made up."""
 
 import re
 import unicodedata
@@ -25,11 +25,12 @@ def evaluate(spark, expression, values, value_type=pa.string()):
 
 def batches_of(alphabet):
     texts = st.lists(st.text(alphabet, max_size=12), min_size=40, max_size=60)
-    return lambda test: settings(max_examples=8, deadline=None, database=None)(given(texts=texts)(test))
+    few_batches = settings(max_examples=8, deadline=None, database=None)
+    return lambda test: few_batches(given(texts=texts)(test))
 
 
 CASES = {
-    "clean": (clean, {None: "", '\t""Spark""\n': "Spark", '" a "': " a ", "a﻿b": "ab"}),
+    "clean": (clean, {None: "", '\t""Spark""\n': "Spark", '" a "': " a ", "a\ufeffb": "ab"}),
     "canonical_link": (
         lambda address: canonical_link(address, "https://example.com"),
         {
@@ -50,7 +51,7 @@ CASES = {
     ),
     "split_records": (
         split_records,
-        {'﻿a\r\n\r\n"b\r\nc",d\ne\rf': ["a", '"b\r\nc",d', "e\rf"], "﻿": [], "": []},
+        {'\ufeffa\r\n\r\n"b\r\nc",d\ne\rf': ["a", '"b\r\nc",d', "e\rf"], "\ufeff": [], "": []},
     ),
     "ascii_tokens": (
         ascii_tokens,
@@ -79,7 +80,9 @@ def test_dates_in_every_accepted_form(spark):
         "3/4/2021": "2021-03-04T00:00:00.000Z",
         "February 29, 2024": "2024-02-29T00:00:00.000Z",
     }
-    assert evaluate(spark, lambda text: iso_text(parse_date(text)), list(cases)) == [*cases.values()]
+    assert evaluate(spark, lambda text: iso_text(parse_date(text)), list(cases)) == [
+        *cases.values()
+    ]
 
 
 def test_other_text_is_no_date(spark):
@@ -93,13 +96,15 @@ def test_instants_are_cut_in_utc(spark):
     instant_type = pa.timestamp("us", "UTC")
     assert evaluate(spark, iso_text, instants, instant_type) == ["1969-12-31T23:59:59.999Z"]
     assert evaluate(spark, utc_date, instants, instant_type) == [instants[0].date()]
-    assert evaluate(spark, utc_hour, instants, instant_type) == [datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    assert evaluate(spark, utc_hour, instants, instant_type) == [
+        datetime(1969, 12, 31, 23, tzinfo=UTC)
+    ]
 
 
 def test_white_space_covers_every_unicode_separator(spark):
     separators = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] == "Z")
-    assert set(WHITE_SPACE) == set(separators + "\t\n\v\f\r﻿")
-    assert evaluate(spark, trim, [f"{separators}a b​{separators}"]) == ["a b​"]
+    assert set(WHITE_SPACE) == set(separators + "\t\n\v\f\r\ufeff")
+    assert evaluate(spark, trim, [f"{separators}a b\u200b{separators}"]) == ["a b\u200b"]
 
 
 def fields_by_pieces(line):
@@ -122,7 +127,7 @@ def test_a_very_long_field_is_read_whole(spark):
     assert evaluate(spark, split_fields, [f'a,"{text}"']) == [["a", text.replace('""', '"')]]
 
 
-@batches_of("aÉệǖṇ̃́ガガΏйकि한가한豈\U0002f800🎓 ")
+@batches_of("aÉệǖñ\u0301\u0323ガカ\u3099Ώйक\u093f한가\u1112\u1161\u11ab豈\U0002f800🎓 ")
 def test_folding_equals_unicode_normalisation(spark, texts):
     def normalised(text):
         parts = unicodedata.normalize("NFD", text.lower())

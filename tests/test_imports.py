@@ -108,27 +108,31 @@ def inputs(spark, awkward_dir):
 
 def test_import_is_written_counted_and_repeatable(inputs, store):
     store = store.seeded(courses=inputs.courses())
-    first = imports.import_feeds(store, [inputs.market_rows()], RUN_TIME)
+    first = imports.import_feeds(store, inputs.market_rows(), RUN_TIME)
     outcome, (report,) = rows_of(first.outcome), rows_of(first.report)
     imported = len(mapped_in_order(inputs.data_dir, "market"))
     inserted = sum(row["action"] == "inserted" for row in outcome)
-    assert report["processed"] == imported + report["skipped"] == inputs.table("header_feed").count()
+    assert report["processed"] == imported + report["skipped"] == inputs.table(
+        "header_feed"
+    ).count()
     assert (report["upserted"], report["modified"]) == (inserted, imported - inserted)
 
-    again = imports.import_feeds(store, [inputs.market_rows()], RUN_TIME)
+    again = imports.import_feeds(store, inputs.market_rows(), RUN_TIME)
     assert again.report.first().upserted == 0
     assert store.read("import_log").count() == 2
     assert store.read("courses").schema == inputs.courses().schema
-    assert_same_rows(rows_of(flatten(store.read("courses"))), without(outcome, "stored_id", "action"))
+    assert_same_rows(
+        rows_of(flatten(store.read("courses"))), without(outcome, "stored_id", "action")
+    )
 
 
 def test_a_moved_course_does_not_lend_its_id_to_a_new_one(spark, store):
     record = {"record_id": 1, "delivery_id": 1, "received_at": at(), "course_url": "/a"}
     rows = map_records(frame(spark, "header_feed", [record]))
-    first_id = imports.import_feeds(store, [rows], RUN_TIME).courses.first().course_id
+    first_id = imports.import_feeds(store, rows, RUN_TIME).courses.first().course_id
     with store.commit("edit") as draft:
         draft.replace("courses", frame(spark, "courses", [course(1, course_id=first_id)]))
-    assert len(by_key(rows_of(imports.import_feeds(store, [rows], RUN_TIME).courses))) == 2
+    assert len(by_key(rows_of(imports.import_feeds(store, rows, RUN_TIME).courses))) == 2
 
 
 def test_a_refused_source_leaves_the_store_alone(store, tmp_path):
@@ -178,7 +182,7 @@ def test_submissions_are_added_once_and_refusals_explained(inputs, store):
 
 def test_the_nightly_cycle_finishes_after_a_failed_write(inputs, store, tmp_path, monkeypatch):
     store = store.seeded(courses=inputs.courses())
-    arguments = [inputs.market_rows(), inputs.campus_rows()], inputs.table("stop_words"), RUN_TIME
+    arguments = inputs.feed_rows(), inputs.table("stop_words"), RUN_TIME
 
     def full_disk(*_):
         raise OSError("No space left on device")
@@ -191,7 +195,9 @@ def test_the_nightly_cycle_finishes_after_a_failed_write(inputs, store, tmp_path
     outcome = rows_of(nightly.run_cycle(store, *arguments))
     rows = [row for feed in FEED_TABLES for row in mapped_in_order(inputs.data_dir, feed)]
     shown = ["stored_id", "action", "source_name", "access_link", "title"]
-    merged = [{name: row[name] for name in shown} for row in applied_one_by_one(inputs.data_dir, rows)]
+    merged = [
+        {name: row[name] for name in shown} for row in applied_one_by_one(inputs.data_dir, rows)
+    ]
     assert_merged(without(outcome, "featurised", "similar_ids", "scores"), merged)
 
     final = write_tables(

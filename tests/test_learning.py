@@ -67,7 +67,9 @@ def test_languages_beat_the_baseline(spark, large_sample_dir):
     assert {key: row["known_language"] for key, row in rows.items()} == stored
     assert all(row["held_out"] == held_out(key) for key, row in rows.items())
     known = {key: [label] if label else [] for key, label in stored.items()}
-    error, baseline = errors(known, {key: [row["predicted_language"]] for key, row in rows.items()}, 1)
+    error, baseline = errors(
+        known, {key: [row["predicted_language"]] for key, row in rows.items()}, 1
+    )
     assert error < 0.1 * baseline
 
 
@@ -89,7 +91,9 @@ def test_held_out_labels_and_row_order_influence_nothing(spark, sample_dir):
     courses = Inputs(spark, sample_dir).courses()
     level = F.when(is_held_out(), "advanced").otherwise(F.col("level"))
     altered = courses.withColumn("level", level).repartition(3, "title")
-    before, after = (rows_of(gaps.propose_levels(c).courses.drop("known")) for c in (courses, altered))
+    before, after = (
+        rows_of(gaps.propose_levels(c).courses.drop("known")) for c in (courses, altered)
+    )
     assert_same_rows(after, before)
 
 

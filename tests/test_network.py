@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, by_key, defined_rows, rows_of, table
 
 def targets_of(data_dir, limit=None):
     courses = by_key(table_rows(data_dir, "courses"))
-    lists = {row["course_id"]: row["similar_ids"] for row in table_rows(data_dir, "stored_neighbours")}
+    lists = {
+        row["course_id"]: row["similar_ids"] for row in table_rows(data_dir, "stored_neighbours")
+    }
     return {own: set((lists.get(own) or [])[:limit]) & (courses.keys() - {own}) for own in courses}
 
 
@@ -37,10 +39,14 @@ def test_pagerank(spark, data_dir):
         inflow = Counter()
         for node, rank in ranks.items():
             inflow.update({target: rank / len(targets[node]) for target in targets[node]})
-        ranks = {node: (0.15 + 0.85 * stranded) / len(ranks) + 0.85 * inflow[node] for node in ranks}
+        ranks = {
+            node: (0.15 + 0.85 * stranded) / len(ranks) + 0.85 * inflow[node] for node in ranks
+        }
 
     result = by_key(rows_of(recommend.neighbour_pagerank(spark, data_dir)))
-    assert {node: row["pagerank"] for node, row in result.items()} == pytest.approx(ranks, rel=1e-11)
+    assert {node: row["pagerank"] for node, row in result.items()} == pytest.approx(
+        ranks, rel=1e-11
+    )
     assert all(row["out_links"] == len(targets[node]) for node, row in result.items())
 
 

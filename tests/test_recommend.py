@@ -59,7 +59,9 @@ def test_the_sample_is_uniform_and_repeatable(spark, large_sample_dir):
 def test_length_quantiles(spark, data_dir):
     lengths = defaultdict(list)
     for row in table_rows(data_dir, "courses"):
-        parts = [row["short_description"] or "", *(k for k in row["keywords"] or [] if k is not None)]
+        parts = [
+            row["short_description"] or "", *(k for k in row["keywords"] or [] if k is not None)
+        ]
         if language := (row["language"] or "").strip(" ").lower():
             lengths[language].append(len(re.sub(r"(?a)\s+", " ", " ".join(parts).strip(" "))))
     profile = by_key(rows_of(queries.approx_text_length_quantiles(spark, data_dir)), "language")
@@ -114,7 +116,8 @@ def test_projections_agree_as_often_as_the_angle_says(spark):
     angles = {"same": 0.0, "copy": 0.0, "near": 0.5, "square": math.pi / 2}
     vectors = spark.createDataFrame(
         [(name, "en", (["x", "y"], [math.cos(a), math.sin(a)])) for name, a in angles.items()],
-        "course_id string, language string, vector struct<terms array<string>, weights array<double>>",
+        "course_id string, language string,"
+        " vector struct<terms array<string>, weights array<double>>",
     )
     rows = rows_of(assign_buckets(vectors, CappedSearch(hash_tables=1000)))
     buckets = {(row["course_id"], row["table_no"]): row["bucket"] for row in rows}
@@ -128,8 +131,10 @@ def test_projections_agree_as_often_as_the_angle_says(spark):
 )
 def test_capped_lists_are_exact_within_the_kept_buckets(spark, sample_dir, search):
     vectors = Inputs(spark, sample_dir).features().vectors
-    result = capped_lists(vectors, search) if search else queries.similar_courses_capped(spark, sample_dir)
-    search = search or CAUTIOUS_SEARCH
+    if search:
+        result = capped_lists(vectors, search)
+    else:
+        search, result = CAUTIOUS_SEARCH, queries.similar_courses_capped(spark, sample_dir)
     members = capped_members(rows_of(assign_buckets(vectors, search)), search.bucket_cap)
     buckets = [sorted({row["course_id"] for row in kept}) for kept, _ in members]
     compared = {pair for bucket in buckets for pair in combinations(bucket, 2)}
@@ -148,8 +153,22 @@ def test_capped_lists_are_exact_within_the_kept_buckets(spark, sample_dir, searc
         assert row["compared"] == any(course_id in bucket for bucket in buckets)
 
 
+def test_recall_of_the_capped_job(spark, sample_dir):
+    capped = by_key(rows_of(queries.similar_courses_capped(spark, sample_dir)))
+    true, found = Counter(), Counter()
+    for row in defined_rows(sample_dir, "similar_courses_exact"):
+        served = capped[row["course_id"]]
+        true[served["language"]] += len(row["similar_ids"])
+        found[served["language"]] += len(set(row["similar_ids"]) & set(served["similar_ids"]))
+    report = by_key(rows_of(queries.capped_search_recall(spark, sample_dir)), "language")
+    assert {language: row["true_entries"] for language, row in report.items()} == true
+    assert {language: row["found_entries"] for language, row in report.items()} == found
+
+
 def test_texts_made_only_of_universal_terms_have_no_neighbours(spark, tmp_path):
-    courses = [course(number, short_description="one two three four five " * 4) for number in range(3)]
+    courses = [
+        course(number, short_description="one two three four five " * 4) for number in range(3)
+    ]
     data_dir = write_tables(tmp_path, courses=courses)
     assert {row["weight"] for row in rows_of(queries.tfidf_features(spark, data_dir))} == {0}
     assert [row["scores"] for row in rows_of(queries.similar_courses(spark, data_dir))] == [[]] * 3

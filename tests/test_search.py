@@ -13,9 +13,17 @@ from tests.support import assert_same_rows, at, course, defined_rows, rows_of, w
 def test_deep_and_long_pages(spark, tmp_path, nothing_is_small, monkeypatch):
     monkeypatch.setattr(paging, "PIECE_ROWS", 100)
     courses = [course(n, short_description="spark " * (1 + n % 7)) for n in range(1500)]
-    pages = [("1", "3"), ("51", "20"), ("2", "1400"), ("1", "999999999"), ("999999999", "999999999")]
+    pages = [
+        ("1", "3"), ("51", "20"), ("2", "1400"), ("1", "999999999"), ("999999999", "999999999")
+    ]
     requests = [
-        {"request_id": len(pages) * kind + n, "requested_at": at(), "q": q, "page": p, "page_limit": s}
+        {
+            "request_id": len(pages) * kind + n,
+            "requested_at": at(),
+            "q": q,
+            "page": p,
+            "page_limit": s,
+        }
         for kind, q in enumerate(["spark", None])
         for n, (p, s) in enumerate(pages)
     ]
@@ -29,7 +37,7 @@ def test_deep_and_long_pages(spark, tmp_path, nothing_is_small, monkeypatch):
 def test_updating_the_index_equals_building_it_anew(spark, awkward_dir, store):
     inputs = Inputs(spark, awkward_dir)
     courses, analyzer = inputs.courses(), inputs.analyzer()
-    merged = imports.import_feeds(inputs.store(), [inputs.market_rows()], RUN_TIME).outcome
+    merged = imports.import_feeds(inputs.store(), inputs.market_rows(), RUN_TIME).outcome
     expected = rows_of(index_entries(nest(merged), analyzer))
     indexing.build_index(store, courses, analyzer)
     for _ in range(2):

@@ -60,4 +60,5 @@ def test_a_cut_stopped_and_replayed_stream(spark, awkward_dir, tmp_path, store,
         assert_same_rows(rows_of(stored_index(store)), defined_rows(data_dir, "build_search_index"))
     if name == "stream_positional_ingest":
         skipped = defined_rows(data_dir, "quarantine_feed_rows")
-        assert_same_rows(rows_of(quarantined_lines(store)), [r for r in skipped if r["feed"] == "campus"])
+        expected = [row for row in skipped if row["feed"] == "campus"]
+        assert_same_rows(rows_of(quarantined_lines(store)), expected)
