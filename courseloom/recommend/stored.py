@@ -71,8 +71,9 @@ def explain(lists: DataFrame, vectors: DataFrame, terms: int = 3) -> DataFrame:
 
 def _with_vectors(pairs: DataFrame, vectors: DataFrame, how: str) -> DataFrame:
     vectors = materialize(vectors.select("course_id", "vector"), "vectors")
-    pairs = lookup(pairs, vectors.toDF("similar_id", "other"), "similar_id", how)
-    return spread(pairs, "course_id").join(vectors.toDF("course_id", "own"), "course_id", how)
+    pairs = spread(pairs, "course_id", "similar_id")
+    pairs = lookup(pairs, vectors.toDF("course_id", "own"), "course_id", how)
+    return lookup(pairs, vectors.toDF("similar_id", "other"), "similar_id", how)
 
 
 def refresh(

@@ -4,7 +4,7 @@ Lines and records are identified by `file` and `place`, which rises through the
 the file's modification time as `received_at`. A missing input fails when the reader is called.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import BOM
@@ -40,32 +40,43 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     Spark's multi-line CSV reader gives every file to a single task. Here a large file is read in
     splits: a line starts a record if an even number of quotes comes before it in the file.
     """
-    lines = read_lines(spark, path).selectExpr(
-        "*", "place.split AS split", """length(line) - length(replace(line, '"')) AS quotes"""
-    )
-    lines = _with_sum_before(materialize(lines, "lines"), "quotes", "quotes_before")
-    lines = lines.withColumn("ends", F.expr("int((quotes_before + quotes) % 2 = 0)"))
-    lines = _with_sum_before(materialize(lines, "lines"), "ends", "record_no")
-    records = materialize(_join_lines(lines), "records")
-
+    records = materialize(_join_lines(_with_record_numbers(read_lines(spark, path))), "records")
     headers = records.groupBy("file").agg(
         F.min("place").alias("header_place"), F.min_by("record", "place").alias("header")
     )
     return lookup(records, headers, "file").where("place > header_place").drop("header_place")
 
 
-def _with_sum_before(lines: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over the file's earlier lines, sorting only within a split."""
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Add `record_no`: how many of the file's earlier lines end outside quotes.
+
+    Each split is first counted as if it began outside quotes. If the splits before it show that it
+    did not, its records end at exactly the other lines.
+    """
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    quotes = F.expr("""length(line) - length(replace(line, '"'))""")
+    counted = (
+        lines.withColumns({"split": F.col("place.split"), "quotes": quotes})
+        .withColumn("odd", F.sum("quotes").over(in_split) % 2)
+        .withColumn("even", 1 - F.col("odd"))
+        .withColumns({f"{ends}_before": _sum_before(ends, in_split) for ends in ("odd", "even")})
+    )
+    counted = materialize(counted, "lines")
+
     in_file = Window.partitionBy("file").orderBy("split")
-    before_split = F.sum("subtotal").over(in_file) - F.col("subtotal")
     splits = (
-        lines.groupBy("file", "split")
-        .agg(F.sum(value).alias("subtotal"))
-        .select("file", "split", before_split.alias(name))
+        counted.groupBy("file", "split")
+        .agg(*(F.sum(name).alias(name) for name in ("quotes", "odd", "even")))
+        .withColumn("in_quotes", _sum_before("quotes", in_file) % 2 == 1)
+        .withColumn("records", F.expr("IF(in_quotes, odd, even)"))
+        .select("file", "split", "in_quotes", _sum_before("records", in_file).alias("earlier"))
     )
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    before_line = F.col(name) + F.sum(value).over(in_split) - F.col(value)
-    return lines.join(splits, ["file", "split"]).withColumn(name, before_line)
+    record_no = F.expr("earlier + IF(in_quotes, odd_before, even_before)")
+    return counted.join(splits, ["file", "split"]).withColumn("record_no", record_no)
+
+
+def _sum_before(value: str, window: WindowSpec) -> Column:
+    return F.sum(value).over(window) - F.col(value)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

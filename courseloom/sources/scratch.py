@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.sources.filesystem import hadoop_path
@@ -63,10 +63,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also return one aggregate of the rows, taken in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")), name)
-    return table, observation.get["value"]
+    """Like `materialize`, and also return one small aggregate of the rows."""
+    # An Observation would save this scan, but never ends if a busy listener bus drops its event.
+    table = materialize(rows, name)
+    return table, table.agg(measure).first()[0]
 
 
 def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ appear together or not at all, and nothing is ever deleted. A store takes one wr
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ class Store:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.seeds = dict(seeds or {})
+        self._listed: dict[str, set[str]] = {}
 
     def seeded(self, **seeds: DataFrame) -> "Store":
         """The same store, with seeds for tables that have none yet."""
@@ -81,17 +82,26 @@ class Store:
         """Open a new version, which becomes visible only if the block ends without an error."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label takes letters, digits, '_' and '-', not {label!r}.")
-        number = 1 + max((int(name.partition("-")[0]) for name in self._versions()), default=0)
+        number = _last_number(self._versions()) + 1
         draft = Draft(self, number, f"{self.location}/{number:08d}-{label}")
         yield draft
         touch(self.spark, draft.path(_COMMITTED))
 
     def _versions(self) -> dict[str, set[str]]:
-        versions: dict[str, set[str]] = {}
-        for path in glob(self.spark, f"{self.location}/{'[0-9]' * 8}-*/*"):
+        """What each version holds. Only the newest can change, so older ones are listed once."""
+        if not self._listed:
+            self._list("[0-9]" * 8)
+        number = _last_number(self._listed)
+        while self._list(f"{number:08d}"):
+            number += 1
+        return self._listed
+
+    def _list(self, numbers: str) -> bool:
+        paths = glob(self.spark, f"{self.location}/{numbers}-*/*")
+        for path in paths:
             version, name = path.split("/")[-2:]
-            versions.setdefault(version, set()).add(name)
-        return versions
+            self._listed.setdefault(version, set()).add(name)
+        return bool(paths)
 
     def _committed(self) -> dict[str, set[str]]:
         return {name: held for name, held in self._versions().items() if _COMMITTED in held}
@@ -127,6 +137,10 @@ class Draft:
             self.replace(table, overlay(self._store.read(table, keys), changes, keys))
 
 
+def _last_number(versions: Iterable[str]) -> int:
+    return int(max(versions, default="0").partition("-")[0])
+
+
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`changes`, and those of `rows` whose key is not among them. Null keys equal each other."""
     changed = changes.select(F.struct(*keys).alias("changed_key"))

@@ -19,8 +19,9 @@ def stream_table(
     """Read the same table as a stream that picks up new files, `files_per_batch` at a time."""
     # A stream refuses the path of a single file but accepts a pattern that matches one.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default a file that is a week older than the newest one would be passed over.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -52,8 +52,9 @@ def start(
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the streams to end. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -54,6 +54,15 @@ def test_upserts_win_in_order_and_are_compacted(spark, store, monkeypatch):
         store.read("table")
 
 
+def test_a_reader_sees_versions_that_were_committed_since(spark, store):
+    reader = Store(spark, store.location)
+    for size in (1, 2):
+        for _ in range(2):
+            with store.commit("run") as draft:
+                draft.replace("table", spark.range(size))
+        assert reader.read("table").count() == size
+
+
 def test_reading_an_unknown_table_fails(store):
     with pytest.raises(FileNotFoundError):
         store.read("absent")

@@ -1,5 +1,6 @@
 """A stream's table does not depend on how its input is cut, ordered, stopped or replayed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from courseloom.streaming.imports import quarantined_lines
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, defined_rows, rows_of, write_tables
 
+YEARS_AGO = 1_500_000_000
+
 STREAMED_TABLES = {
     "stream_header_upsert": ["header_feed"],
     "stream_positional_ingest": ["positional_feed"],
@@ -50,6 +53,8 @@ def test_a_cut_stopped_and_replayed_stream(spark, awkward_dir, tmp_path, store,
     query(spark, data_dir, store.location)
     forget_last_batch(store)
     write_tables(data_dir, part=1, **halves[1])
+    for late_file in Path(data_dir).rglob("1.parquet"):
+        os.utime(late_file, (YEARS_AGO, YEARS_AGO))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Connection"):
         patch.setattr(store_module, "touch", lost_connection)
         query(spark, data_dir, store.location)
