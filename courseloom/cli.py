@@ -7,8 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courseloom.analytics.stats import ranked_stats, value_counts
-from courseloom.catalog import flatten
+from courseloom.analytics.facets import filter_choices
+from courseloom.analytics.stats import catalog_counts, ranked_stats
 from courseloom.ingest.feeds import FEEDS, union_feeds
 from courseloom.plans import imports, indexing, nightly, publishing, recommendations
 from courseloom.queries import all_queries
@@ -22,6 +22,7 @@ from courseloom.search.matching import SearchableCatalog
 from courseloom.search.results import result_pages
 from courseloom.serving.browse import newest_page
 from courseloom.serving.filters import FILTERS, filter_courses
+from courseloom.serving.lookups import SERVED_ENTRIES, course_details, served_neighbours
 from courseloom.serving.paging import PAGE_SIZE
 from courseloom.session import STREAM_SETTINGS, build_session
 from courseloom.sources.scratch import scratch_scope
@@ -136,9 +137,30 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
     return result_pages(request, catalog).drop("request_id").orderBy("position")
 
 
+def _course(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one course, or why there is none."""
+    request = one_row(spark, request_id=0, route="detail", course_id=args.id)
+    return course_details(request, _store(spark, args).read(imports.COURSES)).drop("request_id")
+
+
+def _similar(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the stored recommendations of one course."""
+    store = _store(spark, args)
+    request = one_row(
+        spark, request_id=0, route="similar", course_id=args.id, list_limit=args.limit
+    )
+    lists, courses = recommendations.stored_lists(store), store.read(imports.COURSES)
+    return served_neighbours(request, lists, courses).drop("request_id").orderBy("position")
+
+
+def _facets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the values that the filters offer."""
+    return filter_choices(_store(spark, args).read(imports.COURSES)).orderBy("position", "facet")
+
+
 def _stats(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the catalog by source, language, level and keyword."""
-    counts = value_counts(flatten(_store(spark, args).read(imports.COURSES)))
+    counts = catalog_counts(_store(spark, args).read(imports.COURSES))
     return ranked_stats(counts).orderBy("position", "dimension")
 
 
@@ -213,6 +235,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("index", _index, store, words)
     add("browse", _browse, store, page)
     add("search", _search, store, words, page)("text", help='words, "phrases" and -exclusions')
+    add("course", _course, store)("id")
+    argument = add("similar", _similar, store)
+    argument("id")
+    argument("--limit", default=str(SERVED_ENTRIES))
+    add("facets", _facets, store)
     add("stats", _stats, store)
     add("export", _export, store)
     argument = add("query", _query)

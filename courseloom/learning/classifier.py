@@ -92,7 +92,7 @@ def _fit(examples: DataFrame, labels: DataFrame | None) -> DataFrame:
     is_prior = F.col("word") == _PRIOR
     weight = F.when(is_prior, F.log1p(n)).otherwise(F.log1p(n / (SMOOTHING * share)))
     model = (
-        counts.join(F.broadcast(shares), "label")
+        lookup(counts, shares, "label")
         .withColumn("expected", F.sum(n).over(word) * share)
         .withColumn("evidence", F.sum(2 * n * F.log(F.try_divide(n, "expected"))).over(word))
         .where(is_prior | (F.col("evidence") >= MIN_EVIDENCE))

@@ -34,6 +34,7 @@ def text_clusters(vectors: DataFrame, k: int = TOPICS) -> DataFrame:
     centres = materialize(centres, "centres")
     lengths = centres.groupBy("cluster_no").agg(F.expr("sqrt(sum(centre * centre)) AS length"))
     sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
+    # The broadcast has one row per cluster.
     return (
         lookup(weights, centres, ["cluster_no", "term"])
         .groupBy("course_id", "cluster_no")
@@ -94,6 +95,7 @@ class TopicModel:
             "array_max(mixture) AS topic_share",
             "array_position(mixture, array_max(mixture)) - 1 AS topic_no",
         )
+        # The broadcast has one row per topic.
         return strongest.join(F.broadcast(self.topics), "topic_no").selectExpr(
             "course_id", "topic_no", "topic_share", "terms AS topic_terms", "mixture"
         )

@@ -49,12 +49,12 @@ def nearest_dense(
     )
     vectors = vectors.select("node", "block", "bits", "vector")
 
-    def search(probes: DataFrame, tables: range) -> DataFrame:
-        sides = [_bucketed(side, tables, seed, bool(most_bits)) for side in (probes, vectors)]
+    def search(probes: DataFrame, targets: DataFrame, tables: range) -> DataFrame:
+        sides = [_bucketed(side, tables, seed, bool(most_bits)) for side in (probes, targets)]
         return _compare(*sides, k, threshold, tile_rows)
 
     tables = 1
-    best = search(vectors, range(tables))
+    best = search(vectors, vectors, range(tables))
     while most_bits:
         best = materialize(top_k(best.distinct(), ["src"], [F.desc("score"), "dst"], k), "best")
         doubtful, remaining = materialize_counted(
@@ -63,7 +63,8 @@ def nearest_dense(
         best = best.drop("position")
         if not remaining:
             break
-        best = best.unionByName(search(doubtful, range(tables, 2 * tables)))
+        targets = lookup(vectors, doubtful.select("block").distinct(), "block", "left_semi")
+        best = best.unionByName(search(doubtful, targets, range(tables, 2 * tables)))
         tables *= 2
     return top_k(best, ["src"], [F.desc("score"), "dst"], k).drop("position")
 

@@ -69,7 +69,8 @@ def cut_into_tiles(
     """Both sides with a row for every tile it belongs to, and the columns that name a tile.
 
     A hot key becomes tiles of about `tile_rows` by `tile_rows` rows, and every pair of its rows
-    meets in exactly one of them. Any other key is one tile.
+    meets in exactly one of them; if one side lacks the key, it has no pairs and no tiles. Any other
+    key is one tile.
     """
     sides = left.select(_key_hash(keys), F.lit(True).alias("_is_left")).union(
         right.select(_key_hash(keys), F.lit(False))
@@ -78,7 +79,7 @@ def cut_into_tiles(
         _shards(F.count_if("_is_left"), tile_rows).alias("_rows"),
         _shards(F.count_if(~F.col("_is_left")), tile_rows).alias("_columns"),
     )
-    hot = _largest(sizes, F.col("_rows") * F.col("_columns"))
+    hot = _largest(sizes, F.expr("greatest(_rows, 1) * greatest(_columns, 1)"))
     rows, columns = F.coalesce("_rows", F.lit(1)), F.coalesce("_columns", F.lit(1))
     left_tiles = _salt(left, hot, keys, _row=_one_shard(left, rows), _column=_every_shard(columns))
     right_tiles = _salt(
@@ -109,7 +110,7 @@ def _one_shard(rows: DataFrame, shards: Column) -> Column:
 
 
 def _every_shard(shards: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), shards - 1))
+    return F.explode(F.when(shards > 0, F.sequence(F.lit(0), shards - 1)))
 
 
 def _plain_columns(rows: DataFrame) -> list[str]:

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.analytics import facets, keywords, profiles, stats
-from courseloom.catalog import flatten
 from courseloom.queries.inputs import Inputs
 
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's size, its counts by source, language and level, and its top keywords."""
-    return stats.ranked_stats(stats.value_counts(flatten(Inputs(spark, data_dir).courses())))
+    return stats.ranked_stats(stats.catalog_counts(Inputs(spark, data_dir).courses()))
 
 
 def analytics_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics page: the leading sources, languages, levels and keywords."""
-    return stats.dashboard(stats.value_counts(flatten(Inputs(spark, data_dir).courses())))
+    return stats.dashboard(stats.catalog_counts(Inputs(spark, data_dir).courses()))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

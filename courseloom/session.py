@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs have many short stages, which outnumber the default 100 cached classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds its own jars, and one shared class loader compiles those classes faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive re-plan is rendered as text for the event log.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # The streams keep one state row per key for ever, so their state belongs on disk.

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from courseloom.cli import build_parser, run
+from tests.support import assert_same_rows, defined_rows
 
 PYTHON = "Learn Python programming with functions, classes, modules, packages and small projects"
 BAKING = "Bake sourdough bread at home: starters, kneading, proofing, shaping, scoring and ovens"
@@ -64,6 +65,10 @@ def test_from_files_to_pages(command, feeds):
     command("index")
     found = command("search", "python -revisited", "--language", "English", "--page-size", 50)
     assert titles(found) == ["Python for Beginners"]
+    assert titles(command("course", found[0]["course_id"].upper())) == titles(found)
+    assert [row["status"] for row in command("course", "no-id")] == ["invalid"]
+    choices = [row["value"] for row in command("facets") if row["facet"] == "language"]
+    assert choices == ["English", "Spanish"]
 
     (export,) = command("export")
     parts = Path(urlparse(export["folder"]).path).glob("*.json")
@@ -77,6 +82,15 @@ def test_from_files_to_recommendations(command, feeds):
     assert {row["featurised"]: row["count"] for row in summary} == {True: 3, False: 1}
     for job in (["recommend", "--hash-slots", 4096], ["recommend-capped", "--hash-tables", 8]):
         assert sorted(len(row["similar_ids"]) for row in command(*job, "--k", 1)) == [0, 1, 1]
+    (market_course,) = command("browse", "--level", "beginner")
+    assert titles(command("similar", market_course["course_id"])) == ["Python Revisited"]
+
+
+def test_syncs_and_submissions_start_from_a_given_catalog(command, awkward_dir):
+    log = command("sync", awkward_dir, "--catalog", f"{awkward_dir}/courses.parquet")
+    assert_same_rows(log, defined_rows(awkward_dir, "sync_sources"))
+    summary = command("submit", f"{awkward_dir}/course_submissions.parquet")
+    assert {row["status"] for row in summary} == {"inserted", "duplicate", "invalid", "malformed"}
 
 
 def test_queries_and_streams_by_name(command, awkward_dir):

@@ -40,3 +40,11 @@ def test_tiles_are_bounded_and_cold_keys_are_not_copied(spark):
     for side, original in zip(sides, (left, right)):
         assert side.groupBy(*tile).count().agg(F.max("count")).first()[0] < 150
         assert side.where("key > 0").count() == original.where("key > 0").count()
+
+
+def test_a_hot_key_without_partners_fills_no_tile(spark):
+    hot, cold = skewed(spark, 2000, "hot"), skewed(spark, 1000, "cold").where("key > 0")
+    for left, right in ((hot, cold), (cold, hot)):
+        *sides, tile = cut_into_tiles(left, right, ["key"], tile_rows=100)
+        for side in sides:
+            assert side.groupBy(*tile).count().agg(F.max("count")).first()[0] == 1
