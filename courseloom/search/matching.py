@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courseloom.catalog import flatten
 from courseloom.functions.text import WHITE_SPACE
 from courseloom.operators.joins import lookup, tiled_join
+from courseloom.operators.sizing import spread
 from courseloom.search.index import ENTRY_KEY, Analyzer, index_entries
 from courseloom.serving.filters import FILTERED_COLUMNS, with_satisfied_filters
 from courseloom.sources.scratch import materialize
@@ -52,7 +53,9 @@ def find_matches(searches: DataFrame, catalog: SearchableCatalog, scored: bool)
     entries = _with_bm25(entries, catalog) if scored else entries.withColumn("score", F.lit(0.0))
     facets = flatten(catalog.courses).select("course_id", *FILTERED_COLUMNS)
     entries = entries.select(*ENTRY_KEY, "score", "shapes").join(facets, "course_id")
-    entries = with_satisfied_filters(materialize(entries, "asked-entries"), F.col("shapes"))
+    # Partitioning comes before the filter keys multiply the rows.
+    entries = spread(materialize(entries, "asked-entries"), "course_id")
+    entries = with_satisfied_filters(entries, F.col("shapes"))
     entries = entries.select(*ENTRY_KEY, "score", "filters")
 
     plain = _holding_terms(entries, terms.where("size(phrases) = 0"))
