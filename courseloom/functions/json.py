@@ -1,6 +1,9 @@
-"""Strict reading of JSON objects, in which absent, null and wrongly typed fields stay apart."""
+"""Strict reading of JSON objects, in which absent, null and wrongly typed fields stay apart.
 
-from collections.abc import Iterable
+Spark reads a value of any type as text, but then no longer tells the string "{}" from an empty
+object. So every string, keys included, is tagged before it is parsed, and the first character of a
+value gives its kind. Unlike variants, this also takes objects that repeat a key; the last one wins.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,31 +13,55 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_MEMBERS = "map<string, string>"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_TAG = "s"
+_NULL = "null"
 
 
-def parse_object(text: Column | str, fields: Iterable[str]) -> Column:
-    """A struct of the named fields as variants, or null unless `text` is one whole JSON object.
+def parse_object(text: Column | str) -> Column:
+    """The members of `text`, for `member`, or null unless it is one whole JSON object."""
+    # Spark stops reading after the first value. So the text must be followed by a closing element,
+    # which holds the text's own digest and so cannot come from within the text.
+    seal = F.sha2(text, 256)
+    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
-    An absent field is null, while a JSON null is a variant.
-    """
-    # Spark stops reading after the first value. Setting the text before a closing element makes
-    # anything that trails it an error.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
-    item = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, unreadable string", _STRICT)
-    return F.get(F.transform(F.array(parsed), _only_item), 0)
+    def only_item(parsed: Column) -> Column:
+        sealed = F.try_element_at(F.get(parsed["items"], 1), F.lit("seal")) == seal
+        return F.when(parsed["unreadable"].isNull() & sealed, F.get(parsed["items"], 0))
 
+    parsed = F.from_json(wrapped, f"items array<{_MEMBERS}>, unreadable string", _STRICT)
+    return F.get(F.transform(F.array(parsed), only_item), 0)
 
-def _only_item(parsed: Column) -> Column:
-    whole = parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 2)
-    return F.when(whole, F.get(parsed["items"], 0))
 
+def member(members: Column, path: str) -> Column:
+    """The value at a dotted path, for the functions below; null only if it is absent."""
+    name, _, rest = path.partition(".")
+    named = F.filter(F.map_entries(members), lambda entry: entry["key"] == _TAG + name)
+    values = F.transform(named, lambda entry: F.coalesce(entry["value"], F.lit(_NULL)))
+    value = F.try_element_at(values, F.lit(-1))
+    return member(F.from_json(F.when(is_object(value), value), _MEMBERS), rest) if rest else value
 
-def json_kind(value: Column) -> Column:
-    """OBJECT, ARRAY, VOID for a JSON null, or the name of a scalar type; null if absent."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+def is_object(value: Column) -> Column:
+    """Whether the value is an object; null if it is absent."""
+    return value.startswith("{")
+
+
+def is_empty(value: Column) -> Column:
+    """Whether the value is absent, a JSON null or the empty string."""
+    return value.isNull() | value.isin(_NULL, _TAG)
 
 
 def scalar_text(value: Column) -> Column:
     """A string, number or boolean as text, and anything else as null."""
-    return F.when(~json_kind(value).isin("OBJECT", "ARRAY"), value.cast("string"))
+    literal = ~F.substring(value, 1, 1).isin("{", "[") & (value != _NULL)
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).when(literal, value)
+
+
+def scalar_texts(value: Column) -> Column:
+    """The `scalar_text` of each array element. A lone scalar is one element, all else is none."""
+    elements = F.transform(F.from_json(value, "array<string>"), scalar_text)
+    lone = F.array_compact(F.array(scalar_text(value)))
+    return F.when(value.startswith("["), elements).otherwise(lone)

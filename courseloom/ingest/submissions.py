@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseloom.functions import json
 from courseloom.functions.dates import parse_date
-from courseloom.functions.json import json_kind, parse_object, scalar_text
 from courseloom.functions.text import null_if_empty, trim
 from courseloom.ingest.merge import INSERTED, with_new_ids
 from courseloom.operators.columns import compute_once
@@ -23,7 +23,7 @@ REQUIRED_PATHS = {
     "source_url": "source.url",
     "access_link": "accessLink",
 }
-OPTIONAL_FIELDS = ("keywords", "externalId", "lastUpdated")
+_PATHS = (*REQUIRED_PATHS.values(), "source", "keywords", "externalId", "lastUpdated")
 
 
 def validate(submissions: DataFrame) -> DataFrame:
@@ -31,44 +31,39 @@ def validate(submissions: DataFrame) -> DataFrame:
 
     A required text that is absent takes its default; one that is present must be usable.
     """
-    required_fields = sorted({path.split(".")[0] for path in REQUIRED_PATHS.values()})
-    body = parse_object("body", [*required_fields, *OPTIONAL_FIELDS])
-    date_text = F.col("body.lastUpdated").cast("string")
+    body, date, external_id = json.parse_object("body"), _field("lastUpdated"), _field("externalId")
     course = F.struct(
         *(_required_text(path).alias(name) for name, path in REQUIRED_PATHS.items()),
-        _keywords(F.col("body.keywords")).alias("keywords"),
-        F.expr("IF(body.externalId IS NULL, '', string(body.externalId)) AS external_id"),
-        parse_date(date_text).alias("last_updated"),
+        json.scalar_texts(_field("keywords")).alias("keywords"),
+        F.nvl2(external_id, json.scalar_text(external_id), F.lit("")).alias("external_id"),
+        parse_date(json.scalar_text(date)).alias("last_updated"),
     )
     faults = {
         **{path: F.isnull(f"course.{name}") for name, path in REQUIRED_PATHS.items()},
-        "source": json_kind(F.col("body.source")) != "OBJECT",
-        "lastUpdated": (date_text != "") & F.isnull("course.last_updated"),
+        "source": ~json.is_object(_field("source")),
+        "lastUpdated": ~json.is_empty(date) & F.isnull("course.last_updated"),
     }
     faulty = F.concat_ws(", ", *(F.when(fault, path) for path, fault in faults.items()))
     problem = F.when(F.isnull("body"), "not a JSON object").otherwise(
         F.concat(F.lit("unusable value in "), null_if_empty(faulty))
     )
     status = F.when(F.isnull("body"), MALFORMED).when(F.isnull("problem"), VALID).otherwise(INVALID)
-    for name, value in (("body", body), ("course", course), ("problem", problem)):
+    fields = F.struct(*(json.member(F.col("body"), path).alias(path) for path in _PATHS))
+    steps = {"body": body, "fields": fields, "course": course, "problem": problem}
+    for name, value in steps.items():
         submissions = compute_once(submissions, name, value)
     return submissions.select(
         "submission_id", "submitted_at", status.alias("status"), "problem", "course.*"
     )
 
 
-def _required_text(path: str) -> Column:
-    field, _, member = path.partition(".")
-    value = F.col("body")[field]
-    if member:
-        value = F.try_variant_get(value, f"$.{member}", "variant")
-    return F.when(value.isNull(), UNKNOWN).otherwise(null_if_empty(trim(scalar_text(value))))
+def _field(path: str) -> Column:
+    return F.col("fields")[path]
 
 
-def _keywords(value: Column) -> Column:
-    return F.coalesce(
-        value.try_cast("array<string>"), F.array_compact(F.array(scalar_text(value)))
-    )
+def _required_text(path: str) -> Column:
+    value = _field(path)
+    return F.when(value.isNull(), UNKNOWN).otherwise(null_if_empty(trim(json.scalar_text(value))))
 
 
 def valid_only(validated: DataFrame) -> DataFrame:
