@@ -1,6 +1,7 @@
 """Import, search, summarise and recommend a course catalog on Spark."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import UTC, datetime
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom.analytics.facets import filter_choices
 from courseloom.analytics.stats import catalog_counts, ranked_stats
 from courseloom.ingest.feeds import FEEDS, union_feeds
+from courseloom.ingest.header import CsvFiles
 from courseloom.plans import imports, indexing, nightly, publishing, recommendations
+from courseloom.plans.answering import answer
+from courseloom.plans.removal import remove_source
+from courseloom.plans.screening import screen_files
 from courseloom.queries import all_queries
 from courseloom.queries.inputs import Inputs
 from courseloom.recommend.corpus import MIN_TEXT_LENGTH
@@ -18,14 +23,11 @@ from courseloom.recommend.neighbours import MIN_COSINE, NEIGHBOURS
 from courseloom.recommend.projection import CAUTIOUS_SEARCH, CappedSearch
 from courseloom.schema import TABLES
 from courseloom.search.index import Analyzer
-from courseloom.search.matching import SearchableCatalog
-from courseloom.search.results import result_pages
-from courseloom.serving.browse import newest_page
-from courseloom.serving.filters import FILTERS, filter_courses
+from courseloom.serving.filters import FILTERS
 from courseloom.serving.lookups import SERVED_ENTRIES, course_details, served_neighbours
 from courseloom.serving.paging import PAGE_SIZE
 from courseloom.session import STREAM_SETTINGS, build_session
-from courseloom.sources.scratch import scratch_scope
+from courseloom.sources.scratch import materialize, scratch_scope
 from courseloom.sources.store import Store
 from courseloom.sources.tables import one_row, read_documents
 from courseloom.sources.word_lists import read_stop_words, read_word_stems
@@ -33,6 +35,8 @@ from courseloom.sources.word_lists import read_stop_words, read_word_stems
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+_EXACT_HELP = "miss no neighbour, at a cost that grows faster than the catalog"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -46,6 +50,10 @@ def run(spark: SparkSession, args: Arguments) -> None:
         result = args.command(spark, args)
         if args.output:
             result.write.save(args.output, format=args.output_format)
+        elif args.command in (_browse, _search):
+            response = materialize(result, "response")
+            response.drop("courses").show()
+            response.selectExpr("inline(courses)").show(args.show, truncate=60)
         else:
             result.show(args.show, truncate=60)
 
@@ -55,6 +63,10 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.store, seeds)
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    return imports.stored_catalog(_store(spark, args))
+
+
 def _analyzer(spark: SparkSession, args: Arguments) -> Analyzer:
     return Analyzer(read_stop_words(spark, args.stop_words), read_word_stems(spark, args.stems))
 
@@ -64,11 +76,11 @@ def _settings(kind: type, args: Arguments):
 
 
 def _documents(spark: SparkSession, args: Arguments) -> tuple[Store, DataFrame, DataFrame]:
-    store = _store(spark, args)
+    store, options = _store(spark, args), dict(args.input_option)
     documents = (
-        read_documents(spark, args.input, args.input_format, args.id_column)
-        if args.input
-        else store.read(imports.COURSES)
+        read_documents(spark, args.input, args.input_format, args.id_column, options)
+        if args.input or options
+        else imports.stored_catalog(store)
     )
     return store, documents, read_stop_words(spark, args.stop_words)
 
@@ -78,6 +90,16 @@ def _import(spark: SparkSession, args: Arguments) -> DataFrame:
     return imports.import_source(_store(spark, args), args.source, args.path, args.run_time).report
 
 
+def _screen(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check market CSV files before an import, and set their unusable records aside."""
+    return screen_files(_store(spark, args), CsvFiles.in_folder(spark, args.path))
+
+
+def _remove_source(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Delete a source's courses from the catalog, the search index and the neighbour lists."""
+    return remove_source(_store(spark, args), args.source_name).selectExpr("count(*) AS deleted")
+
+
 def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry out the sync calls of a data folder that have not been logged yet."""
     inputs = Inputs(spark, args.data_dir)
@@ -96,51 +118,50 @@ def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import both sources, then recompute the recommendations and statistics."""
     rows = union_feeds(*(imports.read_source(spark, name, getattr(args, name)) for name in FEEDS))
     stop_words = read_stop_words(spark, args.stop_words)
-    outcome = nightly.run_cycle(_store(spark, args), rows, stop_words, args.run_time)
+    outcome = nightly.run_cycle(_store(spark, args), rows, stop_words, args.run_time, args.exact)
     return outcome.groupBy("action", "featurised").count()
 
 
 def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the neighbour table by each course's most similar courses."""
     texts = _settings(recommendations.TextSettings, args)
-    return recommendations.recommend(*_documents(spark, args), args.k, args.min_cosine, texts)
+    search = args.k, args.min_cosine, texts, args.exact
+    return recommendations.recommend(*_documents(spark, args), *search)
+
+
+def _recall(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure the recommendations against an exact search, and leave the served ones alone."""
+    texts = _settings(recommendations.TextSettings, args)
+    return recommendations.measure_recall(*_documents(spark, args), args.k, args.min_cosine, texts)
 
 
 def _recommend_capped(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace the neighbour table, comparing only the first courses of each bucket."""
+    """Write lists, for comparison and not for serving, from the first courses of each bucket."""
     search, texts = _settings(CappedSearch, args), _settings(recommendations.TextSettings, args)
     return recommendations.recommend_capped(*_documents(spark, args), search, texts)
 
 
 def _index(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Build the search index."""
+    """Build the search index, which all later changes to the catalog keep current."""
     store = _store(spark, args)
-    return indexing.build_index(store, store.read(imports.COURSES), _analyzer(spark, args))
+    return indexing.build_index(store, imports.stored_catalog(store), _analyzer(spark, args))
 
 
-def _browse(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show one page of the filtered catalog, newest first."""
+def _browse(spark: SparkSession, args: Arguments, text: str = "") -> DataFrame:
+    """Show one page of the filtered catalog, newest first, with its paging block."""
     filters = {name: getattr(args, name) for name in FILTERS}
-    courses = filter_courses(_store(spark, args).read(imports.COURSES), **filters)
-    return newest_page(courses, args.page, args.page_size)
+    return answer(_store(spark, args), text, args.page, args.page_size, **filters)
 
 
 def _search(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show one page of a search in the stored index."""
-    store = _store(spark, args)
-    catalog = SearchableCatalog(
-        store.read(imports.COURSES), indexing.stored_index(store), _analyzer(spark, args)
-    )
-    filters = {name: getattr(args, name) for name in FILTERS}
-    paging = {"page": str(args.page), "page_limit": str(args.page_size)}
-    request = one_row(spark, request_id=0, q=args.text, **filters, **paging)
-    return result_pages(request, catalog).drop("request_id").orderBy("position")
+    """Show one page of a search in the stored index, with its paging block."""
+    return _browse(spark, args, args.text)
 
 
 def _course(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one course, or why there is none."""
     request = one_row(spark, request_id=0, route="detail", course_id=args.id)
-    return course_details(request, _store(spark, args).read(imports.COURSES)).drop("request_id")
+    return course_details(request, _catalog(spark, args)).drop("request_id")
 
 
 def _similar(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -149,31 +170,36 @@ def _similar(spark: SparkSession, args: Arguments) -> DataFrame:
     request = one_row(
         spark, request_id=0, route="similar", course_id=args.id, list_limit=args.limit
     )
-    lists, courses = recommendations.stored_lists(store), store.read(imports.COURSES)
+    lists, courses = recommendations.stored_lists(store), imports.stored_catalog(store)
     return served_neighbours(request, lists, courses).drop("request_id").orderBy("position")
 
 
 def _facets(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the values that the filters offer."""
-    return filter_choices(_store(spark, args).read(imports.COURSES)).orderBy("position", "facet")
+    return filter_choices(_catalog(spark, args)).orderBy("position", "facet")
 
 
 def _stats(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the catalog by source, language, level and keyword."""
-    counts = catalog_counts(_store(spark, args).read(imports.COURSES))
+    counts = catalog_counts(_catalog(spark, args))
     return ranked_stats(counts).orderBy("position", "dimension")
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export the catalog as JSON lines, and name the folder."""
     store = _store(spark, args)
-    publishing.export_json(store, store.read(imports.COURSES))
-    return one_row(spark, folder=store.folders(publishing.JSON_EXPORT)[0])
+    publishing.export_json(store, imports.stored_catalog(store))
+    return one_row(spark, folder=store.folders(publishing.JSON_EXPORT).whole)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a data folder."""
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    if not args.store:
+        return query(spark, args.data_dir)
+    if "location" not in inspect.signature(query).parameters:
+        raise ValueError(f"The query {args.name} takes no store.")
+    return query(spark, args.data_dir, location=args.store)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -186,6 +212,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     result, store, words, texts, page = (argparse.ArgumentParser(add_help=False) for _ in range(5))
@@ -198,9 +229,12 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--catalog", help="Parquet catalog to start from if the store has none")
     store.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time")
     words.add_argument("--stop-words", help="Parquet table of words; default: Spark's English list")
-    words.add_argument("--stems", help="Parquet table of word and stem, used by search")
+    words.add_argument("--stems", help="Parquet table of word and stem, for the search index")
     texts.add_argument("--input", help="documents to compare; default: the store's catalog")
     texts.add_argument("--input-format", default="parquet")
+    texts.add_argument(
+        "--input-option", type=_option, action="append", default=[], help="reader's NAME=VALUE"
+    )
     texts.add_argument("--id-column", default="course_id")
     texts.add_argument("--min-text-length", type=int, default=MIN_TEXT_LENGTH)
     texts.add_argument("--sample-size", type=int, help="run on a random sample of this size")
@@ -221,20 +255,25 @@ def build_parser() -> argparse.ArgumentParser:
     argument = add("import", _import, store)
     argument("source", help=f"{' or '.join(FEEDS)}, in any case")
     argument("path", help="a file or a folder of files")
+    add("screen", _screen, store)("path", help="a file or a folder of files")
+    add("remove-source", _remove_source, store)("source_name", help="exactly as courses name it")
     add("sync", _sync, store)("data_dir")
     add("submit", _submit, store)("path")
     argument = add("nightly", _nightly, store, words)
     for name in FEEDS:
         argument(f"--{name}", required=True, help=f"the {name} source's file or folder")
-    argument = add("recommend", _recommend, store, words, texts)
-    argument("--k", type=int, default=NEIGHBOURS)
-    argument("--min-cosine", type=float, default=MIN_COSINE)
+    argument("--exact", action="store_true", help=_EXACT_HELP)
+    for name, command in (("recall", _recall), ("recommend", _recommend)):
+        argument = add(name, command, store, words, texts)
+        argument("--k", type=int, default=NEIGHBOURS)
+        argument("--min-cosine", type=float, default=MIN_COSINE)
+    argument("--exact", action="store_true", help=_EXACT_HELP)
     argument = add("recommend-capped", _recommend_capped, store, words, texts)
     for name, default in asdict(CAUTIOUS_SEARCH).items():
         argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     add("index", _index, store, words)
     add("browse", _browse, store, page)
-    add("search", _search, store, words, page)("text", help='words, "phrases" and -exclusions')
+    add("search", _search, store, page)("text", help='words, "phrases" and -exclusions')
     add("course", _course, store)("id")
     argument = add("similar", _similar, store)
     argument("id")

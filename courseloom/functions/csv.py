@@ -1,38 +1,66 @@
-"""CSV text of unknown width, which Spark's fixed-schema from_csv cannot take.
+"""CSV text of unknown width, which Spark's fixed-schema from_csv cannot take, in two dialects.
 
-A double quote switches quoting on or off wherever it stands, and an unclosed one runs to the end.
-The patterns never backtrack, so they take linear time on text of any length.
+In a file of records, a quote opens quoting only as a field's first character. A record is broken
+if a quoted field never closes, or closes before anything but a comma or the record's end; it is
+then only its first line, so it never swallows the records after it.
+
+In a damaged line, a quote switches quoting on or off wherever it stands, and an unclosed one runs
+to the end.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:"|\z)'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
-_QUOTED_TEXT = r'"((?:[^"]++|"")*+)(?:"|\z)'
-_RECORD = rf'(?!\A\x{{FEFF}})(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
+_INSIDE = r'(?:[^"]++|"")*+'
+_RECORD_FIELD = rf'(?:"{_INSIDE}"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_INTACT = rf"{_RECORD_FIELD}(?:,{_RECORD_FIELD})*+"
+_OPENING = rf'(?:{_RECORD_FIELD},)*+"{_INSIDE}'
+_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_INTACT}|(?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)"
+
+_LINE_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_QUOTED_TEXT = rf'"({_INSIDE})(?:"|\z)'
 _STRAY_QUOTE = r'^"[^",]*+,[^"]*+"'
 
+CLOSED, OPEN, BROKEN = "closed", "open", "broken"
+
 
 def split_records(content: Column | str) -> Column:
     """A file's records, without its byte order mark, line ends and empty lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 
 def first_record(content: Column | str) -> Column:
     """The first of `split_records`, or empty text."""
-    return F.regexp_extract(content, _RECORD, 0)
+    return F.regexp_extract(content, _RECORD, 1)
+
+
+def record_fields(record: Column) -> Column:
+    """A record's fields, unquoted but untrimmed, or null if it is broken."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_RECORD_FIELD})"), 1)
+    unquoted = F.transform(fields, lambda field: _unquote(field, field.startswith('"')))
+    return F.when(record.rlike(rf"\A{_INTACT}\z"), unquoted)
+
+
+def quoting_after(line: Column, inside: bool) -> Column:
+    """CLOSED, OPEN or BROKEN: a record after this line, which starts it or is `inside` quotes."""
+    text = F.concat(F.lit('"'), line) if inside else line
+    return (
+        F.when(~line.contains('"'), OPEN if inside else CLOSED)
+        .when(text.rlike(rf"\A{_INTACT}\r?\z"), CLOSED)
+        .when(text.rlike(rf"\A{_OPENING}\z"), OPEN)
+        .otherwise(BROKEN)
+    )
 
 
-def split_fields(record: Column | str) -> Column:
-    """A record's fields, unquoted but untrimmed. Inside quotes, two quotes stand for one."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(fields, _unquote)
+def split_fields(line: Column | str) -> Column:
+    """A damaged line's fields, unquoted but untrimmed. Inside quotes, two quotes stand for one."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_LINE_FIELD), 1)
+    return F.transform(fields, lambda field: _unquote(field, field.contains('"')))
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, is_quoted: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(field, _QUOTED_TEXT, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), unquoted).otherwise(field)
+    return F.when(is_quoted, unquoted).otherwise(field)
 
 
 def has_stray_quote(line: Column) -> Column:

@@ -36,29 +36,18 @@ def unit_length(weights: Column) -> Column:
     )
 
 
-def shared_terms(left: Column, right: Column) -> Column:
-    """The terms of both vectors, in the order of `left`."""
-    return F.array_intersect(left["terms"], right["terms"])
+def contributions(left: Column, right: Column) -> Column:
+    """A map from each shared term to the product of its two weights, made in one hashed pass."""
+    maps = (F.map_from_arrays(vector["terms"], vector["weights"]) for vector in (left, right))
+    products = F.map_zip_with(*maps, lambda term, one, other: one * other)
+    return F.map_filter(products, lambda term, product: product.isNotNull())
 
 
-def contribution(left: Column, right: Column, term: Column) -> Column:
-    """The product of a shared term's two weights."""
-    return _weight(left, term) * _weight(right, term)
-
-
-def dot(left: Column, right: Column, shared: Column | None = None) -> Column:
-    """The dot product, null if either vector is. Pass `shared_terms` if they are at hand."""
-    return F.aggregate(
-        shared_terms(left, right) if shared is None else shared,
-        F.lit(0.0),
-        lambda so_far, term: so_far + contribution(left, right, term),
-    )
+def dot(left: Column, right: Column) -> Column:
+    """The dot product, null if either vector is."""
+    return total(F.map_values(contributions(left, right)))
 
 
 def as_score(cosine: Column | str) -> Column:
     """A cosine as it is compared and reported: rounded, so that equal cosines tie."""
     return F.round(cosine, SCORE_DECIMALS)
-
-
-def _weight(vector: Column, term: Column) -> Column:
-    return F.element_at(vector["weights"], F.array_position(vector["terms"], term).cast("int"))

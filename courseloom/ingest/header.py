@@ -1,9 +1,11 @@
 """The market feed: CSV files whose header names the columns."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.functions.csv import first_record, split_fields, split_records
+from courseloom.functions.csv import first_record, record_fields, split_records
 from courseloom.functions.dates import parse_date
 from courseloom.functions.labels import canonical_link, level_class
 from courseloom.functions.text import clean, first_filled, trim
@@ -12,7 +14,8 @@ from courseloom.operators.columns import compute_once
 from courseloom.operators.joins import lookup
 from courseloom.operators.sizing import on_all_cores, spread
 from courseloom.schema import NO_DESCRIPTION, UNKNOWN, UNTITLED
-from courseloom.sources.files import read_csv_records
+from courseloom.sources.files import list_files, read_csv_records
+from courseloom.sources.scratch import materialize
 
 # The header of each column that is read, and the name it is given.
 COLUMNS_BY_HEADER = {
@@ -33,37 +36,59 @@ DATE_COLUMNS = ("last_update_date", "published_time")
 KEYWORD_COLUMNS = ("category", "subcategory", "topic")
 
 
-def records_in_contents(files: DataFrame) -> DataFrame:
-    """Feed records from a table of whole files: file_id, received_at and content.
+@dataclass(frozen=True)
+class CsvFiles:
+    """Delivered files, each of which is one delivery.
 
-    They also carry file_id and record_no, which counts a file's data records from 1.
+    `headers` has the `names` in each file's header; an absent or broken header has none. `records`
+    are the data records with the columns of the header feed, their text as `record`, and their
+    `surplus_fields` over the header. A broken record has null there and in all named columns.
     """
-    records = files.select(
-        "file_id",
-        "received_at",
-        first_record("content").alias("header"),
-        F.posexplode(split_records("content")).alias("record_no", "record"),
-    ).where("record_no > 0")
-    return _split_by_header(spread(records, "file_id", "record_no")).withColumns(
-        {"record_id": F.struct("file_id", "record_no"), "delivery_id": F.col("file_id")}
-    )
-
-
-def records_in_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Feed records from CSV files on disk, each file being one delivery."""
-    return _split_by_header(read_csv_records(spark, path)).withColumns(
-        {"record_id": F.struct("file", "place"), "delivery_id": F.col("file")}
-    )
-
 
-def _split_by_header(records: DataFrame) -> DataFrame:
-    """Replace `header` and `record` by the named columns; empty and absent fields are null."""
-    split = records.withColumns({name: split_fields(name) for name in ("header", "record")})
-    named = [
-        f"nullif(get(record, int(array_position(header, '{header}')) - 1), '') AS {name}"
-        for header, name in COLUMNS_BY_HEADER.items()
-    ]
-    return split.selectExpr("*", *named).drop("header", "record")
+    headers: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def in_contents(cls, files: DataFrame) -> "CsvFiles":
+        """From a table of whole files: file_id, received_at and content.
+
+        The records also carry file_id and record_no, which counts a file's data records from 1.
+        """
+        header = first_record("content")
+        files = files.withColumns({"delivery_id": F.col("file_id"), "header": header})
+        numbered = F.posexplode(split_records("content")).alias("record_no", "record")
+        records = files.select("*", numbered).drop("content").where("record_no > 0")
+        records = records.withColumn("record_id", F.struct("file_id", "record_no"))
+        return cls._read(files, spread(records, "file_id", "record_no"))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str) -> "CsvFiles":
+        """From a file or a folder of files. Fails if there is no such path."""
+        records = read_csv_records(spark, path)
+        headers = records.groupBy("file").agg(
+            F.min("place").alias("header_place"), F.min_by("record", "place").alias("header")
+        )
+        headers, delivery = materialize(headers, "headers"), {"delivery_id": F.col("file")}
+        records = lookup(records, headers, "file").where("place > header_place")
+        return cls._read(
+            list_files(spark, path).join(headers, "file", "left").withColumns(delivery),
+            records.withColumns({**delivery, "record_id": F.struct("file", "place")}),
+        )
+
+    @classmethod
+    def _read(cls, files: DataFrame, records: DataFrame) -> "CsvFiles":
+        """Split each `record` by its `header`; empty and absent fields are null."""
+        names = F.coalesce(record_fields(F.col("header")), F.array()).alias("names")
+        named = [
+            f"nullif(get(fields, int(array_position(names, '{header}')) - 1), '') AS {name}"
+            for header, name in COLUMNS_BY_HEADER.items()
+        ]
+        records = (
+            records.select("*", names, record_fields(F.col("record")).alias("fields"))
+            .selectExpr("*", *named, "array_size(fields) - size(names) AS surplus_fields")
+            .drop("header", "names", "fields")
+        )
+        return cls(files.select("delivery_id", names), records)
 
 
 def map_records(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.catalog import flatten
 from courseloom.functions.text import fingerprint
 from courseloom.ingest.feeds import ARRIVAL_ORDER
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import lookup, matching
 from courseloom.schema import AUDIT_TIMES, COURSE_CONTENT, COURSE_FIELDS, COURSE_KEY
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -47,12 +47,9 @@ def unstored(rows: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def sharing_a_key(courses: DataFrame, rows: DataFrame) -> DataFrame:
-    """The courses that have one of the distinct keys of `rows`.
-
-    For a small batch this takes one scan, and spares the merge a shuffle of the whole catalog.
-    """
+    """The courses that have one of the keys of the written `rows`."""
     keyed = courses.withColumn("source_name", F.col("source.name"))
-    return lookup(keyed, rows.select(*COURSE_KEY), COURSE_KEY, "left_semi").select(*courses.columns)
+    return matching(keyed, rows, COURSE_KEY).select(*courses.columns)
 
 
 def id_checksum(courses: DataFrame) -> DataFrame:

@@ -2,28 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.vectors import term_rows
+from courseloom.learning.lda import fit_lda
 from courseloom.operators.joins import lookup
 from courseloom.operators.kmeans import spherical_kmeans
+from courseloom.operators.ranking import top_k
 from courseloom.recommend.features import Features
-from courseloom.sources.scratch import materialize, materialize_counted
-from courseloom.sources.tables import empty_table
+from courseloom.sources.scratch import materialize
 
 TOPICS = 20
 LEADING_TERMS = 10
 
-# The topic model is a dense topics-by-terms matrix that every task holds, so its width is fixed.
-MODEL_TERMS = 8_192
-LDA_ITERATIONS = 12
-LDA_PASSES = 2
-LDA_MIN_BATCH = 1_000
-
 
 def text_clusters(vectors: DataFrame, k: int = TOPICS) -> DataFrame:
     """Each course's cluster, the cluster's size, and the course's cosine with its centre."""
@@ -58,35 +50,17 @@ class TopicModel:
 
     @classmethod
     def fit(cls, features: Features, k: int = TOPICS, seed: int = 42) -> "TopicModel":
-        """Latent Dirichlet allocation over the terms that the most courses hold."""
-        spark = features.vectors.sparkSession
-        commonest = features.vocabulary.terms.orderBy(F.desc("df"), "term").select("term")
-        terms = [row.term for row in commonest.take(MODEL_TERMS)]
-        tokens = F.flatten(F.zip_with("vector.terms", "tfs", _repeated)).alias("tokens")
-        texts, size = materialize_counted(features.vectors.select("course_id", tokens), "texts")
-        if not size:
-            return cls(
-                empty_table(spark, "topic_no long, terms array<string>, weights array<double>"),
-                empty_table(spark, "course_id string, mixture array<double>"),
-            )
-
-        counter = CountVectorizerModel.from_vocabulary(terms, "tokens", "features")
-        counts = counter.transform(texts)
-        model = LDA(
-            k=k,
-            seed=seed,
-            maxIter=LDA_ITERATIONS,
-            subsamplingRate=min(1.0, max(LDA_PASSES / LDA_ITERATIONS, LDA_MIN_BATCH / size)),
-            learningOffset=1.0,
-        ).fit(counts)
-        names = F.split(F.lit(" ".join(terms)), " ")
-        topics = model.describeTopics(LEADING_TERMS).select(
-            F.col("topic").cast("long").alias("topic_no"),
-            F.transform("termIndices", lambda index: F.get(names, index)).alias("terms"),
-            F.col("termWeights").alias("weights"),
+        """Latent Dirichlet allocation over all terms of all comparable courses."""
+        texts = materialize(features.vectors.select("course_id", "vector", "tfs"), "texts")
+        weights, mixtures = fit_lda(texts, features.vocabulary.terms.count(), k, seed)
+        by_topic = weights.selectExpr("term", "posexplode(weights) AS (topic_no, weight)")
+        topics = (
+            top_k(by_topic, ["topic_no"], [F.desc("weight"), "term"], LEADING_TERMS)
+            .groupBy(F.col("topic_no").cast("long").alias("topic_no"))
+            .agg(F.expr("sort_array(collect_list(struct(position, term, weight))) AS leading"))
+            .selectExpr("topic_no", "leading.term AS terms", "leading.weight AS weights")
         )
-        mixture = vector_to_array(F.col("topicDistribution")).alias("mixture")
-        return cls(topics, model.transform(counts).select("course_id", mixture))
+        return cls(topics, mixtures)
 
     def course_topics(self) -> DataFrame:
         """Each course's mixture, with the number, share and terms of its strongest topic."""
@@ -99,7 +73,3 @@ class TopicModel:
         return strongest.join(F.broadcast(self.topics), "topic_no").selectExpr(
             "course_id", "topic_no", "topic_share", "terms AS topic_terms", "mixture"
         )
-
-
-def _repeated(term: Column, times: Column) -> Column:
-    return F.array_repeat(term, times.cast("int"))

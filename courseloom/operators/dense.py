@@ -1,12 +1,13 @@
 """Nearest neighbours among dense vectors.
 
-Vectors are compared by matrix products in tiles of bounded size, and only each vector's best
-partners leave a tile. A block too large for a few tiles is hashed by random hyperplanes (Charikar,
-2002). The scores found so far bound the chance that a better partner was missed, so hash tables
-are added for just those vectors that are still in doubt.
+Random hyperplanes (Charikar, 2002) cut each block into buckets of about one tile, vectors are
+compared by matrix products within the tiles, and only each vector's best partners leave a tile.
+The number of hash tables is set so that the wanted share of all true neighbours is expected to be
+found. It comes from the cosines of the true neighbours of a fixed number of vectors, which are
+searched against all rows first. A block that fits one tile needs no plane and one table.
 """
 
-import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,71 +19,68 @@ from courseloom.operators.joins import cut_into_tiles, lookup
 from courseloom.operators.ranking import top_k
 from courseloom.operators.shipping import ship_with_tasks
 from courseloom.operators.sizing import spread
-from courseloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from courseloom.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
-TILE_ROWS = 1_500
-
-# Up to this many tiles a side, searching a block exactly costs less than hashing it repeatedly.
-_EXACT_TILES = 8
+TILE_ROWS = 2_500
+AUDITED_VECTORS = 400
+TABLES_PER_PASS = 8
 
 
 def nearest_dense(
     vectors: DataFrame,
     k: int,
     threshold: float,
-    recall: float = 0.9,
+    recall: float = 0.93,
     tile_rows: int = TILE_ROWS,
     seed: int = 42,
 ) -> DataFrame:
     """For each `node`, up to `k` edges (src, dst, score) to the closest `vector`s of its `block`.
 
-    Scores are true cosines of at least `threshold`. Each of a node's true best partners is found
-    with a probability of at least `recall`, and with certainty in a small block.
+    Scores are true cosines of at least `threshold`, and the expected share of the true best
+    partners that is found is at least `recall`.
     """
-    sizes = vectors.groupBy("block").count()
-    tiles = F.col("count") / tile_rows
-    bits = F.when(tiles > _EXACT_TILES, F.ceil(F.log2(tiles)) + 1).otherwise(0).alias("bits")
-    vectors, most_bits = materialize_measured(
-        lookup(vectors, sizes.select("block", bits), "block"), "vectors", F.max("bits")
-    )
+    bits = F.greatest(F.ceil(F.log2(F.col("count") / tile_rows)), F.lit(0)).alias("bits")
+    planes = vectors.groupBy("block").count().select("block", bits)
+    vectors = lookup(vectors, planes, "block")
+    vectors, most_bits = materialize_measured(vectors, "vectors", F.max("bits"))
     vectors = vectors.select("node", "block", "bits", "vector")
 
-    def search(probes: DataFrame, targets: DataFrame, tables: range) -> DataFrame:
-        sides = [_bucketed(side, tables, seed, bool(most_bits)) for side in (probes, targets)]
-        return _compare(*sides, k, threshold, tile_rows)
-
-    tables = 1
-    best = search(vectors, vectors, range(tables))
-    while most_bits:
-        best = materialize(top_k(best.distinct(), ["src"], [F.desc("score"), "dst"], k), "best")
-        doubtful, remaining = materialize_counted(
-            _in_doubt(vectors, best, k, threshold, tables, recall), "doubtful"
-        )
-        best = best.drop("position")
-        if not remaining:
-            break
-        targets = lookup(vectors, doubtful.select("block").distinct(), "block", "left_semi")
-        best = best.unionByName(search(doubtful, targets, range(tables, 2 * tables)))
-        tables *= 2
-    return top_k(best, ["src"], [F.desc("score"), "dst"], k).drop("position")
-
-
-def _in_doubt(
-    vectors: DataFrame, best: DataFrame, k: int, threshold: float, tables: int, recall: float
-) -> DataFrame:
-    """The vectors that might well have missed a partner as good as their k-th best."""
-    kth = best.where(F.col("position") == k).selectExpr("src AS node", "score")
-    same_side = 1 - F.acos(F.coalesce("score", F.lit(threshold))) / math.pi
-    missed = F.pow(1 - F.pow(same_side, "bits"), tables)
-    return vectors.join(kth, "node", "left").where(missed > 1 - recall).drop("score")
-
-
-def _bucketed(vectors: DataFrame, tables: range, seed: int, hashed: bool) -> DataFrame:
+    def best_of(edges: DataFrame) -> DataFrame:
+        once = edges.groupBy("src", "dst").agg(F.max("score").alias("score"))
+        ranked = top_k(once, ["src"], [F.desc("score"), "dst"], k)
+        return materialize(ranked.drop("position"), "best")
+
+    def search(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        return _compare(probes, targets, k, threshold, tile_rows)
+
+    unhashed = vectors.selectExpr("*", "0 AS table", "0L AS bucket")
+    whole, cut = unhashed.where("bits = 0"), unhashed.where("bits > 0")
+    best = best_of(search(whole, whole))
+    if not most_bits:
+        return best
+    audited = materialize(cut.orderBy(F.xxhash64("vector")).limit(AUDITED_VECTORS), "audited")
+    true = best_of(search(audited, cut)).join(audited.selectExpr("node AS src", "bits"), "src")
+    # The hardest neighbour there could be is added, in case the audit has met none.
+    neighbours = [*true.select("score", "bits").collect(), (threshold, most_bits)]
+    tables = tables_needed(neighbours, recall)
+    for first in range(0, tables, TABLES_PER_PASS):
+        numbers = range(tables)[first : first + TABLES_PER_PASS]
+        hashed = _bucketed(vectors.where("bits > 0"), numbers, seed)
+        best = best_of(best.unionByName(search(hashed, hashed)))
+    return best
+
+
+def tables_needed(neighbours: list[tuple[float, int]], recall: float) -> int:
+    """The fewest tables that should find `recall` of neighbours with these cosines and planes."""
+    cosines, planes = np.array(neighbours, float).T
+    missed = 1 - (1 - np.arccos(np.minimum(cosines, 1)) / np.pi) ** planes
+    return next(tables for tables in count(1) if np.mean(missed**tables) <= 1 - recall)
+
+
+def _bucketed(vectors: DataFrame, tables: range, seed: int) -> DataFrame:
     """One row per vector and table, with the `bucket` that the table's hyperplanes give it."""
-    if not hashed:
-        return vectors.selectExpr("*", "0 AS table", "0L AS bucket")
 
     @F.pandas_udf("array<long>")
     def buckets(batch: pd.Series, bits: pd.Series) -> pd.Series:
@@ -94,7 +92,8 @@ def _bucketed(vectors: DataFrame, tables: range, seed: int, hashed: bool) -> Dat
                 result[rows, column] = (matrix @ normals > 0) @ (1 << np.arange(planes))
         return pd.Series(list(result))
 
-    return vectors.select("*", F.posexplode(buckets("vector", "bits")).alias("table", "bucket"))
+    hashed = materialize(vectors.withColumn("buckets", buckets("vector", "bits")), "hashed")
+    return hashed.select(*vectors.columns, F.posexplode("buckets").alias("table", "bucket"))
 
 
 def _compare(

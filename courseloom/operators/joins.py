@@ -1,8 +1,10 @@
 """Equi-joins that split hot keys over many tasks.
 
-Both joins broadcast a side that passes the size check. Beyond that size they count the rows per
-key and salt only the keys that are too large for one task, so other rows are never copied. Salts
-are hashes of the rows, so a task that is run again sends every row where it went before.
+`lookup` and `tiled_join` broadcast a side that passes the size check. Beyond that size they count
+the rows per key and salt only the keys that are too large for one task, so other rows are never
+copied. Salts are hashes of the rows, so a task that is run again sends every row where it went
+before. Counting reads the keys once more, so in a chain of joins prefer plain ones and `attach`,
+whose hot keys adaptive execution splits.
 """
 
 from collections.abc import Sequence
@@ -11,13 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from courseloom.operators.sizing import fits_broadcast, spread
+from courseloom.operators.sizing import fits_broadcast, looks_small, spread
 
 # The list of split keys is broadcast, at 16 bytes a key. A key that does not make this list holds
 # less than one part in MAX_SPLIT_KEYS of the work and is joined unsplit.
 MAX_SPLIT_KEYS = 100_000
 MAX_SHARDS = 10_000
 
+# A batch with up to so many values of a key has them pushed into the scan of a stored table.
+MAX_PUSHED_VALUES = 1_000
+
+
+def attach(facts: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a `table` that carries texts or vectors. It is read once and never broadcast."""
+    return facts.join(table.hint("merge"), on, how)
+
+
+def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `table` whose keys occur in the written `batch`.
+
+    A small batch's values of the last key also become a filter, by which Parquet skips the pages
+    of a sorted table that hold none of them. A large batch is worth a scan.
+    """
+    values = batch.select(keys[-1]).distinct().take(MAX_PUSHED_VALUES + 1)
+    if len(values) <= MAX_PUSHED_VALUES:
+        table = table.where(F.col(keys[-1]).isin([row[0] for row in values]))
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
 
 def lookup(
     facts: DataFrame,
@@ -31,17 +53,15 @@ def lookup(
     `how` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, keys):
         return facts.join(F.broadcast(table), keys, how)
-    if fits_broadcast(facts):
-        return facts.join(table, keys, how)
 
     sizes = facts.groupBy(_key_hash(keys)).agg(_shards(F.count("*"), shard_rows).alias("_shards"))
     hot = _largest(sizes, F.col("_shards"))
     shards = F.coalesce("_shards", F.lit(1))
     salted = _salt(facts, hot, keys, _shard=_one_shard(facts, shards))
     copied = _salt(table, hot, keys, _shard=_every_shard(shards))
-    return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return salted.join(_shuffled(copied, table), [*keys, "_shard"], how).drop("_shard")
 
 
 def tiled_join(
@@ -88,6 +108,11 @@ def cut_into_tiles(
     return left_tiles, right_tiles, [*keys, "_row", "_column"]
 
 
+def _shuffled(salted: DataFrame, table: DataFrame) -> DataFrame:
+    """Keep the planner from broadcasting a table that only looks small."""
+    return salted.hint("merge") if looks_small(table) else salted
+
+
 def _key_hash(keys: list[str]) -> Column:
     return F.xxhash64(*keys).alias("_key")
 

@@ -54,10 +54,10 @@ def slice_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def slice_offsets(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each group and slice, the `offset`: the group's number of rows in earlier slices."""
+    """For each group and slice, its `slice_rows` and the `offset`: the rows in earlier slices."""
     so_far = Window.partitionBy(*keys).orderBy(SLICE)
-    offset = F.sum("count").over(so_far) - F.col("count")
-    return sliced.groupBy(*keys, SLICE).count().select(*keys, SLICE, offset.alias("offset"))
+    sizes = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("slice_rows"))
+    return sizes.withColumn("offset", F.sum("slice_rows").over(so_far) - F.col("slice_rows"))
 
 
 def number_slices(
@@ -72,7 +72,7 @@ def number_slices(
     return (
         _join_cells(sliced, offsets, keys)
         .withColumn(position, F.col("offset") + F.row_number().over(within))
-        .drop("_cell", "offset")
+        .drop("_cell", "offset", "slice_rows")
     )
 
 

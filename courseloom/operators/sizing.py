@@ -1,7 +1,12 @@
 """Decisions that depend on how large a table is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_TASK = 8 << 20
 _FEW_ROW_GROUPS = range(1 << 20, 256 << 20)
 
@@ -11,10 +16,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the planner takes `rows` to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame, distinct_keys: Sequence[str] = ()) -> bool:
+    """Whether `rows`, uncompressed, is within the session's broadcast threshold.
+
+    The planner goes by file sizes, in which a long text that many rows share takes no room, and it
+    ignores what `explode` adds. So it is believed only for numbers under nearly distinct keys. Any
+    other table that looks small is measured.
+    """
+    if rows.isStreaming or not looks_small(rows):
+        return False
+    values = [field.dataType for field in rows.schema if field.name not in distinct_keys]
+    plain = all(isinstance(kind, _FIXED_WIDTH) for kind in values)
+    if plain and "Generate" not in rows._jdf.queryExecution().optimizedPlan().toString():
+        return True
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -41,7 +41,7 @@ def export_json(store: Store, courses: DataFrame) -> DataFrame:
 
 def read_export(store: Store) -> DataFrame:
     """The courses of the store's latest JSON export."""
-    folder, _ = store.folders(JSON_EXPORT)
+    folder = store.folders(JSON_EXPORT).whole
     if folder is None:
         raise FileNotFoundError(f"There is no JSON export in {store.location}.")
     return read_catalog_json(store.spark, folder)

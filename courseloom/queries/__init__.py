@@ -1,7 +1,8 @@
 """Ready-made runs of the library over a folder of input tables.
 
 Every query takes a session and that folder and returns a DataFrame. Those that write tables do so
-in a new store under the scratch folder; use `courseloom.plans` to write to a store of your own.
+in a new store under the scratch folder. To keep the tables, give a `location` where the query takes
+one, or use `courseloom.plans`.
 """
 
 import inspect

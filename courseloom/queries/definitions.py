@@ -14,9 +14,10 @@ _INCLUDE = re.compile(r"\{\{(\w+) ?([^{}]*)\}\}")
 
 def sql_definitions() -> dict[str, str]:
     """One self-contained statement per query name, over views named like the input tables."""
-    return {path.stem: _statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: sql_statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _statement(name: str, argument: str = "") -> str:
+def sql_statement(name: str, argument: str = "") -> str:
+    """The statement or part with this name, with all that it includes written out."""
     text = next(_FOLDER.rglob(f"{name}.sql")).read_text(encoding="utf-8").replace("$1", argument)
-    return _INCLUDE.sub(lambda include: f"({_statement(*include.groups())})", text.strip())
+    return _INCLUDE.sub(lambda include: f"({sql_statement(*include.groups())})", text.strip())

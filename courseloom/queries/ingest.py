@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.catalog import conform, flatten
 from courseloom.ingest import changes, header, positional, reports, submissions
-from courseloom.ingest.feeds import MARKET, accepted, union_feeds
-from courseloom.plans import imports, nightly
+from courseloom.ingest.feeds import CAMPUS, MARKET, accepted, union_feeds
+from courseloom.plans import imports, indexing, nightly, removal, screening
 from courseloom.plans.publishing import export_json, publish
+from courseloom.plans.recommendations import stored_lists
 from courseloom.queries.inputs import RUN_TIME, Inputs
 from courseloom.schema import AUDIT_TIMES, COURSE_FIELDS
 from courseloom.sources.store import scratch_store
@@ -16,11 +17,21 @@ from courseloom.sources.store import scratch_store
 
 def scan_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the market CSV files as text columns, each file read by its own header."""
-    records = header.records_in_contents(Inputs(spark, data_dir).table("header_files"))
+    records = header.CsvFiles.in_contents(Inputs(spark, data_dir).table("header_files")).records
     columns = header.COLUMNS_BY_HEADER.values()
     return records.selectExpr("file_id", "bigint(record_no) AS record_no", *columns)
 
 
+def screen_header_files(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Per market CSV file, its changed header and what becomes of each of its records."""
+    inputs = Inputs(spark, data_dir)
+    files = header.CsvFiles.in_contents(inputs.table("header_files"))
+    report = screening.screen_files(inputs.store(location), files)
+    return report.withColumnRenamed("delivery_id", "file_id")
+
+
 def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link that identifies each market record's course, and how many records share it."""
     return header.record_links(Inputs(spark, data_dir).table("header_feed"))
@@ -80,7 +91,7 @@ def ingest_header_files(
 ) -> DataFrame:
     """Import the market CSV files into the catalog and log the counts."""
     inputs = Inputs(spark, data_dir)
-    rows = header.map_records(header.records_in_contents(inputs.table("header_files")))
+    rows = header.map_records(header.CsvFiles.in_contents(inputs.table("header_files")).records)
     return imports.import_feeds(inputs.store(), rows, run_time).outcome
 
 
@@ -128,6 +139,32 @@ def refused_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.refusals(decisions)
 
 
+def remove_source(
+    spark: SparkSession, data_dir: str, source_name: str = CAMPUS.source_name
+) -> DataFrame:
+    """Withdraw a source, and show for every course what is left of its list and index entries."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.store().seeded(neighbours=inputs.lists())
+    indexing.build_index(store, inputs.courses(), inputs.analyzer())
+    removal.remove_source(store, source_name)
+    outcome = inputs.courses().select("course_id")
+    for table in (
+        imports.current_catalog(store).selectExpr("course_id", "true AS stays"),
+        inputs.lists().selectExpr("course_id", "array_size(similar_ids) AS entries_before"),
+        stored_lists(store),
+        indexing.stored_index(store).groupBy("course_id").count(),
+    ):
+        outcome = outcome.join(table, "course_id", "left")
+    return outcome.selectExpr(
+        "course_id",
+        "CASE WHEN stays IS NULL THEN 'deleted'"
+        " WHEN array_size(similar_ids) < entries_before THEN 'pruned' ELSE 'kept' END AS action",
+        "similar_ids",
+        "scores",
+        "coalesce(count, 0) AS index_terms",
+    )
+
+
 def feed_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an import of both feeds: the courses that it adds, changes or no longer lists."""
     inputs = Inputs(spark, data_dir)

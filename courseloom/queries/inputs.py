@@ -42,9 +42,10 @@ class Inputs:
         """The neighbour lists being served."""
         return self.table("stored_neighbours")
 
-    def store(self) -> Store:
-        """A new scratch store whose catalog starts as the folder's."""
-        return scratch_store(self.spark, courses=self.courses())
+    def store(self, location: str | None = None) -> Store:
+        """The store at `location`, or a new scratch one, whose catalog starts as the folder's."""
+        store = Store(self.spark, location) if location else scratch_store(self.spark)
+        return store.seeded(courses=self.courses())
 
     def labels(self) -> AllowedLabels:
         """The labels that the campus import accepts."""

@@ -74,6 +74,15 @@ def similar_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(scratch_store(spark), inputs.courses(), stop_words)
 
 
+def recommendation_recall(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Per language, how many of the true nearest courses the recommendation job finds."""
+    inputs = Inputs(spark, data_dir)
+    stop_words = inputs.table("stop_words")
+    return recommendations.measure_recall(inputs.store(location), inputs.courses(), stop_words)
+
+
 def similar_courses_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lists of the capped job, which trades coverage for a fixed amount of pair work."""
     inputs = Inputs(spark, data_dir)
@@ -84,7 +93,7 @@ def similar_courses_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_courses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's true five nearest courses at the strict threshold, as ground truth."""
     vectors = Inputs(spark, data_dir).features().vectors
-    return CourseSpace.build(vectors, STRICT_MIN_COSINE).lists().drop("language")
+    return CourseSpace.build(vectors, STRICT_MIN_COSINE).lists(exact=True).drop("language")
 
 
 def similar_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +161,14 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how many of the true nearest courses the served lists contain."""
     inputs = Inputs(spark, data_dir)
-    true_lists = CourseSpace.build(inputs.features().vectors, STRICT_MIN_COSINE).lists()
+    true_lists = CourseSpace.build(inputs.features().vectors, STRICT_MIN_COSINE).lists(exact=True)
     return evaluation.recall(true_lists, inputs.lists())
 
 
 def capped_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how many of the true nearest courses the capped job finds."""
     vectors = materialize(Inputs(spark, data_dir).features().vectors, "vectors")
-    true_lists = CourseSpace.build(vectors, CAUTIOUS_SEARCH.min_cosine).lists()
+    true_lists = CourseSpace.build(vectors, CAUTIOUS_SEARCH.min_cosine).lists(exact=True)
     return evaluation.recall(true_lists, capped_lists(vectors, CAUTIOUS_SEARCH))
 
 

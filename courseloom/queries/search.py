@@ -1,12 +1,17 @@
 """Queries that build the search index and answer full-text requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courseloom.catalog import flatten
 from courseloom.ingest.feeds import accepted
-from courseloom.ingest.merge import latest_per_key, stamped, upsert, with_new_ids
-from courseloom.plans import indexing
+from courseloom.ingest.merge import KEPT, latest_per_key, stamped, upsert, with_new_ids
+from courseloom.operators.joins import attach
+from courseloom.plans import imports, indexing
+from courseloom.plans.answering import searchable_catalog
 from courseloom.queries.inputs import RUN_TIME, Inputs
 from courseloom.search import results
+from courseloom.search.corrections import propose_corrections
 from courseloom.search.index import frequent_terms
 from courseloom.sources.scratch import materialize
 from courseloom.sources.store import scratch_store
@@ -25,14 +30,48 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     indexing.build_index(store, courses, analyzer)
     incoming = with_new_ids(latest_per_key(accepted(inputs.market_rows())), courses)
     merged = upsert(courses, stamped(materialize(incoming, "incoming"), RUN_TIME))
-    changes = indexing.update_index(store, courses, merged, analyzer).where("tf != old_tf")
-    return changes.selectExpr("stored_id", "access_link", "term", "old_tf", "tf AS new_tf")
+    written = merged.where(F.col("action") != KEPT)
+    changes = indexing.update_index(store, courses, written).where("tf != old_tf")
+    return changes.join(written, "course_id").selectExpr(
+        "stored_id", "access_link", "term", "old_tf", "tf AS new_tf"
+    )
 
 
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of courses, by BM25 relevance, for every full-text request."""
     inputs = Inputs(spark, data_dir)
-    return results.result_pages(inputs.table("browse_requests"), inputs.searchable())
+    ranking = results.search_ranking(inputs.table("browse_requests"), inputs.searchable())
+    return ranking.pages(inputs.courses())
+
+
+def search_after_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the catalog, import both feeds, add the submissions, and search the index as it is."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    with store.commit("start") as draft:
+        stored = draft.replace(imports.COURSES, inputs.courses())
+        indexing.write_index(draft, stored, inputs.analyzer())
+    merged = imports.import_feeds(store, inputs.feed_rows(), RUN_TIME).outcome
+    imports.add_submissions(store, inputs.table("course_submissions"), RUN_TIME)
+
+    catalog, shown = searchable_catalog(store), ["source_name", "access_link", "title"]
+    origin = f"CASE WHEN action IS NULL THEN 'submitted' WHEN action != '{KEPT}' THEN 'imported'"
+    courses = materialize(
+        flatten(catalog.courses)
+        .join(merged.select("course_id", "stored_id", "action"), "course_id", "left")
+        .selectExpr("course_id", "stored_id", f"{origin} ELSE action END AS origin", *shown),
+        "origins",
+    )
+    # New ids are hashes, so equally relevant new courses go by source and link instead.
+    tie = "struct(stored_id IS NULL, stored_id, source_name, access_link) AS tie"
+    ties = courses.selectExpr("course_id", tie)
+    ranking = results.search_ranking(inputs.table("browse_requests"), catalog, ties)
+    return attach(ranking.slots(), courses, "course_id").drop("course_id")
+
+
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog terms for the half-typed and misspelt search words that no course holds."""
+    inputs = Inputs(spark, data_dir)
+    return propose_corrections(inputs.table("browse_requests"), inputs.searchable())
 
 
 def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:

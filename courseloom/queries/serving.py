@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courseloom.plans.answering import answer_all
 from courseloom.plans.publishing import list_catalog, publish
 from courseloom.queries.inputs import Inputs
 from courseloom.serving import browse, lookups
@@ -12,9 +13,12 @@ from courseloom.sources.scratch import scratch_folder
 from courseloom.sources.store import Store, scratch_store
 
 
-def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each course's title, language and source with the total; every call adds to a run table."""
-    runs = Store(spark, f"{scratch_folder(spark)}/listing-runs")
+def catalog_listing(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each course's title, language and source with the total; every call adds to a run table.
+
+    That table is in the store at `location`, or else lasts as long as the scratch folder.
+    """
+    runs = Store(spark, location or f"{scratch_folder(spark)}/listing-runs")
     return list_catalog(runs, Inputs(spark, data_dir).courses(), datetime.now(UTC))
 
 
@@ -26,7 +30,17 @@ def public_course_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of filtered courses, newest first, for every listing request."""
     inputs = Inputs(spark, data_dir)
-    return browse.listing_pages(inputs.table("browse_requests"), inputs.courses())
+    courses = inputs.courses()
+    return browse.listing_ranking(inputs.table("browse_requests"), courses).pages(courses)
+
+
+def catalog_responses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write every listing or search call's full response, and give its paging, ids and titles."""
+    inputs = Inputs(spark, data_dir)
+    requests = inputs.table("browse_requests")
+    responses = answer_all(inputs.store(location), requests, inputs.searchable())
+    shown = responses.selectExpr("*", "courses.course_id AS course_ids", "courses.title AS titles")
+    return shown.drop("courses")
 
 
 def browse_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,4 @@ WITH settled AS (
 SELECT course_id, 'kept' AS action, similar_ids, scores FROM kept
 UNION ALL
 SELECT course_id, 'recomputed', similar_ids, scores
-FROM {{similar_courses}} ANTI JOIN kept USING (course_id)
+FROM {{true_nearest_courses}} ANTI JOIN kept USING (course_id)

@@ -7,14 +7,32 @@ running.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courseloom.ingest.feeds import union_feeds
+from courseloom.ingest.header import map_records
+from courseloom.ingest.positional import map_lines
 from courseloom.queries.inputs import Inputs
-from courseloom.sources.store import Store, scratch_store
-from courseloom.streaming import analytics, imports, indexing, monitors, recommendations
+from courseloom.sources.store import Store
+from courseloom.streaming import analytics, imports, indexing, monitors, recommendations, served
 from courseloom.streaming.runner import finish
 
 
 def _open(spark: SparkSession, data_dir: str, location: str | None) -> tuple[Inputs, Store]:
-    return Inputs(spark, data_dir), Store(spark, location) if location else scratch_store(spark)
+    inputs = Inputs(spark, data_dir)
+    return inputs, inputs.store(location)
+
+
+def stream_served_catalog(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
+    """The served catalog and its index, kept current from both feeds and the submissions."""
+    inputs, store = _open(spark, data_dir, location)
+    lines = map_lines(inputs.stream("positional_feed"), inputs.labels())
+    rows = union_feeds(map_records(inputs.stream("header_feed")), lines)
+    submissions = inputs.stream("course_submissions")
+    finish(served.start_served_catalog(store, rows, submissions, inputs.analyzer(), every))
+    stored = inputs.courses().selectExpr("course_id", "course_id AS stored_id")
+    courses = served.served_courses(store)
+    return courses.join(stored, "course_id", "left").select("stored_id", *courses.columns)
 
 
 def stream_header_upsert(
@@ -74,7 +92,7 @@ def stream_catalog_stats(
     inputs, store = _open(spark, data_dir, location)
     courses = inputs.courses()
     finish(analytics.start_live_stats(store, inputs.stream("header_feed"), courses, every))
-    return analytics.live_stats(store, courses)
+    return analytics.live_stats(store)
 
 
 def stream_daily_top_courses(

@@ -1,13 +1,21 @@
-"""Exact searches for similar courses within a language, on the vectors of `Features`."""
+"""Searches for similar courses within a language, on the vectors of `Features`."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import trim
 from courseloom.functions.vectors import as_score, sparse_vector, total
-from courseloom.operators.cosine import CosineIndex, linked_groups, nearest, pairs_above
+from courseloom.operators.bucket_search import approximate_nearest
+from courseloom.operators.cosine import (
+    CosineIndex,
+    linked_groups,
+    nearest,
+    pairs_above,
+    require_cosine,
+)
 from courseloom.operators.joins import lookup, tiled_join
 from courseloom.operators.neighbour_lists import Copies, neighbour_lists, to_members
 from courseloom.sources.scratch import materialize
@@ -20,10 +28,11 @@ RELISTED_MIN_COSINE = 0.9
 
 @dataclass(frozen=True)
 class CourseSpace:
-    """Courses grouped into copies, with an index of one vector per group."""
+    """Courses grouped into copies, with one vector per group in `nodes`."""
 
     copies: Copies
-    index: CosineIndex
+    nodes: DataFrame
+    min_cosine: float
 
     @classmethod
     def build(
@@ -34,33 +43,49 @@ class CourseSpace:
         apart_by: str | None = None,
         open_to_new_texts: bool = False,
     ) -> "CourseSpace":
-        """Index course vectors. With `apart_by`, courses equal in that column are never paired.
+        """Group course vectors. With `apart_by`, courses equal in that column are never paired.
 
         A term that one course alone holds adds nothing to any cosine, so it is left out unless
         new texts will be compared too. Courses that differ only in such terms are then copies.
         """
+        require_cosine(min_cosine)
         apart = [apart_by] if apart_by else []
         vector = _within_language(min_df=1 if open_to_new_texts else 2)
         items = vectors.select("course_id", "language", *apart, vector)
         copies = Copies.find(items, "course_id", ["language", *apart, "vector"], k)
         origin = F.xxhash64(apart_by) if apart_by else F.col("node")
-        nodes = copies.groups.withColumn("origin", origin)
-        return cls(copies, CosineIndex.build(nodes, min_cosine))
+        return cls(copies, copies.groups.withColumn("origin", origin), min_cosine)
+
+    @cached_property
+    def index(self) -> CosineIndex:
+        """The index for exact searches, which is built when the first one needs it."""
+        return CosineIndex.build(self.nodes, self.min_cosine)
 
     def loops(self) -> DataFrame:
         """An edge from a group to itself wherever its members are similar enough to each other."""
         score = as_score(total(F.transform("vector.weights", lambda weight: weight * weight)))
-        return self.copies.loops(score).where(F.col("score") >= self.index.threshold)
-
-    def lists(self, owners: DataFrame | None = None) -> DataFrame:
-        """The neighbour lists of all courses, or only of the course_ids in `owners`."""
-        probes = self.index
-        if owners is not None:
-            wanted = self.copies.member_nodes().join(owners, "course_id", "left_semi")
-            probes = self.index.restricted_to(wanted.select("node").distinct())
-        edges = nearest(probes, self.index, self.copies.k).unionByName(self.loops())
-        lists = self.copies.lists(edges).select("course_id", "language", "similar_ids", "scores")
-        return lists if owners is None else lists.join(owners, "course_id", "left_semi")
+        return self.copies.loops(score).where(F.col("score") >= self.min_cosine)
+
+    def edges(self, exact: bool) -> DataFrame:
+        """Scored edges to each group's nearest others: all, or nearly all in linear work."""
+        if exact:
+            return nearest(self.index, self.index, self.copies.k)
+        return approximate_nearest(self.nodes, self.copies.k, self.min_cosine)
+
+    def lists(self, exact: bool) -> DataFrame:
+        """The neighbour lists of all courses."""
+        return self._lists(self.edges(exact))
+
+    def lists_of(self, owners: DataFrame) -> DataFrame:
+        """The exact neighbour lists of only the course_ids in `owners`."""
+        wanted = self.copies.member_nodes().join(owners, "course_id", "left_semi")
+        probes = self.index.restricted_to(wanted.select("node").distinct())
+        lists = self._lists(nearest(probes, self.index, self.copies.k))
+        return lists.join(owners, "course_id", "left_semi")
+
+    def _lists(self, edges: DataFrame) -> DataFrame:
+        lists = self.copies.lists(edges.unionByName(self.loops()))
+        return lists.select("course_id", "language", "similar_ids", "scores")
 
     def pairs(self) -> DataFrame:
         """Every similar pair of courses, src being the smaller id."""
@@ -100,7 +125,7 @@ def lists_for_new_texts(vectors: DataFrame, index: CosineIndex, k: int = NEIGHBO
 
 
 def closest_elsewhere(
-    vectors: DataFrame, courses: DataFrame, min_cosine: float = MIN_COSINE
+    vectors: DataFrame, courses: DataFrame, min_cosine: float = MIN_COSINE, exact: bool = False
 ) -> DataFrame:
     """For each course with a source, the most similar course that another source offers."""
     sources = courses.select("course_id", F.lower(trim("source.name")).alias("source_key"))
@@ -111,7 +136,7 @@ def closest_elsewhere(
         "node AS dst", "array_min(ids) AS match_id", "source_key AS match_source"
     )
     best = (
-        lookup(nearest(space.index, space.index, 1), offers, "dst")
+        lookup(space.edges(exact), offers, "dst")
         .groupBy("src")
         .agg(F.expr("min(struct(-score AS rank, match_id, match_source, score)) AS best"))
         .join(groups.selectExpr("node AS src", "profile"), "src")

@@ -2,7 +2,7 @@
 
 The cap fixes the amount of pair work whatever the catalog's size, and pays for it in coverage. A
 projection of a unit vector lies between -1 and 1, so any bucket length above 1 leaves just the
-buckets -1 and 0. For complete results use `CourseSpace`.
+buckets -1 and 0. It is kept for comparison; the served lists come from `CourseSpace`.
 """
 
 import math

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.labels import language_key
-from courseloom.functions.vectors import contribution, dot, shared_terms
+from courseloom.functions.vectors import contributions, dot
 from courseloom.operators.graph import both_ways
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import attach, lookup
 from courseloom.operators.neighbour_lists import neighbour_lists
-from courseloom.operators.sizing import spread
 from courseloom.recommend.neighbours import NEIGHBOURS, CourseSpace
 from courseloom.serving.lookups import list_entries
 from courseloom.sources.scratch import materialize
@@ -49,16 +48,14 @@ def rescore(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 def explain(lists: DataFrame, vectors: DataFrame, terms: int = 3) -> DataFrame:
     """For each stored pair of different courses, the shared terms that add most to its cosine."""
     pairs = lists.selectExpr("course_id", "explode(array_distinct(similar_ids)) AS similar_id")
-    own, other = F.col("own"), F.col("other")
 
-    def ranked(term: Column) -> Column:
-        share = contribution(own, other, term)
+    def ranked(entry: Column) -> Column:
+        term, share = entry["key"].alias("term"), entry["value"].alias("contribution")
         # Rounding lets contributions that differ only by floating-point noise tie.
-        return F.struct(-F.round(share, 9), term.alias("term"), share.alias("contribution"))
+        return F.struct(-F.round(entry["value"], 9), term, share)
 
-    shares = F.filter(
-        F.transform(shared_terms(own, other), ranked), lambda s: s["contribution"] > 0
-    )
+    shared = F.map_entries(contributions(F.col("own"), F.col("other")))
+    shares = F.transform(F.filter(shared, lambda entry: entry["value"] > 0), ranked)
     leading = F.posexplode(F.slice(F.sort_array(shares), 1, terms)).alias("place", "share")
     return (
         _with_vectors(pairs.where("course_id != similar_id"), vectors, "inner")
@@ -71,9 +68,28 @@ def explain(lists: DataFrame, vectors: DataFrame, terms: int = 3) -> DataFrame:
 
 def _with_vectors(pairs: DataFrame, vectors: DataFrame, how: str) -> DataFrame:
     vectors = materialize(vectors.select("course_id", "vector"), "vectors")
-    pairs = spread(pairs, "course_id", "similar_id")
-    pairs = lookup(pairs, vectors.toDF("course_id", "own"), "course_id", how)
-    return lookup(pairs, vectors.toDF("similar_id", "other"), "similar_id", how)
+    pairs = attach(pairs, vectors.toDF("course_id", "own"), "course_id", how)
+    return attach(pairs, vectors.toDF("similar_id", "other"), "similar_id", how)
+
+
+def without_courses(lists: DataFrame, gone: DataFrame) -> DataFrame:
+    """The lists of the other courses, each without the entries, and their scores, that are `gone`.
+
+    Nothing is refilled, and all else stays as it is stored, other columns included.
+    """
+    lost = (
+        list_entries(lists)
+        .join(gone.toDF("similar_id"), "similar_id", "left_semi")
+        .groupBy("course_id")
+        .agg(F.collect_set("place").alias("lost"))
+    )
+    kept = "(value, place) -> lost IS NULL OR NOT array_contains(lost, place)"
+    return (
+        lists.join(gone, "course_id", "left_anti")
+        .join(lost, "course_id", "left")
+        .withColumns({name: F.expr(f"filter({name}, {kept})") for name in LIST_COLUMNS[1:]})
+        .select(*lists.columns)
+    )
 
 
 def refresh(
@@ -94,7 +110,7 @@ def refresh(
         .join(stale, "course_id", "left_anti")
     )
     kept = materialize(kept, "kept-lists")
-    recomputed = space.lists(owners=comparable.join(kept, "course_id", "left_anti"))
+    recomputed = space.lists_of(comparable.join(kept, "course_id", "left_anti"))
     columns = ["similar_ids", "scores"]
     return kept.selectExpr("course_id", "'kept' AS action", *columns).unionByName(
         recomputed.selectExpr("course_id", "'recomputed' AS action", *columns)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.words import fold, unicode_words
-from courseloom.ingest.merge import KEPT
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import attach, lookup
 from courseloom.operators.sizing import spread
 from courseloom.sources.scratch import materialize_measured
 
@@ -51,32 +50,30 @@ def index_entries(courses: DataFrame, analyzer: Analyzer, carry: Sequence[str] =
     )
 
 
-def index_changes(courses: DataFrame, merged: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The entries that an upsert alters, with their new counts and `old_tf`.
+def index_changes(courses: DataFrame, written: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The entries that the `written` courses alter, with their new counts and `old_tf`.
 
-    `merged` is the result of the upsert into `courses`. An entry that goes has all counts 0. Only
-    courses whose indexed text differs are analysed.
+    `courses` holds their earlier versions, if they have any. An entry that goes has all counts 0.
+    Only courses whose indexed text differs are analysed.
     """
     text = F.struct(*INDEXED_FIELDS)
-    identity = ["stored_id", "access_link"]
     versions = (
-        merged.where(F.col("action") != KEPT)
-        .select("course_id", *identity, text.alias("new"))
-        .join(courses.select("course_id", text.alias("old")), "course_id", "left")
+        written.select("course_id", text.alias("new"))
+        .transform(attach, courses.select("course_id", text.alias("old")), "course_id", "left")
         .where("NOT old <=> new")
-        .selectExpr("course_id", *identity, "stack(2, false, old, true, new) AS (is_new, text)")
-        .select("course_id", *identity, "is_new", "text.*")
+        .selectExpr("course_id", "stack(2, false, old, true, new) AS (is_new, text)")
+        .select("course_id", "is_new", "text.*")
     )
     counts = [*FIELD_COUNTS, "tf"]
     return (
-        index_entries(versions, analyzer, carry=[*identity, "is_new"])
-        .groupBy(*ENTRY_KEY, *identity)
+        index_entries(versions, analyzer, carry=["is_new"])
+        .groupBy(*ENTRY_KEY)
         .agg(
             *(F.expr(f"sum(IF(is_new, 0, {name})) AS old_{name}") for name in counts),
             *(F.expr(f"sum(IF(is_new, {name}, 0)) AS {name}") for name in counts),
         )
         .where(" OR ".join(f"{name} != old_{name}" for name in FIELD_COUNTS))
-        .select(*identity, *ENTRY_COLUMNS, "old_tf")
+        .select(*ENTRY_COLUMNS, "old_tf")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courseloom.catalog import flatten
 from courseloom.functions.text import WHITE_SPACE
-from courseloom.operators.joins import lookup, tiled_join
+from courseloom.operators.joins import attach, lookup, tiled_join
 from courseloom.operators.sizing import spread
 from courseloom.search.index import ENTRY_KEY, Analyzer, index_entries
 from courseloom.serving.filters import FILTERED_COLUMNS, with_satisfied_filters
@@ -47,7 +47,7 @@ def find_matches(searches: DataFrame, catalog: SearchableCatalog, scored: bool)
 
     `searches` has one row per search_id, with its q and filters.
     """
-    terms = materialize(_search_terms(searches, catalog.analyzer), "search-terms")
+    terms = materialize(search_terms(searches, catalog.analyzer), "search-terms")
     asked = terms.groupBy("term").agg(F.collect_set("filters.shape").alias("shapes"))
     entries = lookup(catalog.entries.select(*ENTRY_KEY, "tf"), asked, "term")
     entries = _with_bm25(entries, catalog) if scored else entries.withColumn("score", F.lit(0.0))
@@ -74,8 +74,8 @@ def _holding_terms(entries: DataFrame, terms: DataFrame, carry: Sequence[str] =
     )
 
 
-def _search_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The distinct terms of each search. One that is both wanted and excluded is excluded."""
+def search_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The distinct terms of each search: `wanted`, `excluded`, or both and then not to be held."""
     phrases = F.regexp_extract_all(F.lower("q"), F.lit(_PHRASE), 1)
     loose = F.regexp_replace("q", _PHRASE, " ")
     wanted = F.concat_ws(" ", F.regexp_replace(loose, _EXCLUDED_WORD, " "), phrases)
@@ -89,7 +89,7 @@ def _search_terms(searches: DataFrame, analyzer: Analyzer) -> DataFrame:
     return (
         analyzer.terms(texts, "text")
         .groupBy("search_id", "filters", "phrases", "term")
-        .agg(F.bool_or("excluded").alias("excluded"))
+        .agg(F.bool_or("excluded").alias("excluded"), F.expr("bool_or(NOT excluded) AS wanted"))
     )
 
 
@@ -114,4 +114,4 @@ def _holding_phrases(candidates: DataFrame, courses: DataFrame) -> DataFrame:
     fields = F.concat(F.array("title", "short_description"), F.coalesce("keywords", F.array()))
     texts = courses.select("course_id", F.transform(fields, F.lower).alias("texts"))
     holds_all = "forall(phrases, phrase -> exists(texts, text -> contains(text, phrase)))"
-    return lookup(candidates, texts, "course_id").where(holds_all).drop("phrases", "texts")
+    return attach(candidates, texts, "course_id").where(holds_all).drop("phrases", "texts")

@@ -8,8 +8,9 @@ from courseloom.functions.text import fingerprint, trim
 from courseloom.operators.joins import lookup, tiled_join
 from courseloom.operators.ranking import number_rows
 from courseloom.search.matching import SearchableCatalog, find_matches
+from courseloom.serving import paging
 from courseloom.serving.filters import no_filters
-from courseloom.serving.paging import fill_pages, page_spans, read_requests, with_totals
+from courseloom.serving.paging import Ranking
 from courseloom.serving.view import shown_text
 from courseloom.sources.scratch import materialize
 
@@ -22,44 +23,48 @@ RELEVANCE_STEP = 0.05
 RELEVANCE_DECIMALS = 6
 
 
-def result_pages(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
-    """The page of courses, most relevant first, for every request with search text."""
-    searching = _search_requests(requests)
-    spans = page_spans(searching, "search_id")
-    matches = _matches(searching, catalog, scored=True)
-    leading = materialize(_leading_matches(matches, spans), "leading-matches")
-    rounded = leading.withColumn("relevance", F.round("relevance", RELEVANCE_DECIMALS))
-    ranked = number_rows(rounded, ["search_id"], [F.desc("relevance"), "course_id"])
-    return fill_pages(spans, ranked.where("position <= depth"), "search_id", catalog.courses)
-
+def search_ranking(
+    requests: DataFrame, catalog: SearchableCatalog, ties: DataFrame | None = None
+) -> Ranking:
+    """The matches, most relevant first, of every request with search text.
 
-def _leading_matches(matches: DataFrame, spans: DataFrame) -> DataFrame:
-    """The matches that can be on a requested page, with the `depth` to which their search is paged.
+    Equally relevant courses go by id, or first by the `tie` that `ties` gives each course_id.
 
-    Counting the matches per step of relevance shows where the deepest page ends, so the bulk of a
-    broad search is never shuffled or sorted.
+    The hits are joined once. Counting them per step of relevance shows where the deepest page
+    ends, so the bulk of a broad search is never shuffled or sorted.
     """
-    depths = spans.groupBy("search_id").agg(F.max("last").alias("depth"))
+    searching = materialize(_search_requests(requests), "searches")
+    matches = materialize(_matches(searching, catalog, scored=True), "matches")
     step = (F.floor(F.col("relevance") / RELEVANCE_STEP) * RELEVANCE_STEP).alias("step")
     from_the_top = Window.partitionBy("search_id").orderBy(F.desc("step"))
-    cutoffs = (
+    cutoff = F.expr("min(IF(ahead < depth, step, NULL))") - 10.0**-RELEVANCE_DECIMALS
+    searches = materialize(
         matches.groupBy("search_id", step)
         .count()
         .withColumn("ahead", F.sum("count").over(from_the_top) - F.col("count"))
-        .join(depths, "search_id")
-        .where("ahead < depth")
+        .join(paging.page_depths(searching, "search_id"), "search_id")
         .groupBy("search_id", "depth")
-        .agg((F.min("step") - 10.0**-RELEVANCE_DECIMALS).alias("cutoff"))
+        .agg(F.sum("count").alias("total"), cutoff.alias("cutoff")),
+        "cutoffs",
     )
-    cutoffs = materialize(cutoffs, "cutoffs")
-    return lookup(matches, cutoffs, "search_id").where("relevance >= cutoff")
+
+    leading = lookup(matches, searches, "search_id").where("relevance >= cutoff")
+    leading = leading.withColumn("relevance", F.round("relevance", RELEVANCE_DECIMALS))
+    order = [F.desc("relevance"), "course_id"]
+    if ties is not None:
+        leading = leading.join(ties, "course_id")
+        order.insert(1, "tie")
+    ranked = number_rows(materialize(leading, "leading-matches"), ["search_id"], order)
+    ranked = ranked.where("position <= depth").select("search_id", "position", "course_id")
+    totals = searches.select("search_id", "total")
+    return Ranking(searching, "search_id", materialize(ranked, "ranked"), totals)
 
 
 def result_totals(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """The number of matches and of pages for every request with search text."""
     searching = _search_requests(requests)
-    totals = with_totals(searching, _matches(searching, catalog), "search_id")
-    return totals.select("request_id", "total", "pages")
+    totals = materialize(paging.count_matches(_matches(searching, catalog), "search_id"), "totals")
+    return paging.with_totals(searching, totals, "search_id").select("request_id", "total", "pages")
 
 
 def result_facets(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
@@ -69,7 +74,8 @@ def result_facets(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
         "course_id", *(shown_text(column).alias(facet) for facet, column in FACETS.items())
     )
     counts = (
-        lookup(_matches(searching, catalog), values, "course_id")
+        _matches(searching, catalog)
+        .join(values, "course_id")
         .unpivot("search_id", list(FACETS), "facet", "value")
         .groupBy("search_id", "facet", "value")
         .agg(F.count("*").alias("n"))
@@ -104,7 +110,8 @@ def empty_searches(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame
 
 
 def _search_requests(requests: DataFrame) -> DataFrame:
-    return _with_search_id(read_requests(requests).where("q != ''").withColumn("q", F.lower("q")))
+    searching = paging.read_requests(requests).where("q != ''")
+    return _with_search_id(searching.withColumn("q", F.lower("q")))
 
 
 def _with_search_id(searches: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.catalog import flatten
+from courseloom.functions.requests import page_count
 from courseloom.operators.joins import lookup
 from courseloom.operators.ranking import number_slices, slice_offsets, slice_rows
+from courseloom.serving import paging
 from courseloom.serving.filters import FILTERED_COLUMNS, with_satisfied_filters
-from courseloom.serving.paging import PAGE_SIZE, fill_pages, page_spans, read_requests, with_totals
-from courseloom.serving.view import public_view
+from courseloom.serving.paging import PAGE_SIZE, Ranking
+from courseloom.serving.view import PUBLIC_COLUMNS, public_view
 from courseloom.sources.scratch import materialize, materialize_measured
 
 
@@ -17,31 +19,41 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("created_at"), F.asc("course_id")]
 
 
-def newest_page(courses: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """A single page of `courses`, in order. For many or deep pages use `listing_pages`."""
-    if page < 1 or page_size < 1:
-        raise ValueError("The page and the page size must be at least 1.")
+def newest_response(courses: DataFrame, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row with a single page of `courses` and its paging block. Negative paging is empty.
+
+    For many or deep pages use `listing_ranking`.
+    """
+    total, skipped = courses.count(), (page - 1) * page_size
+    size = min(page_size, total - skipped) if page > 0 else 0
     ordered = courses.orderBy(*newest_first())
-    return public_view(ordered.offset((page - 1) * page_size).limit(page_size))
+    chosen = ordered.offset(skipped).limit(size) if size > 0 else courses.limit(0)
+    entry = F.struct(F.monotonically_increasing_id(), F.struct(*PUBLIC_COLUMNS).alias("course"))
+    block = {"page": page, "page_size": page_size, "total": total}
+    return public_view(chosen).select(entry.alias("entry")).select(
+        *(F.lit(value).cast("long").alias(name) for name, value in block.items()),
+        page_count(F.lit(total), F.lit(page_size)).alias("pages"),
+        F.sort_array(F.collect_list("entry"))["course"].alias("courses"),
+    )
 
 
-def listing_pages(requests: DataFrame, courses: DataFrame) -> DataFrame:
-    """The page of courses for every request without search text.
+def listing_ranking(requests: DataFrame, courses: DataFrame) -> Ranking:
+    """The matches, newest first, of every request without search text.
 
     All listings share one order, so the catalog is sliced once. Counting each filter's matches
     per slice shows which slices the deepest page reaches, and only those are ever sorted.
     """
-    spans = page_spans(_listing_requests(requests), "filters")
-    depths = spans.groupBy("filters").agg(F.max("last").alias("depth"))
-    order = newest_first()
+    listings, order = _listing_requests(requests), newest_first()
     sliced = slice_rows(
         flatten(courses).select("course_id", "created_at", *FILTERED_COLUMNS), order
     )
-    matches = _matches(sliced, depths)
-    offsets = slice_offsets(matches, ["filters", "depth"]).where(F.col("offset") < F.col("depth"))
-    offsets = materialize(offsets.drop("depth"), "offsets")
-    ranked = number_slices(matches, offsets, ["filters"], order).where("position <= depth")
-    return fill_pages(spans, ranked, "filters", courses)
+    matches = _matches(sliced, paging.page_depths(listings, "filters"))
+    offsets = materialize(slice_offsets(matches, ["filters", "depth"]), "offsets")
+    reached = offsets.where(F.col("offset") < F.col("depth")).drop("depth")
+    ranked = number_slices(matches, reached, ["filters"], order).where("position <= depth")
+    ranked = materialize(ranked.select("filters", "position", "course_id"), "ranked")
+    totals = offsets.groupBy("filters").agg(F.sum("slice_rows").alias("total"))
+    return Ranking(listings, "filters", ranked, materialize(totals, "totals"))
 
 
 def listing_totals(requests: DataFrame, courses: DataFrame) -> DataFrame:
@@ -49,13 +61,14 @@ def listing_totals(requests: DataFrame, courses: DataFrame) -> DataFrame:
     listings = _listing_requests(requests)
     facets = flatten(courses).select("course_id", *FILTERED_COLUMNS)
     matches = _matches(facets, listings.select("filters").distinct())
-    return with_totals(listings, matches, "filters").select(
+    totals = materialize(paging.count_matches(matches, "filters"), "totals")
+    return paging.with_totals(listings, totals, "filters").select(
         "request_id", "page", "page_size", "total", "pages"
     )
 
 
 def _listing_requests(requests: DataFrame) -> DataFrame:
-    return read_requests(requests).where("q = ''")
+    return paging.read_requests(requests).where("q = ''")
 
 
 def _matches(flat_courses: DataFrame, wanted: DataFrame) -> DataFrame:

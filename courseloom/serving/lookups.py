@@ -1,14 +1,14 @@
 """Single courses and their stored recommendations.
 
-A featured course draws many of the requests and stands on many of the lists, so every join here
-is one that splits hot keys.
+A featured course draws many of the requests and stands on many of the lists. The joins here are
+plain ones, whose hot keys adaptive execution splits, and they carry only ids until the last.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.functions.requests import is_course_id, whole_number
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import attach
 from courseloom.serving.view import PUBLIC_COLUMNS, display_view, public_view
 
 SERVED_ENTRIES = 10
@@ -36,7 +36,7 @@ def course_details(requests: DataFrame, courses: DataFrame) -> DataFrame:
         .when(F.isnull("course_id"), "not_found")
         .otherwise("found")
     )
-    return lookup(wanted, view, "wanted_id", "left").select(
+    return attach(wanted, view, "wanted_id", "left").select(
         "request_id", status.alias("status"), *PUBLIC_COLUMNS
     )
 
@@ -56,16 +56,16 @@ def served_neighbours(requests: DataFrame, lists: DataFrame, courses: DataFrame)
     heads = lists.select(
         "course_id", F.slice("similar_ids", 1, MAX_SERVED_ENTRIES).alias("similar_ids")
     )
-    entries = list_entries(lookup(wanted, heads, "course_id"), F.col("entries")).selectExpr(
-        "request_id", "place", "similar_id AS course_id"
-    )
     answer = Window.partitionBy("request_id")
-    return lookup(entries, public_view(courses), "course_id").select(
-        "request_id",
-        F.row_number().over(answer.orderBy("place")).cast("long").alias("position"),
-        F.count("*").over(answer).alias("total"),
-        *PUBLIC_COLUMNS,
+    served = (
+        list_entries(attach(wanted, heads, "course_id"), F.col("entries"))
+        .selectExpr("request_id", "place", "similar_id AS course_id")
+        .join(courses.select("course_id"), "course_id", "left_semi")
+        .withColumn("position", F.row_number().over(answer.orderBy("place")).cast("long"))
+        .withColumn("total", F.count("*").over(answer))
     )
+    shown = attach(served, public_view(courses), "course_id")
+    return shown.select("request_id", "position", "total", *PUBLIC_COLUMNS)
 
 
 def detail_pages(courses: DataFrame, lists: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def detail_pages(courses: DataFrame, lists: DataFrame) -> DataFrame:
     view = display_view(courses)
     titles = view.selectExpr("course_id AS similar_id", "title")
     recommended = (
-        lookup(list_entries(lists, SERVED_ENTRIES), titles, "similar_id")
+        attach(list_entries(lists, SERVED_ENTRIES), titles, "similar_id")
         .groupBy("course_id")
         .agg(F.expr("sort_array(collect_list(struct(place, similar_id, title))) AS entries"))
     )

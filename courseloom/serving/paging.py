@@ -1,14 +1,15 @@
 """Cutting ranked results into the pages that requests ask for."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.requests import page_count, whole_number
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import attach
 from courseloom.operators.sizing import spread
 from courseloom.serving.filters import request_filters
 from courseloom.serving.view import PUBLIC_COLUMNS, public_view
-from courseloom.sources.scratch import materialize
 
 PAGE_SIZE = 20
 
@@ -34,34 +35,68 @@ def page_spans(requests: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fill_pages(spans: DataFrame, ranked: DataFrame, key: str, courses: DataFrame) -> DataFrame:
-    """The public view of the courses at each request's positions.
+def page_depths(requests: DataFrame, key: str) -> DataFrame:
+    """For each key, the `depth`: the last position that any request wants, or 0."""
+    last = F.expr("IF(page > 0 AND page_size > 0, page * page_size, 0)")
+    return requests.groupBy(key).agg(F.max(last).alias("depth"))
 
-    `ranked` holds `key`, position and course_id. Requests with one key share one ranking.
-    """
-    ranked = materialize(ranked.select(key, "position", "course_id"), "ranked")
-    lengths = ranked.groupBy(key).agg(F.max("position").alias("length"))
-    pieces = (
-        lookup(spans, lengths, key)
-        .where("first <= length")
-        .withColumn("last", F.least("last", "length"))
-        .withColumn("first", F.expr(f"explode(sequence(first, last, {PIECE_ROWS}))"))
-    )
-    slots = spread(pieces, "request_id", "first").selectExpr(
-        "request_id",
-        key,
-        f"explode(sequence(first, least(last, first + {PIECE_ROWS - 1}))) AS position",
-    )
-    listed = lookup(slots, ranked, [key, "position"]).drop(key)
-    return lookup(listed, public_view(courses), "course_id").select(
-        "request_id", "position", *PUBLIC_COLUMNS
-    )
 
+def count_matches(matches: DataFrame, key: str) -> DataFrame:
+    """The `total` number of matches of each key that has any."""
+    return matches.groupBy(key).agg(F.count("*").alias("total"))
 
-def with_totals(requests: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+
+def with_totals(requests: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Add each request's `total` number of matches and the `pages` that they fill."""
-    totals = materialize(matches.groupBy(key).count(), "totals")
-    total = F.coalesce("count", F.lit(0))
-    return lookup(requests, totals, key, "left").withColumns(
+    total = F.coalesce("total", F.lit(0))
+    return requests.join(totals, key, "left").withColumns(
         {"total": total, "pages": page_count(total, F.col("page_size"))}
     )
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """Requests, and the order of the matches that those with one `key` share.
+
+    `ranked` (key, position, course_id) reaches as deep as any request does, and `totals` counts all
+    matches. Both are written tables of narrow rows, so that adaptive execution can split a popular
+    key in the plain joins here. The courses' text is attached last.
+    """
+
+    requests: DataFrame
+    key: str
+    ranked: DataFrame
+    totals: DataFrame
+
+    def slots(self) -> DataFrame:
+        """The request_id, position, total and course_id of every match on a requested page."""
+        pieces = (
+            page_spans(self.requests, self.key)
+            .join(self.totals, self.key)
+            .where("first <= total")
+            .withColumn("last", F.least("last", "total"))
+            .withColumn("first", F.expr(f"explode(sequence(first, last, {PIECE_ROWS}))"))
+        )
+        positions = f"explode(sequence(first, least(last, first + {PIECE_ROWS - 1}))) AS position"
+        return (
+            spread(pieces, "request_id", "first")
+            .selectExpr("request_id", self.key, "total", positions)
+            .join(self.ranked, [self.key, "position"])
+            .select("request_id", "position", "total", "course_id")
+        )
+
+    def pages(self, courses: DataFrame) -> DataFrame:
+        """A row with the public view of each course on each request's page."""
+        shown = attach(self.slots(), public_view(courses), "course_id")
+        return shown.select("request_id", "position", *PUBLIC_COLUMNS)
+
+    def responses(self, courses: DataFrame) -> DataFrame:
+        """One row per request: its paging block, and its page as the list `courses`."""
+        entry = F.struct("position", F.struct(*PUBLIC_COLUMNS).alias("course"))
+        listed = F.sort_array(F.collect_list(entry))["course"].alias("courses")
+        return (
+            with_totals(self.requests, self.totals, self.key)
+            .join(self.pages(courses).groupBy("request_id").agg(listed), "request_id", "left")
+            .withColumn("courses", F.coalesce("courses", F.array()))
+            .select("request_id", "page", "page_size", "total", "pages", "courses")
+        )

@@ -4,16 +4,16 @@ Lines and records are identified by `file` and `place`, which rises through the
 the file's modification time as `received_at`. A missing input fails when the reader is called.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courseloom.functions.csv import BROKEN, CLOSED, OPEN, quoting_after
 from courseloom.functions.text import BOM
 from courseloom.operators.joins import lookup
 from courseloom.schema import CATALOG
 from courseloom.sources.scratch import materialize
 
-# A record this long comes from a quote that was never closed.
-MAX_RECORD_LINES = 100_000
+_STATES = {"outside": False, "inside": True}
 
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
@@ -34,64 +34,108 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every `file` at `path`, empty ones too, from the listing that Spark makes for any scan."""
+    names = spark.read.text(str(path)).inputFiles()
+    files = spark.createDataFrame([(name,) for name in names], "file string")
+    # A scan spells an address without a host with one slash.
+    return files.select(F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file"))
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of the CSV files at `path`, each with its own file's `header` record.
+    """Every `record` of the CSV files at `path`, headers included, as `split_records` cuts them.
 
     Spark's multi-line CSV reader gives every file to a single task. Here a large file is read in
-    splits: a line starts a record if an even number of quotes comes before it in the file.
+    splits, and lines are brought together only if a quote that joins them is properly closed.
     """
-    records = materialize(_join_lines(_with_record_numbers(read_lines(spark, path))), "records")
-    headers = records.groupBy("file").agg(
-        F.min("place").alias("header_place"), F.min_by("record", "place").alias("header")
+    lines = _with_quoting(read_lines(spark, path))
+    spanning = F.col("inside") | F.col("opens")
+    runs = _with_first_places(materialize(lines.where(spanning), "spanning-lines"))
+    closed = runs.where(F.col("inside") & (F.col("from_inside") == CLOSED))
+    closed = closed.select("file", "first_place", F.col("first_place").alias("record_place"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    joined = (
+        lookup(runs, closed, ["file", "first_place"], "left")
+        .groupBy("file", "received_at", F.coalesce("record_place", "place"))
+        .agg(text)
+    )
+    records = (
+        lines.where(~spanning)
+        .select("file", "received_at", "place", F.col("line").alias("record"))
+        .union(joined)
+        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
     )
-    return lookup(records, headers, "file").where("place > header_place").drop("header_place")
+    return materialize(records.where("record != ''"), "records")
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add `record_no`: how many of the file's earlier lines end outside quotes.
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Add whether each line starts `inside` quotes, and whether it `opens` a record that goes on.
 
-    Each split is first counted as if it began outside quotes. If the splits before it show that it
-    did not, its records end at exactly the other lines.
+    A line that breaks an open quote is read anew as the start of a record. Each line then either
+    sets the state, keeps it or flips it, so the state is the last one set and the flips since. That
+    is worked out within each split, and then over one summary per split.
     """
     in_split = Window.partitionBy("file", "split").orderBy("place")
-    quotes = F.expr("""length(line) - length(replace(line, '"'))""")
-    counted = (
-        lines.withColumns({"split": F.col("place.split"), "quotes": quotes})
-        .withColumn("odd", F.sum("quotes").over(in_split) % 2)
-        .withColumn("even", 1 - F.col("odd"))
-        .withColumns({f"{ends}_before": _sum_before(ends, in_split) for ends in ("odd", "even")})
+    is_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    line, from_inside, if_outside = F.col("line"), F.col("from_inside"), F.col("if_outside")
+    states = (
+        lines.withColumn("split", F.col("place.split"))
+        .withColumn("line", F.when(is_first, F.regexp_replace(line, f"^{BOM}", "")).otherwise(line))
+        .withColumn("from_inside", quoting_after(line, inside=True))
+        .withColumn("if_outside", quoting_after(line, inside=False) == OPEN)
+        .withColumn("if_inside", (from_inside == OPEN) | ((from_inside == BROKEN) & if_outside))
     )
-    counted = materialize(counted, "lines")
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    splits = (
-        counted.groupBy("file", "split")
-        .agg(*(F.sum(name).alias(name) for name in ("quotes", "odd", "even")))
-        .withColumn("in_quotes", _sum_before("quotes", in_file) % 2 == 1)
-        .withColumn("records", F.expr("IF(in_quotes, odd, even)"))
-        .select("file", "split", "in_quotes", _sum_before("records", in_file).alias("earlier"))
-    )
-    record_no = F.expr("earlier + IF(in_quotes, odd_before, even_before)")
-    return counted.join(splits, ["file", "split"]).withColumn("record_no", record_no)
+    states = materialize(_compose(states, ["file", "split"], "place"), "lines")
 
+    splits = states.groupBy("file", "split").agg(
+        *(F.max_by(f"after_{state}", "place").alias(f"if_{state}") for state in _STATES)
+    )
+    entered = _compose(splits, ["file"], "split").selectExpr(
+        "file", "split", "before_outside AS entered"
+    )
+    return (
+        states.join(entered, ["file", "split"])
+        .withColumn("inside", F.expr("IF(entered, before_inside, before_outside)"))
+        .withColumn("opens", if_outside & (~F.col("inside") | (from_inside == BROKEN)))
+        .select(*lines.columns, "split", "from_inside", "inside", "opens")
+    )
 
-def _sum_before(value: str, window: WindowSpec) -> Column:
-    return F.sum(value).over(window) - F.col(value)
 
+def _compose(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Chain steps, each of which ends inside quotes `if_outside` or `if_inside` at its start.
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    record = ["file", "received_at", "record_no"]
-    line_no = F.row_number().over(Window.partitionBy(*record).orderBy("place"))
-    runaway = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    text = F.regexp_replace(text, r"\r\z", "")
-    text = F.when(F.col("record_no") == 0, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    return (
-        lines.withColumn("line_no", F.when(line_no > MAX_RECORD_LINES, runaway).otherwise(line_no))
-        .groupBy(*record)
-        .agg(F.min("place").alias("place"), text.alias("record"))
-        .where("record != ''")
+    Adds whether the text is inside quotes before and after each step, for a group that is entered
+    from outside and from inside: before_outside, after_outside, before_inside and after_inside.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(so_far) % 2 == 1
+    unflipped = F.expr("IF(if_outside = if_inside, if_outside != flipped, NULL)")
+    steps = steps.withColumn("flipped", flipped)
+    steps = steps.withColumn("last_set", F.last(unflipped, ignorenulls=True).over(so_far))
+    after = {
+        f"after_{state}": F.coalesce("last_set", F.lit(inside)) != F.col("flipped")
+        for state, inside in _STATES.items()
+    }
+    before = {
+        f"before_{state}": F.lag(f"after_{state}", default=inside).over(so_far)
+        for state, inside in _STATES.items()
+    }
+    return steps.withColumns(after).withColumns(before)
+
+
+def _with_first_places(lines: DataFrame) -> DataFrame:
+    """Add `first_place`: that of the last line of the file, up to this one, that opens a record."""
+    opening = F.when(F.col("opens"), F.col("place"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        lines.groupBy("file", "split")
+        .agg(F.max(opening).alias("last_opening"))
+        .select("file", "split", F.max("last_opening").over(earlier).alias("carried"))
     )
+    own = F.max(opening).over(Window.partitionBy("file", "split").orderBy("place"))
+    placed = lines.join(carried, ["file", "split"])
+    placed = placed.withColumn("first_place", F.coalesce(own, "carried"))
+    return materialize(placed, "runs")
 
 
 def write_catalog_json(courses: DataFrame, path: str) -> None:

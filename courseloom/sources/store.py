@@ -2,7 +2,8 @@
 
     <location>/00000001-import/courses/            a whole table
     <location>/00000001-import/import_log.added/   rows added to a table
-    <location>/00000001-import/_COMMITTED
+    <location>/00000002-stream/courses.upserts0/   rows that replace those with their keys
+    <location>/00000002-stream/_COMMITTED
 
 Plain Parquet cannot be replaced while it is being read, and a stopped overwrite loses it. So a
 run writes a new version and marks it last; readers ignore unmarked versions. All tables of a run
@@ -12,6 +13,7 @@ appear together or not at all, and nothing is ever deleted. A store takes one wr
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,20 @@ from courseloom.sources.scratch import scratch_path
 
 _COMMITTED = "_COMMITTED"
 _ADDED = ".added"
+_UPSERTS = ".upserts"
 _VERSION = "_version"
 
-# After this many upserts a table is written out whole, so that reads merge only a few parts.
-MAX_UPSERT_PARTS = 16
+# So many upsert parts of one level are merged into a part of the next level. A table is thus read
+# from a few parts, and a changed row is rewritten once per level; the table's whole copy never is.
+MERGE_WIDTH = 8
+
+
+class Folders(NamedTuple):
+    """A table's last whole copy, if any, and the rows added and upserted since, oldest first."""
+
+    whole: str | None
+    added: list[str]
+    upserts: list[tuple[int, str]]
 
 
 class Store:
@@ -50,32 +62,37 @@ class Store:
         """Whether `table` has a seed or committed rows."""
         return table in self.seeds or any(self.folders(table))
 
-    def folders(self, table: str) -> tuple[str | None, list[str]]:
-        """The folder of the table's last whole copy, if any, and those of rows added since."""
-        whole, added = None, []
+    def folders(self, table: str) -> Folders:
+        """Where the table's current rows are. An upsert part stands for those of lower levels."""
+        whole, added, upserts = None, [], []
         for version, names in self._committed().items():
+            folder = f"{self.location}/{version}"
             if table in names:
-                whole, added = f"{self.location}/{version}/{table}", []
+                whole, added, upserts = f"{folder}/{table}", [], []
             if table + _ADDED in names:
-                added.append(f"{self.location}/{version}/{table}{_ADDED}")
-        return whole, added
+                added.append(f"{folder}/{table}{_ADDED}")
+            for name in (name for name in names if name.startswith(table + _UPSERTS)):
+                level = int(name.removeprefix(table + _UPSERTS))
+                upserts = [part for part in upserts if part[0] >= level]
+                upserts.append((level, f"{folder}/{name}"))
+        return Folders(whole, added, upserts)
 
     def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
         """The current rows of `table`. A table kept by upserts is read with their `keys`."""
-        whole, added = self.folders(table)
+        whole, added, upserts = self.folders(table)
         rows = self.spark.read.parquet(whole) if whole else self.seeds.get(table)
-        if not added:
-            if rows is None:
-                raise FileNotFoundError(f"There is no table {table!r} in {self.location}.")
-            return rows
-        changes = self.spark.read.parquet(*added)
-        if _VERSION not in changes.columns:
-            return changes if rows is None else rows.unionByName(changes)
-        if not keys:
-            raise ValueError(f"Table {table!r} is kept by upserts; give its keys to read it.")
-        newest = F.max_by(F.struct(*changes.drop(_VERSION).columns), _VERSION)
-        changes = changes.groupBy(*keys).agg(newest.alias("row")).select("row.*")
-        return changes if rows is None else overlay(rows, changes, keys)
+        if added:
+            more = self.spark.read.parquet(*added)
+            rows = more if rows is None else rows.unionByName(more)
+        if upserts:
+            if not keys:
+                raise ValueError(f"Table {table!r} is kept by upserts; give its keys to read it.")
+            parts = self.spark.read.parquet(*(folder for _, folder in upserts))
+            changes = (_newest(parts, keys) if upserts[1:] else parts).drop(_VERSION)
+            rows = changes if rows is None else overlay(rows, changes, keys)
+        if rows is None:
+            raise FileNotFoundError(f"There is no table {table!r} in {self.location}.")
+        return rows
 
     @contextmanager
     def commit(self, label: str) -> Iterator["Draft"]:
@@ -129,12 +146,18 @@ class Draft:
         return self.replace(table + _ADDED, rows)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add or overwrite one row per key. Only the changed rows are written, as a rule."""
-        if len(self._store.folders(table)[1]) < MAX_UPSERT_PARTS:
-            self.append(table, rows.withColumn(_VERSION, F.lit(self._number)))
-        else:
-            changes = self.replace(f"{table}.changes", rows)
-            self.replace(table, overlay(self._store.read(table, keys), changes, keys))
+        """Add or overwrite one row per key. Only changed rows are written, sorted by their keys."""
+        part, level = rows.withColumn(_VERSION, F.lit(self._number)), 0
+        earlier = self._store.folders(table).upserts
+        while len(peers := [folder for at, folder in earlier if at == level]) >= MERGE_WIDTH - 1:
+            part, level = part.unionByName(self._store.spark.read.parquet(*peers)), level + 1
+        part = _newest(part, keys) if level else part
+        self.replace(f"{table}{_UPSERTS}{level}", part.sortWithinPartitions(*keys))
+
+
+def _newest(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*parts.columns), _VERSION)
+    return parts.groupBy(*keys).agg(newest.alias("row")).select("row.*")
 
 
 def _last_number(versions: Iterable[str]) -> int:

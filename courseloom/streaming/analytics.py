@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courseloom.analytics.stats import COUNT_KEY, COUNTED_COLUMNS, ranked_stats, value_counts
 from courseloom.catalog import flatten
 from courseloom.functions.dates import utc_date
+from courseloom.operators.joins import matching
 from courseloom.operators.ranking import top_k
 from courseloom.sources.scratch import materialize
 from courseloom.sources.store import Draft, Store
@@ -15,7 +16,6 @@ from courseloom.streaming.runner import start
 
 COUNTED_COURSES = "counted_courses"
 VALUE_COUNTS = "value_counts"
-LIVE_STATS = "live_stats"
 DAILY_VIEWS = "daily_views"
 
 VIEW_KEY = ["view_date", "course_id"]
@@ -26,40 +26,30 @@ def start_live_stats(
 ) -> StreamingQuery:
     """Keep the statistics of a catalog that starts as `courses` while market records change it.
 
-    Nothing is counted again: a touched course is taken out under its old values and put back in
-    under its new ones.
+    The catalog is counted once, at the first start. A batch appends only its differences: a touched
+    course is taken out under its old values and put back in under its new ones.
     """
-    store, touched_courses = _with_starting_counts(store, courses), batch_merger(courses)
+    touched_courses = batch_merger(courses)
+    if not store.has_table(VALUE_COUNTS):
+        counted = flatten(courses).select("course_id", *COUNTED_COLUMNS).orderBy("course_id")
+        with store.commit("live-stats-start") as draft:
+            draft.replace(VALUE_COUNTS, value_counts(draft.replace(COUNTED_COURSES, counted)))
 
     def write_batch(changes: DataFrame, draft: Draft) -> None:
         after = touched_courses(changes).select("course_id", *COUNTED_COLUMNS)
         after = materialize(after, "touched")
-        before = store.read(COUNTED_COURSES, ["course_id"]).join(after, "course_id", "left_semi")
+        before = matching(store.read(COUNTED_COURSES, ["course_id"]), after, ["course_id"])
         signed = after.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1"))
-        counts = (
-            store.read(VALUE_COUNTS)
-            .unionByName(value_counts(signed, F.col("sign")))
-            .groupBy(*COUNT_KEY)
-            .agg(F.sum("n").alias("n"))
-            .where("n > 0")
-        )
         draft.upsert(COUNTED_COURSES, after, ["course_id"])
-        draft.replace(LIVE_STATS, ranked_stats(draft.replace(VALUE_COUNTS, counts)))
+        draft.append(VALUE_COUNTS, value_counts(signed, F.col("sign")).where("n != 0"))
 
     return start(market_changes(records), store, "live-stats", write_batch, every)
 
 
-def live_stats(store: Store, courses: DataFrame) -> DataFrame:
-    """The statistics that `start_live_stats` keeps."""
-    return _with_starting_counts(store, courses).read(LIVE_STATS)
-
-
-def _with_starting_counts(store: Store, courses: DataFrame) -> Store:
-    counted = flatten(courses).select("course_id", *COUNTED_COLUMNS)
-    counts = value_counts(counted)
-    return store.seeded(
-        **{COUNTED_COURSES: counted, VALUE_COUNTS: counts, LIVE_STATS: ranked_stats(counts)}
-    )
+def live_stats(store: Store) -> DataFrame:
+    """The statistics, from the counts that `start_live_stats` keeps."""
+    counts = store.read(VALUE_COUNTS).groupBy(*COUNT_KEY).agg(F.sum("n").alias("n"))
+    return ranked_stats(materialize(counts.where("n > 0"), "value-counts"))
 
 
 def start_view_counts(
@@ -76,8 +66,8 @@ def start_view_counts(
     )
 
     def write_batch(changes: DataFrame, draft: Draft) -> None:
-        known = changes.join(courses.select("course_id", "title"), "course_id")
-        draft.upsert(DAILY_VIEWS, known, VIEW_KEY)
+        titles = matching(courses.select("course_id", "title"), changes, ["course_id"])
+        draft.upsert(DAILY_VIEWS, changes.join(titles, "course_id"), VIEW_KEY)
 
     return start(views, store, "view-counts", write_batch, every)
 

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courseloom.plans.indexing import SEARCH_INDEX, by_term
-from courseloom.search.index import (
-    ENTRY_COLUMNS,
-    ENTRY_KEY,
-    INDEXED_FIELDS,
-    Analyzer,
-    index_entries,
-)
+from courseloom.plans.indexing import SEARCH_INDEX, by_term, has_index, write_analyzer
+from courseloom.search.index import ENTRY_COLUMNS, INDEXED_FIELDS, Analyzer, index_entries
 from courseloom.sources.scratch import materialize
 from courseloom.sources.store import Draft, Store
 from courseloom.streaming.runner import start
@@ -22,23 +16,20 @@ TERM_STATS = "term_stats"
 def start_indexing(
     store: Store, courses: DataFrame, analyzer: Analyzer, every: str | None = None
 ) -> StreamingQuery:
-    """Add each arriving course's entries to the index, and keep the statistics of their terms."""
+    """Append each arriving course's entries to the index, and keep the statistics of their terms.
+
+    A batch reads nothing of the stored tables: it appends its own sums, which readers add up.
+    """
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
         entries = materialize(index_entries(batch, analyzer, carry=["created_at"]), "entries")
-        draft.upsert(SEARCH_INDEX, by_term(entries.select(*ENTRY_COLUMNS)), ENTRY_KEY)
         parts = entries.selectExpr(
             "term", "1L AS df", "tf AS occurrences", "created_at AS first_created"
         )
-        if store.has_table(TERM_STATS):
-            touched = entries.select("term").distinct()
-            parts = parts.unionByName(store.read(TERM_STATS, ["term"]).join(touched, "term"))
-        stats = parts.groupBy("term").agg(
-            F.sum("df").alias("df"),
-            F.sum("occurrences").alias("occurrences"),
-            F.min("first_created").alias("first_created"),
-        )
-        draft.upsert(TERM_STATS, stats, ["term"])
+        if not has_index(store):
+            write_analyzer(draft, analyzer)
+        draft.append(SEARCH_INDEX, by_term(entries.select(*ENTRY_COLUMNS)))
+        draft.append(TERM_STATS, _added_up(parts))
 
     texts = courses.select("course_id", "created_at", *INDEXED_FIELDS)
     return start(texts, store, "indexing", write_batch, every)
@@ -46,4 +37,12 @@ def start_indexing(
 
 def term_stats(store: Store) -> DataFrame:
     """The term statistics that `start_indexing` keeps."""
-    return store.read(TERM_STATS, ["term"])
+    return _added_up(store.read(TERM_STATS))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("term").agg(
+        F.sum("df").alias("df"),
+        F.sum("occurrences").alias("occurrences"),
+        F.min("first_created").alias("first_created"),
+    )

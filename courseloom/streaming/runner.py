@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import matching
 from courseloom.sources.scratch import materialize, scratch_scope
 from courseloom.sources.store import Draft, Store, overlay
 
@@ -73,5 +73,4 @@ def upsert_details(
     draft.upsert(table, changes, keys)
     if not store.has_table(table):
         return changes
-    touched = changes.select(*group).distinct()
-    return overlay(lookup(store.read(table, keys), touched, group, "left_semi"), changes, keys)
+    return overlay(matching(store.read(table, keys), changes, group), changes, keys)

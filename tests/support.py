@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from courseloom.queries.definitions import sql_definitions
+from courseloom.queries.definitions import sql_statement
 from courseloom.schema import TABLES
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -91,7 +91,7 @@ def run_sql(data_dir, statement):
 
 
 def defined_rows(data_dir, query):
-    return run_sql(data_dir, sql_definitions()[query]).to_pylist()
+    return run_sql(data_dir, sql_statement(query)).to_pylist()
 
 
 def assert_same_rows(actual, expected):

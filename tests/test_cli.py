@@ -51,19 +51,25 @@ def titles(rows):
     return [row["title"] for row in rows]
 
 
+def page_of(responses):
+    (response,) = responses
+    return response["courses"]
+
+
 def test_from_files_to_pages(command, feeds):
     for source, path, day in zip(("Market", "CAMPUS"), feeds, ("2025-01-01", "2025-01-02")):
         (report,) = command("import", source, path, "--run-time", day)
         assert (report["processed"], report["skipped"], report["upserted"]) == (3, 1, 2)
 
     newest = command("browse", "--language", "English", "--page-size", 1)
-    assert titles(newest) == ["Python Revisited"]
+    assert titles(page_of(newest)) == ["Python Revisited"]
+    assert (newest[0]["total"], newest[0]["pages"]) == (3, 3)
     filtered = command("browse", "--category", "Code", "--language", "Spanish")
-    assert titles(filtered) == ["Python Uno"]
+    assert titles(page_of(filtered)) == ["Python Uno"]
     assert [row["n"] for row in command("stats") if row["dimension"] == "total"] == [4]
 
     command("index")
-    found = command("search", "python -revisited", "--language", "English", "--page-size", 50)
+    found = page_of(command("search", "python -revisited", "--language", "English"))
     assert titles(found) == ["Python for Beginners"]
     assert titles(command("course", found[0]["course_id"].upper())) == titles(found)
     assert [row["status"] for row in command("course", "no-id")] == ["invalid"]
@@ -76,13 +82,33 @@ def test_from_files_to_pages(command, feeds):
     sources = sorted(document["source"]["name"] for document in documents)
     assert sources == ["Campus CSV"] * 2 + ["Market CSV"] * 2
 
+    assert command("remove-source", "Campus CSV") == [{"deleted": 2}]
+    assert titles(page_of(command("search", "python"))) == ["Python for Beginners"]
+    assert [(row["records"], row["no_link"]) for row in command("screen", feeds[0])] == [(3, 1)]
+
+
+def test_the_input_of_the_recommendation_job_takes_reader_options(command, tmp_path):
+    texts = [PYTHON, f"{PYTHON} again", BAKING]
+    lines = ["key|language|short_description", *(f"{n}|en|{text}" for n, text in enumerate(texts))]
+    (tmp_path / "catalog.csv").write_text("\n".join(lines))
+    source = ["--input", tmp_path / "catalog.csv", "--input-format", "csv", "--id-column", "key"]
+    options = ["--input-option", "header=true", "--input-option", "sep=|"]
+    (report,) = command("recall", *source, *options)
+    assert (report["courses"], report["possible_hits"], report["recall"]) == (3, 2, 1)
+
+
+def test_the_run_table_outlasts_its_commands(command, awkward_dir, store):
+    for _ in range(2):
+        command("query", "catalog_listing", awkward_dir)
+    assert store.read("runs").count() == 2
+
 
 def test_from_files_to_recommendations(command, feeds):
     summary = command("nightly", "--market", feeds[0], "--campus", feeds[1])
     assert {row["featurised"]: row["count"] for row in summary} == {True: 3, False: 1}
     for job in (["recommend", "--hash-slots", 4096], ["recommend-capped", "--hash-tables", 8]):
         assert sorted(len(row["similar_ids"]) for row in command(*job, "--k", 1)) == [0, 1, 1]
-    (market_course,) = command("browse", "--level", "beginner")
+    (market_course,) = page_of(command("browse", "--level", "beginner"))
     assert titles(command("similar", market_course["course_id"])) == ["Python Revisited"]
 
 

@@ -1,13 +1,18 @@
 """The pruned searches against comparing every vector with every other."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from courseloom.operators import cosine, cosine_bounds
+from courseloom.operators import bucket_search, cosine, cosine_bounds, products
+from courseloom.plans import recommendations
 from courseloom.queries import all_queries
-from courseloom.queries.recommend import similar_vectors
+from courseloom.queries import recommend as queries
+from courseloom.queries.inputs import Inputs
 from courseloom.recommend.embeddings import embedding_lists
+from courseloom.recommend.neighbours import closest_elsewhere
 from courseloom.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
@@ -25,6 +30,7 @@ def index_of(spark, matrix, threshold):
         {
             "node": node,
             "origin": node,
+            "profile": str(node),
             "vector": {"terms": np.flatnonzero(row), "weights": row[row > 0]},
         }
         for node, row in enumerate(matrix)
@@ -74,20 +80,103 @@ def test_a_cosine_that_rounds_up_to_the_threshold_counts(spark):
     assert pairs == [{"src": 0, "dst": 1, "score": 0.25}]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "similar_courses",
-        "cross_source_matches",
-        "relisted_course_groups",
-        "refresh_changed_neighbours",
-        "stream_new_course_neighbours",
-    ],
-)
-def test_crowded_lists_change_no_result(spark, awkward_dir, everything_is_crowded, name):
-    assert_same_rows(
-        rows_of(all_queries()[name](spark, awkward_dir)), defined_rows(awkward_dir, name)
-    )
+def true_nearest_courses(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.courses(), inputs.table("stop_words")
+    return recommendations.recommend(inputs.store(), *tables, exact=True)
+
+
+def true_cross_source_matches(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    return closest_elsewhere(inputs.features().vectors, inputs.courses(), exact=True)
+
+
+EXACT_SEARCHES = [true_nearest_courses, true_cross_source_matches]
+EXACT_QUERIES = [
+    "relisted_course_groups",
+    "refresh_changed_neighbours",
+    "stream_new_course_neighbours",
+]
+
+
+@pytest.mark.parametrize("search", EXACT_SEARCHES)
+def test_exact_searches_equal_their_definitions(spark, data_dir, search):
+    assert_same_rows(rows_of(search(spark, data_dir)), defined_rows(data_dir, search.__name__))
+
+
+@pytest.mark.parametrize("search", [*EXACT_SEARCHES, *map(all_queries().get, EXACT_QUERIES)])
+def test_crowded_lists_change_no_result(spark, awkward_dir, everything_is_crowded, search):
+    expected = defined_rows(awkward_dir, search.__name__)
+    assert_same_rows(rows_of(search(spark, awkward_dir)), expected)
+
+
+def test_pair_products_in_several_steps(monkeypatch):
+    monkeypatch.setattr(products, "_CELLS_PER_STEP", 90)
+    draw = np.random.default_rng(1)
+    matrix = draw.random((50, 40)) * (draw.random((50, 40)) < np.linspace(0, 0.6, 50)[:, None])
+    vectors = pa.array([{"terms": np.flatnonzero(row), "weights": row[row > 0]} for row in matrix])
+    left, right = draw.integers(50, size=(2, 900))
+    expected = (matrix @ matrix.T)[left, right]
+    assert products.pair_dots(vectors, left, right) == pytest.approx(expected)
+
+
+def test_the_bucket_search_finds_most_hits_in_linear_work(
+    spark, sample_dir, large_sample_dir, store, monkeypatch
+):
+    compared = Counter()
+
+    def counted(pairs, *tables):
+        compared[data_dir] += pairs.count()
+        return products.score_pairs(pairs, *tables)
+
+    monkeypatch.setattr(bucket_search, "score_pairs", counted)
+    for data_dir in (large_sample_dir, sample_dir):
+        report = rows_of(queries.recommendation_recall(spark, data_dir, store.location))
+        hits, possible = (sum(row[name] for row in report) for name in ("hits", "possible_hits"))
+        assert hits > 0.98 * possible
+    assert compared[large_sample_dir] < 15 * compared[sample_dir]
+    assert not store.has_table(recommendations.NEIGHBOUR_TABLE)
+
+    lists = by_key(rows_of(store.read(recommendations.MEASURED_NEIGHBOURS)))
+    scores = {(e["src"], e["dst"]): e["score"] for e in defined_rows(sample_dir, "similar_edges")}
+    expected = {row["language"]: Counter() for row in report}
+    for true in defined_rows(sample_dir, "true_nearest_courses"):
+        own = lists[true["course_id"]]
+        assert own["scores"] == [scores[own["course_id"], other] for other in own["similar_ids"]]
+        expected[true["language"]].update(
+            courses=1,
+            matchable=bool(true["scores"]),
+            possible_hits=len(true["scores"]),
+            covered=bool(own["scores"]),
+            entries=len(own["scores"]),
+            hits=sum(score >= true["scores"][-1] for score in own["scores"]),
+        )
+    assert all(row.items() >= expected[row["language"]].items() for row in report)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert by_key(rows_of(queries.similar_courses(spark, sample_dir))) == lists
+
+
+def test_most_courses_get_their_best_match_in_another_source(spark, data_dir):
+    found = by_key(rows_of(queries.cross_source_matches(spark, data_dir)))
+    true = by_key(defined_rows(data_dir, "true_cross_source_matches"))
+    scores = {(e["src"], e["dst"]): e["score"] for e in defined_rows(data_dir, "similar_edges")}
+    assert found.keys() == true.keys()
+    for key, row in found.items():
+        assert row["score"] == scores.get((key, row["match_id"]))
+        assert row["match_source"] == true.get(row["match_id"], {}).get("source_key")
+        assert row["match_source"] != row["source_key"] == true[key]["source_key"]
+    is_best = [found[key]["score"] == row["score"] for key, row in true.items() if row["score"]]
+    assert np.mean(is_best) > 0.97
+
+
+def test_split_buckets_serve_every_member_of_a_large_family(spark, nothing_is_small):
+    own_words = np.diag(np.random.default_rng(4).uniform(1, 5, 600))
+    matrix = unit(np.hstack([own_words, np.ones((600, 20))]))
+    vectors = index_of(spark, matrix, 0.25).vectors
+    edges = rows_of(bucket_search.approximate_nearest(vectors, 5, 0.25))
+    found, cosines = {(edge["src"], edge["dst"]) for edge in edges}, matrix @ matrix.T - np.eye(600)
+    assert len(edges) == len(found) < 20 * 600
+    assert all((src, dst) in found for src in range(600) for dst in np.argsort(-cosines[src])[:5])
 
 
 def test_a_family_of_near_copies_is_not_paired_in_full(spark, monkeypatch):
@@ -134,7 +223,7 @@ def dense_recall(embeddings, lists):
 
 
 def test_small_dense_blocks_are_searched_exactly(spark, data_dir):
-    lists = rows_of(similar_vectors(spark, data_dir))
+    lists = rows_of(queries.similar_vectors(spark, data_dir))
     assert dense_recall(table_rows(data_dir, "embeddings"), lists) == 1
 
 
@@ -143,3 +232,13 @@ def test_large_dense_blocks_keep_their_recall(spark):
     rows = [{"vec_id": n, "embedding": v, "label": n % 10 // 9} for n, v in enumerate(vectors)]
     lists = rows_of(embedding_lists(frame(spark, "embeddings", rows), tile_rows=60))
     assert 0.9 <= dense_recall(rows, lists) < 1
+
+
+@pytest.mark.parametrize("size", [500, 50_000])
+def test_dense_recall_holds_at_every_size(spark, size):
+    matrix = np.random.default_rng(6).normal(size=(size, 64)).astype(np.float32)
+    table = pa.table({"vec_id": range(size), "embedding": list(matrix), "label": [0] * size})
+    lists = by_key(rows_of(embedding_lists(spark.createDataFrame(table))), "vec_id")
+    best = np.argsort(-unit(matrix[:300]) @ unit(matrix).T)[:, 1:6]
+    found = [other in lists[n]["similar_ids"] for n in range(300) for other in best[n]]
+    assert np.mean(found) > 0.85

@@ -2,14 +2,17 @@
 
 import csv
 import io
+import random
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from courseloom.ingest.header import COLUMNS_BY_HEADER, records_in_contents, records_in_folder
+from courseloom.ingest.header import COLUMNS_BY_HEADER, CsvFiles
+from courseloom.plans import screening
+from courseloom.plans.imports import import_source
 from courseloom.sources import files
 from courseloom.sources.tables import read_table
-from tests.support import rows_of, session_setting, table_rows
+from tests.support import at, frame, rows_of, session_setting, table_rows
 
 COLUMNS = list(COLUMNS_BY_HEADER.values())
 
@@ -34,9 +37,9 @@ def test_contents_and_folders_are_read_like_the_csv_module(spark, data_dir, tmp_
     for number, file in enumerate(contents):
         (tmp_path / f"{number:04}.csv").write_bytes(file["content"].encode())
 
-    from_table = records_in_contents(read_table(spark, data_dir, "header_files"))
+    from_table = CsvFiles.in_contents(read_table(spark, data_dir, "header_files")).records
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
-        from_folder = records_in_folder(spark, tmp_path)
+        from_folder = CsvFiles.in_folder(spark, tmp_path).records
     for records in (from_table, from_folder):
         assert rows_of(records.orderBy("record_id").select(*COLUMNS)) == expected
 
@@ -49,7 +52,7 @@ def test_a_quoted_field_may_span_several_splits(spark, tmp_path):
         )
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         assert files.read_lines(spark, tmp_path).select("place.split").distinct().count() > 5
-        records = records_in_folder(spark, tmp_path)
+        records = CsvFiles.in_folder(spark, tmp_path).records
     assert records.orderBy("record_id").select("id", "description").collect() == [
         ("1", description),
         ("2", "short"),
@@ -57,16 +60,86 @@ def test_a_quoted_field_may_span_several_splits(spark, tmp_path):
     ]
 
 
-def test_a_quote_that_swallows_the_file_fails_the_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "MAX_RECORD_LINES", 5)
-    (tmp_path / "feed.csv").write_text('id\n"open\n' + "more\n" * 10)
-    with pytest.raises(PySparkException, match="never closed"):
-        records_in_folder(spark, tmp_path)
+def test_stray_and_unclosed_quotes_lose_no_other_record(spark, tmp_path, store):
+    good = "".join(f"Course {number},/course/{number}\n" for number in range(1_000))
+    (tmp_path / "feed.csv").write_text(f'title,course_url\nThe 27" monitor,/m\n"Open,/o\n{good}')
+    result = import_source(store, "market", tmp_path / "feed.csv", at())
+    assert result.report.select("processed", "skipped", "upserted").collect() == [(1_002, 1, 1_001)]
+    assert result.courses.where("title = 'The 27\" monitor'").count() == 1
+
+
+def scan_record(text, start):
+    """The fields of the record at `start`, or None if it is broken, and where the next starts."""
+    fields, place = [], start
+    while True:
+        value, quoted = "", text.startswith('"', place)
+        if quoted:
+            while (end := text.find('"', place + 1)) >= 0:
+                value, place = value + text[place + 1 : end], end + 1
+                if not text.startswith('"', place):
+                    break
+                value += '"'
+        while place < len(text) and not text.startswith((",", "\n", "\r\n"), place):
+            if quoted:
+                return None, (text + "\n").index("\n", start) + 1
+            value, place = value + text[place], place + 1
+        fields.append(value)
+        if not text.startswith(",", place):
+            return fields, (text + "\n").index("\n", place) + 1
+        place += 1
+
+
+def scan_file(content):
+    text, place, records = content.removeprefix("\ufeff"), 0, []
+    while place < len(text):
+        is_empty = text.startswith(("\n", "\r\n"), place)
+        fields, place = scan_record(text, place)
+        records += [] if is_empty else [fields]
+    header, *records = records or [None]
+    return header or [], records
+
+
+def test_screening_accounts_for_every_record(spark, tmp_path, store, nothing_is_small):
+    draw, folder = random.Random(1), tmp_path / "files"
+    repeating = '\N{BYTE ORDER MARK}"title",,course_url,x,x,course_url\r\n'
+    headers = ["course_url,title\n", repeating, '"title"x\n', ""]
+    pieces = ['"', '"', '""', ",", ",", "a", "b", "\n", "\n", "\r\n"]
+    contents = ["", "\ufeff\n"]
+    contents += [headers[n % 4] + "".join(draw.choices(pieces, k=n * n)) for n in range(30)]
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number:02} é.csv").write_bytes(content.encode())
+
+    reports, titles = [], []
+    for header, records in map(scan_file, contents):
+        whole = [record for record in records if record is not None]
+        named = [dict(reversed([*zip(header, record)])) for record in whole]
+        linked = [row for row in named if row.get("course_url", "").strip().strip('"').strip()]
+        titles += [row.get("title") or None for row in linked]
+        counts = len(records), len(records) - len(whole), len(whole) - len(linked), len(linked)
+        widths = [len(record) - len(header) for record in whole]
+        known = set(COLUMNS_BY_HEADER)
+        names = sorted(known - set(header)), sorted(set(header) - known - {""})
+        reports.append((*names, *counts, sum(n < 0 for n in widths), sum(n > 0 for n in widths)))
+
+    rows = [{"file_id": n, "received_at": at(), "content": text} for n, text in enumerate(contents)]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        lines = files.read_lines(spark, folder).toArrow()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "read_lines", lambda *_: spark.createDataFrame(lines))
+        from_folder = CsvFiles.in_folder(spark, folder)
+    for delivered in (CsvFiles.in_contents(frame(spark, "header_files", rows)), from_folder):
+        report = screening.screen_files(store, delivered)
+        assert report.orderBy("delivery_id").drop("delivery_id").collect() == reports
+        importable = store.read(screening.IMPORTABLE_RECORDS).orderBy("record_id")
+        assert [row.title for row in importable.collect()] == titles
+        quarantined = store.read(screening.QUARANTINED_RECORDS).count()
+        assert quarantined + len(titles) == sum(report[2] for report in reports)
 
 
 def test_a_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        records_in_folder(spark, tmp_path / "absent")
+        CsvFiles.in_folder(spark, tmp_path / "absent")
 
 
 def test_json_documents_need_an_id_and_nothing_else(spark, tmp_path):

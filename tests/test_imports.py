@@ -192,7 +192,7 @@ def test_the_nightly_cycle_finishes_after_a_failed_write(inputs, store, tmp_path
         nightly.run_cycle(store, *arguments)
     assert store.read("courses").count() == inputs.courses().count()
 
-    outcome = rows_of(nightly.run_cycle(store, *arguments))
+    outcome = rows_of(nightly.run_cycle(store, *arguments, exact=True))
     rows = [row for feed in FEED_TABLES for row in mapped_in_order(inputs.data_dir, feed)]
     shown = ["stored_id", "action", "source_name", "access_link", "title"]
     merged = [
@@ -205,7 +205,7 @@ def test_the_nightly_cycle_finishes_after_a_failed_write(inputs, store, tmp_path
         courses=rows_of(store.read("courses")),
         stop_words=table_rows(inputs.data_dir, "stop_words"),
     )
-    lists = defined_rows(final, "similar_courses")
+    lists = defined_rows(final, "true_nearest_courses")
     assert_same_rows(rows_of(store.read("neighbours")), lists)
     assert_same_rows(rows_of(store.read("catalog_stats")), defined_rows(final, "catalog_stats"))
     featurised = [row for row in outcome if row["featurised"]]

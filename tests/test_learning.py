@@ -174,3 +174,37 @@ def test_related_terms_stay_within_their_subject(spark, subjects_dir):
         related[row["term"]].append(row["score"])
     assert len(related) == 8 * 12
     assert all(len(scores) == 5 and scores == sorted(scores)[::-1] for scores in related.values())
+
+
+def courses_with(texts):
+    descriptions = map(" ".join, texts)
+    return [course(n, title=None, short_description=text) for n, text in enumerate(descriptions)]
+
+
+def test_a_subject_of_only_rare_words_gets_a_topic(spark, tmp_path):
+    pick = random.Random(7)
+    broad = [[f"{subject}{pick.randrange(5_000)}" for _ in range(80)] for subject in "abcd" * 600]
+    narrow = [[f"rare{pick.randrange(3_000)}" for _ in range(50)] for _ in range(180)]
+    data_dir = write_tables(tmp_path, courses=courses_with(narrow + broad))
+    features = Inputs(spark, data_dir).features()
+    terms = rows_of(features.vocabulary.terms.orderBy(F.desc("df")))
+    assert len(terms) > 20_000 and sum("rare" in row["term"] for row in terms[:10_000]) < 30
+
+    rows = rows_of(TopicModel.fit(features).course_topics().orderBy("course_id"))
+    is_rare = [all("rare" in term for term in row["topic_terms"]) for row in rows]
+    assert np.mean(is_rare[: len(narrow)]) > 0.95 and not any(is_rare[len(narrow) :])
+
+
+def test_a_very_common_word_with_varied_contexts_finds_its_synonym(spark, tmp_path):
+    pick = random.Random(8)
+
+    def around(word, setting):
+        others = [f"{setting}{pick.randrange(400)}" for _ in range(8)]
+        return [*others[:4], word, *others[4:]]
+
+    settings = {"design": "a", "plan": "a", "tool": "b", "device": "b"}
+    texts = [around(*entry) for entry in settings.items() for _ in range(400)]
+    data_dir = write_tables(tmp_path, courses=courses_with(texts))
+    rows = rows_of(learning.related_search_terms(spark, data_dir))
+    closest = {row["term"]: row["related"] for row in rows if row["position"] == 1}
+    assert [closest[word] for word in settings] == ["plan", "design", "device", "tool"]

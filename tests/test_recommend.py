@@ -102,7 +102,7 @@ def capped_members(bucket_rows, cap):
 
 def test_buckets_keep_their_first_rows(spark, sample_dir):
     rows = rows_of(queries.lsh_buckets(spark, sample_dir))
-    featurised = by_key(defined_rows(sample_dir, "similar_courses"))
+    featurised = by_key(defined_rows(sample_dir, "true_nearest_courses"))
     assert sorted((row["course_id"], row["table_no"]) for row in rows) == [
         (course_id, table) for course_id in sorted(featurised) for table in (0, 1)
     ]

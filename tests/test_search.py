@@ -1,13 +1,122 @@
 """Search behaviour that the sample tables do not reach, and upkeep of the stored index."""
 
+import math
+
+import pytest
+
 from courseloom.catalog import nest
-from courseloom.plans import imports, indexing
+from courseloom.plans import imports, indexing, nightly
+from courseloom.plans.answering import answer
+from courseloom.plans.removal import remove_source
 from courseloom.queries.inputs import RUN_TIME, Inputs
-from courseloom.queries.search import search_catalog
+from courseloom.queries.search import search_catalog, search_corrections
 from courseloom.queries.serving import browse_catalog
 from courseloom.search.index import index_entries
+from courseloom.search.matching import find_matches
 from courseloom.serving import paging
-from tests.support import assert_same_rows, at, course, defined_rows, rows_of, write_tables
+from courseloom.serving.filters import no_filters
+from courseloom.sources.store import Draft
+from tests.support import assert_same_rows, at, course, defined_rows, frame, rows_of, write_tables
+
+
+def searches(*texts):
+    return [{"request_id": n, "requested_at": at(), "q": q} for n, q in enumerate(texts)]
+
+
+@pytest.fixture
+def small_catalog(spark, tmp_path):
+    titles = ["Data science", "Science of the data courses", "Data data data café", "Baking"]
+    tables = {
+        "courses": [course(number, title=title) for number, title in enumerate(titles)],
+        "stop_words": [{"word": "of"}, {"word": "the"}],
+        "word_stems": [{"word": "courses", "stem": "course"}],
+        "browse_requests": searches(*WORKED_SEARCHES),
+    }
+    return Inputs(spark, write_tables(tmp_path / "input", **tables))
+
+
+WORKED_SEARCHES = {
+    "data": [2, 0, 1],
+    "baking data": [3, 2, 0, 1],
+    '"data science"': [0],
+    '"science data"': [],
+    "data -course": [2, 0],
+    "data -data": [],
+    "CAFE": [2],
+    "of the": [],
+    "-baking": [],
+}
+
+
+def test_worked_searches(spark, small_catalog):
+    found = {text: [] for text in WORKED_SEARCHES}
+    for row in rows_of(search_catalog(spark, small_catalog.data_dir).orderBy("position")):
+        found[list(found)[row["request_id"]]].append(int(row["course_id"], 16))
+    assert found == WORKED_SEARCHES
+
+
+def test_worked_relevances(spark, small_catalog):
+    search = spark.sql("SELECT 1 AS search_id, 'data' AS q").withColumn("filters", no_filters())
+    matches = find_matches(search, small_catalog.searchable(), scored=True).orderBy("course_id")
+    # Three of four courses hold the term; they have 2, 3 and 4 terms, and the mean is 2.5.
+    rarity = math.log(1 + 1.5 / 3.5)
+    expected = [rarity * 2.2 / 2.02, rarity * 2.2 / 2.38, rarity * 6.6 / 4.74]
+    assert [row.relevance for row in matches.collect()] == pytest.approx(expected)
+
+
+def test_corrections_reach_edits_anywhere_in_long_words(spark, tmp_path):
+    title = "internationalisation international προγραμματισμος ab"
+    typed = "nternationalisatio xxinternational internatXYnal internationali intxrnxtxonal".split()
+    requests = searches(*typed, "Προγραματισμός", "x", "international -intern")
+    data_dir = write_tables(tmp_path, courses=[course(1, title=title)], browse_requests=requests)
+    rows = rows_of(search_corrections(spark, data_dir))
+    assert_same_rows(rows, defined_rows(data_dir, "search_corrections"))
+    assert sorted(row["distance"] for row in rows) == [1, 1, 2, 2, 2, 2, 6]
+
+
+def test_a_submitted_course_is_found_at_once(spark, small_catalog, store, monkeypatch):
+    store = store.seeded(courses=small_catalog.courses())
+    indexing.build_index(store, small_catalog.courses(), small_catalog.analyzer())
+    body = '{"title": "Sailing courses", "language": "Greek", "accessLink": "x"}'
+    submission = {"submission_id": 1, "submitted_at": at(), "body": body}
+    bodies = frame(spark, "course_submissions", [submission])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Draft, "upsert", None)
+        imports.add_submissions(store, bodies, RUN_TIME)
+    assert answer(store).first().total == 4
+
+    imports.add_submissions(store, bodies, RUN_TIME)
+    response = answer(store, "course", language="Greek").first()
+    assert (response.total, response.pages, response.courses[0].title) == (1, 1, "Sailing courses")
+
+
+def test_every_writer_keeps_the_index_equal_to_a_new_one(spark, awkward_dir, store):
+    inputs = Inputs(spark, awkward_dir)
+    store, calls = store.seeded(courses=inputs.courses()), inputs.table("sync_requests")
+    indexing.build_index(store, inputs.courses(), inputs.analyzer())
+    for write in (
+        lambda: imports.run_syncs(store, calls, inputs.feed_rows(), RUN_TIME),
+        lambda: nightly.run_cycle(store, inputs.feed_rows(), inputs.table("stop_words"), RUN_TIME),
+        lambda: imports.rebuild(store, inputs.feed_rows(), RUN_TIME),
+        lambda: remove_source(store, "Campus CSV"),
+    ):
+        write()
+        anew = index_entries(imports.stored_catalog(store), inputs.analyzer())
+        assert_same_rows(rows_of(indexing.stored_index(store)), rows_of(anew))
+    folders = store.folders(imports.COURSES)
+    assert remove_source(store, "Campus CSV").isEmpty()
+    assert store.folders(imports.COURSES) == folders
+
+
+def test_a_single_listing_comes_with_its_paging_block(small_catalog):
+    def listed(page, page_size):
+        response = answer(small_catalog.store(), page=page, page_size=page_size).first()
+        return [int(row.course_id, 16) for row in response.courses], response.total, response.pages
+
+    assert listed(1, 3) == ([3, 2, 1], 4, 2)
+    assert listed(2, 3) == ([0], 4, 2)
+    assert listed(999_999_999, 999_999_999) == ([], 4, 1)
+    assert listed(1, -3) == ([], 4, None)
 
 
 def test_deep_and_long_pages(spark, tmp_path, nothing_is_small, monkeypatch):
@@ -41,5 +150,5 @@ def test_updating_the_index_equals_building_it_anew(spark, awkward_dir, store):
     expected = rows_of(index_entries(nest(merged), analyzer))
     indexing.build_index(store, courses, analyzer)
     for _ in range(2):
-        indexing.update_index(store, courses, merged, analyzer)
+        indexing.update_index(store, courses, merged)
         assert_same_rows(rows_of(indexing.stored_index(store)), expected)

@@ -37,19 +37,21 @@ def test_a_stopped_run_changes_nothing(spark, store):
     assert ids(Store(spark, store.location).read("table")) == [1]
 
 
-def test_upserts_win_in_order_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
-    expected = {}
-    for step, keys in enumerate([(1, None), (1, 2), (3,), (None, 3)]):
-        rows = spark.createDataFrame([(key, step) for key in keys], "key int, step int")
+def test_upserts_win_in_order_and_never_rewrite_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 3)
+    with store.commit("start") as draft:
+        draft.replace("table", spark.range(1_000).selectExpr("int(id) AS key", "-1 AS step"))
+    whole, expected = store.folders("table").whole, dict.fromkeys(range(1_000), -1)
+    for step, keys in enumerate([(1, None), (1, 2), (3,), (None, 3), (5_000,)] * 4):
+        values = ", ".join(f"({key or 'NULL'}, {step})" for key in keys)
         with store.commit("step") as draft:
-            draft.upsert("table", rows, ["key"])
+            draft.upsert("table", spark.sql(f"VALUES {values} AS t(key, step)"), ["key"])
         expected |= dict.fromkeys(keys, step)
-        assert sorted(map(tuple, store.read("table", ["key"]).collect()), key=str) == sorted(
-            expected.items(), key=str
-        )
-    whole, added = store.folders("table")
-    assert whole and len(added) == 1
+        rows = store.read("table", ["key"]).collect()
+        assert dict(rows) == expected and len(rows) == len(expected)
+    folders = store.folders("table")
+    assert folders.whole == whole and [level for level, _ in folders.upserts] == [2, 2, 0, 0]
+    assert spark.read.parquet(f"{store.location}/*-step/table*").count() < 60
     with pytest.raises(ValueError, match="keys"):
         store.read("table")
 

@@ -4,19 +4,27 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from courseloom.plans.answering import answer
+from courseloom.plans.imports import stored_catalog
 from courseloom.plans.indexing import stored_index
 from courseloom.queries import all_queries
+from courseloom.queries.inputs import Inputs
+from courseloom.search.index import index_entries
 from courseloom.sources import store as store_module
-from courseloom.streaming.imports import quarantined_lines
+from courseloom.sources.tables import stream_table
+from courseloom.streaming.imports import live_catalog, quarantined_lines, start_market_import
+from courseloom.streaming.runner import finish
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, defined_rows, rows_of, write_tables
+from tests.support import assert_same_rows, at, course, defined_rows, rows_of, without, write_tables
 
 YEARS_AGO = 1_500_000_000
 
 STREAMED_TABLES = {
+    "stream_served_catalog": ["header_feed", "positional_feed", "course_submissions"],
     "stream_header_upsert": ["header_feed"],
     "stream_positional_ingest": ["positional_feed"],
     "stream_submission_intake": ["course_submissions"],
@@ -37,6 +45,10 @@ def forget_last_batch(store):
             (commits / name).unlink(missing_ok=True)
 
 
+def feed_record(number, **fields):
+    return {"record_id": number, "delivery_id": number, "received_at": at(), **fields}
+
+
 def lost_connection(*_):
     raise OSError("Connection lost")
 
@@ -67,3 +79,47 @@ def test_a_cut_stopped_and_replayed_stream(spark, awkward_dir, tmp_path, store,
         skipped = defined_rows(data_dir, "quarantine_feed_rows")
         expected = [row for row in skipped if row["feed"] == "campus"]
         assert_same_rows(rows_of(quarantined_lines(store)), expected)
+
+
+def test_the_served_catalog_equals_the_batch_writes(spark, data_dir, store):
+    rows = rows_of(all_queries()["stream_served_catalog"](spark, data_dir, store.location))
+    expected = defined_rows(data_dir, "catalog_after_writes")
+    assert_same_rows(without(rows, "course_id", "terms"), expected)
+    entries = rows_of(index_entries(stored_catalog(store), Inputs(spark, data_dir).analyzer()))
+    assert_same_rows(rows_of(stored_index(store)), entries)
+    listed = sorted((row["course_id"], term) for row in rows for term in row["terms"])
+    assert listed == sorted((entry["course_id"], entry["term"]) for entry in entries)
+
+
+def test_late_rows_overrule_a_submission_that_is_being_served(spark, tmp_path, store):
+    def submitted(title, hours):
+        body = f'{{"title":"{title}","source":{{"name":"Market CSV"}},"accessLink":"x"}}'
+        row = {"submission_id": hours, "submitted_at": at(hours=hours), "body": body}
+        return {"course_submissions": [row]}
+
+    arrivals = {
+        "Later": submitted("Later", 5),
+        "Earlier": submitted("Earlier", 2),
+        "Fed": {"header_feed": [feed_record(1, title="Fed", course_url="x")]},
+    }
+    ids = set()
+    for part, (title, tables) in enumerate(arrivals.items()):
+        data_dir = write_tables(tmp_path / "input", part, **tables)
+        all_queries()["stream_served_catalog"](spark, data_dir, store.location)
+        (found,) = answer(store, "later earlier fed").first().courses
+        assert found.title == title
+        ids.add(found.course_id)
+    assert len(ids) == 1
+
+
+def test_twenty_batches_write_far_less_than_one_catalog(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path / "input", courses=[course(n) for n in range(1_000)])
+    for n in range(1, 21):
+        record = feed_record(n, course_url=f"/course/{n}")
+        write_tables(data_dir, part=n, header_feed=[record])
+    courses = Inputs(spark, data_dir).courses()
+    finish(start_market_import(store, stream_table(spark, data_dir, "header_feed", 1), courses))
+    assert store.has_version("market-import-20")
+    assert live_catalog(store, courses).where("action = 'updated'").count() == 20
+    files = Path(store.location).glob("0*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 40
