@@ -1,8 +1,10 @@
-"""Small NumPy helpers for runs, ragged lists and 64-bit hashes."""
+"""Small NumPy helpers for 64-bit hashes, ranges and sorting."""
 
 import numpy as np
 import pyarrow as pa
 
+from courseloom.operators.segments import list_array, owners_of
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -31,60 +33,17 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by the end of the last."""
-    changes = np.ones(len(values) + 1, bool)
-    changes[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
-
-
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """The bounds of consecutive segments that have these sizes."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def owners_of(bounds: np.ndarray) -> np.ndarray:
-    """For each element, the number of the segment that holds it."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
-def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of all the ranges, one range after another."""
-    bounds = bounds_of(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
-
-
 def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in any of the ranges, whose ends are exclusive."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(opened[:size]) > 0
 
 
-def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each segment along the first axis; zero for an empty one."""
-    kind = np.float64 if values.dtype.kind == "f" else np.int64
-    sums = np.zeros((len(bounds) - 1, *values.shape[1:]), kind)
-    filled = np.diff(bounds) > 0
-    sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=kind)
-    return sums
-
-
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sorting order of keys below 2**31; much faster than a stable argsort."""
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
-def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """The segments as Arrow lists."""
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
-
-
-def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and the bounds of Arrow lists of numbers; a null list is an empty one."""
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes)
-
-
 def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of marked elements; no run crosses a bound."""
     joined = np.zeros(len(marked) + 1, bool)

@@ -23,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.llm import arrays
 from courseloom.llm.documents import annotate
 from courseloom.llm.words import NOT_SPACE, binary_array, byte_class, text_bytes
+from courseloom.operators import segments
 from courseloom.operators.shipping import Batches
 
 # The split pattern that goes with the public byte-level rank files.
@@ -155,13 +155,13 @@ def _encoder(shared: Broadcast, round_trip: bool):
 
 def _query_sized(values: pa.Array, sizes: np.ndarray) -> list[pa.Array]:
     """Cut `values`, which stand for `sizes` rows each, into slices of bounded memory."""
-    bounds = arrays.run_bounds(arrays.bounds_of(sizes)[:-1] // _ROWS_PER_QUERY)
+    bounds = segments.run_bounds(segments.bounds_of(sizes)[:-1] // _ROWS_PER_QUERY)
     return [values[start:end] for start, end in pairwise(bounds)]
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each two bounds."""
-    return arrays.list_array(lists.offsets.to_numpy()[bounds], lists.values)
+    return segments.list_array(lists.offsets.to_numpy()[bounds], lists.values)
 
 
 class _Codec:
@@ -199,9 +199,9 @@ class _Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         decoded = []
         for part in _query_sized(ids, ids.value_lengths().fill_null(0).to_numpy()):
-            values, bounds = arrays.flatten(part)
+            values, bounds = segments.flatten(part)
             rows = {
-                "text": arrays.owners_of(bounds).astype(np.int32),
+                "text": segments.owners_of(bounds).astype(np.int32),
                 "position": np.arange(len(values), dtype=np.int32),
                 "id": values,
             }
@@ -215,7 +215,7 @@ class _Codec:
     def _forget(self) -> None:
         """Know only the words that are tokens themselves; those are never taken apart."""
         self.words = self.tokens
-        self.word_ids = arrays.list_array(np.arange(len(self.tokens) + 1), self.token_ids)
+        self.word_ids = segments.list_array(np.arange(len(self.tokens) + 1), self.token_ids)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words."""
@@ -241,7 +241,7 @@ class _Codec:
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(words)
-        owners, tokens = arrays.owners_of(bounds), self.byte_ids[data]
+        owners, tokens = segments.owners_of(bounds), self.byte_ids[data]
         following = np.roll(tokens, -1)
         following[bounds[1:] - 1] = -1
         rows = {
@@ -252,7 +252,7 @@ class _Codec:
         }
         merged = self._query(MERGE_WORDS, "word_bytes", rows)
         word_bounds = np.searchsorted(merged["word"].to_numpy(), np.arange(len(words) + 1))
-        return arrays.list_array(word_bounds, merged["token"].to_numpy())
+        return segments.list_array(word_bounds, merged["token"].to_numpy())
 
     def _query(self, statement: str, table: str, columns: dict[str, np.ndarray]) -> pa.Table:
         self.database.register(table, pa.table(columns))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from courseloom.llm.arrays import expand_ranges, owners_of, run_bounds
+from courseloom.operators.segments import expand_ranges, owners_of, run_bounds
 
 GROUPS = 128
 FAN_OUT = 8
@@ -55,7 +55,7 @@ def count_vectors(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """Bulk-loaded sort-tile style: by tile and size, then in slabs by the sum of half the counts."""
+    """Bulk-loaded by sorting: by tile and size, then in slabs by the sum of half the counts."""
 
     def __init__(self, points: Boxes) -> None:
         tiles, _, sizes = points.low.T

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from courseloom.llm import arrays
 from courseloom.llm.documents import annotate, stage
 from courseloom.llm.words import ROW_BYTES, Words, binary_array, byte_class, text_bytes
+from courseloom.operators import segments
 
 # After lower-casing A-Z, words are made of ASCII digits and letters and of all other scripts.
 WORD_BYTES = byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
@@ -154,7 +155,7 @@ def _scan(index: dict, rows: pa.RecordBatch) -> list:
         first = np.searchsorted(hashes, probes)
         listed = np.flatnonzero(hashes.take(first, mode="clip") == probes)
         alike = np.searchsorted(hashes, probes[listed], "right") - first[listed]
-        probe, match = np.repeat(listed, alike), arrays.expand_ranges(first[listed], alike)
+        probe, match = np.repeat(listed, alike), segments.expand_ranges(first[listed], alike)
         same = _same_words(numbers, starts[probe], index["numbers"], examples[match], width)
         probe, match = probe[same], match[same]
         hit |= arrays.covered_by(starts[probe], starts[probe] + width, len(words))
@@ -163,7 +164,7 @@ def _scan(index: dict, rows: pa.RecordBatch) -> list:
             item_ids[row].update(index["item_ids"][item] for item in holders)
 
     listed_ids = pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string()))
-    n_hit = arrays.segment_sums(hit, words.bounds)
+    n_hit = segments.segment_sums(hit, words.bounds)
     return [words.counts, n_hit, arrays.marked_ranges(hit, words.bounds), listed_ids]
 
 
@@ -180,5 +181,5 @@ def _cut_spans(rows: pa.RecordBatch) -> list:
     starts, ends = _span_ends(rows["spans"], words)
     byte_ends = (words.byte_starts + words.lengths)[ends - 1]
     kept = ~arrays.covered_by(words.byte_starts[starts], byte_ends, len(data))
-    sizes = arrays.segment_sums(kept, bounds)
-    return [binary_array(data[kept], arrays.bounds_of(sizes)).cast(pa.string())]
+    sizes = segments.segment_sums(kept, bounds)
+    return [binary_array(data[kept], segments.bounds_of(sizes)).cast(pa.string())]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from courseloom.llm.arrays import segment_sums
+from courseloom.operators.segments import segment_sums
 
 _TEMPERATURES = np.geomspace(0.01, 100, 401)
 

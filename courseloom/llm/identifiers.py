@@ -69,7 +69,9 @@ def identifier_spans(docs: DataFrame) -> DataFrame:
     """
     text, match = F.col("text"), F.col("match")
     searches = [
-        F.struct(F.lit(name).alias("kind"), F.when(text.rlike(hint), matches(pattern)).alias("found"))
+        F.struct(
+            F.lit(name).alias("kind"), F.when(text.rlike(hint), matches(pattern)).alias("found")
+        )
         for name, (pattern, hint, _) in KINDS.items()
     ]
     checks = (F.when(F.col("kind") == name, kind.is_valid(match)) for name, kind in KINDS.items())

@@ -28,6 +28,7 @@ from courseloom.llm.count_tree import GROUPS, Boxes, CountTree, count_vectors
 from courseloom.llm.documents import annotate, one_per_id, stage, texts
 from courseloom.llm.repeats import Occurrences, repeated
 from courseloom.llm.words import Words
+from courseloom.operators import segments
 from courseloom.operators.joins import cut_into_tiles, lookup
 from courseloom.operators.ranking import top_k
 from courseloom.operators.shipping import Batches
@@ -75,11 +76,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     hashes = words.hashes()
     sizes = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
-    bounds = arrays.bounds_of(sizes)
+    bounds = segments.bounds_of(sizes)
     padded = np.zeros(bounds[-1], np.uint64)
-    padded[arrays.expand_ranges(bounds[:-1], words.counts)] = hashes
+    padded[segments.expand_ranges(bounds[:-1], words.counts)] = hashes
     windows = np.maximum(sizes - width + 1, 0)
-    shingles = arrays.window_hashes(padded, width)[arrays.expand_ranges(bounds[:-1], windows)]
+    shingles = arrays.window_hashes(padded, width)[segments.expand_ranges(bounds[:-1], windows)]
     owners = np.repeat(np.arange(len(texts), dtype=np.uint64), windows)
     (shingles, owners), _ = packets.distinct(np.stack([shingles, owners]))
     return shingles, owners.view(np.int64)
@@ -102,7 +103,7 @@ def _equal_sets(corpus: DataFrame, width: int) -> DataFrame:
 
 
 def _linkable_sets(corpus: DataFrame, members: DataFrame, width: int, least: Fraction) -> DataFrame:
-    """Each distinct set that shares enough to have a link: its shared `shingles` and their `counts`.
+    """Each distinct set that shares enough for a link: its shared `shingles` and their `counts`.
 
     A shingle that no other document has is in no intersection, and counts only in n_shingles.
     """
@@ -113,7 +114,7 @@ def _linkable_sets(corpus: DataFrame, members: DataFrame, width: int, least: Fra
 
     def with_counts(batches: Batches) -> Batches:
         for rows in batches:
-            counts = count_vectors(*arrays.flatten(rows["shingles"]))
+            counts = count_vectors(*segments.flatten(rows["shingles"]))
             yield rows.append_column("counts", pa.array(map(bytes, counts), pa.binary()))
 
     shared = repeated(corpus, keys, 1, packets.shard_count(corpus)).toDF("doc_id", "shingles")
@@ -241,4 +242,4 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
         links = named.drop(end).withColumnRenamed("class_id", end)
     roots = smallest_reachable(links).withColumnRenamed("node", "class_id")
     rooted = lookup(classes, roots, "class_id", "left")
-    return stage(rooted.select("doc_id", F.coalesce("root", "class_id").alias("class_id")), "classes")
+    return stage(rooted.selectExpr("doc_id", "coalesce(root, class_id) AS class_id"), "classes")

@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from courseloom.llm import arrays, packets
 from courseloom.llm.documents import one_per_id, stage, texts
 from courseloom.llm.words import Words, text_slices
+from courseloom.operators import segments
 from courseloom.operators.shipping import Batches
 
 # The most frequent words get short codes, which compress well; any other word's code is its hash.
 # This bounds the broadcast, at 20 bytes a word, and has no effect on any probability.
 MAX_FREQUENT_WORDS = 1 << 20
 
-# What a count gives up when Good-Turing does not apply to it, so that every context frees something.
+# What a count gives up where Good-Turing does not apply, so that every context frees something.
 RELIABLE_DISCOUNT = 0.01
 FALLBACK_DISCOUNT = 0.5
 
@@ -49,7 +50,8 @@ def good_turing_discounts(grams_with_count: dict[int, int], max_count: int) -> n
         reliable = (max_count + 1) * sizes[-1] / sizes[0]
         kept = ((counts + 1) * sizes[1:] / (counts * sizes[:-1]) - reliable) / (1 - reliable)
     usable = (kept > 1e-6) & (kept < 1 - 1e-6) & (reliable < 1)
-    return np.array([0, *np.where(usable, counts * (1 - kept), FALLBACK_DISCOUNT), RELIABLE_DISCOUNT])
+    discounts = np.where(usable, counts * (1 - kept), FALLBACK_DISCOUNT)
+    return np.array([0, *discounts, RELIABLE_DISCOUNT])
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,9 @@ class Summary:
         if len(hashes):
             at = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
             distinct = np.where(hashes[at] == distinct, short_codes[at], distinct)
-        bounds = arrays.bounds_of(words.counts + self.order)
+        bounds = segments.bounds_of(words.counts + self.order)
         codes = np.full(bounds[-1], _BEGIN, np.uint64)
-        codes[arrays.expand_ranges(bounds[:-1] + self.order - 1, words.counts)] = distinct[places]
+        codes[segments.expand_ranges(bounds[:-1] + self.order - 1, words.counts)] = distinct[places]
         codes[bounds[1:] - 1] = _END
         return codes, bounds
 
@@ -108,7 +110,8 @@ class KatzModel:
         blocks = stage(texts(docs).mapInArrow(partial(_blocks, self.summary), schema), "blocks")
         questions = blocks.mapInArrow(partial(_ask, self.summary), packets.PACKETS)
         asked = questions.groupBy("shard").cogroup(self.tables.groupBy("shard"))
-        answers = stage(asked.applyInArrow(partial(_answer, self.summary), packets.PACKETS), "grams")
+        answers = asked.applyInArrow(partial(_answer, self.summary), packets.PACKETS)
+        answers = stage(answers, "answers")
         answered = blocks.groupBy("shard").cogroup(answers.groupBy("shard"))
         return answered.applyInArrow(partial(_score_block, self.summary), _SCORES)
 
@@ -172,7 +175,8 @@ def _count(corpus: DataFrame, summary: Summary, lengths: range) -> DataFrame:
                 grams, places = _grams(codes, length)
                 counts = np.bincount(places).astype(np.uint64)
                 entries = np.vstack([grams, counts]).compress(grams[0] != _BEGIN, axis=1)
-                yield from packets.scatter(entries, summary.homes(entries[:-1]), length).to_batches()
+                homes = summary.homes(entries[:-1])
+                yield from packets.scatter(entries, homes, length).to_batches()
 
     def add_up(key: tuple, shard: pa.Table) -> pa.Table:
         parts = []
@@ -273,7 +277,8 @@ def _backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
         parts = []
         for length in lengths:
             entries = packets.gather(tables, length + 2, -length)
-            contexts, (freed, covered) = sums_by_context(entries[:-2], *entries[-2:].view(np.float64))
+            sums = entries[-2:].view(np.float64)
+            contexts, (freed, covered) = sums_by_context(entries[:-2], *sums)
             spare = freed / _counts(summary, tables, contexts)
             needed = 1 - covered / _counts(summary, tables, contexts[:-1])
             parts.append(_table_row(key, -length, contexts, np.log10(spare / needed)))
@@ -295,8 +300,8 @@ def _blocks(summary: Summary, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "shard": pa.array([task << 32 | number], pa.int64()),
-                "doc_ids": arrays.list_array(whole, rows["doc_id"]),
-                "sizes": arrays.list_array(whole, np.diff(bounds)),
+                "doc_ids": segments.list_array(whole, rows["doc_id"]),
+                "sizes": segments.list_array(whole, np.diff(bounds)),
                 "codes": pa.array([packets.pack(np.stack([np.zeros_like(codes), codes]))]),
             }
         )
@@ -329,7 +334,7 @@ def _answer(summary: Summary, questions: pa.Table, tables: pa.Table) -> pa.Table
 
 def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:
     codes = packets.unpack(block["codes"][0].as_py())[1]
-    bounds = arrays.bounds_of(block["sizes"][0].values.to_numpy())
+    bounds = segments.bounds_of(block["sizes"][0].values.to_numpy())
     counts, backoffs = {0: np.full(len(codes), summary.tokens)}, {0: np.zeros(len(codes))}
     for length in range(1, summary.order + 1):
         grams, places = _grams(codes, length)
@@ -351,7 +356,7 @@ def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Tab
         return result
 
     tokens = np.flatnonzero(codes != _BEGIN)
-    per_text = partial(arrays.segment_sums, bounds=np.searchsorted(tokens, bounds))
+    per_text = partial(segments.segment_sums, bounds=np.searchsorted(tokens, bounds))
     word_counts = counts[1][tokens]
     add_one = (word_counts + 1) / (summary.tokens + summary.vocabulary + 1)
     return pa.table(

@@ -18,6 +18,7 @@ from courseloom.llm import arrays
 from courseloom.llm.documents import annotate, bounded_sample, one_per_id, texts
 from courseloom.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from courseloom.llm.words import text_slices
+from courseloom.operators import segments
 from courseloom.operators.shipping import Batches
 
 UNDETERMINED = "und"
@@ -53,7 +54,8 @@ class LanguageModel:
         gives an empty result.
         """
         names = pa.array([*self.languages, UNDETERMINED])
-        shared = docs.sparkSession.sparkContext.broadcast((self.idf, self.weights / self.temperature))
+        calibrated = self.weights / self.temperature
+        shared = docs.sparkSession.sparkContext.broadcast((self.idf, calibrated))
 
         def classify(rows: pa.RecordBatch) -> list:
             idf, weights = shared.value
@@ -62,10 +64,12 @@ class LanguageModel:
                 chances = softmax(tf_idf(count_grams(rows["text"]), idf).logits(weights))
                 letters = pc.match_substring_regex(rows["text"], r"\pL").fill_null(False)
                 known = letters.to_numpy(zero_copy_only=False)
-                best[known], score[known] = chances.argmax(axis=1)[known], chances.max(axis=1)[known]
+                best[known] = chances[known].argmax(axis=1)
+                score[known] = chances[known].max(axis=1)
             return [names.take(best), score]
 
-        return annotate(docs, lambda: classify, "lang_pred string, score double", carry, _SLICE_BYTES)
+        schema = "lang_pred string, score double"
+        return annotate(docs, lambda: classify, schema, carry, _SLICE_BYTES)
 
 
 def fit_languages(
@@ -83,7 +87,7 @@ def fit_languages(
 
     def vectors(rows: pa.RecordBatch) -> list[pa.Array]:
         found = tf_idf(count_grams(rows["text"]), idf)
-        return [arrays.list_array(found.bounds, field) for field in (found.slots, found.values)]
+        return [segments.list_array(found.bounds, field) for field in (found.slots, found.values)]
 
     drawn = bounded_sample(labelled.select("doc_id", "lang"), "lang", max_training_rows, True)
     sampled = labelled.join(F.broadcast(drawn), "doc_id", "left_semi")
@@ -93,8 +97,8 @@ def fit_languages(
     if not len(languages):
         return LanguageModel((), idf, np.zeros((0, SLOTS), np.float32), 1.0)
 
-    slots, bounds = arrays.flatten(sample["slots"].combine_chunks())
-    rows = SparseRows(slots, arrays.flatten(sample["values"].combine_chunks())[0], bounds)
+    slots, bounds = segments.flatten(sample["slots"].combine_chunks())
+    rows = SparseRows(slots, segments.flatten(sample["values"].combine_chunks())[0], bounds)
     order = np.argsort(arrays.combine(sample["doc_id"].to_numpy().view(np.uint64), 1))
     every = slice(CALIBRATION_STRIDE - 1, None, CALIBRATION_STRIDE)
     held = np.concatenate([order[labels[order] == label][every] for label in range(len(languages))])
@@ -116,7 +120,7 @@ def count_grams(texts: pa.Array) -> SparseRows:
         within = owners[: len(hashes)] == owners[extra:]
         keys.append((owners[extra:] | hashes >> (32 - SLOT_BITS))[within])
     ordered = np.sort(np.concatenate(keys))
-    runs = arrays.run_bounds(ordered)
+    runs = segments.run_bounds(ordered)
     found = ordered[runs[:-1]]
     slots = (found & (SLOTS - 1)).astype(np.int32)
     return SparseRows(slots, np.diff(runs), np.searchsorted(found, firsts))
@@ -125,7 +129,7 @@ def count_grams(texts: pa.Array) -> SparseRows:
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Damped counts times inverse document frequencies, scaled to unit length."""
     values = (1 + np.log(counts.values.astype(np.float32))) * idf[counts.slots]
-    lengths = np.sqrt(arrays.segment_sums(values**2, counts.bounds)).astype(np.float32)
+    lengths = np.sqrt(segments.segment_sums(values**2, counts.bounds)).astype(np.float32)
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.bounds)))
 
 

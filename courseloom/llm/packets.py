@@ -16,7 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.llm.arrays import combine, run_bounds, stable_order
+from courseloom.llm.arrays import combine, stable_order
+from courseloom.operators.segments import run_bounds
 from courseloom.operators.shipping import Batches
 
 # `part` tells kinds of entries apart, and `sender` is where an answer has to go.

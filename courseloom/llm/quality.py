@@ -17,6 +17,7 @@ from courseloom.llm import arrays
 from courseloom.llm.additive_model import AdditiveModel, fit_additive_model
 from courseloom.llm.documents import annotate, bounded_sample, one_per_id, stage, texts
 from courseloom.llm.words import Words, byte_class, text_bytes
+from courseloom.operators import segments
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -78,7 +79,7 @@ def fit_quality(
 
     def signal_lists(rows: pa.RecordBatch) -> list[pa.Array]:
         bounds = np.arange(rows.num_rows + 1) * len(SIGNALS)
-        return [arrays.list_array(bounds, measure_signals(rows["text"]).ravel())]
+        return [segments.list_array(bounds, measure_signals(rows["text"]).ravel())]
 
     verdicts = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int") > 0).alias("good"))
     signals = annotate(one_per_id(texts(docs)), lambda: signal_lists, "signals array<double>")
@@ -89,9 +90,9 @@ def fit_quality(
 
 
 def measure_signals(texts: pa.Array) -> np.ndarray:
-    """A row of SIGNALS for each text. All but the logarithms are shares of bytes, words or lines."""
+    """A row of SIGNALS per text. All but the logarithms are shares of bytes, words or lines."""
     data, bounds = text_bytes(texts)
-    tallies = np.bincount(arrays.owners_of(bounds) << 8 | data, minlength=len(texts) << 8)
+    tallies = np.bincount(segments.owners_of(bounds) << 8 | data, minlength=len(texts) << 8)
     tallies, sizes = tallies.reshape(-1, 256), np.maximum(np.diff(bounds), 1)
     found = {name: tallies[:, held].sum(axis=1) / sizes for name, held in _BYTE_CLASSES.items()}
 
@@ -99,9 +100,9 @@ def measure_signals(texts: pa.Array) -> np.ndarray:
     hashes, lengths, counts = words.hashes(), words.lengths, np.maximum(words.counts, 1)
     starts, owners = words.window_starts(2)
     found["log_words"] = np.log1p(words.counts)
-    found["log_word_length"] = np.log1p(arrays.segment_sums(lengths, words.bounds) / counts)
-    found["short_words"] = arrays.segment_sums(lengths <= 3, words.bounds) / counts
-    found["long_words"] = arrays.segment_sums(lengths >= 16, words.bounds) / counts
+    found["log_word_length"] = np.log1p(segments.segment_sums(lengths, words.bounds) / counts)
+    found["short_words"] = segments.segment_sums(lengths <= 3, words.bounds) / counts
+    found["long_words"] = segments.segment_sums(lengths >= 16, words.bounds) / counts
     stutters = owners[hashes[starts] == hashes[starts + 1]]
     found["stutters"] = np.bincount(stutters, minlength=len(texts)) / counts
     found["repeated_words"], found["top_word"] = _repetition(words, hashes, 1)
@@ -112,15 +113,16 @@ def measure_signals(texts: pa.Array) -> np.ndarray:
     finished = byte_class(b'.!?"')[data[lines.byte_starts + lines.lengths - 1]]
     line_counts = np.maximum(lines.counts, 1)
     found["repeated_lines"], _ = _repetition(lines, lines.hashes(), 1)
-    found["finished_lines"] = arrays.segment_sums(finished, lines.bounds) / line_counts
+    found["finished_lines"] = segments.segment_sums(finished, lines.bounds) / line_counts
     return np.column_stack([found[name] for name in SIGNALS])
 
 
 def _repetition(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the share of its windows that repeat an earlier one, and that of the commonest."""
     starts, owners = words.window_starts(width)
-    keys = np.sort(owners.astype(np.uint64) << 44 | arrays.window_hashes(hashes, width)[starts] >> 20)
-    runs = arrays.run_bounds(keys)
+    contents = arrays.window_hashes(hashes, width)[starts]
+    keys = np.sort(owners.astype(np.uint64) << 44 | contents >> 20)
+    runs = segments.run_bounds(keys)
     holders, sizes = owners[runs[:-1]], np.diff(runs)
     commonest = np.zeros(len(words.counts), np.int64)
     np.maximum.at(commonest, holders, sizes)

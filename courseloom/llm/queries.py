@@ -79,8 +79,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(described, ",")
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
 
     return sanitise(read(spark, data_dir)).select(
         "doc_id",

@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from courseloom.llm.arrays import combine, run_bounds
+from courseloom.llm.arrays import combine
+from courseloom.operators.segments import run_bounds
 
 _OUTSIDE = 1 << 30
 

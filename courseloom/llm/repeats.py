@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from courseloom.llm import packets
-from courseloom.llm.arrays import combine, list_array, run_bounds
+from courseloom.llm.arrays import combine
 from courseloom.llm.words import text_slices
+from courseloom.operators.segments import list_array, run_bounds
 from courseloom.operators.shipping import Batches
 
 _UNDECIDED, _REPEATED = 0, 1

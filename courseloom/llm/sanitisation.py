@@ -8,7 +8,7 @@ measured against the entity's own information content:
 
 It is 0 for a term that says nothing and 1 for a term that occurs only with the entity. All
 probabilities are shares of the documents of the whole corpus. The entities are the identifiers that
-`identifiers` finds, and a term is with an entity if it stands within `reach` characters of it, which
+`identifiers` finds. A term is with an entity if it stands within `reach` characters of it, which
 keeps the pairs linear in the mentions.
 """
 
@@ -30,7 +30,7 @@ _SPANS = "array<struct<kind: string, start: long, end: long, mask: string, hidde
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3, reach: int = 100
+    docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 1, reach: int = 100
 ) -> DataFrame:
     """Mask identifiers, and the terms that disclose `max_disclosure` or more of one.
 
@@ -64,7 +64,8 @@ def _revealing_words(
 ) -> DataFrame:
     mentions = stage(_supported_mentions(found, min_support), "mentions")
     mentioning = suspects.join(mentions, "doc_id", "left_semi")
-    located = identifiers.locate(mentioning.select("doc_id", identifiers.matches(_TERM).alias("found")))
+    terms = identifiers.matches(_TERM).alias("found")
+    located = identifiers.locate(mentioning.select("doc_id", terms))
     words = stage(located.select("doc_id", F.lower("match").alias("word"), "start", "end"), "words")
     context = stage(_context(mentions, words, reach), "context")
 

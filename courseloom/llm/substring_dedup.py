@@ -20,6 +20,7 @@ from courseloom.llm.packets import shard_count
 from courseloom.llm.recompression import window_anchors
 from courseloom.llm.repeats import Occurrences, repeated
 from courseloom.llm.words import Words
+from courseloom.operators import segments
 
 _RESULT = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
@@ -51,7 +52,7 @@ def _anchors(width: int, rows: pa.RecordBatch) -> Occurrences:
     words = Words.of(rows["text"])
     names, anchors = window_anchors(words.hashes(), width)
     starts, owners = words.window_starts(width)
-    stretches = arrays.run_bounds(anchors[starts])
+    stretches = segments.run_bounds(anchors[starts])
     starts, owners = starts[stretches[:-1]], owners[stretches[:-1]]
     values = (starts - words.bounds[owners]) << 32 | np.diff(stretches)
     return Occurrences([names[anchors[starts]]], rows["doc_id"].to_numpy()[owners], values)
@@ -60,10 +61,10 @@ def _anchors(width: int, rows: pa.RecordBatch) -> Occurrences:
 def _windows(width: int, rows: pa.RecordBatch) -> Occurrences:
     """The fingerprint and the start of each window in the suspected stretches."""
     words = Words.of(rows["text"])
-    stretches, bounds = arrays.flatten(rows["repeats"])
+    stretches, bounds = segments.flatten(rows["repeats"])
     sizes = stretches & 0xFFFFFFFF
-    starts = arrays.expand_ranges(stretches >> 32, sizes)
-    owners = np.repeat(arrays.owners_of(bounds), sizes)
+    starts = segments.expand_ranges(stretches >> 32, sizes)
+    owners = np.repeat(segments.owners_of(bounds), sizes)
     hashes, places = words.hashes(), words.bounds[owners] + starts
     keys = [arrays.window_hashes(arrays.combine(hashes, seed), width)[places] for seed in (1, 2)]
     return Occurrences(keys, rows["doc_id"].to_numpy()[owners], starts)
@@ -71,12 +72,12 @@ def _windows(width: int, rows: pa.RecordBatch) -> Occurrences:
 
 def _cut(width: int, rows: pa.RecordBatch) -> list:
     words = Words.of(rows["text"])
-    starts, bounds = arrays.flatten(rows["repeats"])
-    places = words.bounds[arrays.owners_of(bounds)] + starts
+    starts, bounds = segments.flatten(rows["repeats"])
+    places = words.bounds[segments.owners_of(bounds)] + starts
     removed = arrays.covered_by(places, places + width, len(words))
-    n_removed = arrays.segment_sums(removed, words.bounds)
-    kept = arrays.list_array(
-        arrays.bounds_of(words.counts - n_removed), words.values.filter(~removed)
+    n_removed = segments.segment_sums(removed, words.bounds)
+    kept = segments.list_array(
+        segments.bounds_of(words.counts - n_removed), words.values.filter(~removed)
     )
     text = pc.binary_join(kept, b" ").cast(pa.string())
     return [text, words.counts, n_removed, arrays.marked_ranges(removed, words.bounds)]

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from courseloom.llm.arrays import bounds_of, expand_ranges, marked_runs, run_bounds
+from courseloom.llm.arrays import marked_runs
+from courseloom.operators.segments import bounds_of, expand_ranges, run_bounds
 from courseloom.operators.shipping import Batches
 
 # Counted for every row, so that a slice of empty texts has a bounded number of rows too.
