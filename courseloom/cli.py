@@ -284,6 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument = add("query", _query)
     argument("name", choices=sorted(all_queries()))
     argument("data_dir")
+    argument("--store", help="where to keep the query's tables, if it takes a location")
     argument = add("stream", _stream)
     argument("name", choices=[name for name in all_queries() if name.startswith("stream_")])
     argument("data_dir")
