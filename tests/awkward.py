@@ -45,6 +45,7 @@ SEARCHES = [
     *["cafe", "CAFÉ\u3000-한글", "한글", "εισαγωγη", "カイト", "courses", "c++", '"a b" data', "absent"],
     *["common1 -common1", ' "Data" ', '"common1"-common4', " ", "???", "", "", None, None, None],
 ]
+MISSPELT = ["topic", "Topic0wrd1 -comon", '"comon1" comon1 -comon1', "ΕΙΣΑΓΏ 한"]
 NUMBERS = ["1", "2", " 2 ", "3", "07", "0", "-0", "-1", "2.5", "x", "2\n", "", None, None]
 NUMBERS += ["60", "999999999", "1000000000"]
 
@@ -59,7 +60,10 @@ def awkward_tables():
         "positional_feed": _lines(pick),
         "sync_requests": _twice(pick, [_sync(pick, number) for number in range(40)]),
         "course_submissions": _twice(pick, _submissions(pick)),
-        "browse_requests": _twice(pick, [_browse(pick, number) for number in range(300)]),
+        "browse_requests": [
+            *_twice(pick, [_browse(pick, number) for number in range(300)]),
+            *({"request_id": n, "requested_at": at(), "q": q} for n, q in enumerate(MISSPELT, 300)),
+        ],
         "course_requests": _twice(pick, [_lookup(pick, number) for number in range(200)]),
         "stored_neighbours": _lists(pick),
         "allowed_labels": [
