@@ -11,7 +11,11 @@ from courseloom.llm.words import text_slices
 from courseloom.operators.shipping import Batches
 from courseloom.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _SAMPLE_RESOLUTION = 1 << 40
 
 
@@ -83,9 +87,11 @@ def bounded_sample(rows: DataFrame, stratum: str, max_rows: int, balanced: bool)
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` to a shared scratch table, and free the shuffle files that led to it."""
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {setting: conf.get(setting) for setting in _STAGE_SETTINGS}
     try:
+        for setting, value in _STAGE_SETTINGS.items():
+            conf.set(setting, value)
         return materialize(rows, name)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for setting, value in before.items():
+            conf.set(setting, value)

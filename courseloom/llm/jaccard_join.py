@@ -118,8 +118,9 @@ def _linkable_sets(corpus: DataFrame, members: DataFrame, width: int, least: Fra
             yield rows.append_column("counts", pa.array(map(bytes, counts), pa.binary()))
 
     shared = repeated(corpus, keys, 1, packets.shard_count(corpus)).toDF("doc_id", "shingles")
+    # A broadcast would put both Python steps into one task, which then needs two workers.
     linkable = (
-        shared.join(members.where("doc_id = first_id"), "doc_id")
+        shared.join(members.where("doc_id = first_id").hint("merge"), "doc_id")
         .where(F.size("shingles") >= _least_overlap(least))
         .select("doc_id", "n_shingles", "shingles")
     )

@@ -30,7 +30,7 @@ MAX_TRAINING_ROWS = 8_000
 # One in so many sampled rows is kept out of the fit, to set the temperature.
 CALIBRATION_STRIDE = 5
 
-# A slice has at most 4,096 rows, so that a row number and a slot fit into 32 bits.
+# A slice has fewer than 8,192 rows, so that a row number and a slot fit into 32 bits.
 _SLICE_BYTES = 256 << 10
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)

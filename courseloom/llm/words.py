@@ -25,11 +25,12 @@ def byte_class(members: Iterable[int]) -> np.ndarray:
 NOT_SPACE = ~byte_class(b" \t\n\v\f\r")
 
 
-def text_slices(batches: Batches, max_bytes: int) -> Batches:
-    """Cut batches between rows into slices of `max_bytes` of text, plus at most one more text."""
+def text_slices(batches: Batches, slice_bytes: int) -> Batches:
+    """Cut batches between rows into even slices of about `slice_bytes`; no text is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
-        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
+        bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
+        slices = max(round(bounds[-1] / slice_bytes), 1)
+        for start, end in pairwise(run_bounds(bounds[:-1] * slices // max(bounds[-1], 1))):
             yield batch.slice(start, end - start)
 
 
