@@ -53,13 +53,7 @@ def near_duplicate_classes(
     own included. Rows without an id are left out, rows that share one count once, other columns
     are ignored, and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    corpus = one_per_id(texts(docs))
-    members = stage(_equal_sets(corpus, shingle_words), "members")
-    sets = stage(_linkable_sets(corpus, members, shingle_words, least), "shingle-sets")
-
+    members, sets, least = _prepare(docs, threshold, shingle_words)
     classes = sets.select("doc_id", F.col("doc_id").alias("class_id"))
     seeds = _candidates(*_seed_cells(sets), sets, least, tile_rows, one_each=True)
     classes = _merged(classes, _verified(seeds, sets, least))
@@ -71,6 +65,33 @@ def near_duplicate_classes(
     return placed.select("doc_id", "n_shingles", component)
 
 
+def jaccard_links(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different shingle sets, and the members of each set.
+
+    A link is src, dst (the smaller) and jaccard. A set goes by its `first_id`, which the members
+    table gives for every doc_id, so copies are never paired. A family of distinct near copies has
+    quadratically many links; `near_duplicate_classes`, whose rules apply here, needs few of them.
+    """
+    members, sets, least = _prepare(docs, threshold, shingle_words)
+    singles = sets.select("doc_id", F.col("doc_id").alias("class_id"))
+    candidates = _candidates(*_prefix_cells(sets, singles, least), sets, least, tile_rows)
+    return _verified(candidates, sets, least), members
+
+
+def _prepare(
+    docs: DataFrame, threshold: float, width: int
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """All documents by their sets, the sets that may have a link, and the exact threshold."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    corpus = one_per_id(texts(docs))
+    members = stage(_equal_sets(corpus, width), "members")
+    return members, stage(_linkable_sets(corpus, members, width, least), "shingle-sets"), least
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, in order of the texts, and the text of each."""
     words = Words.of(pc.ascii_lower(texts))
@@ -225,19 +246,19 @@ def _search_tiles(entries: pa.Table, least: Fraction, one_each: bool) -> pa.Tabl
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose true similarity is `least` or more."""
+    """The pairs whose true `jaccard` similarity is `least` or more."""
     sides = sets.select("doc_id", "n_shingles", "shingles")
     both = lookup(pairs, sides.toDF("dst", "dst_size", "dst_shingles"), "dst", shard_rows=TILE_ROWS)
     both = both.join(sides.toDF("src", "src_size", "src_shingles"), "src")
     overlap = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
     sizes = F.col("src_size") + F.col("dst_size")
     reached = overlap * (least.numerator + least.denominator) >= sizes * least.numerator
-    return both.where(reached).select("src", "dst")
+    return both.where(reached).select("src", "dst", (overlap / (sizes - overlap)).alias("jaccard"))
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The `class_id` of each doc_id once the linked classes are one."""
-    links = stage(links, "verified")
+    links = stage(links.drop("jaccard"), "verified")
     for end in ("dst", "src"):
         named = links.join(classes.toDF(end, "class_id"), end)
         links = named.drop(end).withColumnRenamed("class_id", end)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.llm import arrays, packets
@@ -96,6 +96,27 @@ class KatzModel:
     summary: Summary
     tables: DataFrame
 
+    def save(self, path: str) -> None:
+        """Write the model into a new folder; until then its tables are scratch tables."""
+        hashes, codes, counts = self.summary.frequent.value
+        fields = vars(self.summary) | {
+            "frequent": [hashes.view(np.int64), codes.astype(np.int64), counts],
+            "discounts": list(self.summary.discounts),
+        }
+        self.tables.write.parquet(f"{path}/tables")
+        summary = self.tables.sparkSession.createDataFrame(pa.Table.from_pylist([fields]))
+        summary.write.parquet(f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """The model that `save` wrote to `path`."""
+        fields = spark.read.parquet(f"{path}/summary").first().asDict()
+        hashes, codes, counts = (np.array(part, np.int64) for part in fields["frequent"])
+        frequent = hashes.view(np.uint64), codes.astype(np.uint32), counts
+        fields["frequent"] = spark.sparkContext.broadcast(frequent)
+        fields["discounts"] = tuple(map(np.array, fields["discounts"]))
+        return cls(Summary(**fields), spark.read.parquet(f"{path}/tables"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row: its words, lower-cased from A-Z, and then one end token.
 

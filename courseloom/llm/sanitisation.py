@@ -26,7 +26,7 @@ SPAN_KINDS = (*identifiers.KINDS, GENERALISED, REMOVED)
 GENERAL_LETTERS = 3
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_SPANS = "array<struct<kind: string, start: long, end: long, mask: string, hidden_to: long>>"
+_CHUNK = 512
 
 
 def sanitise(
@@ -154,16 +154,27 @@ def _apply_masks(corpus: DataFrame, spans: DataFrame) -> DataFrame:
         return F.coalesce(F.get("spans", number - 1)["hidden_to"], F.lit(0))
 
     def up_to_mask(span: Column, number: Column) -> Column:
-        resume = resumes_before(number)
-        return F.concat(F.substr("text", resume + 1, span.start - resume), span.mask)
+        return F.concat(_between(resumes_before(number), span.start), span.mask)
 
     def shown(span: Column) -> Column:
         return F.struct(*(span[field].alias(field) for field in ("kind", "start", "end")))
 
-    rest = F.substr("text", resumes_before(F.size("spans")) + 1)
-    text = F.concat(F.array_join(F.transform("spans", up_to_mask), ""), rest)
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    rest = _between(resumes_before(F.size("spans")), F.length("text"))
+    masked = F.concat(F.array_join(F.transform("spans", up_to_mask), ""), rest)
     return (
         corpus.join(listed, "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-        .select("doc_id", text.alias("text"), F.transform("spans", shown).alias("spans"))
+        .withColumn("chunks", F.when(F.isnotnull("spans"), chunks))
+        .select(
+            "doc_id",
+            F.nvl2("spans", masked, "text").alias("text"),
+            F.coalesce(F.transform("spans", shown), F.array()).alias("spans"),
+        )
     )
+
+
+def _between(start: Column, end: Column) -> Column:
+    """That part of the text, from its `chunks`; `substr` would walk from its start each time."""
+    numbers = F.sequence(*(F.floor(place / _CHUNK).cast("int") for place in (start, end)))
+    nearby = F.array_join(F.transform(numbers, lambda number: F.get("chunks", number)), "")
+    return F.substr(nearby, start % _CHUNK + 1, end - start)

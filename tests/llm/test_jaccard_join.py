@@ -10,7 +10,7 @@ import pytest
 from courseloom.llm import jaccard_join
 from courseloom.llm.components import smallest_reachable
 from courseloom.llm.count_tree import GROUPS, Boxes, CountTree
-from courseloom.llm.jaccard_join import near_duplicate_classes
+from courseloom.llm.jaccard_join import jaccard_links, near_duplicate_classes
 from tests.llm.support import (
     ascii_lower,
     by_doc,
@@ -67,6 +67,19 @@ def test_classes_equal_brute_force(spark, nothing_is_small, monkeypatch, seed_ce
     assert_same_rows(rows_of(near_duplicate_classes(documents(spark, rows), tile_rows=5)), expected)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    line = [f"step{n}" for n in range(100)]
+    rows = [(n, " ".join(line[n % 12 : n % 12 + 39])) for n in range(24)]
+    links, members = jaccard_links(documents(spark, rows), tile_rows=4)
+    assert {row.doc_id: row.first_id for row in members.collect()} == {n: n % 12 for n in range(24)}
+    expected = [
+        {"src": later, "dst": n, "jaccard": (35 - later + n) / (35 + later - n)}
+        for n, later in combinations(range(12), 2)
+        if later - n <= 5
+    ]
+    assert_same_rows(rows_of(links), expected)
+
+
 def test_a_family_of_near_copies_takes_linear_work(spark, monkeypatch):
     verify, verified = jaccard_join._verified, []
 

@@ -10,6 +10,7 @@ from courseloom.llm import packets
 from courseloom.llm.katz import (
     FALLBACK_DISCOUNT,
     RELIABLE_DISCOUNT,
+    KatzModel,
     fit_katz,
     good_turing_discounts,
 )
@@ -95,6 +96,14 @@ def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     assert row == {"doc_id": 1, "n_tokens": 3, "n_known": 0, "base_score": 0, "score": 0}
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 60)) for n in range(20)])
+    model = fit_katz(docs.where("doc_id < 15"), order=2)
+    model.save(str(tmp_path / "model"))
+    loaded = KatzModel.load(spark, str(tmp_path / "model"))
+    assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())
+
+
 def test_held_out_texts_are_likelier_than_under_word_frequencies(spark, sample_dir):
     rows = rows_of(language_model_scores(spark, sample_dir))
     held_out = [row for row in rows if row["held_out"]]

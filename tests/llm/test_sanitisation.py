@@ -63,6 +63,7 @@ def test_telling_words_are_generalised_or_removed(spark):
     texts = [f"The Zyxwick harbourmaster {n}: ann@example.com {filler}ZYXWICK" for n in range(3)]
     texts += [f"The hard part {n} {filler}" for n in range(40)]
     texts += ["Call +1 555 010 0199 for Quibble", "é +424242424242 overlaps"]
+    texts += ["\U0001f600 bo@example.org " * 20_000]
     result = by_doc(sanitise(documents(spark, list(enumerate(texts))), min_support=3))
     assert result[0]["text"] == f"The [REMOVED] har* 0: [EMAIL] {filler}[REMOVED]"
     first_spans = [("removed", 4, 11), ("generalised", 12, 25), ("email", 29, 44)]
@@ -70,6 +71,7 @@ def test_telling_words_are_generalised_or_removed(spark):
     assert all(result[n]["text"] == texts[n] for n in range(3, 43))
     assert result[43]["text"] == "Call [PHONE] for Quibble"
     assert result[44]["text"] == "é [PHONE][CARD] overlaps"
+    assert result[45]["text"] == "\U0001f600 [EMAIL] " * 20_000
 
 
 def revealing_spans(texts):
