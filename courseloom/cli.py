@@ -7,11 +7,13 @@ from dataclasses import asdict, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.analytics.facets import filter_choices
 from courseloom.analytics.stats import catalog_counts, ranked_stats
 from courseloom.ingest.feeds import FEEDS, union_feeds
 from courseloom.ingest.header import CsvFiles
+from courseloom.operators.joins import matching
 from courseloom.plans import imports, indexing, nightly, publishing, recommendations
 from courseloom.plans.answering import answer
 from courseloom.plans.removal import remove_source
@@ -161,7 +163,8 @@ def _search(spark: SparkSession, args: Arguments) -> DataFrame:
 def _course(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show one course, or why there is none."""
     request = one_row(spark, request_id=0, route="detail", course_id=args.id)
-    return course_details(request, _catalog(spark, args)).drop("request_id")
+    courses = _catalog(spark, args).where(F.col("course_id") == args.id.lower())
+    return course_details(request, courses).drop("request_id")
 
 
 def _similar(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -170,7 +173,9 @@ def _similar(spark: SparkSession, args: Arguments) -> DataFrame:
     request = one_row(
         spark, request_id=0, route="similar", course_id=args.id, list_limit=args.limit
     )
-    lists, courses = recommendations.stored_lists(store), imports.stored_catalog(store)
+    lists = recommendations.stored_lists(store).where(F.col("course_id") == args.id)
+    listed = lists.select(F.explode("similar_ids").alias("course_id"))
+    courses = matching(imports.stored_catalog(store), listed, imports.ID)
     return served_neighbours(request, lists, courses).drop("request_id").orderBy("position")
 
 

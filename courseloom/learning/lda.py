@@ -1,23 +1,19 @@
 """Latent Dirichlet allocation, fitted by smoothed expectation maximisation (Asuncion et al., 2009).
 
-Every term and every text takes part in every pass. The topics are a table with one row of counts
-per term, which is never collected or broadcast. Texts are dealt into blocks; in each pass a block
-is joined to the rows of its own terms, infers its texts' mixtures, and sends back new counts.
+Every term and every text takes part in every pass: each block of texts infers their mixtures from
+the topics' counts of its terms, and sends back new counts.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators import segments
-from courseloom.operators.joins import attach
+from courseloom.operators.segments import segment_sums
 from courseloom.operators.shipping import ship_with_tasks
-from courseloom.operators.sizing import spread
-from courseloom.sources.scratch import materialize, materialize_measured
+from courseloom.operators.term_blocks import TERM_SUMS, Block, TermBlocks, matrix_rows
 
 ship_with_tasks(__name__)
 
@@ -25,89 +21,60 @@ PASSES = 10
 MIXTURE_STEPS = 15
 MIXTURE_PRIOR = 0.05
 TERM_PRIOR = 0.01
-BLOCK_ENTRIES = 100_000
 
 # Each topic starts from one text. They are picked, far from each other, among so many per topic.
 CANDIDATES_PER_SEED = 10
 
-_COUNTS = "term string, counts array<double>"
-_MIXTURES = "course_id string, mixture array<double>"
 
-
-def fit_lda(texts: DataFrame, vocabulary: int, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def fit_lda(vectors: DataFrame, vocabulary: int, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each `term` with its `weights` in the k topics, and each `course_id` with its `mixture`.
 
-    `texts` is a written table of course_id, vector and tfs, over `vocabulary` terms in all.
+    `vectors` are those of `Features`, over `vocabulary` terms in all.
     """
-    entries = texts.agg(F.sum(F.size("tfs"))).first()[0] or 0
-    blocks = max(entries // BLOCK_ENTRIES, texts.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("course_id"), F.lit(blocks)).alias("block")
-    dealt = texts.select(block, "course_id", "vector.terms", "tfs")
-    needed = dealt.select("block", F.explode("terms").alias("term"))
-    needed = materialize(needed.distinct(), "block-terms")
-    sums = F.array(*(F.sum(F.get("counts", topic)) for topic in range(k))).alias("counts")
-
-    new_counts = _seed_counts(texts, k, seed)
+    texts = vectors.selectExpr("course_id", "vector.*", "tfs AS values")
+    blocks = TermBlocks.deal(texts, "course_id", k)
+    new_counts = _seed_counts(blocks.texts, k, seed)
     for _ in range(PASSES + 1):
-        counts, totals = materialize_measured(new_counts.groupBy("term").agg(sums), "topics", sums)
-        sizes = [(total or 0) + TERM_PRIOR * vocabulary for total in totals]
-        own_counts = spread(attach(needed, counts, "term"), "block").groupBy("block")
-        by_block = spread(dealt, "block").groupBy("block").cogroup(own_counts)
-        new_counts = by_block.applyInArrow(partial(_block_counts, sizes), _COUNTS)
-
-    weights = F.zip_with("counts", F.lit(sizes), lambda count, size: (count + TERM_PRIOR) / size)
-    mixtures = by_block.applyInArrow(partial(_block_mixtures, sizes), _MIXTURES)
+        counts, tokens = blocks.add_up(new_counts, power=1)
+        sizes = (tokens + TERM_PRIOR * vocabulary).tolist()
+        new_counts = blocks.apply(counts, partial(_counts, sizes), TERM_SUMS)
+
+    weights = F.zip_with("sums", F.lit(sizes), lambda count, size: (count + TERM_PRIOR) / size)
+    schema = "course_id string, mixture array<double>"
+    mixtures = blocks.apply(counts, partial(_mixtures, sizes), schema)
     return counts.select("term", weights.alias("weights")), mixtures
 
 
 def _seed_counts(texts: DataFrame, k: int, seed: int) -> DataFrame:
     """The terms of k texts, each counted for its own topic."""
     drawn = texts.orderBy(F.xxhash64("course_id", F.lit(seed))).take(CANDIDATES_PER_SEED * k)
-    vectors = [dict(zip(*row.vector)) for row in drawn]
+    vectors = [dict(zip(row.terms, row.weights)) for row in drawn]
     closeness, rows = np.zeros(len(drawn)), []
-    for topic in range(min(k, len(drawn))):
+    for topic in np.eye(k)[: len(drawn)]:
         chosen = closeness.argmin()
         own = vectors[chosen]
         closeness += [sum(own.get(term, 0) * other[term] for term in other) for other in vectors]
         closeness[chosen] = np.inf
-        rows += zip(own, np.outer(drawn[chosen].tfs, np.eye(k)[topic]).tolist())
-    return texts.sparkSession.createDataFrame(rows, _COUNTS)
-
+        rows += zip(own, np.outer(drawn[chosen]["values"], topic).tolist())
+    return texts.sparkSession.createDataFrame(rows, TERM_SUMS)
 
-def _block_counts(sizes: list[float], texts: pa.Table, counts: pa.Table) -> pa.Table:
-    terms, _, shares = _infer(sizes, texts, counts)
-    sums = np.column_stack([np.bincount(terms.indices, share) for share in shares.T])
-    return pa.table({"term": terms.dictionary, "counts": _as_lists(sums)})
 
+def _counts(sizes: list[float], block: Block) -> pa.Table:
+    return block.sums_by_term(_infer(sizes, block)[1])
 
-def _block_mixtures(sizes: list[float], texts: pa.Table, counts: pa.Table) -> pa.Table:
-    _, mixtures, _ = _infer(sizes, texts, counts)
-    return pa.table({"course_id": texts["course_id"], "mixture": _as_lists(mixtures)})
 
+def _mixtures(sizes: list[float], block: Block) -> pa.Table:
+    mixtures = matrix_rows(_infer(sizes, block)[0])
+    return pa.table({"course_id": block.texts["course_id"], "mixture": mixtures})
 
-def _infer(
-    sizes: list[float], texts: pa.Table, counts: pa.Table
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The entries' coded terms, the texts' mixtures, and each entry's tokens by topic.
 
-    `sizes` are the smoothed numbers of tokens in the topics.
-    """
-    k = len(sizes)
-    terms = texts["terms"].combine_chunks().flatten().dictionary_encode()
-    tfs, bounds = segments.flatten(texts["tfs"].combine_chunks())
-    known = np.zeros((len(terms.dictionary), k))
-    places = pc.index_in(counts["term"], terms.dictionary).to_numpy()
-    known[places] = segments.flatten(counts["counts"].combine_chunks())[0].reshape(-1, k)
-    likelihoods = ((known + TERM_PRIOR) / sizes)[terms.indices.to_numpy()]
-
-    mixtures = np.ones((texts.num_rows, k))
+def _infer(sizes: list[float], block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' mixtures and each entry's tokens by topic, given the topics' smoothed `sizes`."""
+    likelihoods = (block.model + TERM_PRIOR) / sizes
+    mixtures = np.ones((block.texts.num_rows, len(sizes)))
     for _ in range(MIXTURE_STEPS):
-        shares = np.repeat(mixtures, np.diff(bounds), axis=0)
+        shares = np.repeat(mixtures, np.diff(block.bounds), axis=0)
         shares *= likelihoods
-        shares *= (tfs / shares.sum(axis=1))[:, None]
-        mixtures = segments.segment_sums(shares, bounds) + MIXTURE_PRIOR
-    return terms, mixtures / mixtures.sum(axis=1, keepdims=True), shares
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return segments.list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+        shares *= (block.values / shares.sum(axis=1))[:, None]
+        mixtures = segment_sums(shares, block.bounds) + MIXTURE_PRIOR
+    return mixtures / mixtures.sum(axis=1, keepdims=True), shares

@@ -51,8 +51,7 @@ class TopicModel:
     @classmethod
     def fit(cls, features: Features, k: int = TOPICS, seed: int = 42) -> "TopicModel":
         """Latent Dirichlet allocation over all terms of all comparable courses."""
-        texts = materialize(features.vectors.select("course_id", "vector", "tfs"), "texts")
-        weights, mixtures = fit_lda(texts, features.vocabulary.terms.count(), k, seed)
+        weights, mixtures = fit_lda(features.vectors, features.vocabulary.terms.count(), k, seed)
         by_topic = weights.selectExpr("term", "posexplode(weights) AS (topic_no, weight)")
         topics = (
             top_k(by_topic, ["topic_no"], [F.desc("weight"), "term"], LEADING_TERMS)

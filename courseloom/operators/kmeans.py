@@ -1,107 +1,69 @@
-"""Spherical k-means for sparse unit vectors.
+"""Spherical k-means for sparse unit vectors, with centres over all of their terms.
 
-Terms are hashed into a fixed number of slots, so the centres have a fixed size however large the
-vocabulary grows. Seeds are chosen by hash and sums are taken in integers, so the clusters do not
-depend on how the rows are ordered or partitioned, as they would with MLlib's sampled seeds.
+Seeds are chosen by hash and sums are taken in whole numbers, so the clusters do not depend on how
+the rows are ordered or partitioned, as they would with MLlib's sampled seeds.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.shipping import Batches, ship_with_tasks
-from courseloom.sources.scratch import materialize_counted
+from courseloom.operators.segments import segment_sums
+from courseloom.operators.shipping import ship_with_tasks
+from courseloom.operators.term_blocks import TERM_SUMS, Block, TermBlocks
 
 ship_with_tasks(__name__)
 
-SLOTS = 1 << 16
 MAX_ITERATIONS = 20
 
-# The search ends when fewer than this share of the vectors change cluster.
-SETTLED_SHARE = 0.05
+# The search ends when an iteration raises the mean cosine to the centres by less than this share.
+SETTLED_GAIN = 0.01
 
-_FIXED_POINT = 1 << 20
+_FIXED_POINT = 1 << 16
 
 
 def spherical_kmeans(vectors: DataFrame, id_column: str, k: int) -> DataFrame:
     """The `cluster_no`, from 0 to k - 1, of each id's `vector`. Equal vectors share a cluster."""
-    points, size = materialize_counted(_as_points(vectors, id_column), "points")
-    lots = points.select("lot").distinct().orderBy("lot").limit(k)
-    seeds = points.join(F.broadcast(lots), "lot").drop(id_column).distinct().orderBy("lot").take(k)
-    sums = np.zeros((SLOTS, k))
-    for cluster, seed in enumerate(seeds):
-        np.add.at(sums[:, cluster], seed.slots, seed.weights)
-
-    previous, centres = np.zeros((SLOTS, k), np.float32), _unit_columns(sums)
-    for _ in range(MAX_ITERATIONS):
-        sums, moved = _reassign(points, centres, previous)
-        previous, centres = centres, _unit_columns(sums)
-        if moved <= SETTLED_SHARE * size:
-            break
-    labels = partial(_labels, shared=points.sparkSession.sparkContext.broadcast(centres))
-    return points.mapInArrow(labels, points.selectExpr(id_column, "lot AS cluster_no").schema)
-
-
-def _as_points(vectors: DataFrame, id_column: str) -> DataFrame:
-    entries = "filter(arrays_zip(vector.terms, vector.weights), entry -> entry.weights > 0)"
-    return vectors.selectExpr(
+    points = vectors.selectExpr(
         id_column,
-        f"transform({entries}, entry -> int(pmod(xxhash64(entry.terms), {SLOTS}))) AS slots",
-        f"transform({entries}, entry -> int(rint(entry.weights * {_FIXED_POINT}))) AS weights",
-    ).withColumn("lot", F.xxhash64("slots", "weights"))
+        "vector.terms",
+        f"transform(vector.weights, weight -> rint(weight * {_FIXED_POINT})) AS values",
+    )
+    lot = F.expr("xxhash64(filter(arrays_zip(terms, values), entry -> entry.values > 0))")
+    blocks = TermBlocks.deal(points.withColumn("lot", lot), id_column, k)
+
+    lots = blocks.texts.select("lot").distinct().orderBy("lot").limit(k)
+    seeds = blocks.texts.join(F.broadcast(lots), "lot").dropDuplicates(["lot"]).orderBy("lot")
+    entries = [
+        entry
+        for seed, own in zip(seeds.take(k), np.eye(k))
+        for entry in zip(seed.terms, np.outer(seed["values"], own).tolist())
+    ]
+    sums, closeness = vectors.sparkSession.createDataFrame(entries, TERM_SUMS), 0
+    for _ in range(MAX_ITERATIONS + 1):
+        centres, squares = blocks.add_up(sums, power=2)
+        lengths = np.maximum(np.sqrt(squares), 1)
+        if lengths.sum() < (1 + SETTLED_GAIN) * closeness:
+            break
+        sums, closeness = blocks.apply(centres, partial(_sums, lengths), TERM_SUMS), lengths.sum()
+    schema = f"{id_column} {dict(points.dtypes)[id_column]}, cluster_no long"
+    return blocks.apply(centres, partial(_labels, lengths), schema)
 
 
-def _unit_columns(sums: np.ndarray) -> np.ndarray:
-    return (sums / np.maximum(np.linalg.norm(sums, axis=0), 1)).astype(np.float32)
+def _sums(lengths: np.ndarray, block: Block) -> pa.Table:
+    clusters = np.repeat(_nearest(lengths, block), np.diff(block.bounds))
+    return block.sums_by_term(np.eye(len(lengths))[clusters] * block.values[:, None])
 
 
-def _reassign(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """Each cluster's sum under `centres`, and how many points `previous` had put elsewhere."""
-    shared = points.sparkSession.sparkContext.broadcast((centres, previous))
-    partials = points.select("slots", "weights", "lot").mapInArrow(
-        partial(_partial_sums, shared=shared), "cell long, total long"
-    )
-    merged = partials.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    shared.unpersist()
-    totals = np.zeros(centres.size + 1)
-    totals[merged["cell"].to_numpy()] = merged["total"].to_numpy()
-    return totals[:-1].reshape(centres.shape), int(totals[-1])
-
-
-def _partial_sums(batches: Batches, shared: Broadcast) -> Batches:
-    """One task's sums, in a cell per slot and cluster. A last cell counts the moves."""
-    centres, previous = shared.value
-    totals = np.zeros(centres.size + 1, np.int64)
-    for points in batches:
-        clusters = _nearest(points, centres)
-        owners, slots, weights = _entries(points)
-        np.add.at(totals, slots * centres.shape[1] + clusters[owners], weights.astype(np.int64))
-        totals[-1] += np.count_nonzero(clusters != _nearest(points, previous))
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"cell": used, "total": totals[used]})
-
-
-def _labels(batches: Batches, shared: Broadcast) -> Batches:
-    for points in batches:
-        yield points.select([0]).append_column("cluster_no", _nearest(points, shared.value))
-
-
-def _nearest(points: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-    """Each point's closest centre; its lot decides if it shares no slot with any."""
-    owners, slots, weights = _entries(points)
-    scores = np.array(
-        [np.bincount(owners, centre[slots] * weights, len(points)) for centre in centres.T]
-    )
-    by_lot = points["lot"].to_numpy() % centres.shape[1]
-    return np.where(scores.max(axis=0) > 0, scores.argmax(axis=0), by_lot)
+def _labels(lengths: np.ndarray, block: Block) -> pa.Table:
+    return block.texts.select([0]).append_column("cluster_no", [_nearest(lengths, block)])
 
 
-def _entries(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    owners = points["slots"].value_parent_indices().to_numpy()
-    return owners, points["slots"].flatten().to_numpy(), points["weights"].flatten().to_numpy()
+def _nearest(lengths: np.ndarray, block: Block) -> np.ndarray:
+    """Each point's closest centre; its lot decides if it shares no term with any."""
+    scores = segment_sums(block.model * block.values[:, None], block.bounds) / lengths
+    by_lot = block.texts["lot"].to_numpy() % len(lengths)
+    return np.where(scores.max(axis=1) > 0, scores.argmax(axis=1), by_lot)

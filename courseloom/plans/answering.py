@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from courseloom.operators.joins import matching
 from courseloom.plans import indexing
-from courseloom.plans.imports import stored_catalog
+from courseloom.plans.imports import ID, stored_catalog
 from courseloom.plans.publishing import publish
 from courseloom.search.matching import SearchableCatalog
 from courseloom.search.results import search_ranking
@@ -34,7 +35,8 @@ def answer(
         return newest_response(courses, page or 1, page_size or PAGE_SIZE)
     sent = dict.fromkeys(FILTERS, "") | filters | {"page": str(page), "page_limit": str(page_size)}
     request = one_row(store.spark, request_id=0, q=text, **sent)
-    return search_ranking(request, searchable_catalog(store)).responses(courses).drop("request_id")
+    ranking = search_ranking(request, searchable_catalog(store))
+    return ranking.responses(matching(courses, ranking.ranked, ID)).drop("request_id")
 
 
 def answer_all(store: Store, requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
