@@ -31,6 +31,8 @@ def repeated(
 
     A block of documents sends a key to its shard at most twice. Further occurrences are known to
     be repeats and travel by their document, so a key in a third of the documents is not hot.
+    Documents are taken in the order of their ids, so a task that is run again after the loss of an
+    executor sends every occurrence the way it went before.
     """
 
     def by_document(reports: np.ndarray) -> pa.Table:
@@ -46,9 +48,7 @@ def repeated(
             order = np.argsort(keys[0])
             fields = [field for field in (*keys, *others) if field is not None]
             entries = np.stack([field.view(np.uint64)[order] for field in fields])
-            again = (entries[:key_size, 1:] == entries[:key_size, :-1]).all(axis=0)
-            known = np.zeros(len(order), bool)
-            known[2:] = again[1:] & again[:-1]
+            known = _between_first_and_last(entries[:key_size], order)
             yield from by_document(reports_of(entries, known)).to_batches()
             entries = entries.compress(~known, axis=1)
             homes = packets.shard_of(entries[0], shards)
@@ -70,9 +70,19 @@ def repeated(
         return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "repeats": lists})
 
     return (
-        docs.mapInArrow(send, packets.PACKETS)
+        docs.sortWithinPartitions("doc_id")
+        .mapInArrow(send, packets.PACKETS)
         .groupBy("shard")
         .applyInArrow(decide, packets.PACKETS)
         .groupBy("shard")
         .applyInArrow(list_by_document, "doc_id long, repeats array<long>")
     )
+
+
+def _between_first_and_last(keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Which of the sorted `keys` are neither the first nor the last of their kind by position."""
+    opens = np.ones(len(positions), bool)
+    opens[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    starts, kinds = np.flatnonzero(opens), np.cumsum(opens) - 1
+    first, last = (end.reduceat(positions, starts)[kinds] for end in (np.minimum, np.maximum))
+    return (first < positions) & (positions < last)
