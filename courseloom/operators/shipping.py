@@ -15,3 +15,7 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need only NumPy and Arrow, and not an installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A module that is sent as a whole takes along its import of this function.
+ship_with_tasks(__name__)
