@@ -35,9 +35,10 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     A small batch's values of the last key also become a filter, by which Parquet skips the pages
     of a sorted table that hold none of them. A large batch is worth a scan.
     """
-    values = batch.select(keys[-1]).distinct().take(MAX_PUSHED_VALUES + 1)
+    # Arrow, unlike collect(), gives instants with their zone, which no clock change can confuse.
+    values = batch.select(keys[-1]).distinct().limit(MAX_PUSHED_VALUES + 1).toArrow().column(0)
     if len(values) <= MAX_PUSHED_VALUES:
-        table = table.where(F.col(keys[-1]).isin([row[0] for row in values]))
+        table = table.where(F.col(keys[-1]).isin(values.to_pylist()))
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
