@@ -14,7 +14,8 @@ from courseloom.llm.queries import bpe_round_trip, multilingual_vocabulary
 from tests.llm.support import documents, odd_rows, sha256
 from tests.support import assert_same_rows, rows_of, table_rows
 
-TRICKY = " \n\t\x85\xa0 　\x1c'stlI1٣.!é́世\U0001f600"
+SPACES = " \n\t\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x1c"
+TRICKY = SPACES + "'stlI1٣.!é\N{COMBINING ACUTE ACCENT}世\U0001f600"
 
 
 @pytest.fixture(scope="module")
