@@ -67,6 +67,10 @@ class Summary:
     unknown_probability: float = 1.0
     discounts: tuple[np.ndarray, ...] = ()
 
+    @property
+    def route(self) -> packets.Route:
+        return packets.Route(self.shards)
+
     def discount(self, length: int, counts: np.ndarray) -> np.ndarray:
         return self.discounts[length - 1].take(counts, mode="clip")
 
@@ -129,10 +133,12 @@ class KatzModel:
         """
         schema = "shard long, doc_ids array<long>, sizes array<long>, codes binary"
         blocks = stage(texts(docs).mapInArrow(partial(_blocks, self.summary), schema), "blocks")
-        questions = blocks.mapInArrow(partial(_ask, self.summary), packets.PACKETS)
+        route = self.summary.route
+        questions = route.deliver(blocks.mapInArrow(partial(_ask, self.summary), packets.PACKETS))
         asked = questions.groupBy("shard").cogroup(self.tables.groupBy("shard"))
-        answers = asked.applyInArrow(partial(_answer, self.summary), packets.PACKETS)
-        answers = stage(answers, "answers")
+        way_back = packets.Route(blocks.count())
+        answers = asked.applyInArrow(partial(_answer, self.summary, way_back), packets.PACKETS)
+        answers = stage(way_back.deliver(answers), "answers")
         answered = blocks.groupBy("shard").cogroup(answers.groupBy("shard"))
         return answered.applyInArrow(partial(_score_block, self.summary), _SCORES)
 
@@ -197,7 +203,7 @@ def _count(corpus: DataFrame, summary: Summary, lengths: range) -> DataFrame:
                 counts = np.bincount(places).astype(np.uint64)
                 entries = np.vstack([grams, counts]).compress(grams[0] != _BEGIN, axis=1)
                 homes = summary.homes(entries[:-1])
-                yield from packets.scatter(entries, homes, length).to_batches()
+                yield from summary.route.send(entries, homes, length).to_batches()
 
     def add_up(key: tuple, shard: pa.Table) -> pa.Table:
         parts = []
@@ -208,13 +214,13 @@ def _count(corpus: DataFrame, summary: Summary, lengths: range) -> DataFrame:
             parts.append(_table_row(key, length, grams, counts))
         return pa.concat_tables(parts)
 
-    partial_counts = corpus.mapInArrow(count_blocks, packets.PACKETS)
+    partial_counts = summary.route.deliver(corpus.mapInArrow(count_blocks, packets.PACKETS))
     return stage(partial_counts.groupBy("shard").applyInArrow(add_up, packets.PACKETS), "counts")
 
 
 def _table_row(key: tuple, part: int, grams: np.ndarray, values: np.ndarray) -> pa.Table:
     entries = np.vstack([grams, values.view(np.uint64)]).take(np.argsort(grams[0]), axis=1)
-    return packets.packet_rows([key[0].as_py()], part, 0, [packets.pack(entries)])
+    return packets.packet_rows([key[0].as_py()], part, [packets.pack(entries)])
 
 
 def _spectrum(counts: DataFrame) -> list:
@@ -291,7 +297,7 @@ def _backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
             covered = shorter - summary.discount(length, shorter)
             contexts, sums = sums_by_context(entries[1:-1], freed, covered)
             entries = np.vstack([contexts, sums.view(np.uint64)]).take(np.argsort(contexts[0]), 1)
-            parts.append(packets.scatter(entries, summary.homes(entries[:length]), -length))
+            parts.append(summary.route.send(entries, summary.homes(entries[:length]), -length))
         return pa.concat_tables(parts)
 
     def weights(key: tuple, tables: pa.Table) -> pa.Table:
@@ -308,7 +314,7 @@ def _backoff_weights(counts: DataFrame, summary: Summary) -> DataFrame:
     if not lengths:
         return counts.limit(0)
     sums = counts.groupBy("shard").applyInArrow(partial_sums, packets.PACKETS)
-    with_counts = sums.union(counts.where(F.col("part") < summary.order))
+    with_counts = summary.route.deliver(sums).union(counts.where(F.col("part") < summary.order))
     return stage(with_counts.groupBy("shard").applyInArrow(weights, packets.PACKETS), "backoffs")
 
 
@@ -329,27 +335,29 @@ def _blocks(summary: Summary, batches: Batches) -> Batches:
 
 
 def _ask(summary: Summary, batches: Batches) -> Batches:
+    """A question is a gram, its number and its block. Numbers go by shard, to compress well."""
     for block in packets.each_row(batches):
         codes = packets.unpack(block["codes"])[1]
         for length in range(1, summary.order + 1):
             grams, _ = _grams(codes, length)
-            questions = packets.scatter(grams, summary.homes(grams), length, block["shard"])
-            yield from questions.to_batches()
-
-
-def _answer(summary: Summary, questions: pa.Table, tables: pa.Table) -> pa.Table:
-    """To each packet of grams, one with their backoff weights and counts in the same order."""
-    answers = [packets.packet_rows([], 0, 0, [])]
-    for length in np.unique(questions["part"].to_numpy()).tolist():
-        asked = packets.of_part(questions, length)
-        lots = [packets.unpack(packet) for packet in asked["packet"].to_pylist()]
-        grams = np.hstack(lots)
+            homes = summary.homes(grams)
+            numbers = np.empty(len(homes), np.uint64)
+            numbers[arrays.stable_order(homes)] = np.arange(len(homes))
+            questions = np.vstack([grams, numbers, np.full_like(numbers, block["shard"])])
+            yield from summary.route.send(questions, homes, length).to_batches()
+
+
+def _answer(
+    summary: Summary, way_back: packets.Route, questions: pa.Table, tables: pa.Table
+) -> pa.Table:
+    """Send each question's block the question's number, and the gram's backoff weight and count."""
+    answers = []
+    for length in range(1, summary.order + 1):
+        asked = packets.gather(questions, length + 2, length)
+        grams, (numbers, blocks) = asked[:length], asked[length:]
         counts = _counts(summary, tables, grams).view(np.uint64)
-        found = np.stack([_stored(tables, -length, grams), counts])
-        cuts = np.cumsum([lot.shape[1] for lot in lots])[:-1]
-        replies = [packets.pack(reply) for reply in np.hsplit(found, cuts)]
-        shard = asked["shard"][0].as_py()
-        answers.append(packets.packet_rows(asked["sender"].to_numpy(), length, shard, replies))
+        found = np.stack([numbers, _stored(tables, -length, grams), counts])
+        answers.append(way_back.send(found, blocks.view(np.int64), length))
     return pa.concat_tables(answers)
 
 
@@ -360,7 +368,8 @@ def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Tab
     for length in range(1, summary.order + 1):
         grams, places = _grams(codes, length)
         found = np.empty((2, grams.shape[1]), np.uint64)
-        found[:, arrays.stable_order(summary.homes(grams))] = packets.gather(answers, 2, length)
+        replies = packets.gather(answers, 3, length)
+        found[:, arrays.stable_order(summary.homes(grams))[replies[0]]] = replies[1:]
         backoffs[length] = found[0].view(np.float64)[places]
         counts[length] = found[1].view(np.int64)[places]
 

@@ -3,11 +3,17 @@
 A Spark row per token would cost several times the size of the corpus in shuffle files. So a task
 puts all its entries for one shard into a single compressed value, a packet, and Spark groups the
 packets by shard. Entries are the columns of a matrix of unsigned 64-bit numbers.
+
+The shards grow in number with the corpus, and a block that wrote to millions of them would be back
+at one row per entry. So a `Route` partitions in passes of bounded fan-out, like a radix sort.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, groupby, pairwise
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +26,83 @@ from courseloom.llm.arrays import combine, stable_order
 from courseloom.operators.segments import run_bounds
 from courseloom.operators.shipping import Batches
 
-# `part` tells kinds of entries apart, and `sender` is where an answer has to go.
-PACKETS = "shard long, part long, sender long, packet binary"
+# `part` tells kinds of entries apart.
+PACKETS = "shard long, part long, packet binary"
 
 # The text that a task takes in at once, and the text whose entries make up one shard.
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 6 << 20
 
+# The packets that a block is split into. One pass serves 30 GB of text, and two serve 150 TB.
+MAX_FAN_OUT = 5_000
+
+_RELAYED_AT_ONCE = 500_000
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to about so many `shards`, which may have any numbers.
+
+    Tasks `send` their entries, and `deliver` takes the resulting rows the rest of the way. If the
+    shards are too many for one pass, entries go to relays first. Each relay serves a range of the
+    shards, and pools the packets of many blocks before it splits them further.
+    """
+
+    shards: int
+
+    @property
+    def relays(self) -> list[int]:
+        """The number of relays after each pass but the last."""
+        passes = next(passes for passes in count(1) if MAX_FAN_OUT**passes >= self.shards)
+        fan_out = ceil(self.shards ** (1 / passes))
+        return [fan_out**done for done in range(1, passes)]
+
+    def send(self, entries: np.ndarray, shards: np.ndarray, part: int = 0) -> pa.Table:
+        """Rows of the schema PACKETS that start each entry on the way to its shard."""
+        return _pass_on(entries, shards, part, self.relays)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The `sent` entries in packets for their own shards, in no particular order."""
+        for done, relays in enumerate(self.relays, 1):
+            # Lanes split a relay's work. They go by task, so a retried task fills the same ones.
+            lane = F.spark_partition_id() % ceil(self.shards / relays)
+            sent = (
+                sent.withColumn("lane", lane)
+                .repartition("shard", "lane")
+                .sortWithinPartitions("shard", "part")
+                .mapInArrow(partial(_relay, self.relays[done:]), PACKETS)
+            )
+        return sent
+
+
+def _pass_on(entries: np.ndarray, shards: np.ndarray, part: int, ahead: list[int]) -> pa.Table:
+    """Packets for the next of the relays `ahead`, with the shard as a last field, or for shards."""
+    if not ahead:
+        return scatter(entries, shards, part)
+    address = shards.view(np.uint64)
+    return scatter(np.vstack([entries, address]), shard_of(combine(address, 1), ahead[0]), part)
+
+
+def _relay(ahead: list[int], batches: Batches) -> Batches:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (_, part), arrived in groupby(rows, itemgetter("shard", "part")):
+        for pool in _pooled(unpack(row["packet"]) for row in arrived):
+            entries = pool.take(np.argsort(pool[0]), axis=1)
+            yield from _pass_on(entries[:-1], entries[-1].view(np.int64), part, ahead).to_batches()
+
+
+def _pooled(lots: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Put small lots of entries together, in bounded memory."""
+    pool, size = [], 0
+    for lot in lots:
+        pool.append(lot)
+        size += lot.shape[1]
+        if size >= _RELAYED_AT_ONCE:
+            yield np.hstack(pool)
+            pool, size = [], 0
+    if pool:
+        yield np.hstack(pool)
+
 
 def shard_count(docs: DataFrame) -> int:
     """Enough shards to keep each one small, and at least one per shuffle partition."""
@@ -53,36 +129,33 @@ def unpack(packet: bytes) -> np.ndarray:
     return entries
 
 
-def packet_rows(shards: Iterable[int], part: int, sender: int, packets: list[bytes]) -> pa.Table:
+def packet_rows(shards: Iterable[int], part: int, packets: list[bytes]) -> pa.Table:
     """Rows of the schema PACKETS."""
     return pa.table(
         {
             "shard": pa.array(shards, pa.int64()),
             "part": np.full(len(packets), part, np.int64),
-            "sender": np.full(len(packets), sender, np.int64),
             "packet": pa.array(packets, pa.binary()),
         }
     )
 
 
-def scatter(entries: np.ndarray, shards: np.ndarray, part: int = 0, sender: int = 0) -> pa.Table:
+def scatter(entries: np.ndarray, shards: np.ndarray, part: int = 0) -> pa.Table:
     """One packet for each shard that gets entries. They keep their order within it."""
     order = stable_order(shards)
     bounds = run_bounds(shards[order])
     packets = [pack(entries.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
-    return packet_rows(shards[order[bounds[:-1]]], part, sender, packets)
+    return packet_rows(shards[order[bounds[:-1]]], part, packets)
 
 
-def of_part(packets: pa.Table, part: int) -> pa.Table:
-    """The packets of one part, ordered by sender."""
-    rows = np.flatnonzero(packets["part"].to_numpy() == part)
-    return packets.take(rows[np.argsort(packets["sender"].to_numpy()[rows], kind="stable")])
+def of_part(packets: pa.Table, part: int) -> list[bytes]:
+    """The packets of one part."""
+    return packets["packet"].filter(pc.equal(packets["part"], part)).to_pylist()
 
 
 def gather(packets: pa.Table, fields: int, part: int = 0) -> np.ndarray:
-    """The entries, of so many fields, in all packets of one part, ordered by sender."""
-    found = map(unpack, of_part(packets, part)["packet"].to_pylist())
-    return np.hstack([np.empty((fields, 0), np.uint64), *found])
+    """The entries, of so many fields, in all packets of one part."""
+    return np.hstack([np.empty((fields, 0), np.uint64), *map(unpack, of_part(packets, part))])
 
 
 def entry_hashes(entries: np.ndarray) -> np.ndarray:

@@ -34,9 +34,10 @@ def repeated(
     Documents are taken in the order of their ids, so a task that is run again after the loss of an
     executor sends every occurrence the way it went before.
     """
+    route = packets.Route(shards)
 
     def by_document(reports: np.ndarray) -> pa.Table:
-        return packets.scatter(reports, packets.shard_of(combine(reports[1], 1), shards), _REPEATED)
+        return route.send(reports, packets.shard_of(combine(reports[1], 1), shards), _REPEATED)
 
     def reports_of(entries: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         value = key_size + 1 if len(entries) > key_size + 1 else 0
@@ -52,11 +53,11 @@ def repeated(
             yield from by_document(reports_of(entries, known)).to_batches()
             entries = entries.compress(~known, axis=1)
             homes = packets.shard_of(entries[0], shards)
-            yield from packets.scatter(entries, homes, _UNDECIDED).to_batches()
+            yield from route.send(entries, homes, _UNDECIDED).to_batches()
 
     def decide(shard: pa.Table) -> pa.Table:
         reports = [packets.gather(shard, 2, _REPEATED)]
-        if undecided := packets.of_part(shard, _UNDECIDED)["packet"].to_pylist():
+        if undecided := packets.of_part(shard, _UNDECIDED):
             entries = np.hstack([packets.unpack(packet) for packet in undecided])
             _, places = packets.distinct(entries[:key_size])
             reports.append(reports_of(entries, np.bincount(places)[places] > 1))
@@ -69,14 +70,10 @@ def repeated(
         lists = list_array(bounds, values[order])
         return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "repeats": lists})
 
-    return (
-        docs.sortWithinPartitions("doc_id")
-        .mapInArrow(send, packets.PACKETS)
-        .groupBy("shard")
-        .applyInArrow(decide, packets.PACKETS)
-        .groupBy("shard")
-        .applyInArrow(list_by_document, "doc_id long, repeats array<long>")
-    )
+    sent = docs.sortWithinPartitions("doc_id").mapInArrow(send, packets.PACKETS)
+    decided = route.deliver(sent).groupBy("shard").applyInArrow(decide, packets.PACKETS)
+    reported = route.deliver(decided).groupBy("shard")
+    return reported.applyInArrow(list_by_document, "doc_id long, repeats array<long>")
 
 
 def _between_first_and_last(keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
