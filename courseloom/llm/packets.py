@@ -112,23 +112,41 @@ def shard_count(docs: DataFrame) -> int:
 
 def pack(entries: np.ndarray) -> bytes:
     """Compress entries byte plane by byte plane; best if their first field is sorted."""
-    fields = np.array(entries, "<u8", order="C")
+    return _pack_between(np.array(entries, "<u8", order="C"), np.array([0, entries.shape[1]]))[0]
+
+
+def _pack_between(fields: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A packet of the entries between each two bounds. Overwrites their first field.
+
+    A packet holds the number of fields, a bit for each byte plane that is in use, and those planes.
+    """
+    firsts = fields[0, bounds[1:-1]]
     fields[0, 1:] = np.diff(fields[0])
-    planes = fields.view(np.uint8).reshape(*fields.shape, 8).transpose(0, 2, 1)
-    return bytes([len(fields)]) + zstandard.compress(planes.tobytes(), 1)
+    fields[0, bounds[1:-1]] = firsts
+    used = _planes(np.bitwise_or.reduce(fields, axis=1, keepdims=True))[:, :, 0] > 0
+    used[0, 0] = True
+    planes, header = _planes(fields)[used], bytes([len(fields), *np.packbits(used)])
+    compress = zstandard.ZstdCompressor(1).compress
+    return [header + compress(planes[:, start:end].tobytes()) for start, end in pairwise(bounds)]
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The entries of a packet."""
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], 8, -1)
-    fields = np.empty((packet[0], planes.shape[2], 8), np.uint8)
-    for plane in range(8):
-        fields[:, :, plane] = planes[:, plane]
-    entries = fields.view("<u8")[:, :, 0]
-    entries[0] = np.cumsum(entries[0])
+    fields = packet[0]
+    used = np.unpackbits(np.frombuffer(packet, np.uint8, fields, 1)).view(bool).reshape(fields, 8)
+    planes = np.frombuffer(zstandard.decompress(packet[1 + fields :]), np.uint8)
+    planes = planes.reshape(np.count_nonzero(used), -1)
+    entries = np.zeros((fields, planes.shape[1]), "<u8")
+    _planes(entries)[used] = planes
+    np.cumsum(entries[0], out=entries[0])
     return entries
 
 
+def _planes(entries: np.ndarray) -> np.ndarray:
+    """A view of the entries' bytes, by field, place in the number and entry."""
+    return entries.view(np.uint8).reshape(*entries.shape, 8).transpose(0, 2, 1)
+
+
 def packet_rows(shards: Iterable[int], part: int, packets: list[bytes]) -> pa.Table:
     """Rows of the schema PACKETS."""
     return pa.table(
@@ -142,9 +160,9 @@ def packet_rows(shards: Iterable[int], part: int, packets: list[bytes]) -> pa.Ta
 
 def scatter(entries: np.ndarray, shards: np.ndarray, part: int = 0) -> pa.Table:
     """One packet for each shard that gets entries. They keep their order within it."""
-    order = stable_order(shards)
+    order = stable_order(pa.array(shards).dictionary_encode().indices.to_numpy())
     bounds = run_bounds(shards[order])
-    packets = [pack(entries.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
+    packets = _pack_between(entries.take(order, axis=1).astype("<u8", copy=False), bounds)
     return packet_rows(shards[order[bounds[:-1]]], part, packets)
 
 

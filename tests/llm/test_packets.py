@@ -2,12 +2,28 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from courseloom.llm import packets
 from courseloom.llm.katz import fit_katz
 from courseloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import by_doc, documents, prose
 
+NUMBERS = st.integers(0, 2**64 - 1) | st.sampled_from([0, 1 << 40])
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 7 << 32, 9 << 32]), NUMBERS, NUMBERS)))
+def test_each_shard_gets_one_packet_of_its_entries_in_order(rows):
+    table = np.array(rows, np.uint64).reshape(-1, 3).T
+    assert np.array_equal(packets.unpack(packets.pack(table)), table)
+    shards, entries = table[0].astype(np.int64), table[1:]
+    sent = packets.scatter(entries, shards).to_pylist()
+    assert sorted(row["shard"] for row in sent) == sorted(set(shards))
+    for row in sent:
+        assert np.array_equal(packets.unpack(row["packet"]), entries[:, shards == row["shard"]])
+
 
 @pytest.mark.parametrize("shards", [0, 1, 5_000, 5_001, 17_000_000, 10**10])
 def test_no_pass_exceeds_the_fan_out(shards):
