@@ -26,11 +26,33 @@ LEVEL_PLACES = (10, 8, 9, 11, 12, 13, 14)
 
 # The languages and levels that the export uses.
 EXPORT_LANGUAGES = (
-    "Arabic, Chinese, Danish, Dutch, English, French, German, Greek, Hebrew, Hindi, Indonesian, "
-    "Italian, Japanese, Korean, Norwegian, Polish, Portuguese, Portuguese (Brazilian), Russian, "
-    "Spanish, Swedish, Thai, Turkish, Ukrainian, Vietnamese"
-).split(", ")
-EXPORT_LEVELS = ["Beginner Level", "Intermediate Level", "Advanced Level", "Mixed", "All Levels"]
+    "Arabic",
+    "Chinese",
+    "Danish",
+    "Dutch",
+    "English",
+    "French",
+    "German",
+    "Greek",
+    "Hebrew",
+    "Hindi",
+    "Indonesian",
+    "Italian",
+    "Japanese",
+    "Korean",
+    "Norwegian",
+    "Polish",
+    "Portuguese",
+    "Portuguese (Brazilian)",
+    "Russian",
+    "Spanish",
+    "Swedish",
+    "Thai",
+    "Turkish",
+    "Ukrainian",
+    "Vietnamese",
+)
+EXPORT_LEVELS = ("Beginner Level", "Intermediate Level", "Advanced Level", "Mixed", "All Levels")
 
 MAX_LABELS = 10_000
 
@@ -39,8 +61,8 @@ MAX_LABELS = 10_000
 class AllowedLabels:
     """The labels by which a language or level field is recognised."""
 
-    languages: tuple[str, ...] = tuple(EXPORT_LANGUAGES)
-    levels: tuple[str, ...] = tuple(EXPORT_LEVELS)
+    languages: tuple[str, ...] = EXPORT_LANGUAGES
+    levels: tuple[str, ...] = EXPORT_LEVELS
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "AllowedLabels":
