@@ -188,11 +188,27 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def distinct(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different entries in order of appearance, and each entry's place among them."""
-    coded = pa.array(entry_hashes(entries)).dictionary_encode()
-    places = coded.indices.to_numpy()
-    examples = np.empty(len(coded.dictionary), np.int64)
-    examples[places] = np.arange(len(places))
-    return entries.take(examples, axis=1), places
+    firsts = _first_places(entry_hashes(entries))
+    is_first = firsts == np.arange(len(firsts))
+    return entries.compress(is_first, axis=1), (np.cumsum(is_first, dtype=np.int32) - 1)[firsts]
+
+
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """Where each hash occurs first. Sorting touches far less memory than a hash table does.
+
+    Places stand in for the low bits, so that a plain sort will do. The few hashes that differ only
+    in those bits are then told apart among themselves.
+    """
+    bits = len(hashes).bit_length()
+    keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order, bounds = (keys & ((1 << bits) - 1)).view(np.int64), run_bounds(keys >> bits)
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    confused = np.flatnonzero(hashes[firsts] != hashes)
+    _, earliest, kinds = np.unique(hashes[confused], return_index=True, return_inverse=True)
+    firsts[confused] = confused[earliest[kinds]]
+    return firsts
 
 
 def find(wanted: np.ndarray, entries: np.ndarray) -> np.ndarray:

@@ -25,6 +25,13 @@ def test_each_shard_gets_one_packet_of_its_entries_in_order(rows):
         assert np.array_equal(packets.unpack(row["packet"]), entries[:, shards == row["shard"]])
 
 
+@settings(deadline=None)
+@given(st.lists(NUMBERS | st.integers(0, 9)))
+def test_first_places_tell_apart_hashes_that_differ_in_low_bits(hashes):
+    found = packets._first_places(np.array(hashes, np.uint64))
+    assert found.tolist() == [hashes.index(value) for value in hashes]
+
+
 @pytest.mark.parametrize("shards", [0, 1, 5_000, 5_001, 17_000_000, 10**10])
 def test_no_pass_exceeds_the_fan_out(shards):
     widths = np.array([1, *packets.Route(shards).relays, shards])
