@@ -38,8 +38,11 @@ def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three or more lines that the corpus has had before."""
-    return remove_repeated_lines(read(spark, data_dir), min_lines=3)
+    """Every text without the lines that the corpus has had before, alone or in runs.
+
+    Length spares no line: one line can be a whole paragraph, and boilerplate can be one word.
+    """
+    return remove_repeated_lines(read(spark, data_dir), min_lines=1, gram_lines=1)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
