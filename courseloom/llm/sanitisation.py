@@ -8,8 +8,9 @@ measured against the entity's own information content:
 
 It is 0 for a term that says nothing and 1 for a term that occurs only with the entity. All
 probabilities are shares of the documents of the whole corpus. The entities are the identifiers that
-`identifiers` finds. A term is with an entity if it stands within `reach` characters of it, which
-keeps the pairs linear in the mentions.
+`identifiers` finds. A term is with an entity in every document that holds both, however far apart.
+They share at most the entity's documents, so a term that many more documents hold cannot reach the
+threshold. Such terms are set aside before pairs are counted, which changes no result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courseloom.llm import identifiers
 from courseloom.llm.documents import one_per_id, stage, texts
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import lookup, tiled_join
 
 GENERALISED, REMOVED = "generalised", "removed"
 SPAN_KINDS = (*identifiers.KINDS, GENERALISED, REMOVED)
@@ -28,28 +29,30 @@ GENERAL_LETTERS = 3
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _CHUNK = 512
 
+# The frequencies of so many short, common terms are broadcast, to set them aside without a shuffle.
+# These bound the broadcast, and never what is masked.
+_BROADCAST_TERMS = 200_000
+_BROADCAST_TERM_BYTES = 32
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 1, reach: int = 100
-) -> DataFrame:
+
+def sanitise(docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 1) -> DataFrame:
     """Mask identifiers, and the terms that disclose `max_disclosure` or more of one.
 
     A term is judged only if it is with the entity in `min_support` documents. It is generalised
     if its generalisation is below the threshold, and removed otherwise, all through each document
-    in which it is with the entity. Documents without an identifier stay as they are.
+    in which it is with the entity. A word within an identifier needs no mask of its own, and one
+    partly within is never generalised. Documents without an identifier stay as they are.
 
     Returns doc_id, text (sanitised) and spans: the kind, start and end of all that was masked, in
     code points of the input, by start and then in the order of SPAN_KINDS. A null text is empty.
     Rows without an id are left out, rows that share one count once, other columns are ignored, and
     an empty table gives an empty result.
     """
-    if reach < 1:
-        raise ValueError("reach must be at least 1.")
     corpus = one_per_id(texts(docs))
     suspects = stage(corpus.where(identifiers.may_hold_identifier(F.col("text"))), "suspects")
     found = stage(identifiers.identifier_spans(suspects), "identifiers")
     masked = found.withColumn("mask", F.format_string("[%s]", F.upper("kind")))
-    revealing = _revealing_words(corpus, suspects, found, max_disclosure, min_support, reach)
+    revealing = _revealing_words(corpus, suspects, found, max_disclosure, min_support)
     columns = ["doc_id", "kind", "start", "end", "mask"]
     return _apply_masks(corpus, masked.select(columns).union(revealing.select(columns)))
 
@@ -60,24 +63,33 @@ def _revealing_words(
     found: DataFrame,
     max_disclosure: float,
     min_support: int,
-    reach: int,
 ) -> DataFrame:
-    mentions = stage(_supported_mentions(found, min_support), "mentions")
-    mentioning = suspects.join(mentions, "doc_id", "left_semi")
-    terms = identifiers.matches(_TERM).alias("found")
-    located = identifiers.locate(mentioning.select("doc_id", terms))
-    words = stage(located.select("doc_id", F.lower("match").alias("word"), "start", "end"), "words")
-    context = stage(_context(mentions, words, reach), "context")
+    information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
+    mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
+    # The most documents that a risky term can be in, and one more against rounding.
+    ceiling = F.col("entity_docs") * F.exp((1 - max_disclosure) * information) + 1
+    entities = stage(_entities(found, min_support).withColumn("ceiling", ceiling), "entities")
+    context = stage(_context(corpus, suspects, entities, min_support), "context")
 
-    measured = _disclosures(corpus, context, min_support)
-    risky = measured.where(F.col("disclosure") >= max_disclosure).select("entity", "term")
-    verdicts = (
+    risky = (
+        context.groupBy("entity", "entity_docs", "term", "term_docs")
+        .agg(F.count_distinct("doc_id").alias("joint_docs"))
+        .where(F.col("joint_docs") >= min_support)
+        .where(F.try_divide(mutual, information) >= max_disclosure)
+        .select("entity", "term")
+    )
+    verdicts = stage(
         lookup(context, stage(risky, "risky-terms"), ["entity", "term"], "left_semi")
         .groupBy("doc_id", "word")
-        .agg(F.max(F.col("term") == _general(F.col("word"))).alias("too_telling"))
+        .agg(F.max(F.col("term") == _general(F.col("word"))).alias("too_telling")),
+        "verdicts",
     )
-    removed = F.col("too_telling") | (F.length("word") <= GENERAL_LETTERS)
-    return words.join(verdicts, ["doc_id", "word"]).withColumns(
+    revealing = suspects.join(verdicts, "doc_id", "left_semi")
+    terms = identifiers.matches(_TERM).alias("found")
+    located = identifiers.locate(revealing.select("doc_id", terms))
+    words = located.select("doc_id", F.lower("match").alias("word"), "start", "end")
+    removed = F.col("too_telling") | F.col("overlaps") | (F.length("word") <= GENERAL_LETTERS)
+    return _exposed(stage(words, "words").join(verdicts, ["doc_id", "word"]), found).withColumns(
         {
             "kind": F.when(removed, REMOVED).otherwise(GENERALISED),
             "mask": F.when(removed, "[REMOVED]").otherwise(_general(F.col("word"))),
@@ -89,54 +101,67 @@ def _general(word: Column) -> Column:
     return F.concat(F.substring(word, 1, GENERAL_LETTERS), F.lit("*"))
 
 
-def _supported_mentions(found: DataFrame, min_support: int) -> DataFrame:
-    """The mentions of entities that enough documents hold, with that number as `entity_docs`."""
+def _entities(found: DataFrame, min_support: int) -> DataFrame:
+    """Each document's entities that enough documents hold, with that number as `entity_docs`.
+
+    Any term discloses as much of one entity as of another in just the same documents. So `entity`
+    is a hash of those documents, and a long list of addresses is paired with its words only once.
+    """
     number = F.col("kind").isin("card", "phone")
     spelling = F.when(number, identifiers.digits_of(F.col("match"))).otherwise(F.lower("match"))
-    mentions = found.select("doc_id", "start", "end", F.xxhash64("kind", spelling).alias("entity"))
-    holders = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs"))
-    return lookup(mentions, holders.where(F.col("entity_docs") >= min_support), "entity")
+    mentions = found.select("doc_id", F.xxhash64("kind", spelling).alias("identifier")).distinct()
+    holders = mentions.groupBy("identifier").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("entity"), F.count("*").alias("entity_docs")
+    )
+    supported = holders.where(F.col("entity_docs") >= min_support)
+    return lookup(mentions, supported, "identifier").drop("identifier").distinct()
 
 
-def _context(mentions: DataFrame, words: DataFrame, reach: int) -> DataFrame:
-    """For each document, entity and word with it, two rows: `term` is the word or its general form.
+def _context(
+    corpus: DataFrame, suspects: DataFrame, entities: DataFrame, min_support: int
+) -> DataFrame:
+    """A row for each document, entity, word and `term`, which is the word or its general form.
 
-    Words and mentions meet in stretches of `reach` characters, never all of one document at once.
+    `term_docs` documents of the corpus hold the term; terms above the entity's ceiling have no row.
     """
-    stretches = F.expr(f"sequence((start - {reach}) div {reach}, (end + {reach}) div {reach})")
-    around = mentions.withColumn("stretch", F.explode(stretches)).withColumnsRenamed(
-        {"start": "mention_start", "end": "mention_end"}
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    words = F.transform(spellings, lambda word: F.lower(word))
+    holders = stage(
+        corpus.select(words.alias("words"))
+        .select(F.explode(F.array_union("words", F.transform("words", _general))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("term_docs"))
+        .where(F.col("term_docs") >= min_support),
+        "term-holders",
     )
-    before = f"start >= mention_start - {reach} AND end <= mention_start"
-    after = f"start >= mention_end AND end <= mention_end + {reach}"
-    return (
-        words.withColumn("stretch", F.expr(f"start div {reach}"))
-        .join(around, ["doc_id", "stretch"])
-        .where(f"({before}) OR ({after})")
-        .select("doc_id", "entity", "entity_docs", "word")
-        .distinct()
+    short = holders.where(F.octet_length("term") <= _BROADCAST_TERM_BYTES)
+    common = short.orderBy(F.desc("term_docs"), "term").limit(_BROADCAST_TERMS)
+    candidates = stage(
+        suspects.join(entities.groupBy("doc_id").agg(F.max("ceiling").alias("ceiling")), "doc_id")
+        .select("doc_id", "ceiling", F.explode(words).alias("word"))
         .withColumn("term", F.explode(F.array("word", _general(F.col("word")))))
+        .join(F.broadcast(stage(common, "common-terms")), "term", "left")
+        .where("term_docs IS NULL OR term_docs <= ceiling")
+        .select("doc_id", "word", "term"),
+        "candidates",
     )
+    counted = stage(lookup(candidates, holders, "term"), "counted")
+    pairs = tiled_join(counted, entities, "doc_id", ["doc_id", "term"])
+    return pairs.where("term_docs <= ceiling").drop("ceiling")
 
 
-def _disclosures(corpus: DataFrame, context: DataFrame, min_support: int) -> DataFrame:
-    """The `disclosure` of each entity by each term that is with it often enough."""
-    together = (
-        context.groupBy("entity", "entity_docs", "term")
-        .agg(F.count_distinct("doc_id").alias("joint_docs"))
-        .where(F.col("joint_docs") >= min_support)
-    )
-    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
-    holders = (
-        corpus.select(F.transform(spellings, lambda word: F.lower(word)).alias("words"))
-        .select(F.explode(F.array_union("words", F.transform("words", _general))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("term_docs"))
+def _exposed(words: DataFrame, found: DataFrame) -> DataFrame:
+    """The `words` that no identifier hides whole, and whether one `overlaps` them."""
+    spans = words.unionByName(found.select("doc_id", "start", "end"), allowMissingColumns=True)
+    in_text, is_identifier = Window.partitionBy("doc_id"), F.isnull("word")
+    hidden_to = F.max(F.when(is_identifier, F.col("end"))).over(in_text.orderBy("start"))
+    next_start = F.min(F.when(is_identifier, F.col("start"))).over(in_text.orderBy(F.desc("start")))
+    return (
+        spans.withColumn("hidden_to", F.coalesce(hidden_to, F.lit(0)))
+        .withColumn("next_start", F.coalesce(next_start, "end"))
+        .where("word IS NOT NULL AND end > hidden_to")
+        .withColumn("overlaps", F.expr("start < hidden_to OR end > next_start"))
     )
-    information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
-    mutual = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    counted = lookup(stage(together, "co-occurrences"), holders, "term")
-    return counted.withColumn("disclosure", F.try_divide(mutual, information))
 
 
 def _apply_masks(corpus: DataFrame, spans: DataFrame) -> DataFrame:

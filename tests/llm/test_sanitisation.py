@@ -74,6 +74,17 @@ def test_telling_words_are_generalised_or_removed(spark):
     assert result[45]["text"] == "\U0001f600 [EMAIL] " * 20_000
 
 
+def test_a_telling_word_is_found_at_any_distance(spark, nothing_is_small):
+    filler = "and so on " * 200
+    texts = [f"Dear Zyxwick, {filler}ann@example.com", f"Dear {filler}Zyxwick ann@example.com"]
+    texts += [f"Dear {filler}"] * 40 + ["Müller@example.org", "Müll"]
+    result = by_doc(sanitise(documents(spark, list(enumerate(texts)))))
+    assert result[0]["text"] == f"Dear [REMOVED], {filler}[EMAIL]"
+    assert result[1]["text"] == f"Dear {filler}[REMOVED] [EMAIL]"
+    assert result[2]["text"] == texts[2]
+    assert result[42]["text"] == "[REMOVED][EMAIL]"
+
+
 def revealing_spans(texts):
     """The added spans of each text at the default settings, by counting in dictionaries."""
     words, contexts, holders = {}, {}, Counter()
@@ -82,9 +93,8 @@ def revealing_spans(texts):
         mentions = [((kind, text[start:end]), start, end) for kind, start, end in plain_spans(text)]
         contexts[doc_id] = {
             (entity, term, word)
-            for entity, first, last in mentions
-            for word, start, end in words[doc_id]
-            if (first - 100 <= start and end <= first) or (last <= start and end <= last + 100)
+            for entity, *_ in mentions
+            for word, *_ in words[doc_id]
             for term in (word, f"{word[:3]}*")
         }
         holders.update({term for word, *_ in words[doc_id] for term in (word, f"{word[:3]}*")})
@@ -100,7 +110,12 @@ def revealing_spans(texts):
         risky = {(term, word) for entity, term, word in context if is_risky(entity, term)}
         removed = {word for term, word in risky if term != word or len(word) <= 3}
         kinds = {word: "removed" if word in removed else "generalised" for _, word in risky}
-        yield doc_id, [(kinds[word], *span) for word, *span in words[doc_id] if word in kinds]
+        base, added = plain_spans(texts[doc_id]), []
+        for word, start, end in words[doc_id]:
+            if word in kinds and not any(first <= start and end <= last for _, first, last in base):
+                overlaps = any(start < last and first < end for _, first, last in base)
+                added.append(("removed" if overlaps else kinds[word], start, end))
+        yield doc_id, added
 
 
 def test_the_query_equals_counting_by_hand(spark, sample_dir):
