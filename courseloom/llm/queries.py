@@ -46,9 +46,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's log10 probability under a Katz bigram model of six sevenths of the corpus."""
+    """Every text's log10 probability under a Katz trigram model of six sevenths of the corpus."""
     docs, held_out = read(spark, data_dir), _held_out(folds=7, fold=2)
-    model = fit_katz(docs.where(~held_out), order=2)
+    model = fit_katz(docs.where(~held_out), order=3)
     train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"

@@ -104,6 +104,18 @@ def test_a_saved_model_scores_alike(spark, tmp_path):
     assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())
 
 
+def test_the_query_scores_with_two_words_of_context(spark, tmp_path):
+    texts = {n: prose(n, 60, vocabulary=50) for n in range(30)}
+    documents(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows_of(language_model_scores(spark, str(tmp_path)))
+    plain = PlainKatz([texts[row["doc_id"]] for row in rows if not row["held_out"]], order=3)
+    expected = {
+        n: math.fsum(math.log10(plain.probability(gram[:-1], gram[-1])) for gram in events(text, 3))
+        for n, text in texts.items()
+    }
+    assert {row["doc_id"]: row["score"] for row in rows} == pytest.approx(expected, rel=1e-9)
+
+
 def test_held_out_texts_are_likelier_than_under_word_frequencies(spark, sample_dir):
     rows = rows_of(language_model_scores(spark, sample_dir))
     held_out = [row for row in rows if row["held_out"]]
