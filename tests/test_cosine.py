@@ -179,6 +179,17 @@ def test_split_buckets_serve_every_member_of_a_large_family(spark, nothing_is_sm
     assert all((src, dst) in found for src in range(600) for dst in np.argsort(-cosines[src])[:5])
 
 
+def test_near_copies_that_differ_in_light_terms_get_their_true_neighbours(spark):
+    draw = np.random.default_rng(7)
+    keywords = draw.uniform(0.5, 0.9, (300, 80)) * (draw.random((300, 80)) < 0.05)
+    matrix = unit(np.hstack([keywords, np.ones((300, 30))]))
+    vectors = index_of(spark, matrix, 0.25).vectors
+    edges = rows_of(bucket_search.approximate_nearest(vectors, 5, 0.25))
+    for src, cosines in enumerate(matrix @ matrix.T - np.eye(300)):
+        found = sorted(edge["score"] for edge in edges if edge["src"] == src)
+        assert found[-5:] == pytest.approx(np.sort(cosines)[-5:], abs=1e-6)
+
+
 def test_a_family_of_near_copies_is_not_paired_in_full(spark, monkeypatch):
     monkeypatch.setattr(cosine, "CROWDED_LIST", 100)
     size = 600
