@@ -1,13 +1,12 @@
 """Answers to a log of full-text requests. Requests with equal text and filters share one search."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.catalog import flatten
 from courseloom.functions.text import fingerprint, trim
 from courseloom.operators.joins import lookup, tiled_join
 from courseloom.operators.ranking import number_rows
-from courseloom.search.matching import SearchableCatalog, find_matches
+from courseloom.search.matching import Matches, SearchableCatalog
 from courseloom.serving import paging
 from courseloom.serving.filters import no_filters
 from courseloom.serving.paging import Ranking
@@ -17,11 +16,6 @@ from courseloom.sources.scratch import materialize
 # The facets by which matches are broken down, and the column behind each.
 FACETS = {"language": "language", "level": "level", "source": "source_name"}
 
-RELEVANCE_STEP = 0.05
-
-# Relevances are compared rounded, so that those which differ only by floating-point noise tie.
-RELEVANCE_DECIMALS = 6
-
 
 def search_ranking(
     requests: DataFrame, catalog: SearchableCatalog, ties: DataFrame | None = None
@@ -29,27 +23,12 @@ def search_ranking(
     """The matches, most relevant first, of every request with search text.
 
     Equally relevant courses go by id, or first by the `tie` that `ties` gives each course_id.
-
-    The hits are joined once. Counting them per step of relevance shows where the deepest page
-    ends, so the bulk of a broad search is never shuffled or sorted.
     """
     searching = materialize(_search_requests(requests), "searches")
-    matches = materialize(_matches(searching, catalog, scored=True), "matches")
-    step = (F.floor(F.col("relevance") / RELEVANCE_STEP) * RELEVANCE_STEP).alias("step")
-    from_the_top = Window.partitionBy("search_id").orderBy(F.desc("step"))
-    cutoff = F.expr("min(IF(ahead < depth, step, NULL))") - 10.0**-RELEVANCE_DECIMALS
-    searches = materialize(
-        matches.groupBy("search_id", step)
-        .count()
-        .withColumn("ahead", F.sum("count").over(from_the_top) - F.col("count"))
-        .join(paging.page_depths(searching, "search_id"), "search_id")
-        .groupBy("search_id", "depth")
-        .agg(F.sum("count").alias("total"), cutoff.alias("cutoff")),
-        "cutoffs",
-    )
-
-    leading = lookup(matches, searches, "search_id").where("relevance >= cutoff")
-    leading = leading.withColumn("relevance", F.round("relevance", RELEVANCE_DECIMALS))
+    matches = Matches.find(_distinct(searching), catalog, scored=True, ties=ties)
+    leading, searches = matches.leading(paging.page_depths(searching, "search_id"))
+    searches = materialize(searches, "totals")
+    leading = lookup(materialize(leading, "best-matches"), searches, "search_id")
     order = [F.desc("relevance"), "course_id"]
     if ties is not None:
         leading = leading.join(ties, "course_id")
@@ -63,23 +42,15 @@ def search_ranking(
 def result_totals(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """The number of matches and of pages for every request with search text."""
     searching = _search_requests(requests)
-    totals = materialize(paging.count_matches(_matches(searching, catalog), "search_id"), "totals")
+    totals = materialize(Matches.find(_distinct(searching), catalog).totals(), "totals")
     return paging.with_totals(searching, totals, "search_id").select("request_id", "total", "pages")
 
 
 def result_facets(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame:
     """For every request with search text, its matches by language, level and source."""
     searching = _search_requests(requests)
-    values = flatten(catalog.courses).select(
-        "course_id", *(shown_text(column).alias(facet) for facet, column in FACETS.items())
-    )
-    counts = (
-        _matches(searching, catalog)
-        .join(values, "course_id")
-        .unpivot("search_id", list(FACETS), "facet", "value")
-        .groupBy("search_id", "facet", "value")
-        .agg(F.count("*").alias("n"))
-    )
+    values = {facet: shown_text(column) for facet, column in FACETS.items()}
+    counts = Matches.find(_distinct(searching), catalog, facets=values).facet_counts()
     askers = searching.select("request_id", "search_id")
     answers = tiled_join(askers, materialize(counts, "facet-counts"), "search_id", ["request_id"])
     return answers.select("request_id", "facet", "value", "n")
@@ -89,12 +60,12 @@ def empty_searches(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame
     """The search texts that left some request empty, with their matches without any filter."""
     searching = _search_requests(requests.withColumn("q", trim("q")))
     unfiltered = _with_search_id(searching.withColumn("filters", no_filters()))
-    matches = _matches(searching.unionByName(unfiltered), catalog)
-    totals = materialize(matches.groupBy("search_id").count(), "totals")
+    matches = Matches.find(_distinct(searching.unionByName(unfiltered)), catalog)
+    totals = materialize(matches.totals(), "totals")
     disappointing = (
         lookup(searching, totals, "search_id", "left")
         .groupBy("q")
-        .agg(F.count("*").alias("requests"), F.count_if(F.isnull("count")).alias("empty_requests"))
+        .agg(F.count("*").alias("requests"), F.count_if(F.isnull("total")).alias("empty_requests"))
         .where("empty_requests > 0")
     )
     return (
@@ -104,7 +75,7 @@ def empty_searches(requests: DataFrame, catalog: SearchableCatalog) -> DataFrame
             F.col("q").alias("search_text"),
             "requests",
             "empty_requests",
-            F.coalesce("count", F.lit(0)).alias("unfiltered_total"),
+            F.coalesce("total", F.lit(0)).alias("unfiltered_total"),
         )
     )
 
@@ -118,5 +89,5 @@ def _with_search_id(searches: DataFrame) -> DataFrame:
     return searches.withColumn("search_id", fingerprint("q", "filters"))
 
 
-def _matches(searching: DataFrame, catalog: SearchableCatalog, scored: bool = False) -> DataFrame:
-    return find_matches(searching.select("search_id", "q", "filters").distinct(), catalog, scored)
+def _distinct(searching: DataFrame) -> DataFrame:
+    return searching.select("search_id", "q", "filters").distinct()

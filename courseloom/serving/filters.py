@@ -38,6 +38,26 @@ def with_satisfied_filters(flat_courses: DataFrame, shapes: Column) -> DataFrame
     )
 
 
+def filter_labels() -> Column:
+    """A label for each filter in use in `filters`. A course must have them all to pass."""
+    return _labels(F.array(*(_label(name, F.col("filters")[name]) for name in FILTERS)))
+
+
+def course_labels() -> Column:
+    """The labels of all single filters that a flat course passes."""
+    own = F.array(*(_label(name, F.col(name)) for name in FILTERS if name != "category"))
+    keywords = F.coalesce("keywords", F.array())
+    return _labels(F.concat(own, F.transform(keywords, lambda word: _label("category", word))))
+
+
+def _label(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{_BITS[name]} "), value)
+
+
+def _labels(labels: Column) -> Column:
+    return F.array_compact(labels).cast("array<binary>")
+
+
 def _filters(shape: str) -> Column:
     values = (f"IF({shape} & {bit} = 0, NULL, {name}) AS {name}" for name, bit in _BITS.items())
     return F.expr(f"struct({shape} AS shape, {', '.join(values)})")

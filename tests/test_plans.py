@@ -40,8 +40,9 @@ def test_requests_are_scanned_at_most_twice(sample_dir, nothing_is_small, plans_
     plans = "\n".join(plans_of(name, sample_dir))
     assert 1 <= len(re.findall(r"FileScan parquet \[[^\]]*\b(route|page_limit)#", plans)) <= 2
     if name == "search_catalog":
-        # One join serves the plain searches and one those with phrases.
-        assert len(re.findall(r"Join \[term#\d+, filters#\d+", plans)) == 2
+        # No join makes a row per hit. One pass finds the cutoffs and one the matches above them.
+        assert len(re.findall(r"Join \[term#\d+, filters#\d+", plans)) == 0
+        assert len(re.findall("FlatMapCoGroupsInArrow", plans)) == 2
 
 
 def test_the_sweep_writes_no_pairs(sample_dir, plans_of):
