@@ -15,7 +15,7 @@ from courseloom.streaming.runner import start
 SUBMISSION_NEIGHBOURS = "submission_neighbours"
 
 _MODEL = "text-model"
-_TERMS, _SIZE, _VECTORS, _PREFIXES = "model_terms", "model_size", "model_vectors", "model_prefixes"
+_TERMS, _SIZE, _VECTORS = "model_terms", "model_size", "model_vectors"
 
 
 def start_submission_neighbours(
@@ -33,7 +33,7 @@ def start_submission_neighbours(
     if not store.has_version(_MODEL):
         _fit_model(store, courses, stop_words)
     vocabulary = Vocabulary(store.read(_TERMS), store.read(_SIZE).first().corpus_size)
-    index = CosineIndex(store.read(_VECTORS), store.read(_PREFIXES), MIN_COSINE)
+    index = CosineIndex(store.read(_VECTORS), MIN_COSINE, "language")
 
     def write_batch(texts: DataFrame, draft: Draft) -> None:
         corpus = texts.withColumnRenamed("submission_id", "course_id")
@@ -51,7 +51,6 @@ def _fit_model(store: Store, courses: DataFrame, stop_words: DataFrame) -> None:
         draft.replace(_SIZE, one_row(store.spark, corpus_size=features.vocabulary.corpus_size))
         draft.replace(_TERMS, features.vocabulary.terms)
         draft.replace(_VECTORS, index.vectors)
-        draft.replace(_PREFIXES, index.prefixes)
 
 
 def submission_neighbours(store: Store) -> DataFrame:
