@@ -4,6 +4,7 @@ Every term and every text takes part in every pass: each block of texts infers t
 the topics' counts of its terms, and sends back new counts.
 """
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -34,10 +35,11 @@ def fit_lda(vectors: DataFrame, vocabulary: int, k: int, seed: int) -> tuple[Dat
     texts = vectors.selectExpr("course_id", "vector.*", "tfs AS values")
     blocks = TermBlocks.deal(texts, "course_id", k)
     new_counts = _seed_counts(blocks.texts, k, seed)
+    blocks = replace(blocks, texts=blocks.texts.drop("weights"))
     for _ in range(PASSES + 1):
         counts, tokens = blocks.add_up(new_counts, power=1)
         sizes = (tokens + TERM_PRIOR * vocabulary).tolist()
-        new_counts = blocks.apply(counts, partial(_counts, sizes), TERM_SUMS)
+        new_counts = blocks.sums_by_term(counts, partial(_counts, sizes))
 
     weights = F.zip_with("sums", F.lit(sizes), lambda count, size: (count + TERM_PRIOR) / size)
     schema = "course_id string, mixture array<double>"
@@ -59,8 +61,8 @@ def _seed_counts(texts: DataFrame, k: int, seed: int) -> DataFrame:
     return texts.sparkSession.createDataFrame(rows, TERM_SUMS)
 
 
-def _counts(sizes: list[float], block: Block) -> pa.Table:
-    return block.sums_by_term(_infer(sizes, block)[1])
+def _counts(sizes: list[float], block: Block) -> np.ndarray:
+    return _infer(sizes, block)[1]
 
 
 def _mixtures(sizes: list[float], block: Block) -> pa.Table:

@@ -48,14 +48,14 @@ def spherical_kmeans(vectors: DataFrame, id_column: str, k: int) -> DataFrame:
         lengths = np.maximum(np.sqrt(squares), 1)
         if lengths.sum() < (1 + SETTLED_GAIN) * closeness:
             break
-        sums, closeness = blocks.apply(centres, partial(_sums, lengths), TERM_SUMS), lengths.sum()
+        sums, closeness = blocks.sums_by_term(centres, partial(_shares, lengths)), lengths.sum()
     schema = f"{id_column} {dict(points.dtypes)[id_column]}, cluster_no long"
     return blocks.apply(centres, partial(_labels, lengths), schema)
 
 
-def _sums(lengths: np.ndarray, block: Block) -> pa.Table:
+def _shares(lengths: np.ndarray, block: Block) -> np.ndarray:
     clusters = np.repeat(_nearest(lengths, block), np.diff(block.bounds))
-    return block.sums_by_term(np.eye(len(lengths))[clusters] * block.values[:, None])
+    return np.eye(len(lengths))[clusters] * block.values[:, None]
 
 
 def _labels(lengths: np.ndarray, block: Block) -> pa.Table:

@@ -3,10 +3,12 @@
 The model is a table with the `sums` of each `term`, which is never collected or broadcast. Texts
 are dealt into blocks of bounded size. In each pass a block is joined to the rows of its own terms,
 so even the commonest term is sent only once per block, and the block sends back new partial sums.
+The larger a block, the more of its texts share a row, so blocks are large and worked on in slices.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +19,25 @@ from pyspark.sql import functions as F
 from courseloom.operators import segments
 from courseloom.operators.joins import attach
 from courseloom.operators.shipping import ship_with_tasks
-from courseloom.operators.sizing import spread
 from courseloom.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
 TERM_SUMS = "term string, sums array<double>"
-BLOCK_ENTRIES = 100_000
+BLOCK_ENTRIES = 3_000_000
+SLICE_ENTRIES = 20_000
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some `texts` and their entries: each one's term, value and row of the `model`."""
+    """Some `texts` and their entries: each one's term number, value and row of the `model`."""
 
     texts: pa.Table
     bounds: np.ndarray
-    terms: pa.DictionaryArray
+    terms: np.ndarray
     values: np.ndarray
     model: np.ndarray
 
-    def sums_by_term(self, shares: np.ndarray) -> pa.Table:
-        """Add up a row of `shares` for every entry into partial TERM_SUMS."""
-        sums = np.column_stack([np.bincount(self.terms.indices, share) for share in shares.T])
-        return pa.table({"term": self.terms.dictionary, "sums": matrix_rows(sums)})
-
 
 @dataclass(frozen=True)
 class TermBlocks:
@@ -49,36 +46,53 @@ class TermBlocks:
     texts: DataFrame
     needed: DataFrame
     width: int
+    tasks: int
 
     @classmethod
     def deal(cls, texts: DataFrame, id_column: str, width: int) -> "TermBlocks":
         """Deal texts that have the parallel arrays `terms` and `values`."""
         texts, entries = materialize_measured(texts, "texts", F.sum(F.size("terms")))
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        blocks = max((entries or 0) // BLOCK_ENTRIES, cores)
+        blocks = max((entries or 0) // BLOCK_ENTRIES + 1, cores)
         dealt = texts.withColumn("block", F.pmod(F.xxhash64(id_column), F.lit(blocks)))
         needed = dealt.select("block", F.explode("terms").alias("term")).distinct()
-        return cls(dealt, materialize(needed, "block-terms"), width)
+        # Spare partitions keep two blocks from sharing a task.
+        tasks = 3 * blocks if (entries or 0) > BLOCK_ENTRIES else blocks
+        return cls(dealt, materialize(needed, "block-terms"), width, tasks)
 
     def apply(self, model: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """Run `work` on every block. A term that `model` lacks has zeros."""
+        """Run `work` on all texts, some at a time. A term that `model` lacks has zeros."""
+        width = self.width
+
+        def run(texts: pa.Table, rows: pa.Table) -> pa.Table:
+            return pa.concat_tables(map(work, _slices(texts, rows, width)[1]))
+
+        return self._with_rows(model, run, schema)
+
+    def sums_by_term(self, model: DataFrame, share: Callable[[Block], np.ndarray]) -> DataFrame:
+        """Each block's partial TERM_SUMS of the row that `share` gives every entry."""
         width = self.width
 
         def run(texts: pa.Table, rows: pa.Table) -> pa.Table:
-            terms = texts["terms"].combine_chunks().flatten().dictionary_encode()
-            values, bounds = segments.flatten(texts["values"].combine_chunks())
-            sums, _ = segments.flatten(rows["sums"].combine_chunks())
-            known = np.zeros((len(terms.dictionary), width))
-            known[pc.index_in(rows["term"], terms.dictionary).to_numpy()] = sums.reshape(-1, width)
-            return work(Block(texts, bounds, terms, values, known[terms.indices.to_numpy()]))
+            terms, slices = _slices(texts, rows, width)
+            sums = np.zeros(len(terms) * width)
+            for part in slices:
+                cells = part.terms[:, None].astype(np.int64) * width + np.arange(width)
+                np.add.at(sums, cells.ravel(), share(part).ravel())
+            return pa.table({"term": terms, "sums": matrix_rows(sums.reshape(-1, width))})
 
-        own_rows = spread(attach(self.needed, model, "term"), "block").groupBy("block")
-        blocks = spread(self.texts, "block").groupBy("block")
-        return blocks.cogroup(own_rows).applyInArrow(run, schema)
+        return self._with_rows(model, run, TERM_SUMS)
+
+    def _with_rows(self, model: DataFrame, run: Callable, schema: str) -> DataFrame:
+        sides = self.texts, attach(self.needed, model, "term")
+        texts, rows = (side.repartition(self.tasks, "block").groupBy("block") for side in sides)
+        return texts.cogroup(rows).applyInArrow(run, schema)
 
     def add_up(self, partial_sums: DataFrame, power: int) -> tuple[DataFrame, np.ndarray]:
         """The model that partial TERM_SUMS make, and each column's total of their `power`s."""
-        model = partial_sums.groupBy("term").agg(self._column_sums(1).alias("sums"))
+        # A block names each term once, so adding up before the shuffle would only take memory.
+        by_term = partial_sums.repartition("term").groupBy("term")
+        model = by_term.agg(self._column_sums(1).alias("sums"))
         model, totals = materialize_measured(model, "term-sums", self._column_sums(power))
         return model, np.array([total or 0.0 for total in totals])
 
@@ -87,6 +101,23 @@ class TermBlocks:
         return F.expr(f"array({', '.join(sums)})")
 
 
+def _slices(texts: pa.Table, rows: pa.Table, width: int) -> tuple[pa.Array, Iterator[Block]]:
+    """The distinct terms of a block's texts, and the texts in slices with their model `rows`."""
+    terms = texts["terms"].combine_chunks().flatten().dictionary_encode()
+    numbers = terms.indices.to_numpy()
+    values, bounds = segments.flatten(texts["values"].combine_chunks())
+    sums, _ = segments.flatten(rows["sums"].combine_chunks())
+    known = np.zeros((len(terms.dictionary), width))
+    known[pc.index_in(rows["term"], terms.dictionary).to_numpy()] = sums.reshape(-1, width)
+
+    def cut() -> Iterator[Block]:
+        for start, end in pairwise(segments.run_bounds(bounds[:-1] // SLICE_ENTRIES)):
+            own, limits = slice(bounds[start], bounds[end]), bounds[start : end + 1] - bounds[start]
+            yield Block(texts[start:end], limits, numbers[own], values[own], known[numbers[own]])
+
+    return terms.dictionary, cut()
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as Arrow lists."""
     return segments.list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
