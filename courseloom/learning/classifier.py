@@ -1,19 +1,25 @@
 """Naive Bayes on the words of a course's title and description.
 
-The model is a table of word weights, fitted by one aggregation and applied by one join, so no
-vocabulary has to fit on any one machine.
+The model is a table of word weights, fitted by one aggregation and joined to blocks of texts, so
+no vocabulary has to fit on any one machine and no weight is shuffled for each use of its word.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.functions.words import unicode_words
 from courseloom.operators.joins import lookup
-from courseloom.operators.sizing import spread
+from courseloom.operators.segments import segment_sums
+from courseloom.operators.shipping import ship_with_tasks
+from courseloom.operators.sizing import spread_texts
+from courseloom.operators.term_blocks import Block, TermBlocks, matrix_rows
 from courseloom.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 # A word's counts are drawn towards the labels' overall shares by this many imaginary courses.
 SMOOTHING = 5
 
@@ -26,6 +32,8 @@ _PRIOR = ""
 # Weights are integers, so that their sums do not depend on the order of the rows.
 _FIXED_POINT = 1_000_000
 
+_COURSE = ["course_id", "known", "held_out"]
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -63,21 +71,46 @@ def predict_labels(
         F.concat_ws(" ", "title", "short_description").alias("text"),
     )
     weights = _fit(texts.where("NOT held_out AND size(known) > 0"), labels)
-    course = ["course_id", "known", "held_out"]
     predicted = (
-        lookup(_words(texts), weights, "word", "left")
-        .groupBy(*course, "label")
+        _label_weights(texts, weights)
+        .groupBy(*_COURSE, "label")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*course)
+        .groupBy(*_COURSE)
         .agg(_heaviest(choices).alias("predicted"))
     )
     baseline = weights.where(F.col("word") == _PRIOR).agg(_heaviest(choices))
     return Predictions(materialize(predicted, "predictions"), baseline)
 
 
+def _label_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each text and `label`, the `weight` of its words."""
+    priors = weights.where(F.col("word") == _PRIOR)
+    labels = priors.agg(F.sort_array(F.collect_list("label"))).first()[0] or [None]
+    sums = (F.sum(F.when(F.col("label") == name, F.col("weight")).otherwise(0)) for name in labels)
+    model = weights.groupBy(F.col("word").alias("term"))
+    model = model.agg(F.array(*sums).cast("array<double>").alias("sums"))
+
+    words = spread_texts(texts, "course_id").select(*_COURSE, _distinct_words().alias("terms"))
+    words = words.withColumn("values", F.array_repeat(F.lit(1), F.size("terms")))
+    schema = words.select(*_COURSE, F.array(F.lit(0.0)).alias("sums")).schema.simpleString()
+    scored = TermBlocks.deal(words, "course_id", len(labels)).apply(model, _added_up, schema)
+    names = F.lit(labels).cast(f"array<{dict(weights.dtypes)['label']}>")
+    entries = F.arrays_zip(names, F.col("sums").cast("array<long>"))
+    return scored.repartition("course_id").select("*", F.inline(entries).alias("label", "weight"))
+
+
+def _added_up(block: Block) -> pa.Table:
+    sums = matrix_rows(segment_sums(block.model, block.bounds))
+    return block.texts.select(_COURSE).append_column("sums", sums)
+
+
+def _distinct_words() -> Column:
+    return F.array_union(unicode_words(F.lower("text")), F.lit([_PRIOR]))
+
+
 def _words(texts: DataFrame) -> DataFrame:
-    words = F.array_union(unicode_words(F.lower("text")), F.lit([_PRIOR]))
-    return spread(texts, "course_id").withColumn("word", F.explode(words)).drop("text")
+    words = F.explode(_distinct_words())
+    return spread_texts(texts, "course_id").withColumn("word", words).drop("text")
 
 
 def _fit(examples: DataFrame, labels: DataFrame | None) -> DataFrame:
