@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courseloom.llm import bpe
 from courseloom.llm.decontamination import drop_contaminated
-from courseloom.llm.documents import one_per_id, stage
+from courseloom.llm.documents import one_per_id, stage, without_ids
 from courseloom.llm.exact_dedup import exact_duplicates
 from courseloom.llm.jaccard_join import near_duplicate_classes
 from courseloom.llm.language_id import UNDETERMINED, fit_languages
@@ -42,14 +42,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A-Z, keep the smallest id. Null equals empty."""
     unique = one_per_id(docs.select(_columns(docs)))
-    return unique.join(exact_duplicates(unique).where("NOT kept"), "doc_id", "left_anti")
+    return without_ids(unique, exact_duplicates(unique).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the smallest id. Null and wordless texts stay."""
     unique = one_per_id(docs.select(_columns(docs)))
-    copies = near_duplicate_classes(unique).where("doc_id != component_id")
-    return unique.join(copies, "doc_id", "left_anti")
+    return without_ids(unique, near_duplicate_classes(unique).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

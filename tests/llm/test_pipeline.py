@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
-from tests.llm.support import by_doc, documents, odd_rows
+from tests.llm.support import by_doc, documents, odd_rows, prose
 from tests.support import table_rows
+from tests.volume import stages_of
 
 
 def test_planted_documents_go_and_clean_ones_become_tokens(spark, sample_dir, tmp_path):
@@ -53,3 +54,12 @@ def test_a_stage_takes_odd_rows_and_none(spark, sample_dir, name, stage):
         added = ["ids", "n_tokens", "round_trip"] if name == "bpe" else []
         assert result.columns == [*DOCUMENT_COLUMNS, *added]
         assert len(result.collect()) == kept
+
+
+@pytest.mark.parametrize("name", ["exact_dedup", "jaccard_join"])
+def test_copies_are_dropped_without_shuffling_the_texts(spark, sample_dir, nothing_is_small, name):
+    docs = documents(spark, [(n, prose(n % 30, 40)) for n in range(40)]).localCheckpoint()
+    kept = dict(STAGES)[name](spark, docs, sample_dir)
+    with stages_of(spark) as stages:
+        assert sorted(by_doc(kept)) == list(range(30))
+    assert sum(stage.shuffled_bytes for stage in stages) == 0
