@@ -1,9 +1,13 @@
 """Searches move counts and leading matches between tasks, and not all their hits."""
 
+from functools import partial
+
 import pytest
 
 from courseloom.queries import all_queries
+from courseloom.queries.inputs import Inputs
 from courseloom.search import matching
+from courseloom.serving.filters import no_filters
 from tests.support import assert_same_rows, at, course, defined_rows, rows_of, write_tables
 from tests.volume import stages_of
 
@@ -38,3 +42,18 @@ def test_hits_are_neither_shuffled_nor_written(
         rows = rows_of(all_queries()[name](spark, broad_dir))
     assert_same_rows(rows, defined_rows(broad_dir, name))
     assert max(stage.rows for stage in stages) < COURSES * SEARCHES / 10
+
+
+@pytest.fixture(scope="module")
+def matches(spark, broad_dir):
+    """One search that finds every course."""
+    search = spark.range(1).selectExpr("id AS search_id", "'spark' AS q")
+    catalog = Inputs(spark, broad_dir).searchable()
+    return partial(matching.Matches.find, search.withColumn("filters", no_filters()), catalog)
+
+
+def test_shards_stay_in_place_when_matches_are_counted(spark, matches):
+    found = matches()
+    with stages_of(spark) as stages:
+        assert rows_of(found.totals()) == [{"search_id": 0, "total": COURSES}]
+    assert sum(stage.rows for stage in stages) < COURSES / 2
