@@ -61,3 +61,10 @@ def test_a_text_that_compresses_away_is_not_broadcast(spark, tmp_path, plans_of)
     assert len(joined.collect()) == 1
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().executedPlan().toString()
     assert "Broadcast" not in plans_of("lookup_courses", inputs.data_dir)[0]
+
+
+def test_a_changed_index_is_merged_for_one_table_only(tmp_path, plans_of):
+    request = {"request_id": 1, "requested_at": at(), "q": "spark"}
+    courses = [course(1, short_description="spark")]
+    data_dir = write_tables(tmp_path, courses=courses, browse_requests=[request])
+    assert sum("changed_key#" in plan for plan in plans_of("search_after_writes", data_dir)) == 1
