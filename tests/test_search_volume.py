@@ -57,3 +57,11 @@ def test_shards_stay_in_place_when_matches_are_counted(spark, matches):
     with stages_of(spark) as stages:
         assert rows_of(found.totals()) == [{"search_id": 0, "total": COURSES}]
     assert sum(stage.rows for stage in stages) < COURSES / 2
+
+
+def test_shards_stay_in_place_in_both_passes_for_a_page(spark, matches):
+    found = matches(scored=True)
+    with stages_of(spark) as stages:
+        leading, _ = found.leading(spark.range(1).selectExpr("id AS search_id", "3L AS depth"))
+        assert len(rows_of(leading)) >= 3
+    assert sum(stage.rows for stage in stages) < COURSES / 2
