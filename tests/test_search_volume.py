@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from courseloom.queries import all_queries
 from courseloom.queries.inputs import Inputs
@@ -65,3 +66,11 @@ def test_shards_stay_in_place_in_both_passes_for_a_page(spark, matches):
         leading, _ = found.leading(spark.range(1).selectExpr("id AS search_id", "3L AS depth"))
         assert len(rows_of(leading)) >= 3
     assert sum(stage.rows for stage in stages) < COURSES / 2
+
+
+def test_shards_stay_in_place_when_facets_are_counted(spark, matches):
+    found = matches(facets={"kind": F.lit("course")})
+    with stages_of(spark) as stages:
+        (row,) = rows_of(found.facet_counts())
+    assert row == {"search_id": 0, "facet": "kind", "value": "course", "n": COURSES}
+    assert sum(stage.rows for stage in stages) < COURSES / 2
