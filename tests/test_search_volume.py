@@ -74,3 +74,11 @@ def test_shards_stay_in_place_when_facets_are_counted(spark, matches):
         (row,) = rows_of(found.facet_counts())
     assert row == {"search_id": 0, "facet": "kind", "value": "course", "n": COURSES}
     assert sum(stage.rows for stage in stages) < COURSES / 2
+
+
+def test_shards_are_not_shuffled_for_each_batch_of_searches(spark, matches, monkeypatch):
+    monkeypatch.setattr(matching, "BATCH_SEARCHES", 1)
+    found = matches()
+    with stages_of(spark) as stages:
+        assert rows_of(found.totals()) == [{"search_id": 0, "total": COURSES}]
+    assert found.batch_count == 2 and sum(stage.rows for stage in stages) < COURSES / 2
