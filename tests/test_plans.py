@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from courseloom.catalog import flatten
+from courseloom.ingest.merge import upsert
 from courseloom.operators.joins import lookup
 from courseloom.operators.sizing import fits_broadcast, looks_small
 from courseloom.queries import all_queries
@@ -68,3 +70,10 @@ def test_a_changed_index_is_merged_for_one_table_only(tmp_path, plans_of):
     courses = [course(1, short_description="spark")]
     data_dir = write_tables(tmp_path, courses=courses, browse_requests=[request])
     assert sum("changed_key#" in plan for plan in plans_of("search_after_writes", data_dir)) == 1
+
+
+def test_titles_are_merged_without_reading_descriptions(spark, sample_dir):
+    courses = Inputs(spark, sample_dir).courses()
+    incoming = flatten(courses).selectExpr("*", "CAST(NULL AS string) AS new_id")
+    titles = upsert(courses, incoming).select("course_id", "action", "title")
+    assert "short_description" not in titles._jdf.queryExecution().sparkPlan().toString()
