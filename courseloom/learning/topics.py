@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.vectors import term_rows
 from courseloom.learning.lda import fit_lda
-from courseloom.operators.joins import lookup
+from courseloom.operators.joins import BLOCK, lookup_in_blocks
 from courseloom.operators.kmeans import spherical_kmeans
 from courseloom.operators.ranking import top_k
 from courseloom.recommend.features import Features
@@ -21,15 +21,16 @@ def text_clusters(vectors: DataFrame, k: int = TOPICS) -> DataFrame:
     """Each course's cluster, the cluster's size, and the course's cosine with its centre."""
     vectors = materialize(vectors.select("course_id", "vector"), "vectors")
     clusters = materialize(spherical_kmeans(vectors, "course_id", k), "clusters")
-    weights = vectors.join(clusters, "course_id").select("course_id", "cluster_no", term_rows())
+    members = materialize(vectors.join(clusters, "course_id"), "cluster-members")
+    weights = members.select("course_id", "cluster_no", term_rows())
     centres = weights.groupBy("cluster_no", "term").agg(F.sum("weight").alias("centre"))
     centres = materialize(centres, "centres")
     lengths = centres.groupBy("cluster_no").agg(F.expr("sqrt(sum(centre * centre)) AS length"))
     sizes = clusters.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
     # The broadcast has one row per cluster.
     return (
-        lookup(weights, centres, ["cluster_no", "term"])
-        .groupBy("course_id", "cluster_no")
+        lookup_in_blocks(weights, centres, ["term", "cluster_no"], "course_id")
+        .groupBy("course_id", "cluster_no", BLOCK)
         .agg(F.expr("sum(weight * centre) AS dot"))
         .join(F.broadcast(sizes.join(lengths, "cluster_no")), "cluster_no")
         .selectExpr(

@@ -4,6 +4,7 @@ The model is a table with the `sums` of each `term`, which is never collected or
 are dealt into blocks of bounded size. In each pass a block is joined to the rows of its own terms,
 so even the commonest term is sent only once per block, and the block sends back new partial sums.
 The larger a block, the more of its texts share a row, so blocks are large and worked on in slices.
+Texts, terms and models are written in buckets, so a pass shuffles only those rows and sums.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from courseloom.operators import segments
 from courseloom.operators.joins import attach
 from courseloom.operators.shipping import ship_with_tasks
-from courseloom.sources.scratch import materialize, materialize_measured
+from courseloom.sources.scratch import MAX_BUCKETS, materialize_bucketed, materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -57,8 +58,12 @@ class TermBlocks:
         dealt = texts.withColumn("block", F.pmod(F.xxhash64(id_column), F.lit(blocks)))
         needed = dealt.select("block", F.explode("terms").alias("term")).distinct()
         # Spare partitions keep two blocks from sharing a task.
-        tasks = 3 * blocks if (entries or 0) > BLOCK_ENTRIES else blocks
-        return cls(dealt, materialize(needed, "block-terms"), width, tasks)
+        tasks = min(3 * blocks if (entries or 0) > BLOCK_ENTRIES else blocks, MAX_BUCKETS)
+        dealt, needed = (
+            materialize_bucketed(rows.repartition(tasks, key), f"by-{key}", tasks, key)
+            for rows, key in ((dealt, "block"), (needed, "term"))
+        )
+        return cls(dealt, needed, width, tasks)
 
     def apply(self, model: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """Run `work` on all texts, some at a time. A term that `model` lacks has zeros."""
@@ -84,16 +89,16 @@ class TermBlocks:
         return self._with_rows(model, run, TERM_SUMS)
 
     def _with_rows(self, model: DataFrame, run: Callable, schema: str) -> DataFrame:
-        sides = self.texts, attach(self.needed, model, "term")
-        texts, rows = (side.repartition(self.tasks, "block").groupBy("block") for side in sides)
-        return texts.cogroup(rows).applyInArrow(run, schema)
+        rows = attach(self.needed, model, "term").repartition(self.tasks, "block").groupBy("block")
+        return self.texts.groupBy("block").cogroup(rows).applyInArrow(run, schema)
 
     def add_up(self, partial_sums: DataFrame, power: int) -> tuple[DataFrame, np.ndarray]:
         """The model that partial TERM_SUMS make, and each column's total of their `power`s."""
         # A block names each term once, so adding up before the shuffle would only take memory.
-        by_term = partial_sums.repartition("term").groupBy("term")
+        by_term = partial_sums.repartition(self.tasks, "term").groupBy("term")
         model = by_term.agg(self._column_sums(1).alias("sums"))
-        model, totals = materialize_measured(model, "term-sums", self._column_sums(power))
+        model = materialize_bucketed(model, "term-sums", self.tasks, "term")
+        totals = model.agg(self._column_sums(power)).first()[0]
         return model, np.array([total or 0.0 for total in totals])
 
     def _column_sums(self, power: int) -> Column:

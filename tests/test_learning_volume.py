@@ -46,3 +46,13 @@ def test_clusters_do_not_depend_on_blocks_and_slices(spark, monkeypatch):
     monkeypatch.setattr(term_blocks, "BLOCK_ENTRIES", 70)
     monkeypatch.setattr(term_blocks, "SLICE_ENTRIES", 10)
     assert_same_rows(rows_of(spherical_kmeans(points, "id", 3)), expected)
+
+
+def test_a_pass_shuffles_no_text(spark):
+    texts = spark.range(2_000).selectExpr("id", "array('a') AS terms", "array(1) AS values")
+    blocks = TermBlocks.deal(texts, "id", 1)
+    model = spark.range(1).selectExpr("'a' AS term", "array(2D) AS sums")
+    with stages_of(spark) as stages:
+        _, totals = blocks.add_up(blocks.sums_by_term(model, lambda block: block.model), power=1)
+    assert totals.tolist() == [4_000]
+    assert sum(stage.rows for stage in stages) < 1_000
