@@ -28,12 +28,13 @@ def start_submission_neighbours(
     """Append a neighbour list, drawn from `courses`, for each valid submission with enough text.
 
     Term weights and index are fitted on the first start and kept in the store, so that a restarted
-    stream scores exactly as before.
+    stream scores exactly as before. Each start lays the index out in a scratch table that all
+    batches read, so the stream must end within the caller's `scratch_scope`, if there is one.
     """
     if not store.has_version(_MODEL):
         _fit_model(store, courses, stop_words)
     vocabulary = Vocabulary(store.read(_TERMS), store.read(_SIZE).first().corpus_size)
-    index = CosineIndex(store.read(_VECTORS), MIN_COSINE, "language")
+    index = CosineIndex(store.read(_VECTORS), MIN_COSINE, "language").prepared()
 
     def write_batch(texts: DataFrame, draft: Draft) -> None:
         corpus = texts.withColumnRenamed("submission_id", "course_id")
