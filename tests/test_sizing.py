@@ -5,7 +5,7 @@ import pytest
 from courseloom.operators import sizing
 from courseloom.queries.inputs import Inputs
 from courseloom.recommend.corpus import comparison_corpus
-from courseloom.recommend.features import term_counts
+from courseloom.recommend.features import Vocabulary, term_counts
 from courseloom.search.index import index_entries
 from tests.support import course, write_tables
 
@@ -29,3 +29,9 @@ def test_indexing_tasks_grow_with_the_catalog(inputs):
 def test_term_counting_tasks_grow_with_the_catalog(inputs):
     counts = term_counts(comparison_corpus(inputs.courses()), inputs.table("stop_words"))
     assert counts.rdd.getNumPartitions() >= TASKS
+
+
+def test_weighing_tasks_grow_with_the_catalog(inputs):
+    counts = term_counts(comparison_corpus(inputs.courses()), inputs.table("stop_words"))
+    terms = counts.sparkSession.range(1).selectExpr("'word1' AS term", "1L AS df")
+    assert Vocabulary(terms, 300).weigh(counts).rdd.getNumPartitions() >= TASKS
