@@ -5,9 +5,10 @@ import pytest
 from courseloom.operators import sizing
 from courseloom.queries.inputs import Inputs
 from courseloom.recommend.corpus import comparison_corpus
-from courseloom.recommend.features import Vocabulary, term_counts
+from courseloom.recommend.features import Features, Vocabulary, term_counts
 from courseloom.search.index import index_entries
 from tests.support import course, write_tables
+from tests.volume import stages_of
 
 TASKS = 30
 
@@ -35,3 +36,11 @@ def test_weighing_tasks_grow_with_the_catalog(inputs):
     counts = term_counts(comparison_corpus(inputs.courses()), inputs.table("stop_words"))
     terms = counts.sparkSession.range(1).selectExpr("'word1' AS term", "1L AS df")
     assert Vocabulary(terms, 300).weigh(counts).rdd.getNumPartitions() >= TASKS
+
+
+def test_texts_are_shuffled_once_for_counting(spark, inputs):
+    # With a second word each, only the texts make one row per course.
+    courses = inputs.courses().drop("keywords").selectExpr("*", "'shared' AS keywords")
+    with stages_of(spark) as stages:
+        Features.of_catalog(courses, inputs.table("stop_words"))
+    assert sum(stage.rows == 300 and stage.shuffled_bytes > 0 for stage in stages) == 1
