@@ -44,3 +44,13 @@ def test_texts_are_shuffled_once_for_counting(spark, inputs):
     with stages_of(spark) as stages:
         Features.of_catalog(courses, inputs.table("stop_words"))
     assert sum(stage.rows == 300 and stage.shuffled_bytes > 0 for stage in stages) == 1
+
+
+def test_a_large_vocabulary_costs_no_second_shuffle_of_the_counts(spark, nothing_is_small):
+    text = "id DIV 50 AS course_id", "'english' AS language", "string(id % 50) AS term", "1L AS tf"
+    counts = spark.range(10_000).selectExpr(*text)
+    terms = spark.range(1, 50).selectExpr("string(id) AS term", "id AS df")
+    with stages_of(spark) as stages:
+        vectors = Vocabulary(terms, 200).weigh(counts).collect()
+    assert [row.dfs for row in vectors] == [list(range(50))] * 200
+    assert sum(stage.rows for stage in stages) < 15_000
