@@ -17,6 +17,7 @@ from courseloom.llm.katz import (
 from courseloom.llm.queries import language_model_scores
 from tests.llm.support import ascii_lower, documents, odd_rows, prose, unique_texts, words_of
 from tests.support import rows_of
+from tests.volume import stages_of
 
 BEGIN, END, UNKNOWN = " begin", " end", " unknown"
 
@@ -123,3 +124,12 @@ def test_held_out_texts_are_likelier_than_under_word_frequencies(spark, sample_d
     assert {row["train_tokens"] for row in rows} == {
         sum(row["n_known"] for row in rows if not row["held_out"])
     }
+
+
+def test_a_trigram_model_takes_a_few_bytes_a_token(spark):
+    docs = documents(spark, [(n, prose(n, 1_000)) for n in range(100)]).localCheckpoint()
+    model = fit_katz(docs)
+    with stages_of(spark) as stages:
+        assert len(model.score(docs).collect()) == 100
+    assert sum(len(row.packet) for row in model.tables.collect()) < 6 * model.summary.tokens
+    assert sum(stage.shuffled_bytes for stage in stages) < 14 * model.summary.tokens
