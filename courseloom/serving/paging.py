@@ -1,21 +1,25 @@
 """Cutting ranked results into the pages that requests ask for."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.requests import page_count, whole_number
-from courseloom.operators.joins import attach
+from courseloom.operators.joins import attach, lookup
 from courseloom.operators.sizing import spread
 from courseloom.serving.filters import request_filters
 from courseloom.serving.view import PUBLIC_COLUMNS, public_view
+from courseloom.sources.scratch import materialize
 
 PAGE_SIZE = 20
 
 # Pages have no maximum size, so long ones are shared out in pieces of this many rows.
 PIECE_ROWS = 5_000
 
+# A popular page is put together once for about so many requests.
+REQUESTS_PER_PAGE = 1_000
+
 
 def read_requests(requests: DataFrame) -> DataFrame:
     """Each distinct request's q, filters, page and page_size, with the defaults applied."""
@@ -54,6 +58,20 @@ def with_totals(requests: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _shared_pages(requests: DataFrame, key: str) -> DataFrame:
+    """Requests under new ids, each standing for some `askers` who want the same page."""
+    page = [key, "page", "page_size"]
+    shares = requests.groupBy(*page).agg(F.ceil(F.count("*") / REQUESTS_PER_PAGE).alias("shares"))
+    popular = materialize(shares.where("shares > 1"), "popular-pages")
+    shared = (
+        lookup(requests.select("request_id", *page), popular, page, "left")
+        .groupBy(*page, F.pmod(F.xxhash64("request_id"), "shares"))
+        .agg(F.collect_list(F.struct("request_id")).alias("askers"))
+        .select(F.monotonically_increasing_id().alias("request_id"), *page, "askers")
+    )
+    return materialize(shared, "shared-pages")
+
+
 @dataclass(frozen=True)
 class Ranking:
     """Requests, and the order of the matches that those with one `key` share.
@@ -91,12 +109,16 @@ class Ranking:
         return shown.select("request_id", "position", *PUBLIC_COLUMNS)
 
     def responses(self, courses: DataFrame) -> DataFrame:
-        """One row per request: its paging block, and its page as the list `courses`."""
+        """One row per request: its paging block, and its page as the list `courses`.
+
+        Equal pages are put together once, and copied for their requests after the last shuffle.
+        """
+        shared = replace(self, requests=_shared_pages(self.requests, self.key))
         entry = F.struct("position", F.struct(*PUBLIC_COLUMNS).alias("course"))
         listed = F.sort_array(F.collect_list(entry))["course"].alias("courses")
         return (
-            with_totals(self.requests, self.totals, self.key)
-            .join(self.pages(courses).groupBy("request_id").agg(listed), "request_id", "left")
+            with_totals(shared.requests, self.totals, self.key)
+            .join(shared.pages(courses).groupBy("request_id").agg(listed), "request_id", "left")
             .withColumn("courses", F.coalesce("courses", F.array()))
-            .select("request_id", "page", "page_size", "total", "pages", "courses")
+            .select(F.inline("askers"), "page", "page_size", "total", "pages", "courses")
         )

@@ -1,6 +1,7 @@
 """Searches move counts and leading matches between tasks, and not all their hits."""
 
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.queries import all_queries
 from courseloom.queries.inputs import Inputs
 from courseloom.search import matching
+from courseloom.serving.browse import listing_ranking
 from courseloom.serving.filters import no_filters
 from tests.support import assert_same_rows, at, course, defined_rows, rows_of, write_tables
 from tests.volume import stages_of
@@ -82,3 +84,17 @@ def test_shards_are_not_shuffled_for_each_batch_of_searches(spark, matches, monk
     with stages_of(spark) as stages:
         assert rows_of(found.totals()) == [{"search_id": 0, "total": COURSES}]
     assert found.batch_count == 2 and sum(stage.rows for stage in stages) < COURSES / 2
+
+
+def test_a_popular_page_is_not_shuffled_for_each_request(spark, tmp_path):
+    askers, text_bytes = 1_200, 40_000
+    texts = [Random(n).randbytes(text_bytes // 2).hex() for n in range(2)]
+    courses = [course(n, short_description=text) for n, text in enumerate(texts)]
+    requests = [{"request_id": n, "requested_at": at()} for n in range(askers)]
+    inputs = Inputs(spark, write_tables(tmp_path, courses=courses, browse_requests=requests))
+    ranking = listing_ranking(inputs.table("browse_requests"), inputs.courses())
+    with stages_of(spark) as stages:
+        whole = (F.sort_array("courses.short_description") == F.lit(sorted(texts))).alias("whole")
+        rows = rows_of(ranking.responses(inputs.courses()).select("request_id", "total", whole))
+    assert_same_rows(rows, [{"request_id": n, "total": 2, "whole": True} for n in range(askers)])
+    assert sum(stage.shuffled_bytes for stage in stages) < 50 * text_bytes
