@@ -98,3 +98,17 @@ def test_a_popular_page_is_not_shuffled_for_each_request(spark, tmp_path):
         rows = rows_of(ranking.responses(inputs.courses()).select("request_id", "total", whole))
     assert_same_rows(rows, [{"request_id": n, "total": 2, "whole": True} for n in range(askers)])
     assert sum(stage.shuffled_bytes for stage in stages) < 50 * text_bytes
+
+
+def test_narrow_searches_go_only_to_the_shards_with_their_terms(spark, tmp_path, monkeypatch):
+    subjects, shard_count = 400, 70
+    monkeypatch.setattr(matching, "_shard_count", lambda courses: shard_count)
+    courses = [course(n, short_description=f"subject{n}") for n in range(subjects)]
+    texts = [f"subject{n} subject{n // 2}" for n in range(subjects)]
+    requests = [{"request_id": n, "requested_at": at(), "q": q} for n, q in enumerate(texts)]
+    data_dir = write_tables(tmp_path, courses=courses, browse_requests=requests)
+    with stages_of(spark) as stages:
+        rows = rows_of(all_queries()["search_facet_counts"](spark, data_dir))
+    assert len(rows) == 3 * subjects
+    assert_same_rows(rows, defined_rows(data_dir, "search_facet_counts"))
+    assert max(stage.rows for stage in stages) < subjects * shard_count / 5
