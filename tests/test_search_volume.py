@@ -112,3 +112,14 @@ def test_narrow_searches_go_only_to_the_shards_with_their_terms(spark, tmp_path,
     assert len(rows) == 3 * subjects
     assert_same_rows(rows, defined_rows(data_dir, "search_facet_counts"))
     assert max(stage.rows for stage in stages) < subjects * shard_count / 5
+
+
+def test_texts_reach_their_shards_in_one_shuffle(spark, tmp_path):
+    texts = [f"spark {Random(n).randbytes(5_000).hex()}" for n in range(100)]
+    courses = [course(n, short_description=text) for n, text in enumerate(texts)]
+    catalog = Inputs(spark, write_tables(tmp_path, courses=courses)).searchable()
+    search = spark.range(1).selectExpr("id AS search_id", "'spark' AS q")
+    with stages_of(spark) as stages:
+        found = matching.Matches.find(search.withColumn("filters", no_filters()), catalog)
+        assert rows_of(found.totals()) == [{"search_id": 0, "total": len(texts)}]
+    assert sum(stage.shuffled_bytes for stage in stages) < 1.5 * sum(map(len, texts))
