@@ -2,8 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from courseloom.operators import block_pairs
 from courseloom.recommend import neighbours
+from courseloom.recommend.neighbours import CourseSpace
 from courseloom.sources.scratch import materialize
 from tests.support import rows_of
 from tests.test_cosine import unit
@@ -35,3 +38,25 @@ def test_terms_of_one_course_are_not_shuffled_to_meet_its_source(spark, nothing_
         rows = rows_of(neighbours.closest_elsewhere(vectors, courses))
     assert {row["course_id"]: row["match_id"] for row in rows} == {n: n ^ 1 for n in range(count)}
     assert sum(stage.shuffled_bytes for stage in stages) < 4 * count * own_terms
+
+
+@pytest.fixture
+def family(monkeypatch):
+    """Near copies in several blocks. Some have a few exact copies, and two have many."""
+    monkeypatch.setattr(block_pairs, "BLOCK_ENTRIES", 600)
+    distinct = unit(np.random.default_rng(2).uniform(0.05, 1, (300, 6)))
+    return distinct.repeat([2, 3, 5, 6, 9] + [1] * 295, axis=0)
+
+
+def cosines_of(matrix):
+    return np.round(matrix @ matrix.T, 6) * (1 - np.eye(len(matrix)))
+
+
+def test_pairs_get_their_course_ids_without_a_shuffle(spark, family, nothing_is_small):
+    space, cosines = CourseSpace.build(vectors_of(spark, family), 0.25), cosines_of(family)
+    with stages_of(spark) as stages:
+        pairs = rows_of(space.pairs())
+    found = sorted([pair["src"], pair["dst"]] for pair in pairs)
+    assert found == np.argwhere(np.triu(cosines) >= 0.25).tolist()
+    assert all(abs(pair["score"] - cosines[pair["src"], pair["dst"]]) < 1e-9 for pair in pairs)
+    assert sum(stage.rows for stage in stages if stage.shuffled_bytes) < len(pairs) / 3
