@@ -1,14 +1,18 @@
 """Similar pairs can far outnumber the courses, so they are not shuffled to look anything up."""
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from courseloom.operators import block_pairs
+from courseloom.plans.recommendations import TextSettings
+from courseloom.queries.inputs import Inputs
 from courseloom.recommend import neighbours
 from courseloom.recommend.neighbours import CourseSpace
 from courseloom.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import course, rows_of, write_tables
 from tests.test_cosine import unit
 from tests.volume import stages_of
 
@@ -60,3 +64,15 @@ def test_pairs_get_their_course_ids_without_a_shuffle(spark, family, nothing_is_
     assert found == np.argwhere(np.triu(cosines) >= 0.25).tolist()
     assert all(abs(pair["score"] - cosines[pair["src"], pair["dst"]]) < 1e-9 for pair in pairs)
     assert sum(stage.rows for stage in stages if stage.shuffled_bytes) < len(pairs) / 3
+
+
+def test_texts_are_shuffled_once_on_their_way_to_vectors(spark, tmp_path):
+    # Made-up noise that does not compress and holds no word.
+    noise = ["".join(Random(n).choices("!#$%&()*+,./:;<=>?@", k=10_000)) for n in range(100)]
+    texts = [f"spark tables joins streams windows {tail}" for tail in noise]
+    courses = [course(n, short_description=text) for n, text in enumerate(texts)]
+    inputs = Inputs(spark, write_tables(tmp_path, courses=courses))
+    with stages_of(spark) as stages:
+        vectors = TextSettings().vectors(inputs.courses(), inputs.table("stop_words"))
+        assert vectors.count() == len(texts)
+    assert sum(stage.shuffled_bytes for stage in stages) < 1.5 * sum(map(len, texts))
