@@ -9,7 +9,7 @@ import pytest
 from courseloom.operators import block_pairs
 from courseloom.plans.recommendations import TextSettings
 from courseloom.queries.inputs import Inputs
-from courseloom.recommend import neighbours
+from courseloom.recommend import evaluation, neighbours
 from courseloom.recommend.neighbours import CourseSpace
 from courseloom.sources.scratch import materialize
 from tests.support import course, rows_of, write_tables
@@ -76,3 +76,15 @@ def test_texts_are_shuffled_once_on_their_way_to_vectors(spark, tmp_path):
         vectors = TextSettings().vectors(inputs.courses(), inputs.table("stop_words"))
         assert vectors.count() == len(texts)
     assert sum(stage.shuffled_bytes for stage in stages) < 1.5 * sum(map(len, texts))
+
+
+def test_swept_pairs_are_added_up_before_any_shuffle(spark, family, nothing_is_small):
+    vectors, cosines = vectors_of(spark, family), cosines_of(family)
+    with stages_of(spark) as stages:
+        rows = rows_of(evaluation.threshold_sweep(vectors, [25, 97]))
+    assert sorted(row["threshold_pct"] for row in rows) == [25, 97]
+    for row in rows:
+        partners = (cosines >= row["threshold_pct"] / 100).sum(axis=1)
+        expected = partners.sum() // 2, (partners > 0).sum(), (partners >= 5).sum()
+        assert (row["pairs"], row["covered"], row["full_lists"]) == expected
+    assert max(stage.rows for stage in stages) < cosines.size / 10
