@@ -88,3 +88,11 @@ def test_swept_pairs_are_added_up_before_any_shuffle(spark, family, nothing_is_s
         expected = partners.sum() // 2, (partners > 0).sum(), (partners >= 5).sum()
         assert (row["pairs"], row["covered"], row["full_lists"]) == expected
     assert max(stage.rows for stage in stages) < cosines.size / 10
+
+
+def test_only_the_best_edges_of_all_blocks_are_kept(spark, family):
+    distinct = np.unique(family, axis=0)
+    space, cosines = CourseSpace.build(vectors_of(spark, distinct), 0.3), cosines_of(distinct)
+    best = cosines[cosines >= np.sort(cosines)[:, [-space.copies.k]]]
+    scores = [edge["score"] for edge in rows_of(space.edges(exact=True))]
+    assert sorted(scores) == pytest.approx(sorted(best), abs=1e-9)
