@@ -9,7 +9,7 @@ import pytest
 from courseloom.operators import block_pairs
 from courseloom.plans.recommendations import TextSettings
 from courseloom.queries.inputs import Inputs
-from courseloom.recommend import evaluation, neighbours
+from courseloom.recommend import evaluation, neighbours, projection
 from courseloom.recommend.neighbours import CourseSpace
 from courseloom.sources.scratch import materialize
 from tests.support import course, rows_of, write_tables
@@ -96,3 +96,13 @@ def test_only_the_best_edges_of_all_blocks_are_kept(spark, family):
     best = cosines[cosines >= np.sort(cosines)[:, [-space.copies.k]]]
     scores = [edge["score"] for edge in rows_of(space.edges(exact=True))]
     assert sorted(scores) == pytest.approx(sorted(best), abs=1e-9)
+
+
+def test_vectors_beyond_the_bucket_cap_are_not_shuffled(spark, nothing_is_small):
+    matrix = unit(np.random.default_rng(3).uniform(0.5, 1, (2_000, 200)))
+    vectors, search = vectors_of(spark, matrix), projection.CappedSearch(3.0, 1, bucket_cap=3)
+    with stages_of(spark) as stages:
+        rows = rows_of(projection.capped_lists(vectors, search))
+    assert len(rows) == len(matrix) and any(row["compared"] for row in rows)
+    assert all(row["compared"] for row in rows if row["similar_ids"])
+    assert sum(stage.shuffled_bytes for stage in stages) < matrix.nbytes / 3
