@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courseloom.operators import block_pairs
+from courseloom.operators import block_pairs, cosine_bounds, products, sizing
 from courseloom.plans.recommendations import TextSettings
 from courseloom.queries.inputs import Inputs
 from courseloom.recommend import evaluation, neighbours, projection
@@ -106,3 +106,14 @@ def test_vectors_beyond_the_bucket_cap_are_not_shuffled(spark, nothing_is_small)
     assert len(rows) == len(matrix) and any(row["compared"] for row in rows)
     assert all(row["compared"] for row in rows if row["similar_ids"])
     assert sum(stage.shuffled_bytes for stage in stages) < matrix.nbytes / 3
+
+
+def test_screening_and_scoring_get_more_tasks_for_more_vectors(spark, family, monkeypatch):
+    index = CourseSpace.build(vectors_of(spark, family), 0.9).index
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = min(map(sizing.estimated_bytes, (index.prefixes, index.vectors)))
+    monkeypatch.setattr(sizing, "_TEXT_BYTES_PER_TASK", stored // tasks)
+    members = index.postings().selectExpr("*", "term AS list", "true AS listed")
+    pairs = index.vectors.selectExpr("node AS lot", "node AS src", "node AS dst")
+    assert cosine_bounds.plausible_pairs(members, once=True).rdd.getNumPartitions() >= tasks
+    assert products.score_pairs(pairs, index.vectors, index.vectors).rdd.getNumPartitions() >= tasks
